@@ -1,0 +1,187 @@
+"""Streams whose answer depends on when rows were loaded: matching, and closing the day."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillbook.functions.dates import midnight, time_slot
+from tillbook.functions.measures import filled, sum_where
+from tillbook.incremental.loads import changed_by_last_upsert, first_arrivals
+from tillbook.models.staging import stage_item_loads, stage_order_loads
+from tillbook.operators.joins import lookup, matching, pair_join
+from tillbook.operators.skew import reusable
+from tillbook.session import together
+from tillbook.storage import materialize
+from tillbook.streaming.runner import StreamJob
+
+MATCH_WITHIN = timedelta(hours=24)
+CLOSE_AFTER = timedelta(days=7)
+
+
+def match_arrivals(items: DataFrame, orders: DataFrame, within: timedelta) -> DataFrame:
+    """Pair each item delivery with the deliveries of its order loaded ``within`` that time of it.
+
+    An item without any keeps one row. The join is on the order id and a slot of load time, so an
+    item never meets the far-off deliveries of an order that is sent again and again.
+    """
+    # An order reaches over two slots exactly, since a slot is as long as its reach both ways.
+    first_slot = time_slot(F.col("order_loaded_at") - within, 2 * within)
+    reaching = orders.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    placed = items.withColumn("slot", time_slot(F.col("item_loaded_at"), 2 * within))
+    pairs = (
+        pair_join(placed, reaching, ["order_id", "slot"], "inner")
+        .where(F.abs(F.col("item_loaded_at") - F.col("order_loaded_at")) <= within)
+        .drop("slot", "order_loaded_at")
+    )
+    pairs = reusable(pairs)
+    unmatched = items.join(pairs.select("item_load_seq").distinct(), "item_load_seq", "anti")
+    return pairs.unionByName(unmatched, allowMissingColumns=True).drop("item_loaded_at")
+
+
+class MatchItemsToOrders(StreamJob):
+    """Match two delivery logs, whichever side lands first.
+
+    An item shows as unmatched at once, and that row is replaced when a fitting order arrives. A
+    stream-stream outer join would instead hold it back for a watermark and drop late rows.
+    """
+
+    name = "matched_items"
+    _ITEMS = {
+        "item_load_seq": "load_seq",
+        "item_loaded_at": "loaded_at",
+        "order_item_id": "order_item_id",
+        "order_id": "order_id",
+        "product_id": "product_id",
+    }
+    _ORDERS = {
+        "order_load_seq": "load_seq",
+        "order_loaded_at": "loaded_at",
+        "order_id": "order_id",
+        "ordered_at": "ordered_at",
+        "order_total": "order_total",
+    }
+
+    def __init__(
+        self, spark: SparkSession, target: str | None = None, within: timedelta = MATCH_WITHIN
+    ):
+        super().__init__(spark, target)
+        self.within = within
+        item = "order_item_id string, order_id string, product_id string"
+        order = "ordered_at timestamp_ntz, order_total bigint"
+        self.items = self.table(
+            "items", f"item_load_seq long, item_loaded_at timestamp_ntz, {item}", ["item_load_seq"]
+        )
+        self.orders = self.table(
+            "orders",
+            f"order_load_seq long, order_loaded_at timestamp_ntz, order_id string, {order}",
+            ["order_load_seq"],
+        )
+        self.output = self.table(
+            "matches", f"item_load_seq long, order_load_seq long, {item}, {order}", ["item_load_seq"]
+        )
+
+    def transform(self, item_loads: DataFrame, order_loads: DataFrame) -> DataFrame:
+        def side(log: DataFrame, names: dict[str, str]) -> DataFrame:
+            return log.select([F.col(staged).alias(name) for name, staged in names.items()])
+
+        items = side(stage_item_loads(item_loads), self._ITEMS)
+        orders = side(stage_order_loads(order_loads), self._ORDERS).where(filled("order_id"))
+        return items.unionByName(orders, allowMissingColumns=True)
+
+    def absorb(self, rows: DataFrame, epoch: int) -> None:
+        arrived = materialize(rows.distinct())
+        new_items = arrived.where(filled("item_load_seq")).select(*self._ITEMS)
+        new_orders = arrived.where(filled("order_load_seq")).select(*self._ORDERS)
+        items, orders = new_items, new_orders
+        together(
+            self.spark,
+            lambda: self.items.upsert(new_items, epoch),
+            lambda: self.orders.upsert(new_orders, epoch),
+        )
+        if self.output.exists():
+            waiting = matching(self.items.read(), new_orders.select("order_id"))
+            items = materialize(new_items.unionByName(waiting).distinct())
+            orders = reusable(matching(self.orders.read(), items.select("order_id")))
+        self.output.upsert(match_arrivals(items, orders, self.within), epoch)
+
+
+def with_lateness(arrivals: DataFrame, batch_ends: DataFrame, close_after: timedelta) -> DataFrame:
+    """Add ``is_late``: whether earlier batches had already moved past the close of the order's day."""
+    # One row per batch enters this window.
+    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    clocks = batch_ends.select("batch_no", F.max("loaded_at").over(earlier).alias("clock"))
+    closes_at = midnight("order_date") + (timedelta(days=1) + close_after)
+    is_late = F.coalesce(F.col("clock") >= closes_at, F.lit(False))
+    return lookup(arrivals, clocks, "batch_no").withColumn("is_late", is_late).drop("clock")
+
+
+class DailyClose(StreamJob):
+    """Daily sales from each order's first delivery, apart from the orders that missed the close.
+
+    While batches arrive in ascending order, a closed day's on-time figures never change. If a
+    batch does come out of turn, the days it bears on are restated as though it had not.
+    """
+
+    name = "daily_close"
+    _ARRIVAL = "order_id string, batch_no int, load_seq bigint, order_date date, order_total bigint"
+    _DAY = """order_date date, on_time_orders bigint, on_time_sales bigint,
+        late_orders bigint, late_sales bigint"""
+
+    def __init__(
+        self, spark: SparkSession, target: str | None = None, close_after: timedelta = CLOSE_AFTER
+    ):
+        super().__init__(spark, target)
+        self.close_after = close_after
+        self.progress = self.table("progress", "batch_no int, loaded_at timestamp_ntz")
+        self.arrivals = self.table("first_arrivals", self._ARRIVAL, ["order_id"])
+        self.late_orders = self.table("late_orders", self._ARRIVAL, ["order_date"])
+        self.output = self.table("days", self._DAY, ["order_date"])
+
+    def transform(self, order_loads: DataFrame) -> DataFrame:
+        order_date = F.to_date("ordered_at").alias("order_date")
+        return stage_order_loads(order_loads).select(
+            "order_id", "batch_no", "load_seq", order_date, "order_total", "loaded_at"
+        )
+
+    def absorb(self, rows: DataFrame, epoch: int) -> None:
+        known = matching(self.arrivals.read(), rows.select("order_id"))
+        firsts = first_arrivals(rows.drop("loaded_at").unionByName(known), "order_id")
+        together(
+            self.spark,
+            lambda: self.progress.append(_batch_ends(rows), epoch),
+            lambda: self.arrivals.upsert(firsts, epoch),
+        )
+
+        arrivals, dates = self.arrivals.read().where(filled("order_date")), None
+        if self.output.exists():
+            dates = materialize(self._affected_dates(rows))
+            arrivals = matching(arrivals, dates)
+        batch_ends = _batch_ends(self.progress.read())
+        judged = reusable(with_lateness(arrivals, batch_ends, self.close_after))
+
+        late = F.col("is_late")
+        days = judged.groupBy("order_date").agg(*_figures("on_time", ~late), *_figures("late", late))
+        together(
+            self.spark,
+            lambda: self.late_orders.upsert(judged.where(late).drop("is_late"), epoch, dates),
+            lambda: self.output.upsert(days, epoch, dates),
+        )
+
+    def _affected_dates(self, rows: DataFrame) -> DataFrame:
+        """Dates that gained or lost a first arrival, or have one whose clock may have moved."""
+        (least_batch,) = rows.agg(F.min("batch_no")).first()
+        overtaken = self.arrivals.read().where(F.col("batch_no") > least_batch)
+        changed = changed_by_last_upsert(self.arrivals)
+        return changed.unionByName(overtaken).select("order_date").distinct()
+
+
+def _batch_ends(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("batch_no").agg(F.max("loaded_at").alias("loaded_at"))
+
+
+def _figures(prefix: str, included: Column) -> list[Column]:
+    return [
+        F.count_if(included).alias(f"{prefix}_orders"),
+        sum_where(included, "order_total").alias(f"{prefix}_sales"),
+    ]
