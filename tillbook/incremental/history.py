@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import filled, or_zero
-from tillbook.incremental.loads import apply_pending
+from tillbook.functions.measures import filled
+from tillbook.incremental.loads import after_batch, upsert_each_batch
+from tillbook.incremental.timeline import rows_with
 from tillbook.models.staging import ORDER_FIELDS
-from tillbook.operators.joins import lookup, matching
+from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import in_sequence
 from tillbook.operators.skew import reusable
-from tillbook.storage import Table
+from tillbook.sources.schemas import LOG_ORDER
+from tillbook.storage import Table, scratch_scope
 
 _SCHEMA = """
     order_id string, version_no int, customer_id string, ordered_at timestamp_ntz, store_id string,
@@ -18,55 +20,50 @@ _SCHEMA = """
 """
 
 
-def version_changes(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The versions that one batch of order loads opens, and the stored ones that it closes.
+def keep_history(log: DataFrame, path: str) -> DataFrame:
+    """Bring the history table at ``path`` up to date with the staged order loads, and return it."""
+    table = Table(log.sparkSession, path, ["order_id", "version_no"], _SCHEMA)
+    pending = after_batch(log, table.last_batch)
+    (last_batch,) = pending.agg(F.max("batch_no")).first()
+    if last_batch is not None:
+        with scratch_scope():
+            current = reusable(rows_with(table, pending.select("order_id")).where("is_current"))
+            upsert_each_batch(table, version_changes(current, pending), last_batch)
+    return table.read()
 
-    A delivery opens a version if it differs from the one before it, in the batch or the history.
-    """
-    deliveries = reusable(
-        batch.where(filled("order_id"))
-        .distinct()
-        .select("order_id", "load_seq", "loaded_at", F.struct(*ORDER_FIELDS).alias("record"))
-    )
-    current = matching(history.where("is_current"), deliveries.select("order_id").distinct())
-    stored = current.select(
-        "order_id",
-        F.col("version_no").alias("stored_no"),
-        F.col("valid_from").alias("stored_from"),
-        F.struct(*ORDER_FIELDS).alias("stored_record"),
-    )
-    ordered = in_sequence(
-        reusable(lookup(deliveries, stored, "order_id")), ["order_id"], ["load_seq"], ["record"]
-    )
-    unchanged = F.col("record").eqNullSafe(F.coalesce("previous.record", "stored_record"))
-    openings = reusable(ordered.where(~unchanged).drop("position", "previous", "following"))
 
-    number = or_zero("stored_no") + F.col("position")
-    opened = _version(number, "record", "loaded_at", "following.loaded_at")
-    closed = _version(F.col("stored_no"), "stored_record", "stored_from", "loaded_at")
-    closes_stored = (F.col("position") == 1) & filled("stored_no")
-    versions = F.when(closes_stored, F.array(closed, opened)).otherwise(F.array(opened))
-    numbered = in_sequence(openings, ["order_id"], ["load_seq"], ["loaded_at"])
-    return numbered.select("order_id", F.inline(versions))
+def version_changes(current: DataFrame, log: DataFrame) -> DataFrame:
+    """The history rows that each ``batch_no`` of the log adds or closes.
 
+    ``current`` holds the open versions so far. Each is taken as its order's first delivery; a
+    later delivery opens a version if it differs from the one before it.
+    """
+    stored = current.select("order_id", *ORDER_FIELDS, F.col("valid_from").alias("loaded_at"))
+    deliveries = log.where(filled("order_id")).distinct().unionByName(stored, True)
+    unchanged = F.struct(*ORDER_FIELDS).eqNullSafe(F.col("previous"))
+    ordered = in_sequence(reusable(deliveries), ["order_id"], LOG_ORDER, ORDER_FIELDS)
+    openings = reusable(ordered.where(~unchanged).select(deliveries.columns))
 
-def _version(number: Column, record: str, valid_from: str, valid_to: str) -> Column:
-    return F.struct(
-        number.cast("int").alias("version_no"),
-        *(F.col(record)[name].alias(name) for name in ORDER_FIELDS),
-        F.col(valid_from).alias("valid_from"),
-        F.col(valid_to).alias("valid_to"),
-        F.col(valid_to).isNull().alias("is_current"),
+    numbers = current.select("order_id", F.col("version_no").alias("first_no"))
+    versions = in_sequence(
+        lookup(openings, numbers, "order_id"), ["order_id"], LOG_ORDER, ["batch_no", "loaded_at"]
     )
 
+    def written(batch_no: Column, valid_to: Column) -> Column:
+        return F.struct(batch_no.alias("batch_no"), valid_to.alias("valid_to"))
 
-def keep_history(log: DataFrame, path: str) -> DataFrame:
-    """Bring the history table at ``path`` up to date with the staged order loads, and return it."""
-    table = Table(log.sparkSession, path, ["order_id", "version_no"], _SCHEMA)
-
-    def apply(batch_no: int) -> None:
-        batch = log.where(F.col("batch_no") == batch_no)
-        table.upsert(version_changes(table.read(), batch), batch_no)
-
-    apply_pending([log], table.last_batch, apply)
-    return table.read()
+    opened_in, closed_in = F.col("batch_no"), F.col("following.batch_no")
+    as_open = written(F.nullif(opened_in, closed_in), F.lit(None).cast("timestamp_ntz"))
+    as_closed = written(closed_in, F.col("following.loaded_at"))
+    version_no = F.coalesce("first_no", F.lit(1)) + F.col("position") - 1
+    return (
+        versions.select(
+            "order_id",
+            version_no.cast("int").alias("version_no"),
+            *ORDER_FIELDS,
+            F.col("loaded_at").alias("valid_from"),
+            F.inline(F.array(as_open, as_closed)),
+        )
+        .where(filled("batch_no"))
+        .withColumn("is_current", F.col("valid_to").isNull())
+    )

@@ -64,15 +64,16 @@ def incremental_fct_orders(
     spark: SparkSession, location: Location, target: str | None = None
 ) -> DataFrame:
     """Maintain the stored order fact through the loads, with the result of a full rebuild."""
-    return marts.order_fact(Staged(spark, location), target_or_scratch(spark, target)).catch_up()
+    staged = Staged(spark, location)
+    return marts.maintain_order_fact(staged, target_or_scratch(spark, target)).read()
 
 
 def incremental_dim_customers(
     spark: SparkSession, location: Location, target: str | None = None
 ) -> DataFrame:
     """Maintain the stored customer dimension through the loads, with the result of a rebuild."""
-    dimension = marts.CustomerDimension(Staged(spark, location), target_or_scratch(spark, target))
-    return dimension.catch_up()
+    staged = Staged(spark, location)
+    return marts.maintain_customer_dimension(staged, target_or_scratch(spark, target)).read()
 
 
 def order_version_history(

@@ -1,0 +1,81 @@
+"""Follow a keyed table through its recent batches, to keep another table in step with it.
+
+Each row gets the span of batches during which the table held it. From that, what the table held
+for any key after any of those batches follows by a filter. So catching up on many batches takes
+the same few scans of the table as catching up on one.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import lookup, matching
+from tillbook.operators.skew import reusable
+from tillbook.storage import Table, materialize
+
+# The batch that brought a row, null if it was there from the start, and the batch that replaced
+# it, null if none has.
+SPAN = ("since_batch", "until_batch")
+
+
+def rows_with(table: Table, wanted: DataFrame, version: int | None = None) -> DataFrame:
+    """The table's rows that have one of the values in ``wanted``, a frame of some of its columns."""
+    return table.read(version, keep=partial(matching, wanted=wanted))
+
+
+class Timeline:
+    """What ``table`` has held since batch ``finished``, or since its creation if that is None."""
+
+    def __init__(self, table: Table, finished: int | None):
+        self.table = table
+        self._start = table.version_at(finished)
+        self._brought = table.written_after(self._start, batch_column="since_batch")
+
+    def rows_with(self, wanted: DataFrame) -> DataFrame:
+        """Every row that has had one of the ``wanted`` values, with its ``SPAN``."""
+        keys = self.table.keys
+        loads = self._brought.groupBy(keys).agg(F.collect_set("since_batch").alias("_loaded_in"))
+        rows = rows_with(self.table, wanted, self._start).unionByName(
+            matching(self._brought, wanted), allowMissingColumns=True
+        )
+        since = F.col("since_batch")
+        later_loads = F.filter("_loaded_in", lambda batch: since.isNull() | (batch > since))
+        spans = lookup(reusable(rows), reusable(loads), keys)
+        return spans.withColumn("until_batch", F.array_min(later_loads)).drop("_loaded_in")
+
+    def touches(self, column: str) -> DataFrame:
+        """Each value of ``column`` with every ``batch_no`` in which it gained or lost a row."""
+        if self.table.keys == [column]:
+            return self._brought.select(column, F.col("since_batch").alias("batch_no"))
+        changed = self.rows_with(self._brought.select(self.table.keys))
+        return changed.select(column, F.explode(F.array(*SPAN)).alias("batch_no")).dropna()
+
+
+def touched_batches(touches: DataFrame, column: str) -> DataFrame:
+    """One row for each touched value of ``column``, with the array of its ``batches``."""
+    return materialize(touches.groupBy(column).agg(F.collect_set("batch_no").alias("batches")))
+
+
+def at_each_touch(rows: DataFrame, touched: DataFrame, column: str) -> DataFrame:
+    """Repeat each row for every batch within its span that touched its value of ``column``.
+
+    The batch is folded into that column, so that joins and aggregates on it keep the batches
+    apart without knowing of them.
+    """
+    since, until = map(F.col, SPAN)
+    held = F.filter(
+        "batches",
+        lambda batch: (since.isNull() | (since <= batch)) & (until.isNull() | (batch < until)),
+    )
+    repeated = lookup(rows, touched, column, "inner").withColumn("batch_no", F.explode(held))
+    return folded(repeated.drop("batches", *SPAN), column, "batch_no")
+
+
+def folded(rows: DataFrame, column: str, *others: str) -> DataFrame:
+    """Make ``column`` a struct of itself and the ``others``."""
+    return rows.withColumn(column, F.struct(column, *others)).drop(*others)
+
+
+def unfolded(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select([f"{name}.*" if name == column else name for name in rows.columns])

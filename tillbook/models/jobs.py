@@ -137,11 +137,7 @@ def join_items_supply_cost(spark: SparkSession, location: Location) -> DataFrame
 
 
 def join_orders_items(spark: SparkSession, location: Location) -> DataFrame:
-    """Every order beside each of its enriched items: the rows behind a customer's lifetime spend."""
+    """Every order row beside each of its priced items; an order without items keeps one row."""
     staged = Staged(spark, location)
-    enriched = items.with_order(items.with_price(staged.items, staged.products), staged.orders)
-    return pair_join(
-        staged.orders.select("order_id", "customer_id", "ordered_at", "order_total"),
-        enriched.select("order_id", "order_item_id", "product_id", "product_price"),
-        "order_id",
-    )
+    placed = staged.orders.select("order_id", "customer_id", "ordered_at", "order_total")
+    return pair_join(placed, items.with_price(staged.items, staged.products), "order_id")

@@ -44,21 +44,26 @@ def order_spend(
 
 def customer_summary(spend: DataFrame) -> DataFrame:
     """Lifetime measures for each customer value in ``order_spend``, null included."""
-    # Grouping by order first merges repeated ids, which makes the plain count a distinct count.
     per_order = spend.groupBy("customer_id", "order_id").agg(
-        F.min("ordered_at").alias("earliest"),
-        F.max("ordered_at").alias("latest"),
-        F.sum("spend_pretax").alias("spend_pretax"),
-        F.sum("spend").alias("spend"),
+        F.col("order_id").isNotNull().cast("long").alias("count_lifetime_orders"),
+        F.min("ordered_at").alias("first_ordered_at"),
+        F.max("ordered_at").alias("last_ordered_at"),
+        F.sum("spend_pretax").alias("lifetime_spend_pretax"),
+        F.sum("spend").alias("lifetime_spend"),
     )
-    order_count = F.count("order_id")
-    return per_order.groupBy("customer_id").agg(
+    return merge_summaries(per_order)
+
+
+def merge_summaries(partial: DataFrame) -> DataFrame:
+    """One summary per customer from summaries of their orders, no order id being in two of them."""
+    order_count = F.sum("count_lifetime_orders")
+    return partial.groupBy("customer_id").agg(
         order_count.alias("count_lifetime_orders"),
         (order_count > 1).alias("is_repeat_buyer"),
-        F.min("earliest").alias("first_ordered_at"),
-        F.max("latest").alias("last_ordered_at"),
-        F.sum("spend_pretax").alias("lifetime_spend_pretax"),
-        F.sum("spend").alias("lifetime_spend"),
+        F.min("first_ordered_at").alias("first_ordered_at"),
+        F.max("last_ordered_at").alias("last_ordered_at"),
+        F.sum("lifetime_spend_pretax").alias("lifetime_spend_pretax"),
+        F.sum("lifetime_spend").alias("lifetime_spend"),
     )
 
 

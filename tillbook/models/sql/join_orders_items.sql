@@ -1,12 +1,7 @@
--- Every order row beside each enriched item with its id.
-WITH sold AS (
-    SELECT i.*, p.price
-    FROM raw_items i
-    LEFT JOIN raw_orders o ON o.id = i.order_id
-    LEFT JOIN raw_products p ON p.sku = i.sku
-)
+-- Every order row beside each of its items and each price of that item's sku.
 SELECT
     o.id AS order_id, o.customer AS customer_id, o.ordered_at, o.order_total,
-    sold.id AS order_item_id, sold.sku AS product_id, sold.price AS product_price
+    i.id AS order_item_id, i.sku AS product_id, p.price AS product_price
 FROM raw_orders o
-LEFT JOIN sold ON sold.order_id = o.id
+LEFT JOIN raw_items i ON i.order_id = o.id
+LEFT JOIN raw_products p ON p.sku = i.sku

@@ -18,7 +18,7 @@ from tillbook.quality.profile import column_profile
 from tillbook.quality.validation import validate_key
 from tillbook.session import together
 from tillbook.sources import REPLICA, Location, Sources
-from tillbook.storage import Table, scratch_scope, target_or_scratch
+from tillbook.storage import Table, materialize, scratch_scope, target_or_scratch
 
 log = logging.getLogger(__name__)
 
@@ -110,10 +110,16 @@ def check_freshness(
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta = ERROR_AFTER,
     clocks: Sequence[datetime | None] = FRESHNESS_REVIEWS,
+    strict: bool = False,
 ) -> DataFrame:
-    """Judge the age of a source's newest row at each of the clocks."""
+    """Judge the age of a source's newest row at each clock. If ``strict``, an error is raised."""
     rows = Sources(spark, location).read(source)
-    return freshness(rows, loaded_at, warn_after, error_after, clocks)
+    report = freshness(rows, loaded_at, warn_after, error_after, clocks)
+    if strict:
+        report = materialize(report)
+        if not report.where(F.col("status") == "error").isEmpty():
+            raise checks.ChecksFailed(f"Source '{source}' has no row from the last {error_after}")
+    return report
 
 
 def check_freshness_by_store(

@@ -60,9 +60,9 @@ def target_or_scratch(spark: SparkSession, target: str | None) -> str:
     return target.rstrip("/") if target else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts lineage and gives Spark their size."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -29,6 +29,7 @@ _WRITTEN_BY = "_written_by"
 _CLEARED = "_cleared"
 
 Audit = Callable[[DataFrame], None]
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class ColumnMismatch(ValueError):
@@ -43,6 +44,7 @@ class _Version:
     keys: list[str] = field(default_factory=list)
     base: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    brought: str | None = None
 
 
 class Table:
@@ -66,7 +68,8 @@ class Table:
         self.keys = list(keys)
         self.compact_after = compact_after
         self._versions = Folder(spark, f"{self.path}/_versions")
-        self._seen = _Version(schema=schema and StructType.fromDDL(schema).jsonValue())
+        self._unwritten = _Version(schema=schema and StructType.fromDDL(schema).jsonValue())
+        self._seen = self._unwritten
 
     @property
     def version(self) -> int:
@@ -84,10 +87,22 @@ class Table:
         applied = self.last_batch
         return batch is not None and applied is not None and batch <= applied
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of now or of an earlier version. Later writes don't change the frame."""
+    def version_at(self, batch: int | None) -> int:
+        """The last version before any batch later than ``batch``; None is before all batches."""
+        state = self._latest()
+        while state.batch is not None and (batch is None or state.batch > batch):
+            state = self._load(state.number - 1)
+        return state.number
+
+    def read(self, version: int | None = None, keep: RowFilter | None = None) -> DataFrame:
+        """The table as of now or of an earlier version. Later writes don't change the frame.
+
+        ``keep`` selects rows ahead of the anti join, where Spark would not move a semi join.
+        """
         state = self._latest() if version is None else self._load(version)
-        rows = self._scan(state, state.base + state.upserts).where(~F.col(_CLEARED))
+        rows = self._rows(state, state.base + state.upserts)
+        if keep:
+            rows = keep(rows)
         if state.upserts:
             newest = (
                 self._scan(state, state.upserts)
@@ -96,13 +111,16 @@ class Table:
             )
             same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in state.keys]
             rows = rows.join(newest, [*same_key, F.col(_WRITTEN_BY) < F.col("_newest")], "anti")
-        return rows.drop(_WRITTEN_BY, _CLEARED)
+        return rows.drop(_WRITTEN_BY)
 
-    def last_upserted(self) -> DataFrame:
-        """The rows that the latest upsert brought."""
-        state = self._latest()
-        rows = self._scan(state, (state.base + state.upserts)[-1:])
-        return rows.where(~F.col(_CLEARED)).drop(_WRITTEN_BY, _CLEARED)
+    def written_after(self, version: int, batch_column: str | None = None) -> DataFrame:
+        """The rows that later versions brought, replaced since or not, each with its batch if asked."""
+        later = [self._load(number) for number in range(version + 1, self.version + 1)]
+        rows = self._rows(self._latest(), [state.brought for state in later if state.brought])
+        if batch_column:
+            batches = F.lit([state.batch for state in later]).cast("array<bigint>")
+            rows = rows.withColumn(batch_column, batches[F.col(_WRITTEN_BY) - (version + 1)])
+        return rows.drop(_WRITTEN_BY)
 
     def live_folders(self) -> list[str]:
         """The data folders of the current version. The others only serve older readers."""
@@ -125,13 +143,15 @@ class Table:
         """
         if not self.has_batch(batch):
             state = replace(self._next(rows, batch), batch=batch, schema=rows.schema.jsonValue())
-            self._commit(replace(state, base=[self._write(state, rows, audit=audit)], upserts=[]))
+            folder = self._write(state, rows, audit=audit)
+            self._commit(replace(state, base=[folder], upserts=[], brought=folder))
 
     def append(self, rows: DataFrame, batch: int | None = None):
         if not self.has_batch(batch):
             self.check_columns(rows)
             state = self._next(rows, batch)
-            self._commit(replace(state, base=[*state.base, self._write(state, rows)]))
+            folder = self._write(state, rows)
+            self._commit(replace(state, base=[*state.base, folder], brought=folder))
 
     def upsert(
         self,
@@ -153,17 +173,17 @@ class Table:
         if len(stored.upserts) >= self.compact_after:
             self.compact()
         state = replace(self._next(rows, batch), keys=self.keys)
-        if self.exists():
-            folder = self._write(state, rows, cleared, audit)
-            self._commit(replace(state, upserts=[*state.upserts, folder]))
+        folder = self._write(state, rows, cleared, audit)
+        if state.base:
+            self._commit(replace(state, upserts=[*state.upserts, folder], brought=folder))
         else:
-            self._commit(replace(state, base=[self._write(state, rows, audit=audit)]))
+            self._commit(replace(state, base=[folder], brought=folder))
 
     def compact(self):
         """Rewrite the table as one folder of evenly sized files, without its replaced rows."""
         rows = self.read().hint("rebalance")
         state = self._next(rows, None)
-        self._commit(replace(state, base=[self._write(state, rows)], upserts=[]))
+        self._commit(replace(state, base=[self._write(state, rows)], upserts=[], brought=None))
 
     def _latest(self) -> _Version:
         # Versions are numbered without gaps, so a doubling search finds the last without a listing.
@@ -178,6 +198,8 @@ class Table:
         return self._seen
 
     def _load(self, number: int) -> _Version:
+        if number == 0:
+            return self._unwritten
         return _Version(**json.loads(self._versions.read_text(_file_name(number))))
 
     def _next(self, rows: DataFrame, batch: int | None) -> _Version:
@@ -201,6 +223,9 @@ class Table:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
+    def _rows(self, state: _Version, folders: list[str]) -> DataFrame:
+        return self._scan(state, folders).where(~F.col(_CLEARED)).drop(_CLEARED)
+
     def _write(
         self,
         state: _Version,
@@ -216,7 +241,7 @@ class Table:
         stored = stored.withColumn(_WRITTEN_BY, F.lit(state.number).cast("long"))
         stored.write.parquet(f"{self.path}/{folder}")
         if audit:
-            audit(self._scan(state, [folder]).where(~F.col(_CLEARED)).drop(_WRITTEN_BY, _CLEARED))
+            audit(self._rows(state, [folder]).drop(_WRITTEN_BY))
         return folder
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import midnight, time_slot
 from tillbook.functions.measures import filled, sum_where
-from tillbook.incremental.loads import changed_by_last_upsert, first_arrivals
+from tillbook.incremental.loads import first_arrivals
+from tillbook.incremental.timeline import Timeline, rows_with
 from tillbook.models.staging import stage_item_loads, stage_order_loads
 from tillbook.operators.joins import lookup, matching, pair_join
 from tillbook.operators.skew import reusable
 from tillbook.session import together
-from tillbook.storage import materialize
+from tillbook.storage import finished_batch, materialize
 from tillbook.streaming.runner import StreamJob
 
 MATCH_WITHIN = timedelta(hours=24)
@@ -100,9 +101,9 @@ class MatchItemsToOrders(StreamJob):
             lambda: self.orders.upsert(new_orders, epoch),
         )
         if self.output.exists():
-            waiting = matching(self.items.read(), new_orders.select("order_id"))
+            waiting = rows_with(self.items, new_orders.select("order_id"))
             items = materialize(new_items.unionByName(waiting).distinct())
-            orders = reusable(matching(self.orders.read(), items.select("order_id")))
+            orders = reusable(rows_with(self.orders, items.select("order_id")))
         self.output.upsert(match_arrivals(items, orders, self.within), epoch)
 
 
@@ -145,7 +146,7 @@ class DailyClose(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        known = matching(self.arrivals.read(), rows.select("order_id"))
+        known = rows_with(self.arrivals, rows.select("order_id"))
         firsts = first_arrivals(rows.drop("loaded_at").unionByName(known), "order_id")
         together(
             self.spark,
@@ -154,8 +155,8 @@ class DailyClose(StreamJob):
         )
 
         arrivals, dates = self.arrivals.read().where(filled("order_date")), None
-        if self.output.exists():
-            dates = materialize(self._affected_dates(rows))
+        if (finished := finished_batch(self.late_orders, self.output)) is not None:
+            dates = materialize(self._affected_dates(rows, finished))
             arrivals = matching(arrivals, dates)
         batch_ends = _batch_ends(self.progress.read())
         judged = reusable(with_lateness(arrivals, batch_ends, self.close_after))
@@ -168,12 +169,12 @@ class DailyClose(StreamJob):
             lambda: self.output.upsert(days, epoch, dates),
         )
 
-    def _affected_dates(self, rows: DataFrame) -> DataFrame:
+    def _affected_dates(self, rows: DataFrame, finished: int) -> DataFrame:
         """Dates that gained or lost a first arrival, or have one whose clock may have moved."""
         (least_batch,) = rows.agg(F.min("batch_no")).first()
         overtaken = self.arrivals.read().where(F.col("batch_no") > least_batch)
-        changed = changed_by_last_upsert(self.arrivals)
-        return changed.unionByName(overtaken).select("order_date").distinct()
+        changed = Timeline(self.arrivals, finished).touches("order_date")
+        return changed.select("order_date").union(overtaken.select("order_date")).distinct()
 
 
 def _batch_ends(rows: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import time_slot
 from tillbook.functions.measures import filled
+from tillbook.incremental.timeline import rows_with
 from tillbook.models.marts import customer_type
 from tillbook.models.staging import stage_orders
-from tillbook.operators.joins import matching
 from tillbook.operators.skew import reusable
 from tillbook.streaming.runner import StreamJob
 
@@ -65,8 +65,8 @@ class CustomerStatus(StreamJob):
         self.orders.upsert(rows, epoch)
         orders = self.orders.read()
         if self.output.exists():
-            touched = self.orders.last_upserted().select("customer_id")
-            orders = reusable(matching(orders, touched))
+            touched = self.orders.written_after(self.orders.version - 1).select("customer_id")
+            orders = reusable(rows_with(self.orders, touched))
         self.output.upsert(customer_status(orders), epoch)
 
 
@@ -123,5 +123,5 @@ class CustomerVisits(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        stored = reusable(matching(self.output.read(), rows.select("customer_id", "store_id")))
+        stored = reusable(rows_with(self.output, rows.select("customer_id", "store_id")))
         self.output.upsert(merge_visits(rows.unionByName(stored), self.gap), epoch, cleared=stored)

@@ -69,10 +69,12 @@ class StreamJob(ABC):
         return self.output.read()
 
     def _take(self, rows: DataFrame, epoch: int) -> None:
-        if all(table.has_batch(epoch) for table in self._tables):
-            # Spark commits a micro-batch's state only if its rows are consumed.
+        written = [table.has_batch(epoch) for table in self._tables]
+        if any(written):
+            # Spark saves a micro-batch's state only as its rows are read, which a skipped write
+            # doesn't do.
             rows.write.format("noop").mode("append").save()
-        else:
+        if not all(written):
             with scratch_scope():
                 self.absorb(rows, epoch)
 
