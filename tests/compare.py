@@ -1,6 +1,8 @@
 """Compare a DataFrame with expected rows or with a SQL statement run by DuckDB."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,13 @@ def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _in_order(rows) -> list[tuple]:
     def sort_key(row: tuple):
         exact = [value for value in row if not isinstance(value, float)]

@@ -7,14 +7,14 @@ from collections import defaultdict
 from itertools import combinations
 
 from tests.compare import assert_rows, database
-from tests.tables import order, write_tables
-from tillbook.analytics.jobs import customer_duplicate_clusters
+from tests.tables import january, order, write_tables
+from tillbook.analytics.jobs import customer_duplicate_clusters, dim_people
 
 
 def within_one_edit(a: str, b: str) -> bool:
     shorter, longer = sorted((a, b), key=len)
     same = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), len(shorter))
-    return longer[same + 1 :] in (shorter[same:], shorter[same + 1 :]) and len(longer) - len(shorter) < 2
+    return longer[same + 1 :] == shorter[same + (len(a) == len(b)) :]
 
 
 def clusters_by_brute_force(folder) -> list[tuple]:
@@ -74,6 +74,14 @@ def test_dense_random_names_form_chains(spark, tmp_path, as_if_large):
     assert_rows(customer_duplicate_clusters(spark, shop), clusters_by_brute_force(shop))
 
 
+def test_two_new_accounts_make_one_returning_person(spark, tmp_path):
+    customers = [("a", "Mara Quillon"), ("b", "Mara Quilon"), ("b", None), ("idle", "Mara Quillon")]
+    orders = [order("o1", "b"), order("o1", "a"), order("o2", "b", january(9)), order("o3", "x")]
+    people = dim_people(spark, write_tables(tmp_path, customers=customers, orders=orders))
+    returning = ("a", 2, 2, january(1), january(9), 300, "returning")
+    assert_rows(people, [returning, ("idle", 1, 0, None, None, None, "new")])
+
+
 def test_on_the_sample_tables(spark, sample_data):
     folder = sample_data / "sf0.01"
     assert_rows(customer_duplicate_clusters(spark, folder), clusters_by_brute_force(folder))

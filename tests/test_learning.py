@@ -1,7 +1,7 @@
 """The learned models against what happened afterwards, and against simple rivals."""
 
 from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -96,14 +96,15 @@ def test_spend_forecast_beats_the_mean_and_adds_up(spark, sample_data):
     folder = sample_data / "sf0.1"
     forecast = jobs.customer_spend_forecast(spark, folder)
     rows = checked(forecast, "predicted_spend", CUSTOMER_FACTS, folder)
-    actual = rows.actual_spend
-    assert (rows.predicted_spend - actual).abs().mean() < 0.7 * (actual.mean() - actual).abs().mean()
-    assert rows.predicted_spend.sum() == pytest.approx(actual.sum(), rel=0.15)
+    predicted, actual = rows.predicted_spend, rows.actual_spend
+    assert (predicted - actual).abs().mean() < 0.7 * (actual.mean() - actual).abs().mean()
+    assert predicted.sum() == pytest.approx(actual.sum(), rel=0.15)
 
 
 def test_demand_forecast_beats_last_week(spark, sample_data):
     folder = sample_data / "sf0.1"
-    rows = checked(jobs.store_demand_forecast(spark, folder), "predicted_orders", STORE_FACTS, folder)
+    forecast = jobs.store_demand_forecast(spark, folder)
+    rows = checked(forecast, "predicted_orders", STORE_FACTS, folder)
     errors = rows[["predicted_orders", "baseline_orders"]].sub(rows.actual_orders, axis=0).abs()
     assert errors.predicted_orders.mean() < 0.85 * errors.baseline_orders.mean()
 
@@ -209,7 +210,7 @@ def test_planted_anomalies_lead_the_review_list(spark, tmp_path):
     orders, items = [], []
 
     def ring_up(order_id, customer="c0", hour=12, units=2, subtotal=None, tax=None):
-        at = datetime.combine(date(2024, 5, 1), datetime.min.time()) + timedelta(hours=hour)
+        at = datetime(2024, 5, 1, hour)
         subtotal = subtotal or 500 * units
         tax = subtotal // 10 if tax is None else tax
         orders.append((order_id, customer, at, "s1", subtotal, tax, subtotal + tax))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.tables import frame
 from tillbook.operators import itemsets
 from tillbook.operators.graphs import connected_components, shortest_paths
@@ -85,6 +85,15 @@ def test_lookup_can_match_null_with_null(left, right, either_plan):
     assert_rows(found.where("key IS NULL").select("count").distinct(), [(10,)])
 
 
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_hot_nulls_alone_need_no_search_for_partners(spark, how, as_if_large):
+    rows = spark.range(600).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
+    per_key = spark.range(300).withColumn("found", F.lit(True))
+    found = lookup(rows, per_key, "id", how)
+    assert "Union" in plan_of(found) and "Broadcast" not in plan_of(found)
+    assert_rows(found, rows.join(per_key, "id", how))
+
+
 def test_keys_of_different_types_are_refused(left, right):
     with pytest.raises(TypeError, match="int and bigint"):
         lookup(left, right.select(F.col("y").cast("long").alias("x")), "x")
@@ -94,7 +103,7 @@ def test_keys_of_different_types_are_refused(left, right):
 def test_matching_broadcasts_only_within_its_limit(spark, limit, broadcasts, as_if_large):
     spark.conf.set(BROADCAST_KEY_BYTES.key, limit)
     found = matching(spark.range(100), frame(spark, [(3,), (3,), (None,), (500,)], "id bigint"))
-    assert ("Broadcast" in found._jdf.queryExecution().executedPlan().toString()) == broadcasts
+    assert ("Broadcast" in plan_of(found)) == broadcasts
     assert_rows(found, [(3,)])
 
 

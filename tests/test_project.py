@@ -34,18 +34,18 @@ def test_the_incremental_model_through_runs_and_a_rebuild(spark, shop, target):
 def test_a_stopped_run_completes_without_doubling(spark, shop, target):
     with stop_after(1), pytest.raises(Stopped):
         jobs.run_all_models(spark, shop, target)
-    sizes = {row.model_name: row.row_count for row in jobs.run_models(spark, shop, target).collect()}
+    sizes = dict(jobs.run_models(spark, shop, target).select("model_name", "row_count").collect())
     assert (len(sizes), sizes["small_incremental"], sizes["fct_orders"]) == (10, 2, 7)
 
 
 def test_views_follow_their_sources_without_another_run(spark, shop, either_plan):
     project = Project(spark, shop, shop_models())
     project.run("dim_customers")
-    query = "SELECT count_lifetime_orders, customer_type FROM dim_customers WHERE customer_id = 'c2'"
-    assert_rows(spark.sql(query), [(1, "new")])
+    query = "SELECT customer_type FROM dim_customers WHERE customer_id = 'c2'"
+    assert_rows(spark.sql(query), [("new",)])
     deliver(shop, "orders", [order("o8", "c2")])
     project.refresh()
-    assert_rows(spark.sql(query), [(2, "returning")])
+    assert_rows(spark.sql(query), [("returning",)])
 
 
 def test_a_column_added_in_staging_flows_into_the_fact(spark, shop):

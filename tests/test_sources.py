@@ -24,7 +24,8 @@ def altered(spark, tiny_shop, tmp_path):
 def test_other_file_formats_read_and_stream_alike(spark, tiny_shop, tmp_path, file_format):
     bindings = in_folder(tmp_path, file_format)
     orders = Sources(spark, tiny_shop).read("orders")
-    orders.select(orders.columns[::-1]).write.save(bindings["orders"].path, file_format, header=True)
+    reordered = orders.select(orders.columns[::-1])
+    reordered.write.save(bindings["orders"].path, file_format, header=True)
     assert_rows(Sources(spark, bindings).read("orders").select(orders.columns), TINY_SHOP["orders"])
     assert stream_store_hourly_sales(spark, bindings).count() == len(TINY_SHOP["orders"])
 

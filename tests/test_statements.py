@@ -1,8 +1,10 @@
 """Every job that has a SQL statement returns exactly the statement's columns and rows."""
 
+import re
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tillbook.cli import all_jobs
 from tillbook.statements import statement_of
 
@@ -12,7 +14,9 @@ pytestmark = pytest.mark.parametrize(
 
 
 def check(job, spark, folder):
-    assert_matches_sql(job(spark, str(folder)), statement_of(job), folder)
+    result = job(spark, str(folder))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, statement_of(job), folder)
 
 
 def test_on_the_sample_tables(job, spark, sample_data):

@@ -66,7 +66,7 @@ def sales_by_customer_type(orders: DataFrame) -> DataFrame:
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """For the customers who first ordered in a month, their activity and spend in each later one."""
+    """The activity and spend of each month's first-time customers in every month since."""
     placed = _attributed(orders)
     active = (
         placed.groupBy("customer_id", month_start("ordered_at").alias("month"))
@@ -78,11 +78,12 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     # An active month also stands for the idle months that follow it.
     by_month = Window.partitionBy("cohort_month").orderBy("month")
     idle_through = F.add_months(F.lead("month").over(by_month), -1)
+    latest_date = placed.agg(F.to_date(F.max("ordered_at"))).scalar()
     running = active.withColumns(
         {
             "cohort_size": F.first("customers").over(by_month),
             "cumulative_sales": F.sum("sales").over(by_month),
-            "through": F.coalesce(idle_through, placed.agg(F.to_date(F.max("ordered_at"))).scalar()),
+            "through": F.coalesce(idle_through, latest_date),
         }
     ).withColumn("reported", each_month("month", "through"))
     customers = F.when(F.col("reported") == F.col("month"), F.col("customers")).otherwise(0)
@@ -101,27 +102,36 @@ def growth_accounting(orders: DataFrame) -> DataFrame:
     """Each month's active customers as new, retained or reactivated, and those who lapsed."""
     placed = _attributed(orders)
     month = F.col("order_month")
-    previous = F.lag(month).over(Window.partitionBy("customer_id").orderBy(month))
-    active = (
+    by_month = Window.partitionBy("customer_id").orderBy(month)
+    since_last, until_next = F.col("since_last"), F.col("until_next")
+
+    def event(in_month: Column, kind: Column) -> Column:
+        return F.struct(in_month.alias("order_month"), kind.alias("kind"))
+
+    arrival = F.when(since_last == 1, "retained").when(since_last > 1, "reactivated")
+    lapse = F.when(~until_next.eqNullSafe(1), "lapsed")
+    events = F.array(event(month, arrival.otherwise("new")), event(F.add_months(month, 1), lapse))
+    counts = (
         placed.select("customer_id", month_start("ordered_at").alias("order_month"))
         .distinct()
-        .withColumn("gap", month_gap(previous, month))
+        .withColumns(
+            {
+                "since_last": month_gap(F.lag(month).over(by_month), month),
+                "until_next": month_gap(month, F.lead(month).over(by_month)),
+            }
+        )
+        .select(F.inline(events))
         .groupBy(month)
         .agg(
-            F.count("*").alias("active_customers"),
-            F.count_if(F.col("gap").isNull()).alias("new_customers"),
-            F.count_if(F.col("gap") == 1).alias("retained_customers"),
-            F.count_if(F.col("gap") > 1).alias("reactivated_customers"),
+            F.count_if(F.col("kind") != "lapsed").alias("active_customers"),
+            *(
+                F.count_if(F.col("kind") == kind).alias(f"{kind}_customers")
+                for kind in ("new", "retained", "reactivated", "lapsed")
+            ),
         )
     )
     calendar = _time_span(placed).select(each_month("first", "last").alias("order_month"))
-    # One row per calendar month enters this window.
-    active_before = F.lag("active_customers", 1, 0).over(Window.orderBy(month))
-    return (
-        calendar.join(active, "order_month", "left")
-        .fillna(0)
-        .withColumn("lapsed_customers", active_before - F.col("retained_customers"))
-    )
+    return calendar.join(counts, "order_month", "left").fillna(0)
 
 
 def rolling_actives(orders: DataFrame) -> DataFrame:

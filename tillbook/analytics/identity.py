@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.names import around_edit, edit_sites, normalized_name
+from tillbook.functions.names import around_edit, edit_sites, half_hashes, normalized_name
+from tillbook.models.marts import customer_type
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.joins import lookup, pair_join
+from tillbook.operators.skew import reusable
 from tillbook.storage import materialize
 
 # Shorter names, such as "guest", are too common to identify anyone.
@@ -35,20 +37,49 @@ def duplicate_clusters(
     )
 
 
+def people(clusters: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per cluster of accounts, with the orders of all its accounts counted together."""
+    clusters = materialize(clusters)
+    activity = (
+        lookup(orders, clusters, "customer_id", "inner")
+        .groupBy("cluster_id")
+        .agg(
+            F.count_distinct("order_id").alias("order_count"),
+            F.min("ordered_at").alias("first_ordered_at"),
+            F.max("ordered_at").alias("last_ordered_at"),
+            F.sum("order_total").alias("sales"),
+        )
+    )
+    persons = clusters.where(F.col("customer_id") == F.col("cluster_id")).drop("customer_id")
+    return (
+        persons.join(activity, "cluster_id", "left")
+        .fillna(0, ["order_count"])
+        .select("*", customer_type(F.col("order_count") > 1))
+        .withColumnsRenamed({"cluster_id": "person_id", "cluster_size": "account_count"})
+    )
+
+
 def _links(customers: DataFrame, orders: DataFrame, min_name_length: int) -> DataFrame:
     named = customers.select("customer_id", "customer_name").dropna().distinct()
     named = named.select("customer_id", normalized_name(F.col("customer_name")).alias("name"))
     named = materialize(named).where(F.length("name") >= min_name_length)
-    stores = materialize(orders.select("customer_id", "store_id").dropna().distinct())
+    stores = reusable(orders.select("customer_id", "store_id").dropna().distinct())
     accounts = materialize(pair_join(stores, named, "customer_id", "inner"))
 
     namesakes = _least_account(accounts, ["name", "store_id"], "customer_id")
-    shared_edits = materialize(_shared_edits(accounts.select("name").distinct()))
-    near_namesakes = materialize(namesakes.join(shared_edits, "name").drop("name"))
+    candidates = materialize(_sharing_a_half(reusable(accounts.select("name").distinct())))
+    near_namesakes = materialize(namesakes.join(_shared_edits(candidates), "name").drop("name"))
     same_name = _edges_to_least(accounts, ["name", "store_id"])
     return same_name.unionByName(_edges_to_least(near_namesakes, ["edit", "store_id"]))
 
 
+def _sharing_a_half(names: DataFrame) -> DataFrame:
+    """Rule out, at four keys per name, most names that have no other within one edit."""
+    halves = names.withColumn("half", half_hashes(F.col("name")))
+    shared = halves.groupBy("half").count().where(F.col("count") > 1)
+    return lookup(halves, shared, "half", "semi").select("name").distinct()
+
+
 def _shared_edits(names: DataFrame) -> DataFrame:
     """Each ``name`` with a key for every ``edit`` site that it shares with another name.
 

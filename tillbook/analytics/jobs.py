@@ -122,6 +122,13 @@ def customer_duplicate_clusters(spark: SparkSession, location: Location) -> Data
     return identity.duplicate_clusters(staged.customers, staged.orders)
 
 
+def dim_people(spark: SparkSession, location: Location) -> DataFrame:
+    """Orders, sales and the new or returning label per person, with duplicate accounts merged."""
+    staged = Staged(spark, location)
+    clusters = identity.duplicate_clusters(staged.customers, staged.orders)
+    return identity.people(clusters, staged.orders)
+
+
 def approx_customer_reach(
     spark: SparkSession, location: Location, target: str | None = None
 ) -> DataFrame:

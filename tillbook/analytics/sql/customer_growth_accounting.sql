@@ -6,7 +6,9 @@ WITH active AS (
 ),
 states AS (
     SELECT
-        order_month, now.customer IS NOT NULL AS is_active, prior.customer IS NOT NULL AS was_active,
+        order_month,
+        now.customer IS NOT NULL AS is_active,
+        prior.customer IS NOT NULL AS was_active,
         order_month = min(order_month) OVER (PARTITION BY customer) AS is_first
     FROM active now
     FULL JOIN (

@@ -66,7 +66,7 @@ def recall_reach(supplies: DataFrame, items: DataFrame, orders: DataFrame) -> Da
 
     lines = items.select("order_id", "product_id").dropna()
     buyers = orders.select("order_id", "customer_id").dropna()
-    purchases = weighted_join(lines, buyers, "order_id", "units").select("customer_id", "product_id")
+    purchases = weighted_join(lines, buyers, "order_id", "units").drop("order_id", "units")
     # A customer now has at most one row per product. With those rows together, the far more
     # numerous pairs of customer and supply are made distinct where they arise, without a shuffle.
     by_customer = reusable(purchases.distinct()).repartition("customer_id")

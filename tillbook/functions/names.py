@@ -20,6 +20,16 @@ def normalized_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(composed(name)), _ASCII_WHITE_SPACE, " "))
 
 
+def half_hashes(name: Column) -> Column:
+    """Four rows of hashes, of which two names at most one edit apart share at least one.
+
+    An edit leaves one half of the shorter name as it is, and a name may be the shorter or longer.
+    """
+    lengths = (F.length(name), F.length(name) - 1)
+    halves = [(n, cut(name, F.shiftright(n, 1))) for n in lengths for cut in (F.left, F.right)]
+    return F.explode(F.array_distinct(F.array([F.xxhash64(*half) for half in halves])))
+
+
 def edit_sites(name: Column) -> Column:
     """One row for each place where the name can be edited: each gap, and each character."""
     return F.explode(F.sequence(F.lit(0), 2 * F.length(name)))

@@ -20,7 +20,7 @@ SPAN = ("since_batch", "until_batch")
 
 
 def rows_with(table: Table, wanted: DataFrame, version: int | None = None) -> DataFrame:
-    """The table's rows that have one of the values in ``wanted``, a frame of some of its columns."""
+    """The table's rows that match a row of ``wanted``, a frame of some of its columns."""
     return table.read(version, keep=partial(matching, wanted=wanted))
 
 

@@ -55,17 +55,21 @@ def anomaly_scores(
     )
     deviations = materialize(_deviations(described, stores))
     surprises = {f"{signal}_surprise": value for signal, value in _surprises(deviations).items()}
-    reasons = [F.struct(F.col(name).alias("by"), F.lit(why)) for name, why in zip(surprises, SIGNALS)]
+    reasons = [
+        F.struct(F.col(f"{signal}_surprise").alias("surprise"), F.lit(signal).alias("signal"))
+        for signal in SIGNALS
+    ]
     scored = (
         deviations.withColumns(surprises)
         .drop(*SIGNALS)
-        .withColumn("points", F.round(100 * added(map(F.col, surprises))).cast("long"))
+        .withColumn("points", F.floor(100 * added(map(F.col, surprises))))
         .withColumn("anomaly_score", F.col("points") / 100)
-        .withColumn("main_reason", F.when(F.col("points") > 0, F.greatest(*reasons)["col2"]))
+        .withColumn("main_reason", F.when(F.col("points") > 0, F.greatest(*reasons)["signal"]))
     )
     higher = F.col("rows_total") - F.col("rows_below") - F.col("rows_at")
-    ranks = cumulative_counts(scored, [], "points").select("points", (higher + 1).alias("review_rank"))
-    return lookup(scored, materialize(ranks), "points").drop("points")
+    distribution = cumulative_counts(scored, [], "points")
+    ranks = materialize(distribution.select("points", (higher + 1).alias("review_rank")))
+    return lookup(scored, ranks, "points").drop("points")
 
 
 def _signed_log(amount: Column) -> Column:

@@ -8,7 +8,6 @@ import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,9 @@ HALF_LIVES_DAYS = (30, 120, 480)
 # Added to a customer's tenure, so that one order yesterday doesn't read as an order a day.
 _SETTLING_DAYS = 30
 
+# Segments are final once no centre moves by more than this many standard deviations.
+_SETTLED = 0.005
+
 
 def snapshots(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """Each customer as they stood at a cutoff, beside what they did in the horizon after it.
@@ -34,6 +36,8 @@ def snapshots(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         orders.where(filled("customer_id", "ordered_at"))
         .groupBy("customer_id", F.datediff(F.lit(cutoff), "ordered_at").alias("days_ago"))
         .agg(sum_or_zero("order_total").alias("spend"))
+        # At one row per day no customer is large, and the rows move before they are multiplied.
+        .repartition("customer_id")
         .withColumn("steps_back", F.explode(F.lit(list(range(TRAINING_CUTOFFS + 1)))))
         .withColumn("age", F.col("days_ago") - F.col("steps_back") * horizon_days)
         .where(F.col("age") > -horizon_days)
@@ -60,9 +64,9 @@ def snapshots(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     )
 
 
-def _current_and_examples(snapshots: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+def _current_and_examples(history: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     is_current = F.col("steps_back") == 0
-    return snapshots.where(is_current), snapshots.where(~is_current).withColumnRenamed(label, "label")
+    return history.where(is_current), history.where(~is_current).withColumnRenamed(label, "label")
 
 
 def _missed_visits() -> Column:
@@ -99,15 +103,15 @@ def spend_forecast(orders: DataFrame, cutoff: date, horizon_end: date) -> DataFr
     thousand times what others do. Weights keep such an account from dominating the fit.
     """
     horizon_days = (horizon_end - cutoff).days
-    current, examples = _current_and_examples(snapshots(orders, cutoff, horizon_days), "actual_spend")
+    history = snapshots(orders, cutoff, horizon_days)
+    current, examples = _current_and_examples(history, "actual_spend")
     paces = [_daily_spend(half_life) * horizon_days for half_life in HALF_LIVES_DAYS]
     still_active = F.exp(-_missed_visits() / 2)
-    terms = [F.lit(1.0), *paces]
     (usual_pace,) = examples.agg(F.avg(paces[-1])).first()
     scored = with_amount(
         current,
         examples,
-        features=[*terms, *(term * still_active for term in terms)],
+        features=[still_active, *paces, *(pace * still_active for pace in paces)],
         weight=1 / (paces[-1] + (usual_pace or 1.0)),
         untrained=paces[-1],
     )
@@ -117,20 +121,14 @@ def spend_forecast(orders: DataFrame, cutoff: date, horizon_end: date) -> DataFr
 
 
 def segments(orders: DataFrame, as_of: date, count: int = 5, seed: int = 0) -> DataFrame:
-    """K-means segments over the standardised logarithms of recency, frequency and spend.
-
-    Customers with the same point are clustered as one weighted point.
-    """
+    """K-means segments over the standardised logarithms of recency, frequency and spend."""
     customers = materialize(recency_frequency_monetary(orders, as_of))
-    measures = [F.greatest(name, F.lit(0)).alias(name) for name in customers.columns[1:]]
-    logs = feature_vector([F.log1p(measure) for measure in measures])
-    points = materialize(customers.groupBy(measures).count())
-    if len(points.take(2)) < 2:
+    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in customers.drop("customer_id").columns]
+    spreads = customers.agg(*map(F.stddev_pop, logs)).first()
+    # Distances don't depend on the means, and a constant measure adds nothing to them.
+    scaled = [log / spread for log, spread in zip(logs, spreads) if spread]
+    if not scaled:
         return customers.withColumn("segment", F.lit(0))
-
-    points = points.withColumn("logs", logs)
-    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points)
-    k_means = KMeans(k=count, weightCol="count", predictionCol="segment", seed=seed)
-    model = k_means.setMaxIter(100).setTol(0.01).fit(scaler.transform(points))
-    assigned = model.transform(scaler.transform(customers.withColumn("logs", logs)))
-    return assigned.select(*customers.columns, "segment")
+    points = customers.withColumn("features", feature_vector(scaled))
+    k_means = KMeans(k=count, predictionCol="segment", maxIter=100, tol=_SETTLED, seed=seed)
+    return k_means.fit(points).transform(points).drop("features")

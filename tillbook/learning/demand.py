@@ -60,7 +60,8 @@ def _daily_orders(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFra
         .agg(F.count_distinct("order_id").alias("orders"))
     )
     ends = counted.select("store_id", last_date.alias("order_date"), F.lit(0).alias("orders"))
-    daily = counted.union(ends).groupBy("store_id", "order_date").agg(F.sum("orders").alias("orders"))
+    days = counted.union(ends).groupBy("store_id", "order_date")
+    daily = days.agg(F.sum("orders").alias("orders"))
     series = fill_dates(daily, ["store_id"], "order_date", "orders")
     return series.withColumn("day", F.datediff("order_date", F.lit(cutoff)))
 
@@ -95,11 +96,12 @@ def _replayed_forecasts(series: DataFrame, horizon_days: int) -> DataFrame:
         F.array([F.sum(F.col("weekdays")[n]) / F.sum("total") for n in range(7)]).alias("shares"),
         (F.try_divide(F.sum("year_ago_after"), F.sum("year_ago_before")) - 1).alias("season"),
     )
-    weekday, prior = F.pmod(day, 7), _PATTERN_PRIOR_ORDERS
-    share = (F.col("weekdays")[weekday] + prior * F.col("shares")[weekday]) / (F.col("total") + prior)
+    weekday, origin = F.pmod(day, 7), F.col("origin")
+    on_this_weekday = F.col("weekdays")[weekday] + _PATTERN_PRIOR_ORDERS * F.col("shares")[weekday]
+    share = on_this_weekday / (F.col("total") + _PATTERN_PRIOR_ORDERS)
     return (
         origins.join(chain.fillna(0), "origin")
-        .withColumn("day", F.explode(F.sequence(F.col("origin") + 1, F.col("origin") + horizon_days)))
+        .withColumn("day", F.explode(F.sequence(origin + 1, origin + horizon_days)))
         .withColumns({"pattern": 7 * share, "baseline_orders": F.col("last_week")[weekday]})
         .drop("weekdays", "shares", "last_week")
         .join(series, ["store_id", "day"])

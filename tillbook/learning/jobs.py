@@ -47,7 +47,7 @@ def store_demand_forecast(
     cutoff: date = LAST_FOUR_WEEKS_START,
     horizon_days: int = 28,
 ) -> DataFrame:
-    """Each store's daily orders for the next four weeks, beside a naive baseline and the outcome."""
+    """Each store's daily orders for the next four weeks, beside a baseline and the outcome."""
     return demand.demand_forecast(Staged(spark, location).orders, cutoff, horizon_days)
 
 

@@ -37,7 +37,7 @@ def recommend(
     top: int = 5,
     max_matrix_products: int = MAX_MATRIX_PRODUCTS,
 ) -> DataFrame:
-    """The ``top`` untried products for everyone who bought a catalogue product before ``cutoff``."""
+    """The ``top`` untried products for all who bought a catalogue product before ``cutoff``."""
     buyers = orders.where(F.to_date("ordered_at") < cutoff).select("order_id", "customer_id")
     listed = lookup(items, products.select("product_id").distinct(), "product_id", "semi")
     histories = materialize(
@@ -77,7 +77,8 @@ def _top_by_matrix(
     skus, priors = pd.Index(catalogue["product_id"]), catalogue["prior"].to_numpy()
     cells = affinities.toArrow().to_pandas()
     dense = np.zeros((len(skus), len(skus)))
-    dense[skus.get_indexer(cells["bought"]), skus.get_indexer(cells["product_id"])] = cells["affinity"]
+    places = skus.get_indexer(cells["bought"]), skus.get_indexer(cells["product_id"])
+    dense[places] = cells["affinity"]
     matrix = histories.sparkSession.sparkContext.broadcast(dense)
     chunk_rows = max(1, _SCORES_PER_CHUNK // max(1, len(skus)))
 
@@ -119,7 +120,7 @@ def _top_by_join(
     bought = histories.select("customer_id", F.explode("items").alias("product_id"))
     related = pair_join(bought.toDF("customer_id", "bought"), affinities, "bought", "inner")
 
-    chart = popularity.select(F.lit(0).alias("chart"), (-F.col("buyers")).alias("fewer"), "product_id")
+    chart = popularity.withColumns({"chart": F.lit(0), "fewer": -F.col("buyers")})
     chart = in_sequence(chart, ["chart"], ["fewer", "product_id"], ["product_id"])
     places = F.sequence(F.lit(1).cast("long"), F.size("items") + top)
     considered = histories.select("customer_id", F.explode(places).alias("position"))
@@ -136,6 +137,7 @@ def _top_by_join(
     return (
         lookup(materialize(candidates), popularity, "product_id")
         .withColumn("score", F.col("affinity") + F.col("prior"))
-        .select("customer_id", F.row_number().over(by_score).alias("list_position"), "product_id", "score")
+        .withColumn("list_position", F.row_number().over(by_score))
         .where(F.col("list_position") <= top)
+        .select("customer_id", "list_position", "product_id", "score")
     )

@@ -1,7 +1,7 @@
 """Build single models straight from the sources.
 
-A job named after a model publishes it as a view of that name, together with the views it reads.
-The variants and partial steps further down publish nothing.
+The first nine jobs publish their model as a view of the same name, together with the views it
+reads. The variants, extra dimensions and partial steps after them publish nothing.
 """
 
 from datetime import datetime
@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.tags import PII, drop_tagged
-from tillbook.models import items, marts
+from tillbook.models import dimensions, items, marts
 from tillbook.models.staging import Staged
 from tillbook.operators.joins import pair_join
 from tillbook.periods import YEAR_END_CLOSE
@@ -37,7 +37,7 @@ def stg_customers(spark: SparkSession, location: Location) -> DataFrame:
 def stg_orders(
     spark: SparkSession, location: Location, as_of: datetime | None = YEAR_END_CLOSE
 ) -> DataFrame:
-    """The orders under their staged names, stamped with ``as_of`` or, if None, the time of reading."""
+    """The staged orders, stamped with ``as_of`` or, if that is None, the time of reading."""
     return _published(spark, location, "stg_orders", as_of)
 
 
@@ -100,6 +100,18 @@ def pii_tag_projection(spark: SparkSession, location: Location, tag: str = PII)
     return drop_tagged(dimension, tag)
 
 
+def dim_stores(spark: SparkSession, location: Location) -> DataFrame:
+    """The store dimension: every store with its lifetime orders, customers and sales."""
+    staged = Staged(spark, location)
+    return dimensions.dim_stores(staged.stores, staged.orders)
+
+
+def dim_products(spark: SparkSession, location: Location) -> DataFrame:
+    """The product dimension: every product with its ingredient cost, margin and sales so far."""
+    staged = Staged(spark, location, supply_key="sku")
+    return dimensions.dim_products(staged.products, staged.items, staged.orders, staged.supplies)
+
+
 def customer_order_summary(spark: SparkSession, location: Location) -> DataFrame:
     """Lifetime measures for every customer value in the orders, unknown and anonymous ones too."""
     staged = Staged(spark, location)

@@ -14,7 +14,7 @@ from tillbook.storage import materialize
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every ``source`` and ``target`` joined by one or more directed edges, with their ``distance``.
+    """Every ``source`` and ``target`` that a directed path joins, with their ``distance``.
 
     Cycles are allowed. Once all distances up to n are known, each longer path up to 2n starts
     with a path of exactly n, so every pass doubles the reach.

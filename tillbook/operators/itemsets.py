@@ -33,7 +33,7 @@ def item_counts(baskets: DataFrame) -> DataFrame:
 
 
 def pair_counts(baskets: DataFrame) -> DataFrame:
-    """The number of ``baskets`` holding both ``first`` and ``second``, for each pair that occurs."""
+    """For each pair that occurs, the number of ``baskets`` with both ``first`` and ``second``."""
     # The shuffle that merges equal remainders also deals a long basket out over many tasks.
     started = _with_each_item(baskets).select(F.col("item").alias("first"), _rest(), "baskets")
     remainders = _summed(started.where(F.size("items") > 0), "first", "items")

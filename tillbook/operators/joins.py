@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import sum_or_zero
-from tillbook.operators.skew import fits_broadcast, hot_keys, is_small, shuffle_partitions
+from tillbook.operators.skew import (
+    NULL_HASH,
+    fits_broadcast,
+    hashes_to,
+    hot_hashes,
+    hot_keys,
+    is_small,
+    shuffle_partitions,
+)
 from tillbook.settings import BROADCAST_KEY_BYTES
 
 Keys = str | Sequence[str]
@@ -31,11 +39,14 @@ def lookup(
     there is one for each hot key and the number of hot keys is bounded.
     """
     keys = _checked_keys(rows, per_key, on)
-    hot = None if fits_broadcast(per_key) else hot_keys(rows, keys)
-    if hot is None:
+    hashes = [] if fits_broadcast(per_key) else hot_hashes(rows, keys)
+    if not hashes:
         return _join(rows, per_key, keys, how, nulls_match)
+    hot = hashes_to(keys, hashes)
+    # Often null is the only hot key, and then there is no partner to search for.
+    partners = per_key.where(hot) if nulls_match or hashes != [NULL_HASH] else per_key.limit(0)
     shuffled = _join(rows.where(~hot), per_key, keys, how, nulls_match)
-    in_place = _join(rows.where(hot), F.broadcast(per_key.where(hot)), keys, how, nulls_match)
+    in_place = _join(rows.where(hot), F.broadcast(partners), keys, how, nulls_match)
     return shuffled.unionByName(in_place)
 
 
@@ -80,13 +91,18 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     keys = _checked_keys(rows, wanted, wanted.columns)
     if fits_broadcast(wanted) or is_small(rows):
         return _join(rows, wanted, keys, "semi")
-    entry_bytes = 2 * F.octet_length(F.concat_ws("", *keys)) + _HASH_ENTRY_OVERHEAD
-    (key_bytes,) = wanted.agg(sum_or_zero(entry_bytes)).first()
-    if key_bytes <= BROADCAST_KEY_BYTES.get(rows.sparkSession):
+    if few_keys(wanted):
         return _join(rows, F.broadcast(wanted), keys, "semi")
     return lookup(rows, wanted.distinct(), keys, "semi")
 
 
+def few_keys(keys: DataFrame) -> bool:
+    """Measure a frame of key columns: would it stay within the limit for broadcasting keys?"""
+    entry_bytes = 2 * F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_OVERHEAD
+    (total_bytes,) = keys.agg(sum_or_zero(entry_bytes)).first()
+    return total_bytes <= BROADCAST_KEY_BYTES.get(keys.sparkSession)
+
+
 def _checked_keys(left: DataFrame, right: DataFrame, on: Keys) -> list[str]:
     """Keys are recognised by their hash, which is only comparable between equal types."""
     keys = [on] if isinstance(on, str) else list(on)

@@ -15,6 +15,9 @@ from tillbook.storage import materialize
 # The smallest hot key is expected to appear this often in the sample.
 _SAMPLED_PER_HOT_KEY = 100
 
+# ``xxhash64`` skips nulls, so a key of nothing but nulls hashes to the function's seed.
+NULL_HASH = 42
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` are computed from. Reads no data."""
@@ -41,27 +44,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot values of ``keys``, or None if there are none.
+    """A condition that holds for the hot values of ``keys``, or None if there are none."""
+    hashes = hot_hashes(rows, keys)
+    return hashes_to(keys, hashes) if hashes else None
+
+
+def hashes_to(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    return F.xxhash64(*keys).isin(*hashes)
+
+
+def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot values of ``keys``.
 
     A value, null included, is hot if it would fill half an average shuffle partition by itself.
     So there are at most twice as many hot values as partitions.
     """
     if is_small(rows):
-        return None
+        return []
     spark = rows.sparkSession
     least_rows = HOT_KEY_ROWS.get(spark)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     most_keys = 2 * shuffle_partitions(spark)
-    fingerprint = F.xxhash64(*keys)
-
-    counts = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .select(fingerprint.alias("fingerprint"))
-        .rollup("fingerprint")
-        .count()
-    )
-    largest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))
-    threshold = max(least_rows * fraction, largest.pop(None, 0) / most_keys)
-    hot = [value for value, sampled in largest.items() if sampled >= threshold]
-    return fingerprint.isin(hot) if hot else None
+
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    largest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most_keys + 1))
+    sample_size = largest.pop(None, 0)
+    threshold = max(least_rows * fraction, sample_size / most_keys)
+    return [value for value, sampled in largest.items() if sampled >= threshold]

@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 YEAR_END_CLOSE = datetime(2025, 1, 5)
 FRESHNESS_REVIEWS = (YEAR_END_CLOSE, datetime(2025, 1, 10), datetime(2025, 1, 20))
+LOADS_REVIEW = datetime(2025, 2, 12)
 
 LAST_QUARTER_START = date(2024, 10, 1)
 LAST_FOUR_WEEKS_START = date(2024, 12, 4)

@@ -19,7 +19,7 @@ _LATER_RUN_ROWS = {1: "something", 2: "nothing"}
 
 
 def small_incremental(stored: DataFrame | None) -> DataFrame:
-    """A canary for the target: its second row appears only if a run finds the previous one's table."""
+    """A canary for the target: its second row appears only if a run finds an earlier table."""
     texts = _FIRST_RUN_ROWS if stored is None else _LATER_RUN_ROWS
     rows = [F.struct(F.lit(key).alias("id"), F.lit(texts[key]).alias("text")) for key in texts]
     return SparkSession.active().tvf.inline(F.array(rows))

@@ -11,7 +11,7 @@ from tillbook.models.items import product_supply_cost
 from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import first_seen_in_sequence
 from tillbook.operators.skew import reusable
-from tillbook.quality.checks import unique
+from tillbook.quality.checks import relationship, unique
 
 TAX_TOLERANCE_CENTS = 1
 DOUBLE_CHARGE_WITHIN = timedelta(seconds=60)
@@ -115,6 +115,30 @@ def supply_key_gaps(supplies: DataFrame, items: DataFrame, products: DataFrame)
     )
 
 
+def sku_repairs(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sold sku that the catalogue lacks, with the listed sku it is probably a misspelling of.
+
+    A suggestion is made only where exactly one listed sku differs in nothing but case and spaces.
+    """
+    code = F.upper(F.replace(F.col("product_id"), F.lit(" "))).alias("code")
+    suggestions = (
+        products.groupBy(code)
+        .agg(
+            F.min("product_id").alias("suggested_id"),
+            F.max("product_price").alias("price"),
+            F.count_distinct("product_id").alias("spellings"),
+        )
+        .where(F.col("spellings") == 1)
+    )
+    unlisted = relationship(items, "product_id", products, "product_id").select("*", code)
+    return unlisted.join(suggestions, "code", "left").select(
+        "product_id",
+        F.col("row_count").alias("item_rows"),
+        "suggested_id",
+        (F.col("row_count") * F.col("price")).alias("recoverable_revenue"),
+    )
+
+
 def double_charges(orders: DataFrame, within: timedelta = DOUBLE_CHARGE_WITHIN) -> DataFrame:
     """Orders that follow another of the same customer, store and total ``within`` a short time."""
     alike = ["customer_id", "store_id", "order_total"]

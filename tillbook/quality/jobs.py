@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tillbook.models import items, marts
 from tillbook.models.staging import Staged, stage_customers, stage_orders
 from tillbook.operators.keyed import stacked
-from tillbook.periods import FRESHNESS_REVIEWS, YEAR_END_CLOSE
+from tillbook.periods import FRESHNESS_REVIEWS, LOADS_REVIEW, YEAR_END_CLOSE
 from tillbook.quality import audits, checks
 from tillbook.quality.freshness import ERROR_AFTER, WARN_AFTER, freshness, store_freshness
 from tillbook.quality.profile import column_profile
 from tillbook.quality.validation import validate_key
 from tillbook.session import together
-from tillbook.sources import REPLICA, Location, Sources
+from tillbook.sources import DELIVERY_LOGS, REPLICA, SOURCES, Location, Sources
 from tillbook.storage import Table, materialize, scratch_scope, target_or_scratch
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ FOREIGN_KEYS = (
 
 
 def _about(source: str, findings: DataFrame) -> DataFrame:
-    return findings.select(F.lit(REPLICA[source].table).alias("table_name"), "*")
+    return findings.select(F.lit(SOURCES[source].table).alias("table_name"), "*")
 
 
 def source_row_counts(spark: SparkSession, location: Location) -> DataFrame:
@@ -70,7 +70,7 @@ def check_not_null(
     spark: SparkSession, location: Location, source: str = "orders", column: str = "id"
 ) -> DataFrame:
     """The source rows that fail the not-null test, to be repaired where they come from."""
-    rows = Sources(spark, location).read(source).select(*REPLICA[source].columns)
+    rows = Sources(spark, location).read(source).select(*SOURCES[source].columns)
     return checks.not_null(rows, column)
 
 
@@ -134,6 +134,20 @@ def check_freshness_by_store(
     return store_freshness(staged.orders, staged.stores, warn_after, error_after, as_of)
 
 
+def check_load_freshness(
+    spark: SparkSession,
+    location: Location,
+    warn_after: timedelta = WARN_AFTER,
+    error_after: timedelta = ERROR_AFTER,
+    as_of: datetime | None = LOADS_REVIEW,
+) -> DataFrame:
+    """Judge every delivery log by when it was last loaded, which no wrong till clock can mask."""
+    return stacked(
+        _about(name, freshness(rows, "loaded_at", warn_after, error_after, [as_of]))
+        for name, rows in Sources(spark, location).read_all(DELIVERY_LOGS).items()
+    )
+
+
 def order_amount_reconciliation(spark: SparkSession, location: Location) -> DataFrame:
     """Orders whose total isn't subtotal plus tax, or whose subtotal isn't their items' prices."""
     staged = Staged(spark, location)
@@ -152,6 +166,12 @@ def supply_key_audit(spark: SparkSession, location: Location) -> DataFrame:
     return audits.supply_key_gaps(staged.supplies, staged.items, staged.products)
 
 
+def sku_repair_suggestions(spark: SparkSession, location: Location) -> DataFrame:
+    """Sold skus that aren't listed, and the revenue that correcting their spelling would add."""
+    staged = Staged(spark, location)
+    return audits.sku_repairs(staged.items, staged.products)
+
+
 def duplicate_charge_suspects(
     spark: SparkSession, location: Location, within: timedelta = audits.DOUBLE_CHARGE_WITHIN
 ) -> DataFrame:

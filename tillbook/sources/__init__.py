@@ -2,9 +2,10 @@
 
 from tillbook.sources.bindings import CatalogTable, Files, Location, in_catalog, in_folder
 from tillbook.sources.reader import SourceError, Sources
-from tillbook.sources.schemas import REPLICA, SOURCES
+from tillbook.sources.schemas import DELIVERY_LOGS, REPLICA, SOURCES
 
 __all__ = [
+    "DELIVERY_LOGS",
     "REPLICA",
     "SOURCES",
     "CatalogTable",

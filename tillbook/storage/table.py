@@ -114,7 +114,7 @@ class Table:
         return rows.drop(_WRITTEN_BY)
 
     def written_after(self, version: int, batch_column: str | None = None) -> DataFrame:
-        """The rows that later versions brought, replaced since or not, each with its batch if asked."""
+        """All rows that later versions brought, with their batch in ``batch_column`` if given."""
         later = [self._load(number) for number in range(version + 1, self.version + 1)]
         rows = self._rows(self._latest(), [state.brought for state in later if state.brought])
         if batch_column:

@@ -78,9 +78,8 @@ class MatchItemsToOrders(StreamJob):
             f"order_load_seq long, order_loaded_at timestamp_ntz, order_id string, {order}",
             ["order_load_seq"],
         )
-        self.output = self.table(
-            "matches", f"item_load_seq long, order_load_seq long, {item}, {order}", ["item_load_seq"]
-        )
+        match = f"item_load_seq long, order_load_seq long, {item}, {order}"
+        self.output = self.table("matches", match, ["item_load_seq"])
 
     def transform(self, item_loads: DataFrame, order_loads: DataFrame) -> DataFrame:
         def side(log: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -108,7 +107,7 @@ class MatchItemsToOrders(StreamJob):
 
 
 def with_lateness(arrivals: DataFrame, batch_ends: DataFrame, close_after: timedelta) -> DataFrame:
-    """Add ``is_late``: whether earlier batches had already moved past the close of the order's day."""
+    """Add ``is_late``: whether earlier batches had moved past the close of the order's day."""
     # One row per batch enters this window.
     earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     clocks = batch_ends.select("batch_no", F.max("loaded_at").over(earlier).alias("clock"))
@@ -162,7 +161,8 @@ class DailyClose(StreamJob):
         judged = reusable(with_lateness(arrivals, batch_ends, self.close_after))
 
         late = F.col("is_late")
-        days = judged.groupBy("order_date").agg(*_figures("on_time", ~late), *_figures("late", late))
+        figures = [*_figures("on_time", ~late), *_figures("late", late)]
+        days = judged.groupBy("order_date").agg(*figures)
         together(
             self.spark,
             lambda: self.late_orders.upsert(judged.where(late).drop("is_late"), epoch, dates),

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import filled
 from tillbook.models import items
 from tillbook.models.staging import ORDER_FIELDS, Staged, stage_items, stage_order_loads
+from tillbook.operators.joins import few_keys, matching
 from tillbook.operators.keyed import latest_per_key, stacked
+from tillbook.operators.skew import is_small
 from tillbook.quality.validation import keyless
 from tillbook.session import together
 from tillbook.sources.schemas import LOG_ORDER
@@ -37,7 +39,7 @@ class StageOrders(StreamJob):
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
         first, last = rows.agg(F.min("load_seq"), F.max("load_seq")).first()
-        stored = stacked(table.read().select("load_seq") for table in (self.output, self.quarantine))
+        stored = stacked(each.read().select("load_seq") for each in (self.output, self.quarantine))
         nearby = stored.where(F.col("load_seq").between(first, last))
         fresh = materialize(rows.distinct().join(nearby, "load_seq", "anti"))
         together(
@@ -83,11 +85,16 @@ class EnrichItems(StreamJob):
 
     def __init__(self, spark: SparkSession, standing: Staged, target: str | None = None):
         super().__init__(spark, target)
-        self.standing = (standing.orders, standing.products, standing.supplies)
+        self.standing = standing
         self.output = self.table("items", self._SCHEMA)
 
     def transform(self, raw_items: DataFrame) -> DataFrame:
         return stage_items(raw_items)
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        self.output.append(items.int_order_items(rows, *self.standing), epoch)
+        orders, order_ids = self.standing.orders, rows.select("order_id")
+        if not is_small(orders) and few_keys(order_ids):
+            # A modest micro-batch picks out its orders, which saves shuffling all of them.
+            orders = materialize(matching(orders, order_ids))
+        products, supplies = self.standing.products, self.standing.supplies
+        self.output.append(items.int_order_items(rows, orders, products, supplies), epoch)
