@@ -101,7 +101,7 @@ def messy_shop(seed: int = 1) -> dict[str, list[tuple]]:
 
     def ids(prefix: str, count: int) -> list[str]:
         # The last two sort differently by code point than by UTF-16 unit.
-        odd = ["", f"{prefix}1 ", f"{prefix.upper()}1", "ｚ", "\U0001f96a"]
+        odd = ["", f"{prefix}1 ", f"{prefix.upper()}1", "\uff5a", "\U0001f96a"]
         return [f"{prefix}{number}" for number in range(count)] + odd
 
     def any_of(values):
@@ -136,7 +136,7 @@ def messy_shop(seed: int = 1) -> dict[str, list[tuple]]:
     days += [datetime(2023, 6, 1, 9) + timedelta(days=rng.randrange(570)) for _ in range(12)]
     seconds = [0, 0, 1e-6, 60, 60.000001, 1800, 3600, 5400.000001]
     offsets = [timedelta(seconds=offset) for offset in seconds]
-    names = ["Mara Quillon", "mara  quillon ", "Mara Quilon", "Tomé Vandor", "Tomé Vandor"]
+    names = ["Mara Quillon", "mara  quillon ", "Mara Quilon", "Tomé Vandor", "Tome\u0301 Vandor"]
     texts = ["", " ", 'say "hi"\nagain', "Ελένη", "long " * 3000]
 
     def an_order() -> tuple:

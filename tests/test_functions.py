@@ -30,9 +30,9 @@ def test_whole_seconds_truncate_toward_zero(spark):
 
 def test_names_are_composed_lowered_and_spaced(spark):
     # Made-up names. The first has a combining accent; a no-break space is not ASCII white space.
-    names = [(" TOMÉ\t\r\nVandor ",), ("a b",), (" ",), (None,)]
+    names = [(" TOME\u0301\t\r\nVandor ",), ("a\u00a0b",), (" ",), (None,)]
     normalized = frame(spark, names, "name string").select(normalized_name(F.col("name")))
-    assert_rows(normalized, [("tomé vandor",), ("a b",), ("",), (None,)])
+    assert_rows(normalized, [("tomé vandor",), ("a\u00a0b",), ("",), (None,)])
 
 
 def test_tags_add_up_and_follow_a_rename(spark):

@@ -41,7 +41,7 @@ def test_what_links_two_accounts_and_what_does_not(spark, tmp_path):
     long_name = "ab" * 700
     names = {
         "accent1": "Tomé Vandor",
-        "accent2": " TOMÉ\n vandors",
+        "accent2": " TOME\u0301\n vandors",
         "emoji1": "Gil \U0001f96a Fomabor",
         "emoji2": "Gil x Fomabor",
         "long1": long_name + "x",

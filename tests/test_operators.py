@@ -47,16 +47,16 @@ def largest_task_share(rows) -> float:
 
 
 def test_hot_keys_are_the_frequent_ones_null_included(left, as_if_large):
-    hot = left.where(hot_keys(left, ["key"])).select("key").distinct()
+    hot = left.where(hot_keys(left, ["key"]).is_hot).select("key").distinct()
     assert_rows(hot, [("left",), ("both",), ("lonely",), (None,)])
 
 
 def test_small_input_is_not_searched_for_hot_keys(left):
-    assert hot_keys(left, ["key"]) is None
+    assert not hot_keys(left, ["key"])
 
 
 def test_even_keys_are_not_hot(spark, as_if_large):
-    assert hot_keys(spark.range(5000).select((F.col("id") % 100).alias("key")), ["key"]) is None
+    assert not hot_keys(spark.range(5000).select((F.col("id") % 100).alias("key")), ["key"])
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

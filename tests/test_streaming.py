@@ -81,6 +81,7 @@ def test_a_running_stream_reports_violations_as_they_arrive(spark, tmp_path, tar
         deliver(tmp_path, "orders", [order("o1")])
         query.processAllAvailable()
         assert_rows(checks.output.read(), [("unique", "o1", 2)])
+        assert "rocksdb" in query.lastProgress.json
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
@@ -107,6 +108,17 @@ def test_an_unmatched_item_is_revised_when_its_order_lands(spark, tmp_path, targ
     assert_rows(matches(), [(1, 0), (1, 1)])
 
 
+def test_a_batch_out_of_turn_revises_the_late_orders(spark, tmp_path, target):
+    def late_after(*loads):
+        deliver(tmp_path, "order_loads", loads)
+        jobs.stream_daily_close(spark, tmp_path, target)
+        return Table(spark, f"{target}/daily_close/late_orders").read().select("order_id")
+
+    assert_rows(late_after((3, 3, january(20), *order("o1"))), [])
+    assert_rows(late_after((2, 2, january(15), *order("o2"))), [("o1",)])
+    assert_rows(late_after((1, 1, january(2), *order("o1"))), [])
+
+
 def test_a_closed_day_keeps_its_figures(spark, tmp_path, target):
     # 1 January closes on the 9th. The third batch is the first whose clock has got there.
     expected = [(1, 100, 0, 0), (2, 200, 0, 0), (2, 200, 1, 100)]

@@ -109,6 +109,7 @@ def store_overlap(orders: DataFrame) -> DataFrame:
     shared = F.theta_sketch_estimate(F.theta_intersection(ours, theirs))
     return (
         pair_counts(chain)
+        # The pairs are few bytes but much work, so they are spread whatever their size.
         .repartition(orders.sparkSession.sparkContext.defaultParallelism, "first", "second")
         .join(sketches.toDF("first", "first_customers"), "first")
         .join(sketches.toDF("second", "second_customers"), "second")

@@ -8,6 +8,7 @@ from tillbook.incremental.loads import after_batch, upsert_each_batch
 from tillbook.incremental.timeline import rows_with
 from tillbook.models.staging import ORDER_FIELDS
 from tillbook.operators.joins import lookup
+from tillbook.operators.keyed import stacked
 from tillbook.operators.sequences import in_sequence
 from tillbook.operators.skew import reusable
 from tillbook.sources.schemas import LOG_ORDER
@@ -39,7 +40,7 @@ def version_changes(current: DataFrame, log: DataFrame) -> DataFrame:
     later delivery opens a version if it differs from the one before it.
     """
     stored = current.select("order_id", *ORDER_FIELDS, F.col("valid_from").alias("loaded_at"))
-    deliveries = log.where(filled("order_id")).distinct().unionByName(stored, True)
+    deliveries = stacked([log.where(filled("order_id")).distinct(), stored], fill_missing=True)
     unchanged = F.struct(*ORDER_FIELDS).eqNullSafe(F.col("previous"))
     ordered = in_sequence(reusable(deliveries), ["order_id"], LOG_ORDER, ORDER_FIELDS)
     openings = reusable(ordered.where(~unchanged).select(deliveries.columns))

@@ -12,8 +12,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.measures import sum_or_zero
 from tillbook.operators import itemsets
 from tillbook.operators.joins import lookup, pair_join, weighted_join
+from tillbook.operators.keyed import stacked
 from tillbook.operators.ranks import with_share
 from tillbook.operators.sequences import in_sequence
 from tillbook.storage import materialize
@@ -127,10 +129,9 @@ def _top_by_join(
     popular = lookup(considered, chart.select("position", "product_id"), "position", "inner")
 
     candidates = (
-        related.unionByName(popular.withColumn("affinity", F.lit(0.0)), allowMissingColumns=True)
-        .unionByName(bought.withColumn("tried", F.lit(True)), allowMissingColumns=True)
+        stacked([related, popular, bought.withColumn("tried", F.lit(True))], fill_missing=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"), F.count("tried").alias("tried"))
+        .agg(sum_or_zero("affinity").alias("affinity"), F.count("tried").alias("tried"))
         .where(F.col("tried") == 0)
     )
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")

@@ -8,23 +8,17 @@ All of them return the left side's columns in their order, then the right side's
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import sum_or_zero
-from tillbook.operators.skew import (
-    NULL_HASH,
-    fits_broadcast,
-    hashes_to,
-    hot_hashes,
-    hot_keys,
-    is_small,
-    shuffle_partitions,
-)
+from tillbook.functions.measures import filled, sum_or_zero
+from tillbook.operators.skew import HotKeys, fits_broadcast, hot_keys, is_small
 from tillbook.settings import BROADCAST_KEY_BYTES
 
 Keys = str | Sequence[str]
+InnerOrLeft = Literal["inner", "left"]
 
 # A broadcast hash table holds each key twice, plus about this many bytes of bookkeeping.
 _HASH_ENTRY_OVERHEAD = 64
@@ -39,18 +33,18 @@ def lookup(
     there is one for each hot key and the number of hot keys is bounded.
     """
     keys = _checked_keys(rows, per_key, on)
-    hashes = [] if fits_broadcast(per_key) else hot_hashes(rows, keys)
-    if not hashes:
+    if fits_broadcast(per_key) or not (hot := hot_keys(rows, keys)):
         return _join(rows, per_key, keys, how, nulls_match)
-    hot = hashes_to(keys, hashes)
-    # Often null is the only hot key, and then there is no partner to search for.
-    partners = per_key.where(hot) if nulls_match or hashes != [NULL_HASH] else per_key.limit(0)
-    shuffled = _join(rows.where(~hot), per_key, keys, how, nulls_match)
-    in_place = _join(rows.where(hot), F.broadcast(partners), keys, how, nulls_match)
+    if hot.only_null and not nulls_match:
+        stays, partners = ~filled(*keys), per_key.limit(0)
+    else:
+        stays, partners = hot.is_hot, per_key.where(hot.is_hot)
+    shuffled = _join(rows.where(~stays), per_key, keys, how, nulls_match)
+    in_place = _join(rows.where(stays), F.broadcast(partners), keys, how, nulls_match)
     return shuffled.unionByName(in_place)
 
 
-def pair_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, on: Keys, how: InnerOrLeft = "left") -> DataFrame:
     """An inner or left join in which a key may repeat, and be hot, on either side."""
     keys = _checked_keys(left, right, on)
     if fits_broadcast(right):
@@ -59,7 +53,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "left") ->
 
 
 def weighted_join(
-    left: DataFrame, right: DataFrame, on: Keys, weight: str, how: str = "inner"
+    left: DataFrame, right: DataFrame, on: Keys, weight: str, how: InnerOrLeft = "inner"
 ) -> DataFrame:
     """Like ``pair_join``, for callers that aggregate next: a row stands for ``weight`` equal rows.
 
@@ -69,8 +63,8 @@ def weighted_join(
     keys = _checked_keys(left, right, on)
     left_hot, right_hot = hot_keys(left, keys), hot_keys(right, keys)
 
-    def counted(rows: DataFrame, hot: Column | None, name: str) -> DataFrame:
-        if hot is None:
+    def counted(rows: DataFrame, hot: HotKeys, name: str) -> DataFrame:
+        if not hot:
             return rows.withColumn(name, F.lit(1).cast("long"))
         return rows.groupBy(rows.columns).agg(F.count("*").alias(name))
 
@@ -89,9 +83,9 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     shuffled to find a small part of it; otherwise this is a ``lookup``.
     """
     keys = _checked_keys(rows, wanted, wanted.columns)
-    if fits_broadcast(wanted) or is_small(rows):
+    if fits_broadcast(wanted):
         return _join(rows, wanted, keys, "semi")
-    if few_keys(wanted):
+    if not is_small(rows) and few_keys(wanted):
         return _join(rows, F.broadcast(wanted), keys, "semi")
     return lookup(rows, wanted.distinct(), keys, "semi")
 
@@ -128,37 +122,37 @@ def _salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: list[str],
-    how: str,
-    left_hot: Column | None,
-    right_hot: Column | None,
+    how: InnerOrLeft,
+    left_hot: HotKeys,
+    right_hot: HotKeys,
 ) -> DataFrame:
-    """Deal a hot key's rows out over many salts, and copy its partners to each of them."""
-    salts = shuffle_partitions(left.sparkSession)
-    # Unlike a hash, the partition number tells identical rows apart. Unlike a random number, it
-    # is the same when a lost task runs again.
-    dealt = F.pmod(F.spark_partition_id(), F.lit(salts))
-
-    def deal(rows: DataFrame, hot: Column) -> DataFrame:
-        return rows.withColumn("_salt", F.when(hot, dealt).otherwise(0))
-
-    def copy(rows: DataFrame, hot: Column) -> DataFrame:
-        last_salt = F.when(hot, salts - 1).otherwise(0)
-        rows = rows.dropna(subset=keys)
-        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-
-    if right_hot is not None:
-        # A copied left row can't tell that it has no partner anywhere, so those are found apart.
-        hot_left, hot_right = left.where(right_hot), right.where(right_hot)
-        pairs = _join(
-            copy(hot_left, right_hot), deal(hot_right, right_hot), [*keys, "_salt"], "inner"
-        ).drop("_salt")
-        if how == "left":
-            present = F.broadcast(hot_right.select(keys).distinct())
-            unmatched = _join(hot_left, present, keys, "anti")
-            pairs = pairs.unionByName(unmatched, allowMissingColumns=True)
-        left, right = left.where(~right_hot), right.where(~right_hot)
-        return _salted_join(left, right, keys, how, left_hot, None).unionByName(pairs)
-    if left_hot is not None:
-        salted = _join(deal(left, left_hot), copy(right, left_hot), [*keys, "_salt"], how)
+    """Deal a hot key's rows out over its pieces, and copy its partners to each piece."""
+    salted_keys = [*keys, "_salt"]
+
+    def dealt(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        # Unlike a hash, the partition number tells identical rows apart. Unlike a random number,
+        # it is the same when a lost task runs again.
+        return rows.withColumn("_salt", F.pmod(F.spark_partition_id(), hot.pieces))
+
+    def copied(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        salts = F.sequence(F.lit(0), hot.pieces - 1)
+        return rows.where(filled(*keys)).withColumn("_salt", F.explode(salts))
+
+    def with_left_dealt(rows: DataFrame, partners: DataFrame) -> DataFrame:
+        if not left_hot:
+            return _join(rows, partners, keys, how)
+        salted = _join(dealt(rows, left_hot), copied(partners, left_hot), salted_keys, how)
         return salted.drop("_salt")
-    return _join(left, right, keys, how)
+
+    if not right_hot:
+        return with_left_dealt(left, right)
+
+    is_hot = right_hot.is_hot
+    few, many = left.where(is_hot), right.where(is_hot)
+    pairs = _join(copied(few, right_hot), dealt(many, right_hot), salted_keys, "inner")
+    joined = with_left_dealt(left.where(~is_hot), right.where(~is_hot)).union(pairs.drop("_salt"))
+    if how == "inner":
+        return joined
+    # A copied row can't tell that it has no partner in any piece, so those are found apart.
+    unmatched = _join(few, F.broadcast(many.select(keys).distinct()), keys, "anti")
+    return joined.unionByName(unmatched, allowMissingColumns=True)

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
+from tillbook.operators.skew import shuffle_partitions
 
 # No task writes out more copies of one row than this at a time.
 _COPIES_PER_CHUNK = 100_000
 
 
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, repeats included, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+def stacked(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, repeats included. Columns match by name; missing ones may be null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,7 +53,7 @@ def repeated(rows: DataFrame, copies: str) -> DataFrame:
     chunks = rows.where(count > 0).withColumn("_start", F.explode(starts))
     in_chunk = F.least(count - F.col("_start"), F.lit(_COPIES_PER_CHUNK))
     return (
-        chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
         .drop(copies, "_start", "_copy")
     )

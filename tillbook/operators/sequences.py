@@ -11,12 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.operators.skew import hot_keys, shuffle_partitions
+from tillbook.operators.skew import HotKeys, hot_keys
 from tillbook.storage import materialize
 
-# More slices than partitions, so that hashing slices to tasks evens out.
-_SLICES_PER_PARTITION = 4
-
 Columns = Sequence[str]
 
 
@@ -27,10 +24,10 @@ def in_sequence(rows: DataFrame, keys: Columns, order: Columns, carried: Columns
     columns of the neighbouring rows, and null at the ends.
     """
     hot = hot_keys(rows, keys)
-    if hot is None:
+    if not hot:
         return _in_one_window(rows, keys, order, carried)
-    ordinary = _in_one_window(rows.where(~hot), keys, order, carried)
-    return ordinary.unionByName(_in_slices(rows.where(hot), keys, order, carried))
+    ordinary = _in_one_window(rows.where(~hot.is_hot), keys, order, carried)
+    return ordinary.unionByName(_in_slices(rows.where(hot.is_hot), hot, order, carried))
 
 
 def first_seen_in_sequence(rows: DataFrame, keys: Columns, event: str, time: str) -> DataFrame:
@@ -48,10 +45,10 @@ def first_seen_in_sequence(rows: DataFrame, keys: Columns, event: str, time: str
         return _in_one_window(first_seen(part.repartition(*keys)), keys, order, order)
 
     hot = hot_keys(rows, keys)
-    if hot is None:
+    if not hot:
         return ordinary(rows)
-    sliced = _in_slices(first_seen(rows.where(hot)), keys, order, order)
-    return ordinary(rows.where(~hot)).unionByName(sliced)
+    sliced = _in_slices(first_seen(rows.where(hot.is_hot)), hot, order, order)
+    return ordinary(rows.where(~hot.is_hot)).unionByName(sliced)
 
 
 def _in_one_window(rows: DataFrame, keys: Columns, order: Columns, carried: Columns) -> DataFrame:
@@ -65,9 +62,9 @@ def _in_one_window(rows: DataFrame, keys: Columns, order: Columns, carried: Colu
     )
 
 
-def _in_slices(rows: DataFrame, keys: Columns, order: Columns, carried: Columns) -> DataFrame:
+def _in_slices(rows: DataFrame, hot: HotKeys, order: Columns, carried: Columns) -> DataFrame:
+    keys, slices = hot.keys, sum(hot.pieces_by_hash.values())
     # Range bounds come from a sample, so the slices are written once for both of their readers.
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     ranged = rows.repartitionByRange(slices, *keys, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]

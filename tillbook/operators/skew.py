@@ -1,10 +1,12 @@
-"""Find the keys that are too large for one task.
+"""Judge the size of an input, and find the keys that are too large for one task.
 
 The search is one sampling job over the key columns, run while a plan is built and only for large
 inputs. Its outcome chooses between equivalent plans, so no result depends on the sample.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,12 @@ from tillbook.storage import materialize
 # The smallest hot key is expected to appear this often in the sample.
 _SAMPLED_PER_HOT_KEY = 100
 
+# Hot keys are cut into pieces this many times smaller than an average partition, so that the
+# pieces even out when they are hashed to tasks.
+_PIECES_PER_PARTITION = 8
+
 # ``xxhash64`` skips nulls, so a key of nothing but nulls hashes to the function's seed.
-NULL_HASH = 42
+_NULL_HASH = 42
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -43,31 +49,52 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot values of ``keys``, or None if there are none."""
-    hashes = hot_hashes(rows, keys)
-    return hashes_to(keys, hashes) if hashes else None
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of some key columns. False if there are none."""
+
+    keys: Sequence[str]
+    pieces_by_hash: dict[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces_by_hash)
+
+    @property
+    def only_null(self) -> bool:
+        return list(self.pieces_by_hash) == [_NULL_HASH]
 
+    @property
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.pieces_by_hash)
 
-def hashes_to(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    return F.xxhash64(*keys).isin(*hashes)
+    @property
+    def pieces(self) -> Column:
+        """Into how many pieces a row's key has to be cut; 1 unless it is hot."""
+        hashes = F.lit(list(self.pieces_by_hash)).cast("array<bigint>")
+        pieces = F.map_from_arrays(hashes, F.lit(list(self.pieces_by_hash.values())))
+        return F.when(self.is_hot, pieces[F.xxhash64(*self.keys)]).otherwise(1)
 
 
-def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot values of ``keys``.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The values of ``keys``, null included, that would fill half an average shuffle partition.
 
-    A value, null included, is hot if it would fill half an average shuffle partition by itself.
-    So there are at most twice as many hot values as partitions.
+    By that rule there are at most twice as many hot values as partitions.
     """
     if is_small(rows):
-        return []
-    spark = rows.sparkSession
-    least_rows = HOT_KEY_ROWS.get(spark)
+        return HotKeys(keys, {})
+    least_rows = HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
-    most_keys = 2 * shuffle_partitions(spark)
+    partitions = shuffle_partitions(rows.sparkSession)
 
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    largest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most_keys + 1))
-    sample_size = largest.pop(None, 0)
-    threshold = max(least_rows * fraction, sample_size / most_keys)
-    return [value for value, sampled in largest.items() if sampled >= threshold]
+    largest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(2 * partitions + 1))
+    partition_size = largest.pop(None, 0) / partitions
+    threshold = max(least_rows * fraction, partition_size / 2)
+    return HotKeys(
+        keys,
+        {
+            value: math.ceil(_PIECES_PER_PARTITION * sampled / partition_size)
+            for value, sampled in largest.items()
+            if sampled >= threshold
+        },
+    )

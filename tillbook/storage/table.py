@@ -38,6 +38,8 @@ class ColumnMismatch(ValueError):
 
 @dataclass(frozen=True)
 class _Version:
+    """The folders of a table after one write, which ``brought`` one of them unless it compacted."""
+
     number: int = 0
     batch: int | None = None
     schema: dict | None = None
@@ -46,6 +48,9 @@ class _Version:
     upserts: list[str] = field(default_factory=list)
     brought: str | None = None
 
+    def but(self, **changes) -> "_Version":
+        return replace(self, **changes)
+
 
 class Table:
     """A stored table at ``path``.
@@ -109,6 +114,7 @@ class Table:
                 .groupBy([F.col(key).alias(f"_new_{key}") for key in state.keys])
                 .agg(F.max(_WRITTEN_BY).alias("_newest"))
             )
+            # A null-safe join shuffles both sides afresh, so adaptive execution splits hot keys.
             same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in state.keys]
             rows = rows.join(newest, [*same_key, F.col(_WRITTEN_BY) < F.col("_newest")], "anti")
         return rows.drop(_WRITTEN_BY)
@@ -136,22 +142,24 @@ class Table:
         if dict(rows.dtypes) != expected:
             raise ColumnMismatch(f"{self.path} has {expected}; the batch has {dict(rows.dtypes)}")
 
-    def replace(self, rows: DataFrame, batch: int | None = None, audit: Audit | None = None):
+    def replace(
+        self, rows: DataFrame, batch: int | None = None, audit: Audit | None = None
+    ) -> None:
         """Make ``rows`` the whole table; its columns may change.
 
         ``audit`` is given the written rows before anyone can read them, and raises to refuse them.
         """
         if not self.has_batch(batch):
-            state = replace(self._next(rows, batch), batch=batch, schema=rows.schema.jsonValue())
+            state = self._next(rows, batch).but(batch=batch, schema=rows.schema.jsonValue())
             folder = self._write(state, rows, audit=audit)
-            self._commit(replace(state, base=[folder], upserts=[], brought=folder))
+            self._commit(state.but(base=[folder], upserts=[], brought=folder))
 
-    def append(self, rows: DataFrame, batch: int | None = None):
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
         if not self.has_batch(batch):
             self.check_columns(rows)
             state = self._next(rows, batch)
             folder = self._write(state, rows)
-            self._commit(replace(state, base=[*state.base, folder], brought=folder))
+            self._commit(state.but(base=[*state.base, folder], brought=folder))
 
     def upsert(
         self,
@@ -159,7 +167,7 @@ class Table:
         batch: int | None = None,
         cleared: DataFrame | None = None,
         audit: Audit | None = None,
-    ):
+    ) -> None:
         """Let ``rows`` replace all stored rows with the same key, and add the rest.
 
         The keys in ``cleared`` lose their stored rows even if ``rows`` bring none for them.
@@ -172,18 +180,18 @@ class Table:
         self.check_columns(rows)
         if len(stored.upserts) >= self.compact_after:
             self.compact()
-        state = replace(self._next(rows, batch), keys=self.keys)
+        state = self._next(rows, batch).but(keys=self.keys)
         folder = self._write(state, rows, cleared, audit)
         if state.base:
-            self._commit(replace(state, upserts=[*state.upserts, folder], brought=folder))
+            self._commit(state.but(upserts=[*state.upserts, folder], brought=folder))
         else:
-            self._commit(replace(state, base=[folder], brought=folder))
+            self._commit(state.but(base=[folder], brought=folder))
 
-    def compact(self):
+    def compact(self) -> None:
         """Rewrite the table as one folder of evenly sized files, without its replaced rows."""
         rows = self.read().hint("rebalance")
         state = self._next(rows, None)
-        self._commit(replace(state, base=[self._write(state, rows)], upserts=[], brought=None))
+        self._commit(state.but(base=[self._write(state, rows)], upserts=[], brought=None))
 
     def _latest(self) -> _Version:
         # Versions are numbered without gaps, so a doubling search finds the last without a listing.
@@ -204,8 +212,7 @@ class Table:
 
     def _next(self, rows: DataFrame, batch: int | None) -> _Version:
         state = self._latest()
-        return replace(
-            state,
+        return state.but(
             number=state.number + 1,
             batch=state.batch if batch is None else batch,
             schema=state.schema or rows.schema.jsonValue(),

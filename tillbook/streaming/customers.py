@@ -14,61 +14,105 @@ from tillbook.functions.measures import filled
 from tillbook.incremental.timeline import rows_with
 from tillbook.models.marts import customer_type
 from tillbook.models.staging import stage_orders
+from tillbook.operators.joins import lookup
+from tillbook.operators.keyed import stacked
 from tillbook.operators.skew import reusable
+from tillbook.storage import materialize
 from tillbook.streaming.runner import StreamJob
 
 VISIT_GAP = timedelta(minutes=30)
 
+_PAIR = ["customer_id", "store_id"]
 
-def customer_status(customer_orders: DataFrame) -> DataFrame:
-    """Each customer's status, from one row per customer and order id with its range of times."""
-    earliest_first = Window.partitionBy("customer_id").orderBy("earliest")
+
+def customer_status(orders: DataFrame) -> DataFrame:
+    """Each customer's status and first two orders, from one row per customer and order id.
+
+    A row has the ``earliest`` and ``latest`` time of that id, and the ``new_orders`` it adds.
+    """
+    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("earliest", "order_id"))
     # Spark keeps just two rows per customer and task ahead of this window's shuffle.
-    second_orders = (
-        customer_orders.where(filled("order_id", "earliest"))
-        .withColumn("number", F.row_number().over(earliest_first))
-        .where(F.col("number") == 2)
-        .select("customer_id", F.col("earliest").alias("returning_since"))
+    first_two = (
+        orders.where(filled("order_id", "earliest"))
+        .withColumn("number", number)
+        .where(F.col("number") <= 2)
+        .groupBy("customer_id")
+        .agg(
+            F.max(F.when(F.col("number") == 2, F.col("earliest"))).alias("returning_since"),
+            F.collect_list(F.struct("order_id", "earliest")).alias("first_two_orders"),
+        )
     )
-    order_count = F.count("order_id")
-    totals = customer_orders.groupBy("customer_id").agg(
+    order_count = F.sum("new_orders")
+    totals = orders.groupBy("customer_id").agg(
         order_count.alias("count_lifetime_orders"),
         F.min("earliest").alias("first_ordered_at"),
         F.max("latest").alias("last_ordered_at"),
         customer_type(order_count > 1),
     )
-    return totals.join(second_orders, "customer_id", "left")
+    return totals.join(first_two, "customer_id", "left")
+
+
+def _with_stored(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to ``orders`` all that matters of the earlier ones: their totals, and the first two."""
+    totals = stored.select(
+        "customer_id",
+        F.col("first_ordered_at").alias("earliest"),
+        F.col("last_ordered_at").alias("latest"),
+        F.col("count_lifetime_orders").alias("new_orders"),
+    )
+    first_two = stored.select("customer_id", F.inline("first_two_orders"))
+    return (
+        stacked([orders, totals, first_two], fill_missing=True)
+        .groupBy("customer_id", "order_id")
+        .agg(
+            F.min("earliest").alias("earliest"),
+            F.max("latest").alias("latest"),
+            F.sum("new_orders").alias("new_orders"),
+        )
+    )
 
 
 class CustomerStatus(StreamJob):
-    """Each customer's exact order count, their label, and when they became a returning customer."""
+    """Each customer's exact order count, their label, and when they became a returning customer.
+
+    The state has one small row per customer and order id, which tells new ids from repeated ones.
+    """
 
     name = "customer_status"
-    _ORDERS = "customer_id string, order_id string, earliest timestamp_ntz, latest timestamp_ntz"
-    _STATUS = """customer_id string, count_lifetime_orders bigint, first_ordered_at timestamp_ntz,
-        last_ordered_at timestamp_ntz, customer_type string, returning_since timestamp_ntz"""
+    _SCHEMA = """customer_id string, count_lifetime_orders bigint, first_ordered_at timestamp_ntz,
+        last_ordered_at timestamp_ntz, customer_type string, returning_since timestamp_ntz,
+        first_two_orders array<struct<order_id: string, earliest: timestamp_ntz>>"""
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
-        self.orders = self.table("customer_orders", self._ORDERS, ["customer_id", "order_id"])
-        self.output = self.table("status", self._STATUS, ["customer_id"])
+        self.output = self.table("status", self._SCHEMA, ["customer_id"])
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
+        # In a stream the current time is fixed per micro-batch, so an id that has been seen at
+        # only one such time is new in this one.
+        is_new = F.min("seen_at") == F.max("seen_at")
         return (
             stage_orders(raw_orders)
             .where(filled("customer_id"))
+            .withColumn("seen_at", F.current_timestamp())
             .groupBy("customer_id", "order_id")
-            .agg(F.min("ordered_at").alias("earliest"), F.max("ordered_at").alias("latest"))
+            .agg(
+                F.min("ordered_at").alias("earliest"),
+                F.max("ordered_at").alias("latest"),
+                (filled("order_id") & is_new).cast("long").alias("new_orders"),
+            )
         )
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        self.orders.upsert(rows, epoch)
-        orders = self.orders.read()
+        orders = materialize(rows)
         if self.output.exists():
-            touched = self.orders.written_after(self.orders.version - 1).select("customer_id")
-            orders = reusable(rows_with(self.orders, touched))
+            stored = reusable(rows_with(self.output, orders.select("customer_id")))
+            orders = reusable(_with_stored(orders, stored))
         self.output.upsert(customer_status(orders), epoch)
 
+    def result(self) -> DataFrame:
+        return self.output.read().drop("first_two_orders")
+
 
 def merge_visits(spans: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Join the time spans of one customer and store that lie at most ``gap`` apart.
@@ -76,21 +120,20 @@ def merge_visits(spans: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     Spans that start in the same slot of ``gap`` length always join, so they are merged by an
     aggregate first. The window then sees at most one row per slot, however busy the customer is.
     """
-    pair = ["customer_id", "store_id"]
     merged = (
         F.min("visit_start").alias("visit_start"),
         F.max("visit_end").alias("visit_end"),
         F.sum("order_rows").alias("order_rows"),
         F.sum("spend").alias("spend"),
     )
-    in_time = Window.partitionBy(pair).orderBy("visit_start")
+    in_time = Window.partitionBy(_PAIR).orderBy("visit_start")
     ended = F.max("visit_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.groupBy(*pair, time_slot(F.col("visit_start"), gap))
+        spans.groupBy(*_PAIR, time_slot(F.col("visit_start"), gap))
         .agg(*merged)
         .withColumn("starts_visit", F.col("visit_start") - ended > gap)
         .withColumn("visit_no", F.count_if("starts_visit").over(in_time))
-        .groupBy(*pair, "visit_no")
+        .groupBy(*_PAIR, "visit_no")
         .agg(*merged)
         .drop("visit_no")
     )
@@ -106,7 +149,7 @@ class CustomerVisits(StreamJob):
     def __init__(self, spark: SparkSession, target: str | None = None, gap: timedelta = VISIT_GAP):
         super().__init__(spark, target)
         self.gap = gap
-        self.output = self.table("visits", self._SCHEMA, ["customer_id", "store_id", "visit_start"])
+        self.output = self.table("visits", self._SCHEMA, [*_PAIR, "visit_start"])
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
         return (
@@ -123,5 +166,20 @@ class CustomerVisits(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        stored = reusable(rows_with(self.output, rows.select("customer_id", "store_id")))
-        self.output.upsert(merge_visits(rows.unionByName(stored), self.gap), epoch, cleared=stored)
+        reach = rows.groupBy(_PAIR).agg(
+            (F.min("visit_start") - self.gap).alias("reach_start"),
+            (F.max("visit_end") + self.gap).alias("reach_end"),
+        )
+
+        def within_reach(visits: DataFrame) -> DataFrame:
+            return (
+                lookup(visits, reusable(reach), _PAIR, "inner")
+                .where("visit_end >= reach_start AND visit_start <= reach_end")
+                .select(visits.columns)
+            )
+
+        spans, reopened = rows, None
+        if self.output.exists():
+            reopened = reusable(self.output.read(keep=within_reach))
+            spans = rows.unionByName(reopened)
+        self.output.upsert(merge_visits(spans, self.gap), epoch, cleared=reopened)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models.staging import Staged
 from tillbook.sources import Location, Sources
-from tillbook.streaming.arrivals import DailyClose, MatchItemsToOrders
+from tillbook.streaming.closing import DailyClose
 from tillbook.streaming.counters import KeyChecks, StoreHourlySales
 from tillbook.streaming.customers import CustomerStatus, CustomerVisits
 from tillbook.streaming.ingest import EnrichItems, StageOrders, UpsertOrders
+from tillbook.streaming.pairing import MatchItemsToOrders
 
 
 def stream_stage_orders(

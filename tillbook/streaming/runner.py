@@ -66,6 +66,9 @@ class StreamJob(ABC):
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
         """Start the stream, wait until it ends, and return the job's main table."""
         self.start(*streams, every=every).awaitTermination()
+        return self.result()
+
+    def result(self) -> DataFrame:
         return self.output.read()
 
     def _take(self, rows: DataFrame, epoch: int) -> None:
