@@ -74,7 +74,7 @@ def _links(customers: DataFrame, orders: DataFrame, min_name_length: int) -> Dat
 
 
 def _sharing_a_half(names: DataFrame) -> DataFrame:
-    """Rule out, at four keys per name, most names that have no other within one edit."""
+    """Rule out names that can have no neighbour. Long ones, the costliest, rarely have any."""
     halves = names.withColumn("half", half_hashes(F.col("name")))
     shared = halves.groupBy("half").count().where(F.col("count") > 1)
     return lookup(halves, shared, "half", "semi").select("name").distinct()
@@ -89,14 +89,14 @@ def _shared_edits(names: DataFrame) -> DataFrame:
     name = F.col("name")
     digested = names.withColumn("digest", F.unhex(F.md5(name)))
     before, after = around_edit(name, F.col("site"))
-    edit = F.struct(*(F.xxhash64(F.lit(half), before, after) for half in range(2)))
+    high, low = (F.xxhash64(F.lit(seed), before, after) for seed in range(2))
     shared = (
         digested.withColumn("site", edit_sites(name))
-        .select("digest", edit.alias("edit"))
-        .withColumn("names", F.count("*").over(Window.partitionBy("edit")))
+        .select("digest", high.alias("high"), low.alias("low"))
+        .withColumn("names", F.count("*").over(Window.partitionBy("high")))
         .where(F.col("names") > 1)
     )
-    return shared.join(digested, "digest").select("name", "edit")
+    return shared.join(digested, "digest").select("name", F.struct("high", "low").alias("edit"))
 
 
 def _least_account(accounts: DataFrame, group: Sequence[str], name: str) -> DataFrame:

@@ -7,7 +7,6 @@ from tillbook.functions.dates import week_start
 from tillbook.functions.measures import added, filled, or_zero, sum_or_zero, sum_where
 from tillbook.operators.graphs import shortest_paths
 from tillbook.operators.joins import lookup, pair_join, weighted_join
-from tillbook.operators.skew import reusable
 
 
 def perishable_usage(items: DataFrame, orders: DataFrame, supplies: DataFrame) -> DataFrame:
@@ -67,13 +66,16 @@ def recall_reach(supplies: DataFrame, items: DataFrame, orders: DataFrame) -> Da
     lines = items.select("order_id", "product_id").dropna()
     buyers = orders.select("order_id", "customer_id").dropna()
     purchases = weighted_join(lines, buyers, "order_id", "units").drop("order_id", "units")
-    # A customer now has at most one row per product. With those rows together, the far more
-    # numerous pairs of customer and supply are made distinct where they arise, without a shuffle.
-    by_customer = reusable(purchases.distinct()).repartition("customer_id")
+    # Pairs of customer and supply far outnumber the purchases, so they are never shuffled. Each
+    # customer's supplies are gathered in one list instead, which the recipes bound in length.
+    made_of = reach.groupBy("product_id").agg(F.collect_list("supply_id").alias("supplies"))
     customers = (
-        pair_join(by_customer, reach.drop("depth"), "product_id", "inner")
+        lookup(purchases.distinct().repartition("customer_id"), made_of, "product_id", "inner")
+        .groupBy("customer_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("supplies"))).alias("supplies"))
+        .select(F.explode("supplies").alias("supply_id"))
         .groupBy("supply_id")
-        .agg(F.count_distinct("customer_id").alias("customer_count"))
+        .agg(F.count("*").alias("customer_count"))
     )
     counted = products.join(customers, "supply_id", "left")
     return counted.withColumn("customer_count", or_zero("customer_count"))

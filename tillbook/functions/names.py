@@ -1,22 +1,20 @@
 """Bring personal names into a form in which they can be compared."""
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ASCII_WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
 
-def normalized_name(name: Column) -> Column:
-    """Composed (NFC), in lower case, with each run of white space as one space, and trimmed."""
+def composed(text: Column) -> Column:
+    """The text in Unicode form NFC. Spark has no function for it, but ships the ICU library."""
+    normalizer, compatibility_forms = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
+    by_icu = F.java_method(normalizer, F.lit("compose"), text, compatibility_forms)
+    return F.when(F.octet_length(text) > F.length(text), by_icu).otherwise(text)
 
-    # Spark has no Unicode normalisation of its own; this is the only step that runs in Python.
-    @F.pandas_udf("string")
-    def composed(names: pd.Series) -> pd.Series:
-        return names.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
 
+def normalized_name(name: Column) -> Column:
+    """Composed, in lower case, with each run of white space as one space, and trimmed."""
     return F.trim(F.regexp_replace(F.lower(composed(name)), _ASCII_WHITE_SPACE, " "))
 
 

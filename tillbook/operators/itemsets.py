@@ -44,7 +44,7 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every ``itemset``, as a sorted array, that at least ``min_baskets`` ``baskets`` contain.
 
     One pass finds all sets of one size, and passes go on until a size has none. Between them,
-    each row is a frequent set with the items that could still extend it in some baskets.
+    each row is a frequent set with the items that follow it in some number of baskets.
     """
     growing = baskets.withColumn("prefix", F.slice("items", 1, 0))
     longer = F.array_append("prefix", F.col("item"))
@@ -57,11 +57,8 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
         if frequent.isEmpty():
             return stacked(found)
 
-        viable = frequent.groupBy("prefix").agg(F.collect_list("item").alias("viable"))
-        pruned = lookup(growing, viable, "prefix", "inner").select(
-            "prefix", F.array_intersect("items", "viable").alias("items"), "baskets"
-        )
-        extended = _with_each_item(pruned).select(longer.alias("prefix"), _rest(), "baskets")
+        viable = lookup(_with_each_item(growing), frequent, ["prefix", "item"], "semi")
+        extended = viable.select(longer.alias("prefix"), _rest(), "baskets")
         growing = materialize(_summed(extended.where(F.size("items") > 0), "prefix", "items"))
 
 
