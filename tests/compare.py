@@ -8,8 +8,17 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillbook.settings import BROADCAST_KEY_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from tillbook.sources import SOURCES
 
+# Under these, tiny tables take the plans for large ones: nothing is small and hot keys are split.
+LARGE_DATA_SETTINGS = {
+    SMALL_INPUT_BYTES.key: 0,
+    HOT_KEY_ROWS.key: 3,
+    BROADCAST_KEY_BYTES.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -67,5 +76,5 @@ def assert_matches_sql(actual: DataFrame, statement: str, folder: str | Path) ->
     with database(folder) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types))
+        assert actual.dtypes == list(zip(expected.columns, types)), f"Columns {actual.dtypes}"
         assert_rows(actual, expected.fetchall())

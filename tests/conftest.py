@@ -4,10 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests import tables
+from tests.compare import LARGE_DATA_SETTINGS
 from tillbook.session import build_session
-from tillbook.settings import BROADCAST_KEY_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES
-
-pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -51,17 +49,10 @@ def empty_shop(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make tiny tables take the plans for large ones: hot keys are split, nothing is small."""
-    settings = {
-        SMALL_INPUT_BYTES.key: 0,
-        HOT_KEY_ROWS.key: 3,
-        BROADCAST_KEY_BYTES.key: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    for key, value in settings.items():
+    for key, value in LARGE_DATA_SETTINGS.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in LARGE_DATA_SETTINGS:
         spark.conf.unset(key)
 
 

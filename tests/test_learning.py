@@ -218,6 +218,8 @@ def test_planted_anomalies_lead_the_review_list(spark, tmp_path):
 
     for number in range(1500):
         ring_up(f"o{number}", f"c{number % 49}", hour=11 + number % 4, units=1 + number % 3)
+    for number in range(3):
+        ring_up(f"refund{number}", units=0, subtotal=-1000)
     ring_up("at night", hour=3)
     ring_up("banquet", units=80)
     ring_up("discounted", subtotal=950)

@@ -72,6 +72,12 @@ def test_weights_add_up_to_the_rows_of_a_plain_join(left, right, how, either_pla
     assert_rows(weighted.groupBy("x", "key", "y").sum("weight"), expected)
 
 
+def test_a_key_that_repeats_on_both_sides_is_not_paired_out(spark, either_plan):
+    one_in_25 = spark.range(50_000).select(F.greatest(F.col("id") - 1999, F.lit(0)).alias("key"))
+    weighted = weighted_join(one_in_25, one_in_25, "key", "weight")
+    assert_rows(weighted.where("key = 0").limit(2), [(0, 2000 * 2000)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(left, right, how, as_if_large):
     per_key = right.groupBy("key").count()

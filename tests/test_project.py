@@ -92,3 +92,13 @@ def test_stored_marts_are_finished_after_a_stop_and_replaced_by_a_rerun(spark, s
     assert tables[1].read().count() == 7
     jobs.materialize_marts(spark, shop, target)
     assert tables[1].read().count() == 8 and [table.version for table in tables] == [2, 2, 2]
+
+
+def test_registered_marts_can_be_queried_from_another_session(spark, shop, target):
+    spark.sql("CREATE DATABASE marts")
+    reader = spark.newSession()
+    for expected_rows in (7, 8):
+        jobs.materialize_marts(spark, shop, target, namespace="marts")
+        assert reader.table("marts.fct_orders").count() == expected_rows
+        deliver(shop, "orders", [order("o8")])
+    assert_rows(reader.table("marts.dim_customers"), spark.table("dim_customers"))

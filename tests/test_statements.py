@@ -1,31 +1,35 @@
 """Every job that has a SQL statement returns exactly the statement's columns and rows."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import LARGE_DATA_SETTINGS, assert_matches_sql, plan_of
 from tillbook.cli import all_jobs
+from tillbook.session import together
 from tillbook.statements import statement_of
 
-pytestmark = pytest.mark.parametrize(
-    "job", [job for job in all_jobs().values() if statement_of(job)], ids=lambda job: job.__name__
-)
 
-
-def check(job, spark, folder):
-    result = job(spark, str(folder))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_matches_sql(result, statement_of(job), folder)
-
-
-def test_on_the_sample_tables(job, spark, sample_data):
-    check(job, spark, sample_data / "sf0.001")
-
-
-def test_on_messy_tables(job, spark, messy_shop, either_plan):
-    check(job, spark, messy_shop)
-
-
-def test_on_empty_tables(job, spark, empty_shop):
-    check(job, spark, empty_shop)
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if statement_of(job)])
+def test_on_sample_messy_and_empty_tables(job, spark, sample_data, messy_shop, empty_shop):
+    def check(folder, settings: dict) -> None:
+        # The cases run side by side, so each needs a session for its own views and settings.
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        try:
+            result = job(session, str(folder))
+            assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+            assert_matches_sql(result, statement_of(job), folder)
+        except Exception as error:
+            error.add_note(f"On the tables in {folder}, with the settings {settings}")
+            raise
+
+    together(
+        spark,
+        partial(check, sample_data / "sf0.01", {}),
+        partial(check, messy_shop, {}),
+        partial(check, messy_shop, LARGE_DATA_SETTINGS),
+        partial(check, empty_shop, {}),
+    )

@@ -106,6 +106,12 @@ def test_compaction_keeps_rows_progress_and_history(table, texts):
     assert_rows(brought, [(1, f"batch {batch}", batch) for batch in (3, 4, 5)])
 
 
+def test_a_registered_view_shows_no_replaced_rows(spark, table, texts):
+    table.upsert(texts((2, "new")), cleared=texts((None, "")))
+    table.register("default.registered_texts")
+    assert_rows(spark.table("default.registered_texts"), [(1, "one"), (2, "new")])
+
+
 def test_an_unwritten_table_is_empty_only_if_it_has_a_schema(spark, tmp_path):
     declared = Table(spark, str(tmp_path), schema=DDL)
     assert declared.read().dtypes == [("id", "int"), ("text", "string")]

@@ -42,18 +42,7 @@ def anomaly_scores(
 
     Rank 1 is the most unusual, and equal scores share a rank. A missing value is not an anomaly.
     """
-    baskets = item_totals(lookup(items, list_prices(products), "product_id"))
-    described = materialize(
-        lookup(orders.drop("updated_at"), baskets, "order_id").withColumns(
-            {
-                "units": or_zero("item_rows"),
-                "amount": _signed_log(F.col("order_total")),
-                "size": F.log1p(or_zero("item_rows")),
-                "hour": F.hour("ordered_at"),
-            }
-        )
-    )
-    deviations = materialize(_deviations(described, stores))
+    deviations = materialize(_deviations(materialize(_described(orders, items, products)), stores))
     surprises = {f"{signal}_surprise": value for signal, value in _surprises(deviations).items()}
     reasons = [
         F.struct(F.col(f"{signal}_surprise").alias("surprise"), F.lit(signal).alias("signal"))
@@ -72,8 +61,22 @@ def anomaly_scores(
     return lookup(scored, ranks, "points").drop("points")
 
 
-def _signed_log(amount: Column) -> Column:
-    return F.signum(amount) * F.log1p(F.abs(amount.cast("double")))
+def _described(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the logarithms of each order's ``amount`` and basket ``size``, and its ``hour``.
+
+    Refunds and free orders are routine. A refund is judged by its size and needs no items, and a
+    free order only by the list price that was given away.
+    """
+    baskets = item_totals(lookup(items, list_prices(products), "product_id"))
+    total, units = F.col("order_total"), or_zero("item_rows")
+    return lookup(orders.drop("updated_at"), baskets, "order_id").withColumns(
+        {
+            "units": units,
+            "amount": F.when(total != 0, F.log(F.abs(total))),
+            "size": F.when(or_zero(total) >= 0, F.log1p(units)),
+            "hour": F.hour("ordered_at"),
+        }
+    )
 
 
 def _deviations(orders: DataFrame, stores: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def _deviations(orders: DataFrame, stores: DataFrame) -> DataFrame:
     store_norms = materialize(orders.groupBy("store_id").agg(*norm("amount"), *norm("size")))
     hours = orders.where(F.col("hour").isNotNull()).groupBy("store_id", "hour").count()
     hours = materialize(with_share(materialize(hours), ["store_id"], "count", "hour_share"))
-    purchase = F.when(F.col("amount") > 0, F.col("amount"))
+    purchase = F.when(F.col("order_total") > 0, F.col("amount"))
     customer_sums = orders.groupBy("customer_id").agg(
         F.count(purchase).alias("purchases"),
         F.sum(purchase).alias("amounts"),
@@ -113,7 +116,7 @@ def _deviations(orders: DataFrame, stores: DataFrame) -> DataFrame:
         "store_amount": (F.col("amount") - usual) / spread,
         "customer_amount": (F.col("amount") - mean) / own_spread,
         "basket_size": (F.col("size") - F.col("usual_size")) / F.col("size_spread"),
-        "list_price": _signed_log(F.col("subtotal") - F.col("list_amount")),
+        "list_price": F.log1p(F.abs(F.col("subtotal") - F.col("list_amount"))),
         "tax": F.when(tax_gap > 1, F.log(tax_gap)),
         "time": F.when(before_opening, _LAST_STEP).otherwise(F.log("hour_share")),
     }

@@ -57,14 +57,16 @@ def weighted_join(
 ) -> DataFrame:
     """Like ``pair_join``, for callers that aggregate next: a row stands for ``weight`` equal rows.
 
-    A side with a hot key is counted down to its distinct rows first, so that the repeats of that
-    key are multiplied as numbers instead of being paired as rows.
+    Each side is counted down to its distinct rows first, so that repeats are multiplied as
+    numbers instead of being paired as rows. That costs a shuffle, which a large side is spared
+    if it has no hot key and shares no frequent key with the other.
     """
     keys = _checked_keys(left, right, on)
     left_hot, right_hot = hot_keys(left, keys), hot_keys(right, keys)
+    multiplies = left_hot.frequent & right_hot.frequent
 
     def counted(rows: DataFrame, hot: HotKeys, name: str) -> DataFrame:
-        if not hot:
+        if not (hot or multiplies or is_small(rows)):
             return rows.withColumn(name, F.lit(1).cast("long"))
         return rows.groupBy(rows.columns).agg(F.count("*").alias(name))
 

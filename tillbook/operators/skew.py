@@ -51,10 +51,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns. False if there are none."""
+    """The hot values of some key columns. False if there are none.
+
+    ``frequent`` has the hashes of the commonest non-null values, whether or not they are hot.
+    """
 
     keys: Sequence[str]
     pieces_by_hash: dict[int, int]
+    frequent: frozenset[int] = frozenset()
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
@@ -90,11 +94,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     largest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(2 * partitions + 1))
     partition_size = largest.pop(None, 0) / partitions
     threshold = max(least_rows * fraction, partition_size / 2)
-    return HotKeys(
-        keys,
-        {
-            value: math.ceil(_PIECES_PER_PARTITION * sampled / partition_size)
-            for value, sampled in largest.items()
-            if sampled >= threshold
-        },
-    )
+    pieces = {
+        value: math.ceil(_PIECES_PER_PARTITION * sampled / partition_size)
+        for value, sampled in largest.items()
+        if sampled >= threshold
+    }
+    frequent = frozenset(value for value, sampled in largest.items() if sampled > 1)
+    return HotKeys(keys, pieces, frequent - {_NULL_HASH})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_start
 from tillbook.operators.keyed import stacked
 from tillbook.plans.project import Model, Project
-from tillbook.plans.shop import shop_models, with_stored_marts
+from tillbook.plans.shop import MARTS, shop_models, with_stored_marts
 from tillbook.quality.checks import check_sources
 from tillbook.sources import SOURCES, Location
 
@@ -86,10 +86,19 @@ def materialize_marts(
     location: Location,
     target: str | None = None,
     as_of: datetime | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
-    """Store the three marts as tables, and return monthly control totals read back from them."""
+    """Store the three marts as tables, and return monthly control totals read back from them.
+
+    With a catalog ``namespace`` they also get names there, which other sessions can query.
+    """
+    if namespace and not target:
+        raise ValueError("Tables that are named in the catalog need a target")
     project = Project(spark, location, with_stored_marts(shop_models(as_of)), target)
-    project.run(*_CONTROL_AMOUNTS)
+    project.run(*MARTS)
+    if namespace:
+        for name in MARTS:
+            project.table(name).register(f"{namespace}.{name}")
 
     def control_totals(name: str, amount: str) -> DataFrame:
         stored = project.table(name).read()

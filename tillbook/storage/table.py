@@ -133,6 +133,17 @@ class Table:
         state = self._latest()
         return [f"{self.path}/{folder}" for folder in state.base + state.upserts]
 
+    def register(self, name: str) -> None:
+        """Point the catalog view ``name`` at the current rows, for readers without this library.
+
+        A table in several folders is compacted first. Later writes don't show in the view.
+        """
+        if len(self.live_folders()) != 1:
+            self.compact()
+        (folder,) = self.live_folders()
+        rows = f"SELECT * EXCEPT ({_WRITTEN_BY}, {_CLEARED}) FROM parquet.`{folder}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+
     def check_columns(self, rows: DataFrame) -> None:
         """Raise unless ``rows`` have the table's columns and types, in any order."""
         schema = self._latest().schema
