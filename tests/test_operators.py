@@ -113,6 +113,15 @@ def test_matching_broadcasts_only_within_its_limit(spark, limit, broadcasts, as_
     assert_rows(found, [(3,)])
 
 
+def test_many_keys_thin_out_a_table_without_losing_a_row(spark, as_if_large):
+    spark.conf.set(BROADCAST_KEY_BYTES.key, 24_000)
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 50)
+    thinned = matching(rows, wanted, exact=False)
+    assert wanted.exceptAll(thinned).isEmpty()
+    assert 2000 < thinned.count() < 3000
+    assert_rows(matching(rows, wanted), wanted)
+
+
 @pytest.mark.parametrize(
     "operator",
     [

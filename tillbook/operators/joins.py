@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import filled, sum_or_zero
-from tillbook.operators.skew import HotKeys, fits_broadcast, hot_keys, is_small
+from tillbook.operators import bloom
+from tillbook.operators.skew import HotKeys, fits_broadcast, hot_keys, input_bytes, is_small
 from tillbook.settings import BROADCAST_KEY_BYTES
+from tillbook.storage import materialize
 
 Keys = str | Sequence[str]
 InnerOrLeft = Literal["inner", "left"]
@@ -78,25 +80,26 @@ def weighted_join(
     )
 
 
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def matching(rows: DataFrame, wanted: DataFrame, exact: bool = True) -> DataFrame:
     """The rows whose key appears in ``wanted``, a frame of key columns that is cheap to read.
 
-    The keys are measured first. If they are few they are broadcast, so that a large table isn't
-    shuffled to find a small part of it; otherwise this is a ``lookup``.
+    A large table shouldn't be shuffled to find a small part of it, so the keys are measured. Few
+    are broadcast, and many as a Bloom filter ahead of the shuffle; beyond that, all rows are
+    shuffled. Unless ``exact``, the shuffle is left out and other rows may remain.
     """
     keys = _checked_keys(rows, wanted, wanted.columns)
     if fits_broadcast(wanted):
         return _join(rows, wanted, keys, "semi")
-    if not is_small(rows) and few_keys(wanted):
-        return _join(rows, F.broadcast(wanted), keys, "semi")
-    return lookup(rows, wanted.distinct(), keys, "semi")
-
-
-def few_keys(keys: DataFrame) -> bool:
-    """Measure a frame of key columns: would it stay within the limit for broadcasting keys?"""
-    entry_bytes = 2 * F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_OVERHEAD
-    (total_bytes,) = keys.agg(sum_or_zero(entry_bytes)).first()
-    return total_bytes <= BROADCAST_KEY_BYTES.get(keys.sparkSession)
+    if not is_small(rows) and input_bytes(wanted) < input_bytes(rows):
+        limit = BROADCAST_KEY_BYTES.get(rows.sparkSession)
+        entry_bytes = 2 * F.octet_length(F.concat_ws("", *keys)) + _HASH_ENTRY_OVERHEAD
+        key_count, key_bytes = wanted.agg(F.count("*"), sum_or_zero(entry_bytes)).first()
+        if key_bytes <= limit:
+            return _join(rows, F.broadcast(wanted), keys, "semi")
+        words = limit // bloom.BYTES_PER_WORD
+        if key_count <= words * bloom.MAX_KEYS_PER_WORD:
+            rows = materialize(bloom.probably_matching(rows, wanted, words))
+    return lookup(rows, wanted.distinct(), keys, "semi") if exact else rows
 
 
 def _checked_keys(left: DataFrame, right: DataFrame, on: Keys) -> list[str]:

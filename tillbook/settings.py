@@ -20,7 +20,7 @@ SMALL_INPUT_BYTES = Setting("spark.tillbook.smallInputBytes", 32 * 1024**2)
 # A key with fewer rows than this is never treated as hot, whatever its share.
 HOT_KEY_ROWS = Setting("spark.tillbook.hotKeyRows", 100_000)
 
-# The keys that a batch affects are broadcast if they measure at most this many bytes in memory.
+# The most memory that a broadcast of the keys affected by a batch, or of their filter, may take.
 BROADCAST_KEY_BYTES = Setting("spark.tillbook.broadcastKeyBytes", 128 * 1024**2)
 
 # A file stream takes in about this many bytes per micro-batch.

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import filled
 from tillbook.models import items
 from tillbook.models.staging import ORDER_FIELDS, Staged, stage_items, stage_order_loads
-from tillbook.operators.joins import few_keys, matching
+from tillbook.operators.joins import matching
 from tillbook.operators.keyed import latest_per_key, stacked
-from tillbook.operators.skew import is_small
 from tillbook.quality.validation import keyless
 from tillbook.session import together
 from tillbook.sources.schemas import LOG_ORDER
@@ -92,9 +91,7 @@ class EnrichItems(StreamJob):
         return stage_items(raw_items)
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        orders, order_ids = self.standing.orders, rows.select("order_id")
-        if not is_small(orders) and few_keys(order_ids):
-            # A modest micro-batch picks out its orders, which saves shuffling all of them.
-            orders = materialize(matching(orders, order_ids))
+        # The micro-batch picks out its orders first, which saves shuffling all of them each time.
+        orders = matching(self.standing.orders, rows.select("order_id"), exact=False)
         products, supplies = self.standing.products, self.standing.supplies
         self.output.append(items.int_order_items(rows, orders, products, supplies), epoch)
