@@ -7,12 +7,23 @@ from itertools import combinations
 import pytest
 
 from tests.compare import assert_rows, database
-from tests.tables import write_tables
+from tests.tables import deliver, order, write_tables
 from tillbook.analytics import jobs
 from tillbook.sources import REPLICA, Sources
 
 
-@pytest.fixture(params=["sample", "messy_shop", "empty_shop"])
+@pytest.fixture(scope="module")
+def many_files(tmp_path_factory):
+    """Orders that several tasks sketch apart. The heavy customers and the totals differ by file."""
+    shop = write_tables(tmp_path_factory.mktemp("many"))
+    for part in range(8):
+        numbers = range(20_000 * part, 20_000 * (part + 1))
+        customers = [f"regular{part}"] * 400 * part + [str(number) for number in numbers]
+        deliver(shop, "orders", [order("o", c, total=n * n) for c, n in zip(customers, numbers)])
+    return shop
+
+
+@pytest.fixture(params=["sample", "many_files", "messy_shop", "empty_shop"])
 def folder(request):
     if request.param == "sample":
         return request.getfixturevalue("sample_data") / "sf0.1"

@@ -1,10 +1,12 @@
 """The physical plans keep the shape that lets them scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tests.compare import plan_of
+from tests.tables import order, write_tables
 from tillbook.analytics import jobs as analytics
 from tillbook.models import jobs as models
 from tillbook.quality import jobs as quality
@@ -52,6 +54,20 @@ def test_a_filter_on_a_view_reaches_the_scans_under_it(spark, only_the_catalogue
     assert plan.count("EqualTo(id,o1)") == 2 and "EqualTo(order_id,o1)" in plan
 
 
+def test_hot_null_order_ids_cost_one_more_scan_and_no_larger_shuffle(spark, tmp_path, as_if_large):
+    numbers = range(200)
+    shop = write_tables(
+        tmp_path,
+        customers=[(f"c{number}", None) for number in numbers],
+        orders=[order(f"o{number}" if number % 3 else None) for number in numbers],
+        items=[("i", f"o{number}", f"p{number}") for number in numbers],
+    )
+    dimension = models.dim_customers(spark, shop)
+    scanned = Counter(table for table, _ in scans(dimension))
+    assert (scanned["raw_items"], scanned["raw_orders"]) == (1, 3)
+    assert shuffle_keys(dimension).count("customer_id, order_id") == 1
+
+
 def test_freshness_reads_one_column(spark, tiny_shop):
     assert scans(quality.check_freshness(spark, tiny_shop)) == [("raw_orders", "ordered_at")]
 

@@ -103,6 +103,7 @@ def store_overlap(orders: DataFrame) -> DataFrame:
         .groupBy("store_id")
         .agg(F.theta_union_agg("customers", THETA_BITS).alias("customers"))
     )
+    # The pairs of stores are those of a single basket that holds every store's id.
     chain = weighted_baskets(sketches.withColumn("chain", F.lit(1)), "chain", "store_id")
     ours, theirs = F.col("first_customers"), F.col("second_customers")
     either = F.theta_sketch_estimate(F.theta_union(ours, theirs, THETA_BITS))

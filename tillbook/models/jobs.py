@@ -115,7 +115,7 @@ def dim_products(spark: SparkSession, location: Location) -> DataFrame:
 def customer_order_summary(spark: SparkSession, location: Location) -> DataFrame:
     """Lifetime measures for every customer value in the orders, unknown and anonymous ones too."""
     staged = Staged(spark, location)
-    return marts.customer_summary(marts.order_spend(staged.orders, _priced_totals(staged)))
+    return marts.customer_summary(staged.orders, _priced_totals(staged))
 
 
 def product_supply_cost(spark: SparkSession, location: Location) -> DataFrame:

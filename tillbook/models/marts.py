@@ -10,7 +10,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, lookup_in_parts
+from tillbook.operators.keyed import stacked
 
 SpendGrain = Literal["item", "order"]
 
@@ -29,29 +30,40 @@ def order_spend(
     That is the established definition of ``lifetime_spend``, although it overstates the money
     received. With ``"order"`` it counts once.
     """
-    if spend_grain not in ("item", "order"):
-        raise ValueError(f"spend_grain must be 'item' or 'order', not {spend_grain!r}")
-    times = F.coalesce("item_rows", F.lit(1)) if spend_grain == "item" else F.lit(1)
-    placed = orders.select("order_id", "customer_id", "ordered_at", "order_total")
-    return lookup(placed, totals, "order_id").select(
-        "order_id",
-        "customer_id",
-        "ordered_at",
-        F.col("list_amount").alias("spend_pretax"),
-        (F.col("order_total") * times).alias("spend"),
-    )
+    return stacked(_spend_in_parts(orders, totals, spend_grain))
 
 
-def customer_summary(spend: DataFrame) -> DataFrame:
-    """Lifetime measures for each customer value in ``order_spend``, null included."""
-    per_order = spend.groupBy("customer_id", "order_id").agg(
-        F.col("order_id").isNotNull().cast("long").alias("count_lifetime_orders"),
-        F.min("ordered_at").alias("first_ordered_at"),
-        F.max("ordered_at").alias("last_ordered_at"),
-        F.sum("spend_pretax").alias("lifetime_spend_pretax"),
-        F.sum("spend").alias("lifetime_spend"),
+def customer_summary(
+    orders: DataFrame, totals: DataFrame, spend_grain: SpendGrain = "item"
+) -> DataFrame:
+    """Lifetime measures for each customer value in the orders, null included."""
+    return summarize_spend(*_spend_in_parts(orders, totals, spend_grain))
+
+
+def _spend_in_parts(orders: DataFrame, totals: DataFrame, grain: SpendGrain) -> list[DataFrame]:
+    if grain not in ("item", "order"):
+        raise ValueError(f"spend_grain must be 'item' or 'order', not {grain!r}")
+    times = F.coalesce("item_rows", F.lit(1)) if grain == "item" else F.lit(1)
+    described = ["order_id", "customer_id", "ordered_at"]
+    pretax = F.col("list_amount").alias("spend_pretax")
+    spend = (F.col("order_total") * times).alias("spend")
+    parts = lookup_in_parts(orders.select(*described, "order_total"), totals, "order_id")
+    return [part.select(*described, pretax, spend) for part in parts]
+
+
+def summarize_spend(*parts: DataFrame) -> DataFrame:
+    """The customer summary of ``order_spend`` rows, given in parts that share no order id."""
+    per_order = (
+        spend.groupBy("customer_id", "order_id").agg(
+            F.col("order_id").isNotNull().cast("long").alias("count_lifetime_orders"),
+            F.min("ordered_at").alias("first_ordered_at"),
+            F.max("ordered_at").alias("last_ordered_at"),
+            F.sum("spend_pretax").alias("lifetime_spend_pretax"),
+            F.sum("spend").alias("lifetime_spend"),
+        )
+        for spend in parts
     )
-    return merge_summaries(per_order)
+    return merge_summaries(stacked(per_order))
 
 
 def merge_summaries(partial: DataFrame) -> DataFrame:
@@ -83,5 +95,4 @@ def dim_customers(
 
     ``orders`` is the order fact or the staged orders. Orders of unknown customers get no row.
     """
-    summary = customer_summary(order_spend(orders, totals, spend_grain))
-    return with_lifetime_measures(customers, summary)
+    return with_lifetime_measures(customers, customer_summary(orders, totals, spend_grain))

@@ -8,6 +8,7 @@ All of them return the left side's columns in their order, then the right side's
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -34,16 +35,22 @@ def lookup(
     Rows with a hot key skip the shuffle. Their partners are broadcast, which is safe because
     there is one for each hot key and the number of hot keys is bounded.
     """
+    return reduce(DataFrame.union, lookup_in_parts(rows, per_key, on, how, nulls_match))
+
+
+def lookup_in_parts(
+    rows: DataFrame, per_key: DataFrame, on: Keys, how: str = "left", nulls_match: bool = False
+) -> list[DataFrame]:
+    """A ``lookup`` as parts that share no key. Grouping each by the key reuses its shuffle."""
     keys = _checked_keys(rows, per_key, on)
     if fits_broadcast(per_key) or not (hot := hot_keys(rows, keys)):
-        return _join(rows, per_key, keys, how, nulls_match)
-    if hot.only_null and not nulls_match:
-        stays, partners = ~filled(*keys), per_key.limit(0)
-    else:
-        stays, partners = hot.is_hot, per_key.where(hot.is_hot)
-    shuffled = _join(rows.where(~stays), per_key, keys, how, nulls_match)
-    in_place = _join(rows.where(stays), F.broadcast(partners), keys, how, nulls_match)
-    return shuffled.unionByName(in_place)
+        return [_join(rows, per_key, keys, how, nulls_match)]
+    # Often null is the only hot key, and then there are no partners to search for.
+    partners = per_key.limit(0) if hot.only_null and not nulls_match else per_key.where(hot.is_hot)
+    return [
+        _join(rows.where(~hot.is_hot), per_key, keys, how, nulls_match),
+        _join(rows.where(hot.is_hot), F.broadcast(partners), keys, how, nulls_match),
+    ]
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Keys, how: InnerOrLeft = "left") -> DataFrame:
@@ -51,7 +58,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys, how: InnerOrLeft = "l
     keys = _checked_keys(left, right, on)
     if fits_broadcast(right):
         return _join(left, right, keys, how)
-    return _salted_join(left, right, keys, how, hot_keys(left, keys), hot_keys(right, keys))
+    return _salted_join(left, right, keys, how, *_hot_on_each_side(left, right, keys, how))
 
 
 def weighted_join(
@@ -64,13 +71,13 @@ def weighted_join(
     if it has no hot key and shares no frequent key with the other.
     """
     keys = _checked_keys(left, right, on)
-    left_hot, right_hot = hot_keys(left, keys), hot_keys(right, keys)
+    left_hot, right_hot = _hot_on_each_side(left, right, keys, how)
     multiplies = left_hot.frequent & right_hot.frequent
 
     def counted(rows: DataFrame, hot: HotKeys, name: str) -> DataFrame:
-        if not (hot or multiplies or is_small(rows)):
-            return rows.withColumn(name, F.lit(1).cast("long"))
-        return rows.groupBy(rows.columns).agg(F.count("*").alias(name))
+        if (hot and not hot.only_null) or multiplies or is_small(rows):
+            return rows.groupBy(rows.columns).agg(F.count("*").alias(name))
+        return rows.withColumn(name, F.lit(1).cast("long"))
 
     left, right = counted(left, left_hot, "_left_rows"), counted(right, right_hot, "_right_rows")
     return (
@@ -123,6 +130,14 @@ def _join(
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def _hot_on_each_side(
+    left: DataFrame, right: DataFrame, keys: list[str], how: InnerOrLeft
+) -> tuple[HotKeys, HotKeys]:
+    """Null keys only count on a side that keeps its unmatched rows; elsewhere Spark drops them."""
+    shuffled_left = left if how == "left" else left.where(filled(*keys))
+    return hot_keys(shuffled_left, keys), hot_keys(right.where(filled(*keys)), keys)
+
+
 def _salted_join(
     left: DataFrame,
     right: DataFrame,

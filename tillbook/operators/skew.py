@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.measures import all_of
 from tillbook.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from tillbook.storage import materialize
 
@@ -21,8 +22,7 @@ _SAMPLED_PER_HOT_KEY = 100
 # pieces even out when they are hashed to tasks.
 _PIECES_PER_PARTITION = 8
 
-# ``xxhash64`` skips nulls, so a key of nothing but nulls hashes to the function's seed.
-_NULL_HASH = 42
+_NULL_HASH = 0
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -49,6 +49,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash that is ``_NULL_HASH`` exactly if all key columns are null."""
+    has_value = ~all_of(F.col(key).isNull() for key in keys)
+    return F.xxhash64(*keys).bitwiseOR(1) * has_value.cast("long")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of some key columns. False if there are none.
@@ -69,14 +75,14 @@ class HotKeys:
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.pieces_by_hash)
+        return _key_hash(self.keys).isin(*self.pieces_by_hash)
 
     @property
     def pieces(self) -> Column:
         """Into how many pieces a row's key has to be cut; 1 unless it is hot."""
         hashes = F.lit(list(self.pieces_by_hash)).cast("array<bigint>")
         pieces = F.map_from_arrays(hashes, F.lit(list(self.pieces_by_hash.values())))
-        return F.when(self.is_hot, pieces[F.xxhash64(*self.keys)]).otherwise(1)
+        return F.when(self.is_hot, pieces[_key_hash(self.keys)]).otherwise(1)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -90,7 +96,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     partitions = shuffle_partitions(rows.sparkSession)
 
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    sample = rows.select(*keys).sample(fraction, seed=0).select(_key_hash(keys).alias("hash"))
     largest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(2 * partitions + 1))
     partition_size = largest.pop(None, 0) / partitions
     threshold = max(least_rows * fraction, partition_size / 2)
