@@ -30,12 +30,13 @@ def frame(spark: SparkSession, rows, ddl: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, ddl), ddl)
 
 
-def deliver(folder, source: str, rows) -> None:
+def deliver(folder, source: str, rows) -> Path:
     """Add one file of rows to a source's table."""
     table = Path(folder) / f"{SOURCES[source].table}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    number = len(list(table.iterdir()))
-    pq.write_table(arrow_table(rows, SOURCES[source].ddl), table / f"part-{number}.parquet")
+    file = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, SOURCES[source].ddl), file)
+    return file
 
 
 def write_tables(folder, **rows_by_source) -> str:

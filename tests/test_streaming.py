@@ -1,5 +1,7 @@
 """Streams end with the same tables however their rows are split up and wherever they stop."""
 
+import os
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -87,6 +89,14 @@ def test_a_running_stream_reports_violations_as_they_arrive(spark, tmp_path, tar
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken_in(spark, tmp_path, target):
+    deliver(tmp_path, "orders", [order("o1")])
+    jobs.stream_key_checks(spark, tmp_path, target)
+    forty_days_ago = time.time() - timedelta(days=40).total_seconds()
+    os.utime(deliver(tmp_path, "orders", [order("o1")]), (forty_days_ago, forty_days_ago))
+    assert_rows(jobs.stream_key_checks(spark, tmp_path, target), [("unique", "o1", 2)])
+
+
 def test_a_late_order_joins_two_visits(spark, tmp_path, target, either_plan):
     start, between, end = (january(1) + timedelta(minutes=minutes) for minutes in (10, 40, 70))
     deliver(tmp_path, "orders", [order("a", at=start), order("c", at=end)])

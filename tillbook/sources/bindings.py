@@ -35,6 +35,8 @@ class Files:
 
     def stream(self, spark: SparkSession, source: Source) -> DataFrame:
         reader = spark.readStream.schema(self._as_stored(spark, source).schema)
+        # By default a stream ignores a file that was written a week before the newest it has seen.
+        reader = reader.option("maxFileAge", "3650d")
         if "maxFilesPerTrigger" not in self.options:
             reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES.get(spark))
         path = self.path
