@@ -11,5 +11,7 @@ from importlib.resources import files
 
 def statement_of(job: Callable) -> str | None:
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
