@@ -4,7 +4,7 @@ A frame of documents has an integer ``doc_id`` and a ``text``. Every operator re
 was given, with its own columns added, and treats odd rows in the same way:
 
 - A null text is an empty text. No text is too long; each is processed whole.
-- Rows that are equal in id and text are one document, and each of them gets its result.
+- Rows that are equal in id and text all come back, with the same result.
 - Rows that share only an id are different documents. A null id comes after all other ids.
 - Other columns pass through, but a result column replaces an input column of the same name.
 - An empty table gives an empty result.

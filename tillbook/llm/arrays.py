@@ -77,6 +77,40 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def binary_array(values: np.ndarray, bounds: np.ndarray, width: int = 8) -> pa.BinaryArray:
+    """Each sequence of 64-bit integers as one binary value, of their ``width`` lowest bytes."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    offsets = pa.array(bounds * width, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, width=8) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a column that ``binary_array`` made."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    if len(column) == 0:
+        return np.zeros(0, np.int64), np.zeros(1, np.int64)
+    _, offsets, data = column.cast(pa.binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset).astype(np.int64)
+    narrow = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].reshape(-1, width)
+    values = np.zeros((len(narrow), 8), np.uint8)
+    values[:, :width] = narrow
+    return values.view(np.int64).ravel(), (offsets - offsets[0]) // width
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For hashes, sorting is much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
+def equal_pairs(wanted: np.ndarray, in_order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a place in ``wanted`` and a place in a sorted array that hold equal values."""
+    firsts = np.searchsorted(in_order, wanted)
+    places, steps = spread(np.searchsorted(in_order, wanted, "right") - firsts)
+    return places, firsts[places] + steps
+
+
 def struct_array(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -9,9 +9,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.documents import WORD
+from tillbook.llm.language_model import score_documents
 from tillbook.llm.lines import drop_frequent_lines
 from tillbook.llm.mixing import mix_sources, prose_share
+from tillbook.llm.near_duplicates import group_near_duplicates
 from tillbook.llm.secrets import BASE_RULES, scan_secrets
+from tillbook.llm.substrings import remove_repeated_passages
 from tillbook.llm.tokens import count_tokens
 
 # The sources, in order, weigh 3, 1, 2, 3, 1, 2 and so on, and none is seen more than twice.
@@ -25,7 +29,13 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and report what each document keeps."""
     cleaned = drop_frequent_lines(read_table(spark, folder), min_documents=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", _kept_sha256())
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document with a trigram model of all the others; junk has a high perplexity."""
+    scored = score_documents(read_table(spark, folder), order=3)
+    return scored.select("doc_id", "n_words", "log_score", "perplexity")
 
 
 def secret_scan(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
@@ -67,5 +77,15 @@ def token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
-def _kept_sha256() -> Column:
-    return F.sha2("text", 256).alias("kept_sha256")
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every run of 20 words that occurs earlier, and report the words that stay."""
+    cleaned = remove_repeated_passages(read_table(spark, folder), min_words=20)
+    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
+    kept_sha256 = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept_sha256)
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 90% alike."""
+    grouped = group_near_duplicates(read_table(spark, folder), shingle_words=3, similarity=0.9)
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")

@@ -116,22 +116,33 @@ def terms_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return lowered.words((starts, ends)), ends - starts
 
 
+def words_of(texts: pa.Array) -> Words:
+    """The words of any amount of text, found slice by slice."""
+    parts = [Texts.of(texts[rows]).words() for rows in _text_slices(texts, _SLICE_BYTES)]
+    sizes = np.concatenate([part.sizes for part in parts])
+    return Words(np.concatenate([part.hashes for part in parts]), bounds_of(sizes))
+
+
 def _text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], limit: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], limit=_SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each has at most ``limit`` bytes of ``text`` or one row."""
     for batch in batches:
         for rows in _text_slices(batch["text"], limit):
             yield batch[rows]
 
 
-def of_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column that ``function`` computes from slices of the ``text`` column, without a shuffle."""
+def of_text(function: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
+    """A column that ``function`` computes from slices of ``columns``, without a shuffle.
+
+    The first column is the text, by default ``text``.
+    """
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = [function(texts[rows]) for rows in _text_slices(texts, _SLICE_BYTES)]
-        return pa.concat_arrays(parts)
+    def apply(*arrays: pa.Array) -> pa.Array:
+        parts = _text_slices(arrays[0], _SLICE_BYTES)
+        return pa.concat_arrays([function(*(array[rows] for array in arrays)) for rows in parts])
 
-    return F.arrow_udf(apply, result_type)(F.make_valid_utf8("text"))
+    text, *others = columns or ["text"]
+    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text), *others)
