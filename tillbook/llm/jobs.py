@@ -9,11 +9,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.documents import WORD
 from tillbook.llm.language_model import score_documents
+from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.lines import drop_frequent_lines
 from tillbook.llm.mixing import mix_sources, prose_share
 from tillbook.llm.near_duplicates import group_near_duplicates
+from tillbook.llm.quality import fit_quality_model, judge_quality
 from tillbook.llm.secrets import BASE_RULES, scan_secrets
 from tillbook.llm.substrings import remove_repeated_passages
 from tillbook.llm.tokens import count_tokens
@@ -63,6 +66,34 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the licence, if any, whose text or notice each document carries."""
+    scanned = scan_licenses(read_table(spark, folder))
+    return scanned.select("doc_id", "license", "similarity", "licenses")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag the documents that contain benchmark items, with the item that matches best."""
+    searched = find_leaks(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+    similarities = F.col("leaks.similarity")
+    best = F.get("leaks", (F.array_position(similarities, F.array_max(similarities)) - 1).cast("int"))
+    return searched.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity"),
+        best["item_id"].alias("best_item"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge each document by the fixed rules and a forest that is calibrated on the labels."""
+    docs = read_table(spark, folder)
+    judged = judge_quality(docs, fit_quality_model(docs, read_table(spark, folder, "labels")))
+    statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *statistics, "base_failed", "kept", "anomaly_score")
+
+
 def token_counts(
     spark: SparkSession, folder: str, tokenizer_file: str | None = None, limit: int = 1024
 ) -> DataFrame:
