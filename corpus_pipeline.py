@@ -1,14 +1,15 @@
 """From raw documents to a training mix in five stages, each working on what the last one kept.
 
 A stage takes the session, its documents, and the folder that holds ``labels`` and ``benchmark``.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. Extra columns pass through whatever their
+names, repeated rows stay or go together, and an empty table stays empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_leaks
-from tillbook.llm.documents import WORD
+from tillbook.llm.documents import WORD, unpacked
 from tillbook.llm.jobs import MIX, read_table
 from tillbook.llm.lines import drop_frequent_lines
 from tillbook.llm.mixing import mix_sources, prose_share, repeated
@@ -18,30 +19,44 @@ from tillbook.llm.steps import stored_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that the quality rules or the forest reject, null and empty ones too."""
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return judge_quality(docs, model).where("kept").select(docs.columns)
+    return _restored(judge_quality(_shielded(docs), model).where("kept"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten documents share, and the documents that have no word left."""
-    cleaned = drop_frequent_lines(docs, min_documents=10).where(F.col("text").rlike(WORD))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = drop_frequent_lines(_shielded(docs), min_documents=10)
+    cleaned = cleaned.where(F.col("text").rlike(WORD))
+    return _restored(cleaned).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    grouped = group_near_duplicates(docs, shingle_words=5, similarity=0.8)
-    return grouped.where("is_first").select(docs.columns)
+    """Keep the near duplicate with the least id, with any repeats of its row, and wordless texts."""
+    grouped = group_near_duplicates(_shielded(docs), shingle_words=5, similarity=0.8)
+    return _restored(grouped.where("is_first"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    searched = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return searched.where(~F.col("contaminated")).select(docs.columns)
+    """Drop the documents that contain a benchmark item. Null and empty texts stay."""
+    searched = find_leaks(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
+    return _restored(searched.where(~F.col("contaminated")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the mix takes a document, numbered in ``epoch``."""
-    taken = repeated(mix_sources(docs, quality=prose_share(), **MIX))
-    return taken.select(*docs.drop("epoch").columns, "epoch")
+    """One row, numbered in ``epoch``, for each time that the mix takes a document with words."""
+    taken = repeated(mix_sources(_shielded(docs), quality=prose_share(), **MIX))
+    return _restored(taken, epoch=F.col("epoch"))
+
+
+def _shielded(docs: DataFrame) -> DataFrame:
+    """What the operators read, with the rest in a struct where no result column can replace it."""
+    rest = F.struct("*").withField("text", F.lit("")).alias("row")
+    return docs.select("doc_id", "text", "source", rest)
+
+
+def _restored(rows: DataFrame, **added: Column) -> DataFrame:
+    return unpacked(rows, text=F.col("text"), **added)
 
 
 STAGES = [
