@@ -1,6 +1,7 @@
 """The licence texts and notices that scans look for by default, by their SPDX identifiers."""
 
-# The names under which short notices cite each licence.
+# The names under which short notices cite each licence. A name of one word would weigh so little
+# that the opening alone matched.
 _NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
@@ -13,7 +14,7 @@ _NAMES = {
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "Unlicense": ["the Unlicense"],
+    "Unlicense": [],
     "CC0-1.0": ["CC0 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": [
@@ -114,6 +115,7 @@ TEMPLATES = (
     ("LGPL-2.1", _GNU_HEADER.format(kind="Lesser General", version="2.1")),
     ("LGPL-3.0", _GNU_HEADER.format(kind="Lesser General", version="3")),
     ("AGPL-3.0", _GNU_HEADER.format(kind="Affero General", version="3")),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(
