@@ -61,7 +61,8 @@ def test_matches_brute_force_with_one_shard_or_several(spark, broadcast_bytes):
     ]
     halves = long_items[4].split()
     texts += [" ".join(halves[:20]), " ".join(halves[20:]), " ".join(long_items * 2), *ODD_TEXTS]
-    result = find_leaks(frame(spark, texts), benchmark_of(spark, items), Criteria(), broadcast_bytes)
+    docs, benchmark = frame(spark, texts), benchmark_of(spark, items)
+    result = find_leaks(docs, benchmark, broadcast_bytes=broadcast_bytes)
     assert by_id(result, "leaks") == [brute_force(text, items) for text in texts]
 
 

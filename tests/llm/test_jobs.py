@@ -39,5 +39,6 @@ def test_every_verbatim_benchmark_item_is_reported(spark, sample_data):
     items = [row.text for row in jobs.read_table(spark, folder, "benchmark").collect()]
     docs = jobs.read_table(spark, folder).collect()
     verbatim = {row.doc_id for row in docs if any(item in row.text for item in items)}
-    flagged = {row.doc_id for row in jobs.benchmark_leaks(spark, folder).collect() if row.contaminated}
+    leaks = jobs.benchmark_leaks(spark, folder).where("contaminated")
+    flagged = {row.doc_id for row in leaks.collect()}
     assert verbatim <= flagged and len(flagged) <= 1.2 * len(verbatim)

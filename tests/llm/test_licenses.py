@@ -31,7 +31,7 @@ def test_size_bounds_lose_no_match_of_a_whole_text(spark):
         for percent in range(30, 101, 5)
     ]
     best = [max((dice(text, template), name) for name, template in templates) for text in texts]
-    expected = [(name, pytest.approx(score)) if score >= 0.7 else (None, None) for score, name in best]
+    expected = [(name, pytest.approx(s)) if s >= 0.7 else (None, None) for s, name in best]
     result = scan_licenses(frame(spark, texts), templates, similarity=0.7)
     assert by_id(result, "license", "similarity") == expected
 

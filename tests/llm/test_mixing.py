@@ -21,7 +21,8 @@ def reshared_targets(sizes, weights, total, max_epochs):
 def test_sources_meet_their_capped_targets_with_complete_epochs_first(spark):
     writer = Writer()
     sources = ["B"] * 10 + ["a"] * 400 + ["b"] * 90 + ["é"] * 40 + [None] * 100
-    texts = ODD_TEXTS + [writer.prose(writer.random.randint(1, 60)) for _ in sources[len(ODD_TEXTS) :]]
+    texts = [writer.prose(writer.random.randint(1, 60)) for _ in sources]
+    texts[: len(ODD_TEXTS)] = ODD_TEXTS
     docs = frame(spark, texts, source=sources)
     mixed = mix_sources(docs, (3, 1, 2), budget=1.2)
     rows = sorted(mixed.collect())

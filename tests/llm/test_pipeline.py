@@ -5,7 +5,9 @@ import corpus_pipeline
 from tests.llm.corpus import Writer
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": "int64", "text": "string", "source": "string", "n_chars": "int64"}),
+    "documents": pa.schema(
+        {"doc_id": "int64", "text": "string", "source": "string", "n_chars": "int64"}
+    ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32"}),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
 }

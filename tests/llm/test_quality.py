@@ -21,7 +21,7 @@ def brute_force(text):
 
 def test_statistics_match_brute_force_and_without_labels_only_the_rules_reject(spark):
     writer = Writer(vocabulary=7)
-    texts = [writer.prose(size).replace("a", "#").replace(" ", "\n", 9) for size in range(40, 240, 2)]
+    texts = [writer.prose(n).replace("a", "#").replace(" ", "\n", 9) for n in range(40, 240, 2)]
     half = "a b c d e " * 5
     texts += [half + Writer().prose(25), half + "a " + Writer().prose(25), *ODD_TEXTS]
     docs = frame(spark, texts)

@@ -15,7 +15,11 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 
 
 def brute_force(text):
-    kinds = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", ASSIGN, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in kinds
@@ -52,7 +56,8 @@ def test_the_further_rules(spark):
         "https://someone:not-real@example.com",
         "https://example.com:8080/a@b and a password policy",
     ]
-    kinds = [[kind for kind, _, _ in found] for found in findings(scan_secrets(frame(spark, texts)))]
+    result = scan_secrets(frame(spark, texts))
+    kinds = [[kind for kind, _, _ in found] for found in findings(result)]
     assert kinds == [["private_key"], ["web_token"], ["service_token"], ["url_login"], []]
 
 

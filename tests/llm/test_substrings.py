@@ -14,12 +14,14 @@ def brute_force(texts, n):
             if window in seen:
                 removed.update(range(start, start + n))
             seen.add(window)
-        expected.append(([w for i, w in enumerate(own) if i not in removed], len(own), len(removed)))
+        kept = [word for place, word in enumerate(own) if place not in removed]
+        expected.append((kept, len(own), len(removed)))
     return expected
 
 
 def outcome(result):
-    return [(words(text), *counts) for text, *counts in by_id(result, "text", "n_words", "n_removed")]
+    rows = by_id(result, "text", "n_words", "n_removed")
+    return [(words(text), *counts) for text, *counts in rows]
 
 
 @pytest.mark.parametrize("alphabet", [1, 2, 5])
@@ -31,7 +33,8 @@ def test_matching_statistics_match_a_plain_search(alphabet):
     known, streamed = bytes(reference.tolist()), bytes(stream.tolist())
     for end, (length, first_end) in enumerate(zip(*found), 1):
         longest = max(n for n in range(min(7, end) + 1) if streamed[end - n : end] in known)
-        assert (length, first_end) == (longest, known.find(streamed[end - longest : end]) + longest - 1)
+        first_start = known.find(streamed[end - longest : end])
+        assert (length, first_end) == (longest, first_start + longest - 1)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 3000, 10**7])

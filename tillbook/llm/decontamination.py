@@ -136,7 +136,7 @@ class _ItemIndex:
             prints[some] = self._text.fingerprints(self._starts[some], self._sizes[some])
         self._index = HammingIndex(prints, self._sizes, criteria.radius)
 
-        # For pruning: the item lengths at which each shingle occurs, and each length's least weight.
+        # For pruning: the item sizes at which each shingle occurs, and each size's least weight.
         firsts = firsts[is_usable[terms.owners[firsts]]]
         shingles, sizes = self._text.shingles[firsts], terms.sizes[terms.owners[firsts]]
         order = np.lexsort((sizes, shingles))

@@ -32,7 +32,8 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and report what each document keeps."""
     cleaned = drop_frequent_lines(read_table(spark, folder), min_documents=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    kept_sha256 = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept_sha256)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the documents that contain benchmark items, with the item that matches best."""
     searched = find_leaks(read_table(spark, folder), read_table(spark, folder, "benchmark"))
     similarities = F.col("leaks.similarity")
-    best = F.get("leaks", (F.array_position(similarities, F.array_max(similarities)) - 1).cast("int"))
+    best_place = F.array_position(similarities, F.array_max(similarities)) - 1
+    best = F.get("leaks", best_place.cast("int"))
     return searched.select(
         "doc_id",
         "contaminated",

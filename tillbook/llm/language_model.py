@@ -55,7 +55,11 @@ def _ngram_hashes(words: Words, n: int) -> np.ndarray:
 
 
 def _log_scores(
-    words: Words, counts_by_order: list[np.ndarray], corpus_words: int, backoff: float, leave_out: bool
+    words: Words,
+    counts_by_order: list[np.ndarray],
+    corpus_words: int,
+    backoff: float,
+    leave_out: bool,
 ) -> dict:
     owners = words.owners
 

@@ -44,7 +44,7 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, min_length: in
 
 
 def _frequent_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
-    """The ``positions`` of each document's frequent lines. Only hashes are shuffled to find them."""
+    """The ``positions`` of each document's frequent lines, found by shuffling only hashes."""
     lines = stored(
         identified(docs)
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("position", "line"))

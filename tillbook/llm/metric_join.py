@@ -75,7 +75,7 @@ def _small_regions(members: DataFrame, radius: float, capacity: int) -> Iterator
 
 
 def _split(members: DataFrame, radius: float, level: int) -> DataFrame:
-    """Replace regions by their cells and windows. Each slice of a region gets a copy of its pivots."""
+    """Replace regions by their cells and windows. Each slice of a region gets its pivots."""
 
     def dealt(ways: Column, purpose: str) -> Column:
         return F.pmod(F.xxhash64("node", F.lit(level), F.lit(purpose)), ways).alias(purpose)

@@ -108,7 +108,7 @@ def _describe_sets(words: Words, counts: list[np.ndarray], n: int, threshold: Fr
 
 
 def _linked_sets(sets: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
-    """For each set that may have links: ``n_links``, and the ``first`` document of its component."""
+    """For each set that may have links: ``n_links``, and its component's ``first`` document."""
     nodes = stored(
         sets.where(F.size("prefix") > 0)
         .groupBy("set_id")
@@ -140,7 +140,7 @@ def _linked_sets(sets: DataFrame, threshold: Fraction, capacity: int) -> DataFra
 
 
 def _first_regions(nodes: DataFrame) -> DataFrame:
-    """The ``region`` of each node that shares a prefix shingle. A shingle makes a star, not pairs."""
+    """The ``region`` of each node that shares a prefix shingle. Its holders form a star."""
     holders = nodes.select(F.col("node").alias("source"), F.explode("prefix").alias("shingle"))
     hubs = holders.groupBy("shingle").agg(F.min("source").alias("target"), F.count("*").alias("n"))
     hubs = stored(hubs.where(F.col("n") > 1).drop("n"))

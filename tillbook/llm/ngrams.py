@@ -135,7 +135,8 @@ def with_counts(
         stored(_joined(chunks, table)).withColumn("table", F.lit(number))
         for number, table in enumerate(tables)
     ]
-    by_chunk = chunks.rows.groupBy("chunk").cogroup(reduce(DataFrame.union, joined).groupBy("chunk"))
+    answers = reduce(DataFrame.union, joined)
+    by_chunk = chunks.rows.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     return by_chunk.applyInArrow(bring_home, f"id long, digest long, {schema}")
 
 

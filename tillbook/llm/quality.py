@@ -117,6 +117,7 @@ def _statistics(column: pa.Array) -> dict[str, np.ndarray]:
 
     n_words, n_repeat_words, is_letter = words.sizes, _repeat_words(words), classes >= _UPPER
     n_lines, n_distinct_lines = _line_counts(texts, starts)
+    is_repetitive = 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
     return {
         "n_words": n_words,
         "word_chars": sums(ends - starts, words.bounds) - per_text(continues_character),
@@ -127,7 +128,7 @@ def _statistics(column: pa.Array) -> dict[str, np.ndarray]:
         "n_upper": per_text(classes == _UPPER),
         "n_letters": per_text(is_letter),
         "n_letter_words": sums(np.logical_or.reduceat(is_letter, starts), words.bounds),
-        "base_failed": (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words),
+        "base_failed": (n_words < MIN_WORDS) | is_repetitive,
     }
 
 

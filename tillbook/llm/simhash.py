@@ -32,7 +32,7 @@ class HammingIndex:
             bits = [1 << bit for bit in range(low, high)]
             mask = np.uint64(sum(bits))
             errors = range(radius // _BLOCKS + 1)
-            flips = np.array([sum(some) for n in errors for some in combinations(bits, n)], np.uint64)
+            flips = np.uint64([sum(some) for n in errors for some in combinations(bits, n)])
             keys = mix(self._block_values(prints, groups, mask))
             order = np.argsort(keys)
             self._blocks.append((mask, flips, hash_filter(keys), keys[order], order))

@@ -80,7 +80,7 @@ def matching_statistics(
 def _advance(
     automaton: Automaton, states: np.ndarray, matched: np.ndarray, symbols: np.ndarray, limit: int
 ) -> None:
-    """Feed each lane a symbol. A lane without an edge for it shortens its match until it has one."""
+    """Feed each lane a symbol. A lane shortens its match until it has an edge for it."""
     is_unknown = symbols < 0
     states[is_unknown] = matched[is_unknown] = 0
     waiting = np.flatnonzero(~is_unknown)

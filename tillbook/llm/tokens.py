@@ -32,7 +32,9 @@ _COUNT_MASK = np.uint64(0xFFFF)
 _LETTER, _DIGIT, _SYMBOL, _SPACE, _BARRIER = range(5)
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, sample_bytes: int = 4 * 1024**2) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, sample_bytes: int = 4 * 1024**2
+) -> DataFrame:
     """``docs`` with ``n_bytes`` in UTF-8 and ``n_tokens``; both are 0 for a null or empty text.
 
     ``tokenizer_file`` is a ``.json`` file of the tokenizers library or a SentencePiece ``.model``,
