@@ -32,7 +32,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the near duplicate with the least id, with any repeats of its row, and wordless texts."""
+    """Of near duplicates, keep the one with the least id. Texts without words all stay."""
     grouped = group_near_duplicates(_shielded(docs), shingle_words=5, similarity=0.8)
     return _restored(grouped.where("is_first"))
 
