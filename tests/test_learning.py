@@ -166,12 +166,12 @@ def test_recommendations_beat_the_best_sellers(spark, sample_data):
     assert hits > 1.1 * popular_hits
 
 
-def test_scoring_by_join_gives_the_scores_of_the_matrix(spark, sample_data):
+def test_scoring_in_several_blocks_gives_the_same_lists(spark, sample_data):
     staged = Staged(spark, sample_data / "sf0.001")
     tables = staged.orders, staged.items, staged.products, LAST_QUARTER_START
-    by_join = recommendations.recommend(*tables, max_matrix_products=0)
-    checked_lists(by_join, sample_data / "sf0.001")
-    assert_rows(by_join.drop("product_id"), recommendations.recommend(*tables).drop("product_id"))
+    in_blocks = recommendations.recommend(*tables, max_matrix_cells=20_000)
+    checked_lists(in_blocks, sample_data / "sf0.001")
+    assert_rows(in_blocks, recommendations.recommend(*tables))
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.functions.measures import filled
-from tillbook.operators.itemsets import pair_counts, weighted_baskets
+from tillbook.operators.sequences import in_sequence
 from tillbook.storage import materialize
 
 # Sketch sizes, each with the relative error that it gives.
@@ -103,17 +103,21 @@ def store_overlap(orders: DataFrame) -> DataFrame:
         .groupBy("store_id")
         .agg(F.theta_union_agg("customers", THETA_BITS).alias("customers"))
     )
-    # The pairs of stores are those of a single basket that holds every store's id.
-    chain = weighted_baskets(sketches.withColumn("chain", F.lit(1)), "chain", "store_id")
+    stores = sketches.select("store_id", F.lit(0).alias("chain"))
+    numbers = in_sequence(stores, ["chain"], ["store_id"], ["store_id"])
+    numbered = materialize(sketches.join(numbers.select("store_id", "position"), "store_id"))
+    # Each store generates its own pairs, with the stores that are numbered before it.
+    partners = F.explode(F.sequence(F.lit(1), F.col("position") - 1)).alias("first_no")
+    pairs = numbered.where("position > 1").select(partners, F.col("position").alias("second_no"))
     ours, theirs = F.col("first_customers"), F.col("second_customers")
     either = F.theta_sketch_estimate(F.theta_union(ours, theirs, THETA_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection(ours, theirs))
     return (
-        pair_counts(chain)
+        pairs
         # The pairs are few bytes but much work, so they are spread whatever their size.
-        .repartition(orders.sparkSession.sparkContext.defaultParallelism, "first", "second")
-        .join(sketches.toDF("first", "first_customers"), "first")
-        .join(sketches.toDF("second", "second_customers"), "second")
+        .repartition(orders.sparkSession.sparkContext.defaultParallelism, "first_no", "second_no")
+        .join(numbered.toDF("first", "first_customers", "first_no"), "first_no")
+        .join(numbered.toDF("second", "second_customers", "second_no"), "second_no")
         .select(
             F.col("first").alias("store_a"),
             F.col("second").alias("store_b"),

@@ -8,24 +8,23 @@ customer has bought. Popularity decides between candidates that score alike.
 from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import sum_or_zero
 from tillbook.operators import itemsets
-from tillbook.operators.joins import lookup, pair_join, weighted_join
+from tillbook.operators.joins import lookup, weighted_join
 from tillbook.operators.keyed import stacked
 from tillbook.operators.ranks import with_share
-from tillbook.operators.sequences import in_sequence
 from tillbook.storage import materialize
 
 # A candidate's affinities are divided by this power of its number of buyers, so that products
 # which everybody buys don't fill every list.
 POPULARITY_DAMPING = 0.3
 
-# With up to this many products the affinities are broadcast as a matrix, of at most 32 MB.
-MAX_MATRIX_PRODUCTS = 2000
+# Affinities are broadcast for one block of candidates at a time, as a matrix of at most 32 MB.
+MAX_MATRIX_CELLS = 4_000_000
 
 _POPULARITY_WEIGHT = 1e-9
 _SCORES_PER_CHUNK = 1_000_000
@@ -37,7 +36,7 @@ def recommend(
     products: DataFrame,
     cutoff: date,
     top: int = 5,
-    max_matrix_products: int = MAX_MATRIX_PRODUCTS,
+    max_matrix_cells: int = MAX_MATRIX_CELLS,
 ) -> DataFrame:
     """The ``top`` untried products for all who bought a catalogue product before ``cutoff``."""
     buyers = orders.where(F.to_date("ordered_at") < cutoff).select("order_id", "customer_id")
@@ -54,10 +53,20 @@ def recommend(
         .toDF("product_id", "buyers")
         .withColumns({"prior": _POPULARITY_WEIGHT * buyer_share, "rarity": -F.log(buyer_share)})
     )
-    affinities = _affinities(baskets, popularity)
-    if popularity.count() <= max_matrix_products:
-        return _top_by_matrix(histories, popularity, affinities, top)
-    return _top_by_join(histories, popularity, materialize(affinities), top)
+    affinities = materialize(_affinities(baskets, popularity))
+    catalogue = popularity.limit(max_matrix_cells + 1).toArrow().sort_by("product_id")
+    if len(catalogue) > max_matrix_cells:
+        raise ValueError(f"Over {max_matrix_cells} products were sold; raise max_matrix_cells")
+
+    width = max_matrix_cells // max(len(catalogue), 1)
+    lists = [
+        _top_of_block(histories, catalogue, slice(start, start + width), affinities, top)
+        for start in range(0, max(len(catalogue), 1), width)
+    ]
+    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    position = F.row_number().over(by_score).alias("list_position")
+    merged = stacked(lists).select("customer_id", position, "product_id", "score")
+    return merged.where(F.col("list_position") <= top)
 
 
 def _affinities(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -71,74 +80,44 @@ def _affinities(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
     return described.select("bought", "product_id", affinity.alias("affinity"))
 
 
-def _top_by_matrix(
-    histories: DataFrame, popularity: DataFrame, affinities: DataFrame, top: int
+def _top_of_block(
+    histories: DataFrame, catalogue: pa.Table, block: slice, affinities: DataFrame, top: int
 ) -> DataFrame:
-    """Score customers where they lie, against a broadcast matrix."""
-    catalogue = popularity.toArrow().sort_by("product_id").to_pandas()
-    skus, priors = pd.Index(catalogue["product_id"]), catalogue["prior"].to_numpy()
-    cells = affinities.toArrow().to_pandas()
-    dense = np.zeros((len(skus), len(skus)))
-    places = skus.get_indexer(cells["bought"]), skus.get_indexer(cells["product_id"])
-    dense[places] = cells["affinity"]
-    matrix = histories.sparkSession.sparkContext.broadcast(dense)
-    chunk_rows = max(1, _SCORES_PER_CHUNK // max(1, len(skus)))
-
-    def best_for(customers: pd.DataFrame) -> pd.DataFrame:
-        scores = np.empty((len(customers), len(skus)))
-        bought = skus.get_indexer(np.concatenate(customers["items"].to_numpy()))
-        ends = customers["items"].map(len).cumsum().to_numpy()
-        for row, columns in zip(scores, np.split(bought, ends[:-1])):
-            row[:] = matrix.value[columns].sum(axis=0) + priors
-            row[columns] = -np.inf
+    """Each customer's best candidates in one block of the catalogue, scored where they lie."""
+    skus, priors = catalogue["product_id"].combine_chunks(), catalogue["prior"].to_numpy()[block]
+    candidates = skus[block]
+    in_block = F.col("product_id").between(*pc.min_max(candidates).as_py().values())
+    cells = affinities.where(in_block).toArrow()
+    dense = np.zeros((len(skus), len(candidates)))
+    places = pc.index_in(cells["bought"], skus), pc.index_in(cells["product_id"], candidates)
+    dense[places[0].to_numpy(), places[1].to_numpy()] = cells["affinity"]
+    # Having bought a product rules it out.
+    np.fill_diagonal(dense[block], -np.inf)
+    shared = histories.sparkSession.sparkContext.broadcast((skus, dense))
+    customers_at_once = max(1, _SCORES_PER_CHUNK // max(1, len(candidates)))
+
+    def best_for(customers: pa.RecordBatch) -> pa.RecordBatch:
+        known, matrix = shared.value
+        bought = pc.index_in(customers["items"].flatten(), known).to_numpy()
+        sizes = customers["items"].value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        scores = np.tile(priors, (len(customers), 1))
+        for purchase in range(sizes.max()):
+            rows = np.flatnonzero(sizes > purchase)
+            scores[rows] += matrix[bought[starts[rows] + purchase]]
         best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
         rows, positions = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-        return pd.DataFrame(
+        return pa.record_batch(
             {
-                "customer_id": customers["customer_id"].to_numpy()[rows],
-                "list_position": positions + 1,
-                "product_id": skus[best[rows, positions]],
+                "customer_id": customers["customer_id"].take(rows),
+                "product_id": candidates.take(best[rows, positions]),
                 "score": scores[rows, best[rows, positions]],
             }
         )
 
     def score(batches):
         for batch in batches:
-            for start in range(0, len(batch), chunk_rows):
-                yield best_for(batch.iloc[start : start + chunk_rows])
-
-    schema = "customer_id string, list_position int, product_id string, score double"
-    return histories.mapInPandas(score, schema)
+            for start in range(0, len(batch), customers_at_once):
+                yield best_for(batch[start : start + customers_at_once])
 
-
-def _top_by_join(
-    histories: DataFrame, popularity: DataFrame, affinities: DataFrame, top: int
-) -> DataFrame:
-    """Score by joins, for a catalogue of any size.
-
-    A product without any affinity can only make a list by its popularity. So the most popular
-    ones, as many as the customer has bought plus ``top``, are all that need to be considered.
-    """
-    bought = histories.select("customer_id", F.explode("items").alias("product_id"))
-    related = pair_join(bought.toDF("customer_id", "bought"), affinities, "bought", "inner")
-
-    chart = popularity.withColumns({"chart": F.lit(0), "fewer": -F.col("buyers")})
-    chart = in_sequence(chart, ["chart"], ["fewer", "product_id"], ["product_id"])
-    places = F.sequence(F.lit(1).cast("long"), F.size("items") + top)
-    considered = histories.select("customer_id", F.explode(places).alias("position"))
-    popular = lookup(considered, chart.select("position", "product_id"), "position", "inner")
-
-    candidates = (
-        stacked([related, popular, bought.withColumn("tried", F.lit(True))], fill_missing=True)
-        .groupBy("customer_id", "product_id")
-        .agg(sum_or_zero("affinity").alias("affinity"), F.count("tried").alias("tried"))
-        .where(F.col("tried") == 0)
-    )
-    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        lookup(materialize(candidates), popularity, "product_id")
-        .withColumn("score", F.col("affinity") + F.col("prior"))
-        .withColumn("list_position", F.row_number().over(by_score))
-        .where(F.col("list_position") <= top)
-        .select("customer_id", "list_position", "product_id", "score")
-    )
+    return histories.mapInArrow(score, "customer_id string, product_id string, score double")
