@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tillbook.settings import BROADCAST_KEY_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES
-from tillbook.sources import SOURCES
 
 # Under these, tiny tables take the plans for large ones: nothing is small and hot keys are split.
 LARGE_DATA_SETTINGS = {
@@ -23,6 +22,7 @@ _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
     "DATE": "date",
+    "DECIMAL(38,2)": "decimal(38,2)",
     "DOUBLE": "double",
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
@@ -32,13 +32,11 @@ _SPARK_TYPES = {
 
 
 def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each source table in the folder."""
+    """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for source in SOURCES.values():
-        path = Path(folder) / f"{source.table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {source.table} AS FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

@@ -19,6 +19,18 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# The tables of the wholesale business, which are not sources until they are declared.
+_WHOLESALE = {
+    "wholesale_customers": ("customer", "c_custkey bigint, c_name string"),
+    "wholesale_orders": (
+        "orders",
+        "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz, o_totalprice double",
+    ),
+    "wholesale_lines": ("lineitem", "l_orderkey bigint, l_partkey bigint"),
+    "wholesale_parts": ("part", "p_partkey bigint, p_retailprice double"),
+}
+_TABLES = {name: (source.table, source.ddl) for name, source in SOURCES.items()} | _WHOLESALE
+
 
 def arrow_table(rows, ddl: str) -> pa.Table:
     columns = [column.split() for column in ddl.split(",")]
@@ -32,16 +44,17 @@ def frame(spark: SparkSession, rows, ddl: str) -> DataFrame:
 
 def deliver(folder, source: str, rows) -> Path:
     """Add one file of rows to a source's table."""
-    table = Path(folder) / f"{SOURCES[source].table}.parquet"
+    name, ddl = _TABLES[source]
+    table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     file = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(arrow_table(rows, SOURCES[source].ddl), file)
+    pq.write_table(arrow_table(rows, ddl), file)
     return file
 
 
 def write_tables(folder, **rows_by_source) -> str:
     """Write all sources into the folder; those that aren't given are empty."""
-    for source in SOURCES:
+    for source in _TABLES:
         deliver(folder, source, rows_by_source.get(source, []))
     return str(folder)
 
@@ -164,7 +177,7 @@ def messy_shop(seed: int = 1) -> dict[str, list[tuple]]:
         return (any_of([*skus, "m1", "m2"]), any_of(names), cost, perishable, any_of(skus))
 
     raw_orders, raw_items = table(260, an_order), table(400, an_item)
-    return {
+    shop = {
         "customers": table(35, lambda: (any_of([*customers, "idle"]), skewed(names))),
         "orders": raw_orders,
         "items": raw_items,
@@ -175,3 +188,25 @@ def messy_shop(seed: int = 1) -> dict[str, list[tuple]]:
         "item_loads": log(160, an_item, raw_items[:50]),
         "text_loads": log(80, lambda: (skewed(range(2**40, 2**40 + 30)), any_of(texts))),
     }
+
+    def a_marker() -> tuple:
+        source = any_of(["customers", "orders", "items", "Orders", "stores"])
+        return (source, any_of({"customers": customers, "items": items}.get(source, orders)))
+
+    def a_wholesale_order() -> tuple:
+        return (any_of(range(30)), skewed(range(12)), any_of(days), any_of(prices))
+
+    refunds = [row[0] for row in raw_orders if (row[-1] or 0) < 0]
+    slips = [(number, any_of(refunds), any_of(orders), None) for number in range(30)]
+    prices = [0.125, -0.125, 2.675, 1.005, 19.99, 1e17, float("inf"), float("nan")]
+    return shop | {
+        "customer_loads": log(20, lambda: (any_of([*customers, "joined"]), any_of(names))),
+        "product_loads": log(14, a_product, shop["products"]),
+        "supply_loads": log(14, a_supply, shop["supplies"]),
+        "delete_loads": log(70, a_marker),
+        "refund_slips": with_repeats(slips),
+        "wholesale_customers": [(key, any_of(names)) for key in range(1, 15)],
+        "wholesale_orders": table(30, a_wholesale_order),
+        "wholesale_lines": table(60, lambda: (any_of(range(33)), any_of(range(11)))),
+        "wholesale_parts": list(enumerate(prices)),
+    }

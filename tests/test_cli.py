@@ -1,10 +1,10 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from tests.compare import assert_rows
 from tillbook import cli
-from tillbook.storage import Table
+from tillbook.storage.table import Table
 
 
 @pytest.fixture(autouse=True)
@@ -26,6 +26,12 @@ def test_options_reach_the_job_and_the_result_is_written(spark, tiny_shop, tmp_p
     assert_rows(report, [(datetime(2024, 1, 9, 6), "warn")])
 
 
+def test_freshness_is_judged_against_the_present(tiny_shop, tmp_path, spark):
+    assert cli.main(["check_freshness", "--folder", tiny_shop, "--output", f"{tmp_path}/out"]) == 0
+    (verdict,) = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert abs(verdict.as_of - datetime.now()) < timedelta(days=1)
+
+
 def test_runs_share_their_target(spark, tiny_shop, tmp_path, capsys):
     for _ in range(2):
         assert cli.main(["run_models", "--folder", tiny_shop, "--target", str(tmp_path)]) == 0

@@ -1,5 +1,8 @@
 """Loads that arrive over several runs, and runs that stop, end like one uninterrupted run."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests import tables
@@ -7,12 +10,13 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.stops import Stopped, run_with_stops, stop_after
 from tests.tables import TINY_SHOP, deliver, frame, january, order, write_tables
 from tillbook.incremental import jobs
+from tillbook.incremental.backlog import Backlog
 from tillbook.incremental.model import run_incremental
 from tillbook.quality.checks import ChecksFailed
 from tillbook.sources import Files, Sources
-from tillbook.sources.schemas import DELIVERY_LOGS
+from tillbook.sources.schemas import CHANGE_LOGS, DELIVERY_LOGS
 from tillbook.statements import statement_of
-from tillbook.storage import ColumnMismatch, Table
+from tillbook.storage.table import ColumnMismatch, Table
 
 LOADED = january(20)
 TEXTS = [
@@ -30,75 +34,136 @@ def target(tmp_path):
     return str(tmp_path / "target")
 
 
-def up_to_batch(shop: dict, last: int) -> dict:
-    return shop | {log: [row for row in shop[log] if row[1] <= last] for log in DELIVERY_LOGS}
+def in_two_batches(shop: dict) -> dict:
+    """The logs of the shop, with their batches merged into two."""
+    logs = DELIVERY_LOGS | CHANGE_LOGS
+    return {log: [(row[0], int(row[1] > 2), *row[2:]) for row in shop[log]] for log in logs}
 
 
 @pytest.mark.parametrize(
-    "job, commits_per_run",
+    "job, commits_before_the_stop",
     [
-        (jobs.incremental_keyed_load, 1),
-        (jobs.incremental_upsert_orders, 1),
-        (jobs.incremental_fct_orders, 3),
-        (jobs.incremental_dim_customers, 3),
-        (jobs.order_version_history, 1),
-        (jobs.restate_monthly_sales, 1),
+        (jobs.incremental_keyed_load, 3),
+        (jobs.incremental_upsert_orders, 4),
+        (jobs.incremental_fct_orders, 10),
+        (jobs.incremental_dim_customers, 13),
+        (jobs.incremental_price_changes, 14),
+        (jobs.incremental_deletes, 26),
+        (jobs.order_version_history, 3),
+        (jobs.restate_monthly_sales, 2),
     ],
 )
-def test_runs_that_stop_and_resume_as_the_logs_grow(spark, tmp_path, target, job, commits_per_run):
+def test_a_run_stops_and_then_more_rows_of_every_batch_arrive(
+    spark, tmp_path, target, job, commits_before_the_stop
+):
     shop = tables.messy_shop(seed=2)
-    folder = write_tables(tmp_path / "sources", **up_to_batch(shop, 2))
-
-    def run():
-        return job(spark, folder, target)
-
-    result, stops = run_with_stops(run, commits_per_run)
-    assert stops > 0
-    assert_matches_sql(result, statement_of(job), folder)
+    logs = in_two_batches(shop)
+    folder = write_tables(tmp_path / "sources", **shop | {log: logs[log][::2] for log in logs})
+    with stop_after(commits_before_the_stop), pytest.raises(Stopped):
+        job(spark, folder, target)
 
-    for log in DELIVERY_LOGS:
-        deliver(folder, log, [row for row in shop[log] if row[1] > 2])
-    result, _ = run_with_stops(run, commits_per_run)
+    for log, rows in logs.items():
+        deliver(folder, log, rows[1::2])
+    result = job(spark, folder, target)
     assert_matches_sql(result, statement_of(job), folder)
     with stop_after(0):
-        assert_rows(run(), result)
-
-
-def test_the_marts_are_right_after_every_batch_of_one_run(spark, tmp_path, target):
-    shop = tables.messy_shop(seed=3)
-    folder = write_tables(tmp_path / "all", **shop)
-    maintained = {
-        "fct_orders": jobs.incremental_fct_orders,
-        "dim_customers": jobs.incremental_dim_customers,
-        "order_versions": jobs.order_version_history,
-    }
-    for job in maintained.values():
-        job(spark, folder, target)
-    for batch_no in (0, 2, 3):
-        earlier = write_tables(tmp_path / f"batch{batch_no}", **up_to_batch(shop, batch_no))
-        for name, job in maintained.items():
-            table = Table(spark, f"{target}/{name}")
-            assert_matches_sql(table.read(table.version_at(batch_no)), statement_of(job), earlier)
+        assert_rows(job(spark, folder, target), result)
+
+
+def test_a_load_gets_through_with_a_stop_after_every_batch(spark, messy_shop, target):
+    job = jobs.incremental_upsert_orders
+    result, stops = run_with_stops(lambda: job(spark, messy_shop, target), commits_per_run=2)
+    assert stops == 4
+    assert_matches_sql(result, statement_of(job), messy_shop)
+    assert_rows(job(spark, messy_shop, at_once=True), result)
+
+
+def test_items_that_land_after_their_batch_of_orders_are_costed(spark, tmp_path, target):
+    def cost_of_the_new_order():
+        fact = jobs.incremental_fct_orders(spark, shop, target)
+        return fact.where("order_id = 'o8'").first().order_cost
+
+    shop = write_tables(tmp_path, **TINY_SHOP, order_loads=[(1, 1, LOADED, *order("o8"))])
+    assert cost_of_the_new_order() is None
+    deliver(shop, "item_loads", [(1, 1, LOADED, "i13", "o8", "p1")])
+    assert cost_of_the_new_order() == 150
+
 
+def test_an_older_version_that_comes_late_goes_into_the_past(spark, tmp_path, target):
+    def version(batch_no: int, total: int) -> tuple:
+        return (batch_no, batch_no, january(batch_no), *order("o1", total=total))
 
-def test_only_affected_orders_and_customers_are_rewritten(spark, tmp_path, target):
-    moved_item = (1, 1, LOADED, "i3", "o5", "p1")
-    moved_order = (1, 2, LOADED, *order("o4", "c3"))
-    shop = write_tables(tmp_path, **TINY_SHOP, item_loads=[moved_item], order_loads=[moved_order])
+    shop = write_tables(tmp_path, order_loads=[version(1, 100), version(3, 100)])
+    loads = [jobs.incremental_upsert_orders, jobs.order_version_history, jobs.restate_monthly_sales]
+    for job in loads:
+        job(spark, shop, target)
+    deliver(shop, "order_loads", [version(2, 70), (0, 1, LOADED, *order("o2", total=5))])
+    current, history, sales = (job(spark, shop, target) for job in loads)
+    assert_rows(current.select("order_total", "batch_no"), [(100, 3), (5, 1)])
+    versions = history.where("order_id = 'o1'").select("version_no", "order_total", "valid_to")
+    assert_rows(versions, [(1, 100, january(2)), (2, 70, january(3)), (3, 100, None)])
+    assert_rows(sales.select("sales_after"), [(105,)])
+
+
+def test_a_backlog_knows_new_and_rewritten_files(spark, tmp_path):
+    def open_batches(progress) -> Backlog:
+        return Backlog(Sources(spark, tmp_path).read("text_loads"), progress)
+
+    file = deliver(tmp_path, "text_loads", TEXTS)
+    backlog = open_batches(None)
+    assert backlog.take([1, 2]).count() == 5
+    assert open_batches(backlog.progress).batches == {3}
+    pq.write_table(pq.read_table(file).slice(0, 1), file)
+    assert_rows(open_batches(backlog.progress).take([1]), TEXTS[:1])
+
+    without_files = Backlog(frame(spark, TEXTS, DELIVERY_LOGS["text_loads"].ddl), None)
+    assert without_files.take([1, 2, 3]).count() == 6 and without_files.progress == {}
+
+
+def test_only_affected_orders_are_recomputed(spark, tmp_path, target):
+    shop, fact = write_tables(tmp_path, **TINY_SHOP), Table(spark, f"{target}/fct_orders")
     jobs.incremental_fct_orders(spark, shop, target)
-    jobs.incremental_dim_customers(spark, shop, target)
+    created = fact.read()
+    deliver(shop, "item_loads", [(1, 1, LOADED, "i3", "o5", "p1")])
+    deliver(shop, "order_loads", [(1, 1, LOADED, *order("o4", "c3"))])
+    jobs.incremental_fct_orders(spark, shop, target)
+    stamped_anew = fact.read().exceptAll(created).select("order_id", "order_cost")
+    assert_rows(stamped_anew, [("o2", None), ("o5", 150), ("o4", None)])
+    dimension = jobs.incremental_dim_customers(spark, shop, target)
+    counts = dimension.select("customer_id", "count_lifetime_orders")
+    assert_rows(counts, [("c1", 2), ("c2", 1), ("c3", 1), ("c4", None), ("c5", 2)])
 
-    def rewritten(name: str, *columns: str):
-        return Table(spark, f"{target}/{name}").written_after(1, "batch").select("batch", *columns)
 
-    assert_rows(
-        rewritten("fct_orders", "order_id", "order_cost"),
-        [(1, "o2", None), (1, "o5", 150), (2, "o4", None)],
+def test_an_erased_customer_is_in_no_file_and_does_not_return(spark, tmp_path, target):
+    shop = write_tables(
+        tmp_path,
+        **TINY_SHOP | {"orders": [order("o1"), order(None), order("o3", "c2")]},
+        delete_loads=[(1, 1, LOADED, "customers", "c1"), (2, 1, LOADED, "Orders", "o3")],
+        customer_loads=[(1, 2, LOADED, "c1", "Ada")],
     )
-    assert_rows(
-        rewritten("dim_customers", "customer_id", "count_lifetime_orders"),
-        [(1, "c1", 2), (1, "c5", 2), (2, "c3", 1), (2, "c4", None)],
+    marts = jobs.incremental_deletes(spark, shop, target)
+    orders = marts.where("model_name = 'fct_orders'").select("order_id", "customer_id")
+    assert_rows(orders, [("o1", None), (None, None), ("o3", "c2")])
+    files = Path(target).rglob("*.parquet")
+    stored = str([pq.ParquetFile(file).read().to_pylist() for file in files])
+    assert "'Bo'" in stored and "'Ada'" not in stored
+    quarantine = Table(spark, f"{target}/erasable/sources/deletions_quarantine").read()
+    assert_rows(quarantine.select("id", "reason"), [("o3", "unknown_source")])
+
+
+def test_an_item_takes_the_price_of_the_instant_of_its_order(spark, tmp_path):
+    times = {"before": january(9), "at": january(10), "withdrawn": january(20), "undated": None}
+    changes = [(1, january(10), 1100), (2, january(10), 1200), (3, january(15), None)]
+    changes.append((4, january(1).replace(year=2026), 1300))
+    shop = write_tables(
+        tmp_path,
+        products=TINY_SHOP["products"],
+        orders=[order(name, at=at) for name, at in times.items()],
+        items=[(name, name, "p1") for name in times],
+        product_loads=[(n, 1, at, "p1", None, None, price, None) for n, at, price in changes],
     )
+    valued = jobs.item_prices_at_sale(spark, shop)["order_id", "price_at_sale", "current_price"]
+    assert_rows(valued, [(*sale, 1300) for sale in zip(times, [1000, 1200, None, None])])
 
 
 def test_a_stopped_load_leaves_the_last_batch_and_quarantines_once(spark, tmp_path, target):
@@ -106,7 +171,7 @@ def test_a_stopped_load_leaves_the_last_batch_and_quarantines_once(spark, tmp_pa
     with stop_after(2), pytest.raises(Stopped):
         jobs.incremental_keyed_load(spark, shop, target)
     table = Table(spark, f"{target}/texts")
-    assert_rows(table.read(), [(7, "first", 1)])
+    assert_rows(table.read().select("id", "text", "batch_no"), [(7, "first", 1)])
 
     assert_rows(jobs.incremental_keyed_load(spark, shop, target), [(7, None, 2), (8, "", 3)])
     assert table.version == 3
@@ -121,7 +186,7 @@ def test_a_load_with_a_new_column_is_refused(spark, tmp_path, target):
     wider.write.parquet(f"{tmp_path}/wider")
     with pytest.raises(ColumnMismatch, match="language"):
         jobs.incremental_keyed_load(spark, {"text_loads": Files(f"{tmp_path}/wider")}, target)
-    assert_rows(Table(spark, f"{target}/texts").read(), before)
+    assert_rows(Table(spark, f"{target}/texts").read().drop("load_seq"), before)
 
 
 @pytest.mark.parametrize("batch", [[(2, "a"), (2, "b")], [(None, "a")]])
@@ -144,4 +209,4 @@ def test_a_backfill_rewrites_touched_months_and_drops_emptied_groups(spark, tmp_
     jobs.restate_monthly_sales(spark, shop, target)
     table = Table(spark, f"{target}/monthly_sales")
     assert_rows(table.read(), [("s1", jan.date(), 1, 100), ("s1", mar.date(), 1, 70)])
-    assert_rows(table.written_after(1), [("s1", mar.date(), 1, 70)])
+    assert ["write=00000001" in folder for folder in table.live_folders()] == [True, False]

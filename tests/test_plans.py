@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,8 @@ from tests.compare import plan_of
 from tests.tables import order, write_tables
 from tillbook.analytics import jobs as analytics
 from tillbook.models import jobs as models
+from tillbook.operators import skew
+from tillbook.plans.jobs import run_all_models
 from tillbook.quality import jobs as quality
 
 
@@ -68,6 +71,30 @@ def test_hot_null_order_ids_cost_one_more_scan_and_no_larger_shuffle(spark, tmp_
     assert shuffle_keys(dimension).count("customer_id, order_id") == 1
 
 
+@pytest.fixture
+def hot_null_items(tmp_path, as_if_large):
+    return write_tables(
+        tmp_path,
+        orders=[order(f"o{number}", f"c{number}") for number in range(200)],
+        items=[("i", f"o{number}" if number % 3 else None, f"p{number}") for number in range(200)],
+    )
+
+
+def test_a_filter_reaches_the_items_although_null_order_ids_are_hot(spark, hot_null_items):
+    enriched = models.int_order_items(spark, hot_null_items)
+    assert "Union" in plan_of(enriched)
+    plan = plan_of(enriched.where("order_id = 'o1'"))
+    pushed = re.findall(r"raw_items\.parquet\]\n(.*)", plan)
+    assert pushed and all("EqualTo(order_id,o1)" in filters for filters in pushed)
+
+
+def test_publishing_samples_each_table_and_key_once(spark, hot_null_items):
+    with patch.object(skew, "_search", wraps=skew._search) as search:
+        run_all_models(spark, hot_null_items)
+    sampled = Counter(call.args[1][0] for call in search.call_args_list)
+    assert sampled == {"order_id": 2, "product_id": 2, "customer_id": 1, "id": 1}
+
+
 def test_freshness_reads_one_column(spark, tiny_shop):
     assert scans(quality.check_freshness(spark, tiny_shop)) == [("raw_orders", "ordered_at")]
 

@@ -1,17 +1,21 @@
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests import tables
+from tests.compare import assert_rows, plan_of
 from tests.stops import Stopped, run_with_stops, stop_after
 from tests.tables import TINY_SHOP, deliver, order, write_tables
 from tillbook.functions.tags import PII, tagged_columns
+from tillbook.models.items import int_order_items
 from tillbook.models.staging import stage_orders
 from tillbook.plans import jobs
-from tillbook.plans.project import Project
-from tillbook.plans.shop import MARTS, shop_models
-from tillbook.storage import Table
+from tillbook.plans.project import KeyTest, Model, Project, changed
+from tillbook.plans.shop import MARTS, shop_models, with_stored_marts
+from tillbook.quality.checks import ChecksFailed
+from tillbook.storage.table import Table
 
 
 @pytest.fixture
@@ -102,3 +106,78 @@ def test_registered_marts_can_be_queried_from_another_session(spark, shop, targe
         assert reader.table("marts.fct_orders").count() == expected_rows
         deliver(shop, "orders", [order("o8")])
     assert_rows(reader.table("marts.dim_customers"), spark.table("dim_customers"))
+    one_month = reader.sql("SELECT * FROM marts.fct_orders WHERE month = '2024-01-01'")
+    assert re.search(r"PartitionFilters: .*month#\d+ = 2024-01-01", plan_of(one_month))
+
+
+def test_a_run_after_a_partial_one_replaces_every_table(spark, shop, target):
+    Project(spark, shop, with_stored_marts(shop_models()), target).run("int_order_items")
+    deliver(shop, "items", [("i13", "o1", "p1")])
+    jobs.materialize_marts(spark, shop, target)
+    assert Table(spark, f"{target}/int_order_items").read().count() == 13
+
+
+def test_a_run_with_a_further_table_replaces_the_others_too(spark, shop, target):
+    jobs.materialize_marts(spark, shop, target)
+    deliver(shop, "orders", [order("o8")])
+    copy = Model("fact_copy", lambda fact: fact, inputs=["fct_orders"], materialization="table")
+    Project(spark, shop, [*with_stored_marts(shop_models()), copy], target).run()
+    assert Table(spark, f"{target}/fct_orders").read().count() == 8
+
+
+def with_one_item_twice(*staged):
+    enriched = int_order_items(*staged)
+    return enriched.union(enriched.where("order_item_id = 'i3'"))
+
+
+@pytest.mark.parametrize("form", [list, with_stored_marts])
+def test_both_marts_follow_a_replaced_model(spark, shop, form):
+    models = changed(shop_models(), "int_order_items", build=with_one_item_twice)
+    Project(spark, shop, form(models)).run(*MARTS)
+    assert spark.table("fct_orders").where("order_id = 'o2'").first().order_cost == 300
+    customer = spark.table("dim_customers").where("customer_id = 'c1'").first()
+    assert (customer.lifetime_spend_pretax, customer.lifetime_spend) == (3500, 5400)
+
+
+def test_a_change_is_tried_without_touching_what_is_published(spark, shop):
+    assert_rows(
+        jobs.model_change_impact(spark, shop, replacement=with_one_item_twice),
+        [
+            ("fct_orders", "o2", "order_cost", 150, 300),
+            ("dim_customers", "c1", "lifetime_spend_pretax", 2500, 3500),
+            ("dim_customers", "c1", "lifetime_spend", 4350, 5400),
+        ],
+    )
+    assert spark.table("int_order_items").count() == 12
+
+
+@pytest.mark.parametrize("severity, fact_rows", [("warn", 8), ("error", 7)])
+def test_a_failing_model_warns_or_blocks_its_dependants(spark, shop, severity, fact_rows):
+    test = KeyTest("order_id", "unique", severity)
+    project = Project(spark, shop, changed(shop_models(), "stg_orders", tests=[test]))
+    assert project.run(*MARTS).failed == []
+    deliver(shop, "orders", [order("o1")])
+    report = project.run(*MARTS)
+    assert report.failed == [("stg_orders", test)]
+    assert ("dim_customers" in report.skipped) == (severity == "error")
+    assert (spark.table("stg_orders").count(), spark.table("fct_orders").count()) == (8, fact_rows)
+
+
+def test_a_strict_gate_raises(spark, shop):
+    deliver(shop, "items", [("i1", "o1", "p1")])
+    with pytest.raises(ChecksFailed, match="int_order_items"):
+        jobs.model_test_gate(spark, shop, severity="error", strict=True)
+
+
+def test_deployed_views_equal_the_models_and_follow_their_sources(spark, tmp_path):
+    shop, reader = write_tables(tmp_path, **tables.messy_shop()), spark.newSession()
+    for _ in range(2):
+        jobs.run_models(spark, shop, namespace="deployed")
+    views = [view.name for view in reader.catalog.listTables("deployed")]
+    assert len(views) == 9
+    for view in views:
+        deployed, model = reader.table(f"deployed.{view}"), spark.table(view)
+        assert deployed.dtypes == model.dtypes
+        assert_rows(deployed.drop("updated_at"), model.drop("updated_at"))
+    deliver(shop, "orders", [order("appended")])
+    assert reader.table("deployed.fct_orders").where("order_id = 'appended'").count() == 1

@@ -1,10 +1,14 @@
+from decimal import Decimal
+
 import pytest
 
 from tests.compare import assert_rows
-from tests.tables import TINY_SHOP
-from tillbook.models.jobs import stg_customers
+from tests.tables import TINY_SHOP, january, write_tables
+from tillbook.models.jobs import marts_from_declared_sources, stg_customers
+from tillbook.plans.catalog import deploy_views
 from tillbook.quality.jobs import source_row_counts
-from tillbook.sources import REPLICA, Files, SourceError, Sources, in_catalog, in_folder
+from tillbook.sources import REPLICA, Declared, Files, SourceError, Sources, in_catalog, in_folder
+from tillbook.sources.wholesale import wholesale_sources
 from tillbook.streaming.jobs import stream_store_hourly_sales
 
 
@@ -65,3 +69,34 @@ def test_staging_ignores_an_extra_column(spark, altered):
 def test_a_narrower_number_is_widened(spark, altered):
     bindings = altered("products", "* EXCEPT (price)", "int(price) AS price")
     assert dict(Sources(spark, bindings).read("products").dtypes)["price"] == "bigint"
+
+
+def test_quotes_and_line_breaks_survive_csv(spark, sample_data, tmp_path):
+    bindings = in_folder(tmp_path, "csv")
+    customers = Sources(spark, sample_data / "sf0.1").read("customers").where("name <> ''")
+    assert not customers.where("contains(name, '\\n')").isEmpty()
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    customers.write.csv(bindings["customers"].path, header=True, **untrimmed)
+    assert_rows(Sources(spark, bindings).read("customers"), customers)
+
+
+def test_declared_integer_keys_and_decimal_money_pass_through_the_models(spark, tmp_path):
+    shop = write_tables(
+        tmp_path,
+        wholesale_customers=[(1, "Ada")],
+        wholesale_orders=[(7, 1, january(1), 10.125)],
+        wholesale_lines=[(7, 3), (7, 3), (7, 4)],
+        wholesale_parts=[(3, 0.1), (4, float("inf"))],
+    )
+    expected = [(1, "Ada", 1, january(1), january(1), Decimal("0.20"), Decimal("30.39"), "new")]
+    assert_rows(marts_from_declared_sources(spark, shop), expected)
+    types = dict(spark.table("fct_orders").dtypes)
+    assert (types["order_id"], types["order_total"]) == ("bigint", "decimal(18,2)")
+    deploy_views(Sources(spark, wholesale_sources(in_folder(shop).table)), "wholesale")
+    assert_rows(spark.table("wholesale.dim_customers"), expected)
+
+
+def test_a_table_that_breaks_its_declaration_is_named(spark, tiny_shop):
+    declared = Declared(in_folder(tiny_shop).table("customer"), {"id": "c_name"}, {"id": "bigint"})
+    with pytest.raises(SourceError, match="'customers': column 'c_name' is string, not bigint"):
+        Sources(spark, {"customers": declared}).read("customers")

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -5,11 +6,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.stops import Stopped, stop_after
-from tests.tables import frame
-from tillbook.storage import ColumnMismatch, Table, finished_batch, scratch_folder, scratch_scope
+from tests.tables import frame, january
+from tillbook.storage import scratch_folder, scratch_scope
 from tillbook.storage.files import Folder
+from tillbook.storage.table import ColumnMismatch, Table
+from tillbook.streaming.runner import Sink
 
 DDL = "id int, text string"
 
@@ -21,7 +24,7 @@ def texts(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, texts):
-    stored = Table(spark, str(tmp_path / "texts"), ["id"], compact_after=3)
+    stored = Table(spark, str(tmp_path / "texts"), ["id"])
     stored.replace(texts((1, "one"), (2, "two"), (2, "twin"), (None, "keyless")))
     return stored
 
@@ -47,12 +50,36 @@ def test_cleared_keys_lose_their_rows_and_can_return(table, texts):
     assert_rows(table.read(), [(1, "back"), (2, "new")])
 
 
-def test_an_upsert_writes_only_its_batch(spark, table, texts):
-    before = table.live_folders()
+def test_an_upserted_table_is_plain_parquet(spark, table, texts):
     table.upsert(texts((1, "changed")))
-    *kept, added = table.live_folders()
-    assert kept == before
-    assert spark.read.parquet(added).count() == 1
+    assert not re.search("Join|Exchange|Filter ", plan_of(table.read()))
+    assert_rows(spark.read.parquet(*table.live_folders()), table.read())
+
+
+def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, tmp_path, as_if_large):
+    def dated(*rows):
+        rows = [(key, month and january(9).replace(month=month)) for key, month in rows]
+        return frame(spark, rows, "id int, at timestamp_ntz")
+
+    table = Table(spark, str(tmp_path), ["id"], by_month="at")
+    table.replace(dated((1, 1), (2, 2), (3, 3), (4, None), (None, 5)))
+    before = table.live_folders()
+    table.upsert(dated((2, None), (None, 4)))
+    kept = sorted(set(before) & set(table.live_folders()))
+    assert [folder[-10:] for folder in kept] == ["2024-01-01", "2024-03-01"]
+    expected = dated((1, 1), (3, 3), (4, None), (2, None), (None, 4))
+    assert_rows(Table(spark, table.path).read(), expected)
+    in_march = table.scan().where("month = '2024-03-01'")
+    assert re.search(r"PartitionFilters: .*month#\d+ = 2024-03-01", plan_of(in_march))
+
+
+def test_hot_null_keys_go_round_the_shuffle_of_an_upsert(spark, tmp_path, as_if_large):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS id").repartition(6)
+    table = Table(spark, str(tmp_path), ["id"])
+    table.replace(rows)
+    table.upsert(spark.range(2))
+    nulls = table.read().where("id IS NULL").groupBy(F.input_file_name()).count()
+    assert max(row["count"] for row in nulls.collect()) < 500 and table.read().count() == 3001
 
 
 def test_a_frame_read_earlier_is_not_disturbed_by_a_replace(table, texts):
@@ -62,11 +89,11 @@ def test_a_frame_read_earlier_is_not_disturbed_by_a_replace(table, texts):
     assert_rows(table.read(), [(1,)])
 
 
-def test_a_batch_is_applied_once(table, texts):
-    table.append(texts((5, "five")), batch=0)
-    table.append(texts((5, "five")), batch=0)
-    table.upsert(texts((5, "too old")), batch=-1)
-    assert table.last_batch == 0
+def test_a_micro_batch_is_applied_once(spark, table, texts):
+    sink = Sink(spark, table.path, ["id"])
+    sink.append_once(texts((5, "five")), epoch=0)
+    sink.append_once(texts((5, "five")), epoch=0)
+    assert table.progress == 0
     assert_rows(table.read().where("id = 5"), [(5, "five")])
 
 
@@ -74,11 +101,11 @@ def test_failed_writes_leave_the_table_as_it_was(table, texts):
     before = table.read().collect()
     with pytest.raises(Exception, match="made to fail"):
         failing = F.raise_error(F.lit("made to fail")).cast("string")
-        table.upsert(texts((1, "")).repartition(2).withColumn("text", failing), batch=1)
+        table.upsert(texts((1, "")).repartition(2).withColumn("text", failing))
     with stop_after(0), pytest.raises(Stopped):
-        table.upsert(texts((1, "written but never committed")), batch=1)
+        table.upsert(texts((1, "written but never committed")))
     assert_rows(table.read(), before)
-    table.upsert(texts((1, "third try")), batch=1)
+    table.upsert(texts((1, "third try")))
     assert_rows(table.read().where("id = 1"), [(1, "third try")])
 
 
@@ -89,21 +116,14 @@ def test_a_batch_with_other_columns_is_refused(table, texts, columns):
     assert table.version == 1
 
 
-def test_a_table_cannot_be_upserted_on_another_key(spark, table, texts):
-    table.upsert(texts((1, "x")))
-    with pytest.raises(ValueError, match="keyed on"):
-        Table(spark, table.path, ["text"]).upsert(texts((1, "x")))
-
-
-def test_compaction_keeps_rows_progress_and_history(table, texts):
-    for batch in range(1, 6):
-        table.upsert(texts((1, f"batch {batch}")), batch, cleared=texts((2, "")))
-    assert len(table.live_folders()) == 3
-    assert table.last_batch == 5
-    assert_rows(table.read(), [(1, "batch 5"), (None, "keyless")])
-    assert table.version_at(None) == 1
-    brought = table.written_after(table.version_at(2), batch_column="batch")
-    assert_rows(brought, [(1, f"batch {batch}", batch) for batch in (3, 4, 5)])
+def test_a_writer_discards_only_superseded_folders_of_its_own(spark, table, texts):
+    from_an_earlier_run, writer = table.live_folders(), Table(spark, table.path, ["id"])
+    for text in ("first", "second"):
+        writer.upsert(texts((1, text)), cleared=texts((2, "")))
+    assert len(writer.stale_folders()) == 2
+    writer.discard_superseded()
+    assert writer.stale_folders() == from_an_earlier_run
+    assert_rows(table.read(), [(1, "second"), (None, "keyless")])
 
 
 def test_a_registered_view_shows_no_replaced_rows(spark, table, texts):
@@ -115,7 +135,9 @@ def test_a_registered_view_shows_no_replaced_rows(spark, table, texts):
 def test_an_unwritten_table_is_empty_only_if_it_has_a_schema(spark, tmp_path):
     declared = Table(spark, str(tmp_path), schema=DDL)
     assert declared.read().dtypes == [("id", "int"), ("text", "string")]
-    assert declared.read().isEmpty() and finished_batch(declared) is None
+    assert declared.read().isEmpty() and declared.progress is None
+    declared.register("default.unwritten_texts")
+    assert spark.table("default.unwritten_texts").dtypes == declared.read().dtypes
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
 

@@ -1,20 +1,21 @@
 """Streams end with the same tables however their rows are split up and wherever they stop."""
 
 import os
-import time
+import re
 from datetime import date, timedelta
 
 import pytest
 
 from tests import tables
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.stops import run_with_stops
 from tests.tables import deliver, january, order, write_tables
 from tillbook.sources import Sources, in_folder
 from tillbook.statements import statement_of
-from tillbook.storage import Table
+from tillbook.storage.table import Table
 from tillbook.streaming import jobs
 from tillbook.streaming.counters import KeyChecks
+from tillbook.streaming.customers import CustomerVisits
 
 STREAMED_SOURCES = {
     jobs.stream_stage_orders: ["order_loads"],
@@ -92,8 +93,7 @@ def test_a_running_stream_reports_violations_as_they_arrive(spark, tmp_path, tar
 def test_a_file_that_was_written_long_ago_is_still_taken_in(spark, tmp_path, target):
     deliver(tmp_path, "orders", [order("o1")])
     jobs.stream_key_checks(spark, tmp_path, target)
-    forty_days_ago = time.time() - timedelta(days=40).total_seconds()
-    os.utime(deliver(tmp_path, "orders", [order("o1")]), (forty_days_ago, forty_days_ago))
+    os.utime(deliver(tmp_path, "orders", [order("o1")]), (0, 0))
     assert_rows(jobs.stream_key_checks(spark, tmp_path, target), [("unique", "o1", 2)])
 
 
@@ -106,6 +106,20 @@ def test_a_late_order_joins_two_visits(spark, tmp_path, target, either_plan):
     assert_rows(visits, [("c1", "s1", start, end, 3, 300)])
 
 
+def test_a_micro_batch_leaves_the_visits_of_earlier_months(spark, tmp_path, target, as_if_large):
+    march = january(5).replace(month=3)
+    deliver(tmp_path, "orders", [order("a"), order("b", at=march)])
+    jobs.stream_customer_visits(spark, tmp_path, target)
+    visits = CustomerVisits(spark, target)
+    of_january, of_march = visits.output.live_folders()
+
+    arrived = spark.read.parquet(str(deliver(tmp_path, "orders", [order("c", at=march)])))
+    plan = plan_of(visits.within_reach(visits.transform(arrived)))
+    assert re.search(r"PartitionFilters: .*month#\d+ >= 2024-03-01", plan)
+    jobs.stream_customer_visits(spark, tmp_path, target)
+    assert {of_january, of_march} & set(visits.output.live_folders()) == {of_january}
+
+
 def test_an_unmatched_item_is_revised_when_its_order_lands(spark, tmp_path, target, either_plan):
     def matches():
         result = jobs.stream_match_items_orders(spark, tmp_path, target)

@@ -6,12 +6,23 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.analytics import customers, identity, products, sampling, sketches, stores, supplies
+from tillbook.analytics import (
+    customers,
+    identity,
+    products,
+    refunds,
+    sampling,
+    sketches,
+    stores,
+    supplies,
+)
 from tillbook.models.staging import Staged
+from tillbook.operators.joins import lookup
 from tillbook.operators.keyed import stacked
 from tillbook.periods import YEAR_END_CLOSE
 from tillbook.sources import REPLICA, Location, Sources
-from tillbook.storage import Table, target_or_scratch
+from tillbook.storage import materialize, target_or_scratch
+from tillbook.storage.table import Table
 
 # The source columns that the models join and group on.
 JOIN_KEYS = {"items": ("sku", "order_id"), "orders": ("customer", "store_id")}
@@ -23,6 +34,16 @@ def store_daily_sales(spark: SparkSession, location: Location) -> DataFrame:
     return stores.daily_sales(staged.orders, staged.items, staged.stores)
 
 
+def refund_matches(spark: SparkSession, location: Location, target: str | None = None) -> DataFrame:
+    """Tie each refund to its sale, and store the net sales of every month in which they count."""
+    staged = Staged(spark, location)
+    slips = staged.sources.read("refund_slips")
+    matched = materialize(refunds.match_refunds(staged.orders, slips))
+    months = Table(spark, f"{target_or_scratch(spark, target)}/net_sales")
+    months.replace(refunds.net_sales(staged.orders, matched))
+    return lookup(matched, months.read(), "booked_month", nulls_match=True)
+
+
 def store_sales_trend(spark: SparkSession, location: Location) -> DataFrame:
     """Each store's daily sales without gaps, with trailing totals and last year's figure."""
     return stores.sales_trend(Staged(spark, location).orders)

@@ -6,11 +6,14 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from importlib import import_module
+from pkgutil import resolve_name
+
+from pyspark.sql import DataFrame
 
 from tillbook.quality.checks import ChecksFailed
 from tillbook.session import build_session
 from tillbook.sources import SourceError, in_catalog, in_folder
-from tillbook.storage import ColumnMismatch
+from tillbook.storage.table import ColumnMismatch
 
 JOB_PACKAGES = ("plans", "models", "quality", "incremental", "streaming", "analytics", "learning")
 
@@ -38,12 +41,16 @@ def _days(text: str) -> timedelta:
 _OPTION_STYLES = {
     bool: {"action": "store_true"},
     str | None: {"type": str},
+    Callable[..., DataFrame]: {"type": resolve_name, "metavar": "MODULE:FUNCTION"},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     timedelta: {"type": _days, "metavar": "DAYS"},
     datetime | None: {"type": _moment, "metavar": "TIME|now"},
     Sequence[datetime | None]: {"type": _moment, "metavar": "TIME|now", "nargs": "+"},
 }
 
+# A scheduled run is judged against the present, whatever clock a job has for its reports.
+_PRESENT = {datetime | None: None, Sequence[datetime | None]: [None]}
+
 
 def _options_of(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
@@ -64,8 +71,8 @@ def _parser() -> argparse.ArgumentParser:
         for option in _options_of(job):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                default=option.default,
-                help="default: %(default)s",
+                default=_PRESENT.get(option.annotation, option.default),
+                help="default: now" if option.annotation in _PRESENT else "default: %(default)s",
                 **_OPTION_STYLES.get(option.annotation, {"type": option.annotation}),
             )
     return parser

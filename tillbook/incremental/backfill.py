@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.functions.measures import sum_or_zero
+from tillbook.incremental.backlog import Backlog, steps
 from tillbook.incremental.loads import latest_records
-from tillbook.operators.joins import lookup, matching
+from tillbook.operators.joins import matching
 from tillbook.operators.skew import reusable
-from tillbook.storage import Table, materialize, scratch_scope
+from tillbook.storage import materialize, scratch_scope
+from tillbook.storage.table import Table
 
 _GROUP = ["store_id", "order_month"]
 
@@ -19,26 +21,30 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def restate(orders: DataFrame, log: DataFrame, path: str) -> DataFrame:
     """Keep the monthly sales table at ``path`` current, and compare it with its first figures.
 
     The first run writes the table from ``orders``. A backfill takes out the orders that the log
     replaces, adds the log's newest records, and rewrites only the months that either falls in.
     """
-    table = Table(orders.sparkSession, path, ["order_month"])
+    opening = Table(orders.sparkSession, f"{path}_opening")
+    table = Table(orders.sparkSession, path, by_month="order_month")
+    if not opening.exists():
+        opening.replace(monthly_sales(orders))
     if not table.exists():
-        table.replace(monthly_sales(orders))
-    first_figures = table.read(version=1)
+        table.replace(opening.read())
 
-    (last_batch,) = log.agg(F.max("batch_no")).first()
-    if last_batch is not None and not table.has_batch(last_batch):
-        with scratch_scope():
-            figures = materialize(_corrected(first_figures, orders, log))
-            months = before_and_after(table.read(), figures).where("restated")
-            months = materialize(months.select("order_month").distinct())
-            rows = lookup(figures, months, "order_month", "semi", nulls_match=True)
-            table.upsert(rows, last_batch, cleared=months)
-    return before_and_after(first_figures, table.read())
+    backlog = Backlog(log.select("batch_no"), table.progress)
+    for batches in steps(backlog, at_once=True):
+        backlog.take(batches)
+        figures = materialize(_corrected(opening.read(), orders, log))
+        changed = before_and_after(table.read(), figures).where("restated")
+        months = [month for (month,) in changed.select("order_month").distinct().collect()]
+        month = F.col("order_month")
+        rows = figures.where(month.isin(months) | (month.isNull() & F.lit(None in months)))
+        table.replace_months(months, rows, backlog.progress)
+    return before_and_after(opening.read(), table.read())
 
 
 def _corrected(figures: DataFrame, orders: DataFrame, log: DataFrame) -> DataFrame:

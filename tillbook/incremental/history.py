@@ -1,18 +1,17 @@
 """Keep every version of an order with its period of validity."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import filled
-from tillbook.incremental.loads import after_batch, upsert_each_batch
-from tillbook.incremental.timeline import rows_with
+from tillbook.incremental.backlog import Backlog, steps
 from tillbook.models.staging import ORDER_FIELDS
-from tillbook.operators.joins import lookup
-from tillbook.operators.keyed import stacked
+from tillbook.operators.joins import matching
 from tillbook.operators.sequences import in_sequence
 from tillbook.operators.skew import reusable
 from tillbook.sources.schemas import LOG_ORDER
-from tillbook.storage import Table, scratch_scope
+from tillbook.storage import materialize, scratch_scope
+from tillbook.storage.table import Table
 
 _SCHEMA = """
     order_id string, version_no int, customer_id string, ordered_at timestamp_ntz, store_id string,
@@ -21,50 +20,36 @@ _SCHEMA = """
 """
 
 
-def keep_history(log: DataFrame, path: str) -> DataFrame:
-    """Bring the history table at ``path`` up to date with the staged order loads, and return it."""
-    table = Table(log.sparkSession, path, ["order_id", "version_no"], _SCHEMA)
-    pending = after_batch(log, table.last_batch)
-    (last_batch,) = pending.agg(F.max("batch_no")).first()
-    if last_batch is not None:
-        with scratch_scope():
-            current = reusable(rows_with(table, pending.select("order_id")).where("is_current"))
-            upsert_each_batch(table, version_changes(current, pending), last_batch)
-    return table.read()
+@scratch_scope()
+def keep_history(log: DataFrame, path: str, at_once: bool = False) -> DataFrame:
+    """Bring the history table at ``path`` up to date with the staged order loads, and return it.
 
+    A late row can fall between two equal deliveries and make a version of the second. So the
+    deliveries are kept too, and a batch renumbers the orders that it names from all of theirs.
+    """
+    history = Table(log.sparkSession, path, ["order_id"], _SCHEMA, by_month="valid_from")
+    deliveries = Table(log.sparkSession, f"{path}_deliveries", schema=log.schema.toDDL())
+    backlog = Backlog(log, deliveries.progress)
+    for batches in steps(backlog, at_once=at_once):
+        with scratch_scope():
+            arrived = materialize(backlog.take(batches).where(filled("order_id")).distinct())
+            earlier = matching(deliveries.read(), arrived.select("order_id"))
+            history.upsert(materialize(order_versions(earlier.unionByName(arrived))))
+            deliveries.append(arrived, backlog.progress)
+    history.discard_superseded()
+    return history.read()
 
-def version_changes(current: DataFrame, log: DataFrame) -> DataFrame:
-    """The history rows that each ``batch_no`` of the log adds or closes.
 
-    ``current`` holds the open versions so far. Each is taken as its order's first delivery; a
-    later delivery opens a version if it differs from the one before it.
-    """
-    stored = current.select("order_id", *ORDER_FIELDS, F.col("valid_from").alias("loaded_at"))
-    deliveries = stacked([log.where(filled("order_id")).distinct(), stored], fill_missing=True)
+def order_versions(deliveries: DataFrame) -> DataFrame:
+    """One row for each delivery that differs from the one before it of the same order."""
     unchanged = F.struct(*ORDER_FIELDS).eqNullSafe(F.col("previous"))
-    ordered = in_sequence(reusable(deliveries), ["order_id"], LOG_ORDER, ORDER_FIELDS)
+    ordered = in_sequence(reusable(deliveries.distinct()), ["order_id"], LOG_ORDER, ORDER_FIELDS)
     openings = reusable(ordered.where(~unchanged).select(deliveries.columns))
-
-    numbers = current.select("order_id", F.col("version_no").alias("first_no"))
-    versions = in_sequence(
-        lookup(openings, numbers, "order_id"), ["order_id"], LOG_ORDER, ["batch_no", "loaded_at"]
-    )
-
-    def written(batch_no: Column, valid_to: Column) -> Column:
-        return F.struct(batch_no.alias("batch_no"), valid_to.alias("valid_to"))
-
-    opened_in, closed_in = F.col("batch_no"), F.col("following.batch_no")
-    as_open = written(F.nullif(opened_in, closed_in), F.lit(None).cast("timestamp_ntz"))
-    as_closed = written(closed_in, F.col("following.loaded_at"))
-    version_no = F.coalesce("first_no", F.lit(1)) + F.col("position") - 1
-    return (
-        versions.select(
-            "order_id",
-            version_no.cast("int").alias("version_no"),
-            *ORDER_FIELDS,
-            F.col("loaded_at").alias("valid_from"),
-            F.inline(F.array(as_open, as_closed)),
-        )
-        .where(filled("batch_no"))
-        .withColumn("is_current", F.col("valid_to").isNull())
+    return in_sequence(openings, ["order_id"], LOG_ORDER, ["loaded_at"]).select(
+        "order_id",
+        F.col("position").cast("int").alias("version_no"),
+        *ORDER_FIELDS,
+        F.col("loaded_at").alias("valid_from"),
+        F.col("following.loaded_at").alias("valid_to"),
+        F.col("following").isNull().alias("is_current"),
     )

@@ -1,30 +1,34 @@
 """Load the delivery logs into stored tables, and report on the loads.
 
-A job with a ``target`` keeps its tables there. Called again, it applies only the batches that
-are new or were left unfinished.
+A job with a ``target`` keeps its tables there. Called again, it applies only the rows that are new
+or were left unfinished, whichever batch they belong to. Batches are committed one by one; after a
+long pause, ``at_once`` merges all that are waiting with a single rewrite.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.incremental import backfill, history, marts, reports
-from tillbook.incremental.loads import KeyedLoad, latest_records
+from tillbook.incremental import backfill, history, prices, reports
+from tillbook.incremental.loads import KeyedLoad, after_loads, latest_records
+from tillbook.incremental.marts import MaintainedMarts
 from tillbook.incremental.model import run_incremental
 from tillbook.models.staging import ORDER_FIELDS, Staged
 from tillbook.operators.keyed import stacked
 from tillbook.sources import Location, Sources
 from tillbook.sources.schemas import LOAD_COLUMNS
-from tillbook.storage import Table, target_or_scratch
+from tillbook.storage import target_or_scratch
+from tillbook.storage.table import Table
 
 
 def incremental_keyed_load(
-    spark: SparkSession, location: Location, target: str | None = None
+    spark: SparkSession, location: Location, target: str | None = None, at_once: bool = False
 ) -> DataFrame:
     """Keep the table of texts by id: create it from the first batch and upsert the later ones."""
     log = Sources(spark, location).read("text_loads")
-    path = f"{target_or_scratch(spark, target)}/texts"
-    columns = [*log.drop(*LOAD_COLUMNS).columns, "batch_no"]
-    return KeyedLoad(log, "id", columns, path).catch_up()
+    load = KeyedLoad(log, ["id"], f"{target_or_scratch(spark, target)}/texts")
+    return load.catch_up(at_once).select(*log.drop(*LOAD_COLUMNS).columns, "batch_no")
 
 
 def incremental_run_modes(
@@ -33,9 +37,11 @@ def incremental_run_modes(
     """Take an incremental model through a first run, two reruns and a rebuild; list each outcome.
 
     The model selects the first batch of texts, and all other batches too once its table exists.
+    Every call starts with a new table.
     """
     log = Sources(spark, location).read("text_loads")
-    table = Table(spark, f"{target_or_scratch(spark, target)}/incremental_texts", ["id"])
+    path = f"{target_or_scratch(spark, target)}/incremental_texts/{uuid4().hex}"
+    table = Table(spark, path, ["id"])
     (first_batch,) = log.agg(F.min("batch_no")).first()
 
     def select_batch(stored: DataFrame | None) -> DataFrame:
@@ -50,38 +56,92 @@ def incremental_run_modes(
 
 
 def incremental_upsert_orders(
-    spark: SparkSession, location: Location, target: str | None = None
+    spark: SparkSession, location: Location, target: str | None = None, at_once: bool = False
 ) -> DataFrame:
     """Store the orders, then upsert each batch of new, late and corrected orders by id."""
     staged = Staged(spark, location)
     path = f"{target_or_scratch(spark, target)}/orders"
-    load = KeyedLoad(staged.order_loads, "order_id", ["order_id", *ORDER_FIELDS, "batch_no"], path)
-    load.start_from(staged.orders.withColumn("batch_no", F.lit(None).cast("int")))
-    return load.catch_up()
+    load = KeyedLoad(staged.order_loads, ["order_id"], path, by_month="ordered_at")
+    load.start_from(staged.orders)
+    return load.catch_up(at_once).select("order_id", *ORDER_FIELDS, "batch_no")
 
 
 def incremental_fct_orders(
-    spark: SparkSession, location: Location, target: str | None = None
+    spark: SparkSession, location: Location, target: str | None = None, at_once: bool = False
 ) -> DataFrame:
     """Maintain the stored order fact through the loads, with the result of a full rebuild."""
-    staged = Staged(spark, location)
-    return marts.maintain_order_fact(staged, target_or_scratch(spark, target)).read()
+    staged, target = Staged(spark, location), target_or_scratch(spark, target)
+    marts = MaintainedMarts(staged, target, ["orders", "items"], dimension=False)
+    return marts.catch_up(at_once).fact.read().drop("updated_at")
 
 
 def incremental_dim_customers(
-    spark: SparkSession, location: Location, target: str | None = None
+    spark: SparkSession, location: Location, target: str | None = None, at_once: bool = False
 ) -> DataFrame:
     """Maintain the stored customer dimension through the loads, with the result of a rebuild."""
+    staged, target = Staged(spark, location), target_or_scratch(spark, target)
+    marts = MaintainedMarts(staged, target, ["orders", "items"], fact=False)
+    return marts.catch_up(at_once).dimension.read()
+
+
+def incremental_price_changes(
+    spark: SparkSession, location: Location, target: str | None = None, at_once: bool = False
+) -> DataFrame:
+    """Reprice both stored marts as prices and supply costs change, and list their amounts."""
+    staged, target = Staged(spark, location), target_or_scratch(spark, target)
+    marts = MaintainedMarts(staged, f"{target}/repriced", ["products", "supplies"])
+    return _rows_of_both(
+        marts.catch_up(at_once),
+        ["order_id AS row_id", "order_cost"],
+        ["customer_id AS row_id", "lifetime_spend_pretax", "lifetime_spend"],
+    )
+
+
+def incremental_deletes(
+    spark: SparkSession, location: Location, target: str | None = None, at_once: bool = False
+) -> DataFrame:
+    """Apply loads and deletions to stored customers, orders, items and both marts; list the marts.
+
+    A run removes the superseded versions that it wrote itself. It warns of those that earlier runs
+    left, which have to be removed to complete an erasure.
+    """
+    staged, target = Staged(spark, location), target_or_scratch(spark, target)
+    followed = ["customers", "orders", "items"]
+    marts = MaintainedMarts(staged, f"{target}/erasable", followed, deletions=True)
+    return _rows_of_both(
+        marts.catch_up(at_once),
+        ["order_id", "customer_id", "string(NULL) AS customer_name", "order_cost"],
+        ["customer_id", "customer_name", "count_lifetime_orders", "lifetime_spend"],
+    )
+
+
+def _rows_of_both(marts: MaintainedMarts, of_fact: list[str], of_dimension: list[str]) -> DataFrame:
+    fact = marts.fact.read().selectExpr("'fct_orders' AS model_name", *of_fact)
+    dimension = marts.dimension.read().selectExpr("'dim_customers' AS model_name", *of_dimension)
+    return fact.unionByName(dimension, allowMissingColumns=True)
+
+
+def item_prices_at_sale(
+    spark: SparkSession, location: Location, target: str | None = None
+) -> DataFrame:
+    """Store the history of list prices, and value each current item at the time of its order."""
     staged = Staged(spark, location)
-    return marts.maintain_customer_dimension(staged, target_or_scratch(spark, target)).read()
+    stored = Table(spark, f"{target_or_scratch(spark, target)}/price_history")
+    stored.replace(prices.price_history(staged.products, staged.product_loads))
+    orders = staged.orders.select("order_id", "ordered_at")
+    return prices.prices_at_sale(
+        after_loads(staged.items, staged.item_loads, "order_item_id"),
+        after_loads(orders, staged.order_loads, "order_id"),
+        stored.read(),
+    )
 
 
 def order_version_history(
-    spark: SparkSession, location: Location, target: str | None = None
+    spark: SparkSession, location: Location, target: str | None = None, at_once: bool = False
 ) -> DataFrame:
     """Keep every loaded version of each order, which an upsert would forget."""
     path = f"{target_or_scratch(spark, target)}/order_versions"
-    return history.keep_history(Staged(spark, location).order_loads, path)
+    return history.keep_history(Staged(spark, location).order_loads, path, at_once)
 
 
 def restate_monthly_sales(

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillbook.quality.checks import require_unique_key
-from tillbook.storage import Table
+from tillbook.storage import materialize, scratch_scope
+from tillbook.storage.table import Table
 
 
 def run_incremental(
@@ -20,6 +21,9 @@ def run_incremental(
     """
     audit = partial(require_unique_key, keys=table.keys)
     if table.exists() and not rebuild:
-        table.upsert(select_batch(table.read()), audit=audit)
+        with scratch_scope():
+            batch = materialize(select_batch(table.read()))
+            audit(batch)
+            table.upsert(batch)
     else:
         table.replace(select_batch(None), audit=audit)

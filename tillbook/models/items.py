@@ -44,6 +44,15 @@ def int_order_items(
     return with_order(enrich_items(items, products, supplies), orders)
 
 
+def distinct_order_items(
+    items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame
+) -> DataFrame:
+    """``int_order_items`` with identical rows reduced to one, so that a resent row counts once."""
+    # Copies of an order would multiply its items, only to be reduced again.
+    orders = orders.select("order_id", "ordered_at", "order_total").distinct()
+    return int_order_items(items, orders, products, supplies).distinct()
+
+
 def item_totals(items: DataFrame) -> DataFrame:
     """One row per order id: ``item_rows`` and the sum of each amount that the items carry."""
     return items.groupBy("order_id").agg(
@@ -53,17 +62,16 @@ def item_totals(items: DataFrame) -> DataFrame:
 
 
 def order_totals(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """``item_totals(with_order(items, orders))`` for the non-null order ids, without that join.
+    """``item_totals(with_order(items, orders))``, without that join.
 
     All that the join does to the totals is to repeat each item once per row of its order. So the
     order rows are counted in the same aggregate and the totals multiplied. Only one partial row
     per order leaves a task, however many items or copies the order has.
     """
     order_rows = orders.select("order_id", F.lit(True).alias("_is_order"))
-    copies = F.greatest(F.count("_is_order"), F.lit(1))
+    copies = F.greatest(F.when(F.col("order_id").isNotNull(), F.count("_is_order")), F.lit(1))
     return (
         items.unionByName(order_rows, allowMissingColumns=True)
-        .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
             ((F.count("*") - F.count("_is_order")) * copies).alias("item_rows"),

@@ -1,7 +1,7 @@
 """Build single models straight from the sources.
 
-The first nine jobs publish their model as a view of the same name, together with the views it
-reads. The variants, extra dimensions and partial steps after them publish nothing.
+The jobs for the nine views publish their model under its name, together with the views it reads.
+The variants, extra dimensions and partial steps publish nothing.
 """
 
 from datetime import datetime
@@ -15,7 +15,8 @@ from tillbook.operators.joins import pair_join
 from tillbook.periods import YEAR_END_CLOSE
 from tillbook.plans.project import Project
 from tillbook.plans.shop import shop_models
-from tillbook.sources import Location
+from tillbook.sources import Location, Place, in_folder
+from tillbook.sources.wholesale import wholesale_sources
 
 
 def _published(
@@ -124,7 +125,7 @@ def product_supply_cost(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def order_cost(spark: SparkSession, location: Location) -> DataFrame:
-    """Enriched items added up per order id, known or not: rows, list amount and supply cost."""
+    """Enriched items added up per order id, unknown or null too: rows, list amount and cost."""
     staged = Staged(spark, location)
     enriched = items.enrich_items(staged.items, staged.products, staged.supplies)
     return items.order_totals(enriched, staged.orders)
@@ -149,7 +150,15 @@ def join_items_supply_cost(spark: SparkSession, location: Location) -> DataFrame
 
 
 def join_orders_items(spark: SparkSession, location: Location) -> DataFrame:
-    """Every order row beside each of its priced items; an order without items keeps one row."""
+    """Every order row beside each of its enriched items: the rows that lifetime spend adds up."""
     staged = Staged(spark, location)
     placed = staged.orders.select("order_id", "customer_id", "ordered_at", "order_total")
-    return pair_join(placed, items.with_price(staged.items, staged.products), "order_id")
+    enriched = items.int_order_items(staged.items, staged.orders, staged.products, staged.supplies)
+    sold = enriched.select("order_item_id", "order_id", "product_id", "product_price")
+    return pair_join(placed, sold, "order_id")
+
+
+def marts_from_declared_sources(spark: SparkSession, location: Location) -> DataFrame:
+    """Publish the customer dimension of the wholesale business from its tables at the location."""
+    place = location if isinstance(location, Place) else in_folder(location)
+    return _published(spark, wholesale_sources(place.table), "dim_customers")

@@ -1,4 +1,4 @@
--- Enriched items added up per non-null order id.
+-- Enriched items added up per order id, null included.
 WITH sold AS (
     SELECT i.order_id, p.price, (SELECT sum(s.cost) FROM raw_supplies s WHERE s.id = i.sku) AS cost
     FROM raw_items i
@@ -9,5 +9,4 @@ SELECT
     order_id, count(*) AS item_rows,
     sum(price)::BIGINT AS list_amount, sum(cost)::BIGINT AS order_cost
 FROM sold
-WHERE order_id IS NOT NULL
 GROUP BY order_id

@@ -28,59 +28,67 @@ ORDER_FIELDS = {
 }
 
 
-def _renamed(**raw_names: str) -> list[Column]:
-    return [F.col(raw).alias(staged) for staged, raw in raw_names.items()]
+def staged_columns(source: str, supply_key: SupplyKey = "id") -> dict[str, str]:
+    """A source's staged columns in order, each with its name in the source.
 
-
-def _order_columns() -> list[Column]:
-    return _renamed(order_id="id", **ORDER_FIELDS)
+    ``supply_key`` chooses the product that a supply's cost is charged to. With ``"id"`` it is the
+    product that shares the supply's own id, so only goods made in house have a cost. With ``"sku"``
+    it is the product the supply goes into, so every ingredient counts.
+    """
+    if supply_key not in ("id", "sku"):
+        raise ValueError(f"product_key must be 'id' or 'sku', not {supply_key!r}")
+    described = {f"product_{name}": name for name in ("name", "type", "price", "description")}
+    supply = {"name": "name", "supply_cost": "cost", "perishable": "perishable", "sku": "sku"}
+    store = {"name": "name", "opened_at": "opened_at", "tax_rate": "tax_rate"}
+    return {
+        "customers": {"customer_id": "id", "customer_name": "name"},
+        "orders": {"order_id": "id", **ORDER_FIELDS},
+        "items": {"order_item_id": "id", "order_id": "order_id", "product_id": "sku"},
+        "products": {"product_id": "sku", **described},
+        "stores": {"store_id": "id", **store},
+        "supplies": {"product_id": supply_key, **supply},
+    }[source]
 
 
-def _item_columns() -> list[Column]:
-    return _renamed(order_item_id="id", order_id="order_id", product_id="sku")
+def _renamed(source: str, supply_key: SupplyKey = "id") -> list[Column]:
+    return [F.col(raw).alias(staged) for staged, raw in staged_columns(source, supply_key).items()]
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:
-    return raw.select(_renamed(customer_id="id", customer_name="name"))
+    return raw.select(_renamed("customers"))
 
 
 def stage_orders(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    return stamped(raw.select(_renamed("orders")), as_of)
+
+
+def stamped(orders: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """``updated_at`` is ``as_of``, or else the time of reading. It says nothing about a change."""
-    return raw.select(*_order_columns(), clock(as_of).alias("updated_at"))
+    return orders.withColumn("updated_at", clock(as_of))
 
 
 def stage_items(raw: DataFrame) -> DataFrame:
-    return raw.select(_item_columns())
+    return raw.select(_renamed("items"))
 
 
 def stage_products(raw: DataFrame) -> DataFrame:
-    described = {f"product_{name}": name for name in ("name", "type", "price", "description")}
-    return raw.select(_renamed(product_id="sku", **described))
+    return raw.select(_renamed("products"))
 
 
 def stage_stores(raw: DataFrame) -> DataFrame:
-    return raw.select(*_renamed(store_id="id"), "name", "opened_at", "tax_rate")
+    return raw.select(_renamed("stores"))
 
 
 def stage_supplies(raw: DataFrame, product_key: SupplyKey = "id") -> DataFrame:
-    """``product_key`` chooses the product that a supply's cost is charged to.
-
-    With ``"id"`` it is the product that shares the supply's own id, so only goods made in house
-    have a cost. With ``"sku"`` it is the product the supply goes into, so every ingredient counts.
-    """
-    if product_key not in ("id", "sku"):
-        raise ValueError(f"product_key must be 'id' or 'sku', not {product_key!r}")
-    return raw.select(
-        *_renamed(product_id=product_key, name="name", supply_cost="cost"), "perishable", "sku"
-    )
+    return raw.select(_renamed("supplies", product_key))
 
 
 def stage_order_loads(log: DataFrame) -> DataFrame:
-    return log.select(*LOAD_COLUMNS, *_order_columns())
+    return log.select(*LOAD_COLUMNS, *_renamed("orders"))
 
 
 def stage_item_loads(log: DataFrame) -> DataFrame:
-    return log.select(*LOAD_COLUMNS, *_item_columns())
+    return log.select(*LOAD_COLUMNS, *_renamed("items"))
 
 
 class Staged:
@@ -128,3 +136,18 @@ class Staged:
     @cached_property
     def item_loads(self) -> DataFrame:
         return stage_item_loads(self.sources.read("item_loads"))
+
+    @cached_property
+    def customer_loads(self) -> DataFrame:
+        return self._log("customer_loads", "customers")
+
+    @cached_property
+    def product_loads(self) -> DataFrame:
+        return self._log("product_loads", "products")
+
+    @cached_property
+    def supply_loads(self) -> DataFrame:
+        return self._log("supply_loads", "supplies")
+
+    def _log(self, name: str, source: str) -> DataFrame:
+        return self.sources.read(name).select(*LOAD_COLUMNS, *_renamed(source, self._supply_key))

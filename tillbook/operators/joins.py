@@ -87,7 +87,9 @@ def weighted_join(
     )
 
 
-def matching(rows: DataFrame, wanted: DataFrame, exact: bool = True) -> DataFrame:
+def matching(
+    rows: DataFrame, wanted: DataFrame, exact: bool = True, nulls_match: bool = False
+) -> DataFrame:
     """The rows whose key appears in ``wanted``, a frame of key columns that is cheap to read.
 
     A large table shouldn't be shuffled to find a small part of it, so the keys are measured. Few
@@ -96,17 +98,17 @@ def matching(rows: DataFrame, wanted: DataFrame, exact: bool = True) -> DataFram
     """
     keys = _checked_keys(rows, wanted, wanted.columns)
     if fits_broadcast(wanted):
-        return _join(rows, wanted, keys, "semi")
+        return _join(rows, wanted, keys, "semi", nulls_match)
     if not is_small(rows) and input_bytes(wanted) < input_bytes(rows):
         limit = BROADCAST_KEY_BYTES.get(rows.sparkSession)
         entry_bytes = 2 * F.octet_length(F.concat_ws("", *keys)) + _HASH_ENTRY_OVERHEAD
         key_count, key_bytes = wanted.agg(F.count("*"), sum_or_zero(entry_bytes)).first()
         if key_bytes <= limit:
-            return _join(rows, F.broadcast(wanted), keys, "semi")
+            return _join(rows, F.broadcast(wanted), keys, "semi", nulls_match)
         words = limit // bloom.BYTES_PER_WORD
         if key_count <= words * bloom.MAX_KEYS_PER_WORD:
             rows = materialize(bloom.probably_matching(rows, wanted, words))
-    return lookup(rows, wanted.distinct(), keys, "semi") if exact else rows
+    return lookup(rows, wanted.distinct(), keys, "semi", nulls_match) if exact else rows
 
 
 def _checked_keys(left: DataFrame, right: DataFrame, on: Keys) -> list[str]:
@@ -134,8 +136,8 @@ def _hot_on_each_side(
     left: DataFrame, right: DataFrame, keys: list[str], how: InnerOrLeft
 ) -> tuple[HotKeys, HotKeys]:
     """Null keys only count on a side that keeps its unmatched rows; elsewhere Spark drops them."""
-    shuffled_left = left if how == "left" else left.where(filled(*keys))
-    return hot_keys(shuffled_left, keys), hot_keys(right.where(filled(*keys)), keys)
+    left_hot = hot_keys(left, keys)
+    return left_hot if how == "left" else left_hot.without_null, hot_keys(right, keys).without_null
 
 
 def _salted_join(
@@ -161,8 +163,16 @@ def _salted_join(
     def with_left_dealt(rows: DataFrame, partners: DataFrame) -> DataFrame:
         if not left_hot:
             return _join(rows, partners, keys, how)
-        salted = _join(dealt(rows, left_hot), copied(partners, left_hot), salted_keys, how)
-        return salted.drop("_salt")
+        # Spark pushes no filter through the salt, so only the rows that need it get one.
+        has_key, is_hot = filled(*keys), left_hot.is_hot
+        parts = [_join(rows.where(has_key & ~is_hot), partners, keys, how)]
+        if how == "left":
+            parts.append(_join(rows.where(~has_key), partners.limit(0), keys, how))
+        if not left_hot.only_null:
+            hot_rows = dealt(rows.where(has_key & is_hot), left_hot)
+            hot_partners = copied(partners.where(is_hot), left_hot)
+            parts.append(_join(hot_rows, hot_partners, salted_keys, how).drop("_salt"))
+        return reduce(DataFrame.union, parts)
 
     if not right_hot:
         return with_left_dealt(left, right)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.operators.skew import shuffle_partitions
+from tillbook.operators.skew import fits_broadcast, shuffle_partitions
 
 # No task writes out more copies of one row than this at a time.
 _COPIES_PER_CHUNK = 100_000
@@ -38,12 +38,17 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pic
     return chosen.select(*keys, "_row.*").select(rows.columns)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` with every row replaced whose key is in ``batch``, and the new keys added.
+def upsert(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
+) -> DataFrame:
+    """``target`` without the rows whose key is in ``replaced``, and with those of ``batch``.
 
-    A null key matches nothing. To keep the result between runs, use ``storage.Table.upsert``.
+    By default the batch's own keys are replaced. Null matches null.
     """
-    return lookup(target, batch.select(*keys).distinct(), keys, "anti").unionByName(batch)
+    replaced = batch.select(*keys) if replaced is None else replaced
+    if not fits_broadcast(replaced):
+        replaced = replaced.distinct()
+    return lookup(target, replaced, keys, "anti", nulls_match=True).unionByName(batch)
 
 
 def repeated(rows: DataFrame, copies: str) -> DataFrame:

@@ -5,8 +5,10 @@ inputs. Its outcome chooses between equivalent plans, so no result depends on th
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ _PIECES_PER_PARTITION = 8
 
 _NULL_HASH = 0
 
+_remembered: ContextVar[dict | None] = ContextVar("hot_keys", default=None)
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` are computed from. Reads no data."""
@@ -73,6 +77,11 @@ class HotKeys:
     def only_null(self) -> bool:
         return list(self.pieces_by_hash) == [_NULL_HASH]
 
+    @property
+    def without_null(self) -> "HotKeys":
+        others = {value: n for value, n in self.pieces_by_hash.items() if value != _NULL_HASH}
+        return replace(self, pieces_by_hash=others)
+
     @property
     def is_hot(self) -> Column:
         return _key_hash(self.keys).isin(*self.pieces_by_hash)
@@ -85,6 +94,19 @@ class HotKeys:
         return F.when(self.is_hot, pieces[_key_hash(self.keys)]).otherwise(1)
 
 
+@contextmanager
+def sampling_once() -> Iterator[None]:
+    """Within the block, frames that start from the same table share one search for each key.
+
+    That suits models, which extend a table's rows without changing how its keys are spread.
+    """
+    token = _remembered.set({} if _remembered.get() is None else _remembered.get())
+    try:
+        yield
+    finally:
+        _remembered.reset(token)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The values of ``keys``, null included, that would fill half an average shuffle partition.
 
@@ -92,6 +114,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     if is_small(rows):
         return HotKeys(keys, {})
+    remembered = _remembered.get()
+    if remembered is None:
+        return _search(rows, keys)
+    first_table = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    subject = (first_table.semanticHash(), *keys)
+    if subject not in remembered:
+        remembered[subject] = _search(rows, keys)
+    return remembered[subject]
+
+
+def _search(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     least_rows = HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     partitions = shuffle_partitions(rows.sparkSession)

@@ -1,19 +1,24 @@
 """Run the whole project. Each job returns a report read from what it published."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
+from tillbook.models.items import distinct_order_items
 from tillbook.operators.keyed import stacked
+from tillbook.operators.skew import sampling_once
+from tillbook.plans.catalog import deploy_views
+from tillbook.plans.impact import change_impact
 from tillbook.plans.project import Model, Project
-from tillbook.plans.shop import MARTS, shop_models, with_stored_marts
-from tillbook.quality.checks import check_sources
+from tillbook.plans.shop import MARTS, shop_models, with_key_tests, with_stored_marts
+from tillbook.quality.checks import ChecksFailed, check_sources
 from tillbook.sources import SOURCES, Location
 
 # The amount by which each stored mart is reconciled.
-_CONTROL_AMOUNTS = {
+CONTROL_AMOUNTS = {
     "int_order_items": "supply_cost",
     "fct_orders": "order_cost",
     "dim_customers": "lifetime_spend",
@@ -26,18 +31,25 @@ def run_models(
     target: str | None = None,
     as_of: datetime | None = None,
     rebuild: bool = False,
+    namespace: str | None = None,
 ) -> DataFrame:
-    """The scheduled run: publish every view, maintain the incremental table, report their sizes."""
+    """The scheduled run: publish every view, maintain the incremental table, report their sizes.
+
+    With a catalog ``namespace`` the nine views are also deployed there, to outlive the session.
+    """
     project = Project(spark, location, shop_models(as_of), target)
     project.run(rebuild=rebuild)
+    if namespace:
+        deploy_views(project.sources, namespace)
     return _sizes(project)
 
 
 def run_all_models(spark: SparkSession, location: Location, target: str | None = None) -> DataFrame:
     """Set up a target: run all models, then again to prove that a rerun doubles nothing."""
     project = Project(spark, location, shop_models(), target)
-    project.run()
-    project.run()
+    with sampling_once():
+        project.run()
+        project.run()
     return _sizes(project)
 
 
@@ -81,6 +93,44 @@ def build_with_test_gate(
     return stacked(outcome(name, tables) for name, tables in blockers.items())
 
 
+def model_test_gate(
+    spark: SparkSession, location: Location, severity: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Build the marts with tests on their keys, which either warn or block the marts after them.
+
+    Without a ``severity`` there is one build with ``warn`` and one with ``error``. If ``strict``,
+    a test that blocks is raised as an error.
+    """
+    outcomes, blocking = [], set()
+    for level in [severity] if severity else ["warn", "error"]:
+        project = Project(spark, location, with_key_tests(shop_models(), level))
+        report = project.run(*MARTS)
+        blocking |= report.blocking
+        for name in MARTS:
+            for test in project.models[name].tests:
+                failures = report.failures.get((name, test))
+                failed = "warn" if level == "warn" else "fail"
+                status = "skipped" if name in report.skipped else failed if failures else "pass"
+                outcomes.append((level, name, test.column, test.name, failures, status))
+    if strict and blocking:
+        raise ChecksFailed(f"Failed: the key of {', '.join(sorted(blocking))}")
+    names = "severity string, model_name string, column_name string, check_name string"
+    return spark.createDataFrame(outcomes, f"{names}, failures bigint, status string")
+
+
+def model_change_impact(
+    spark: SparkSession,
+    location: Location,
+    model: str = "int_order_items",
+    replacement: Callable[..., DataFrame] = distinct_order_items,
+) -> DataFrame:
+    """List every mart figure that would change if ``model`` were built by ``replacement``."""
+    project = Project(spark, location, shop_models())
+    with sampling_once():
+        project.run(*MARTS)
+        return change_impact(project, model, replacement)
+
+
 def materialize_marts(
     spark: SparkSession,
     location: Location,
@@ -108,4 +158,4 @@ def materialize_marts(
             F.count("*").alias("row_count"), F.sum(amount).alias("control_total")
         )
 
-    return stacked(control_totals(name, amount) for name, amount in _CONTROL_AMOUNTS.items())
+    return stacked(control_totals(name, amount) for name, amount in CONTROL_AMOUNTS.items())

@@ -1,15 +1,27 @@
 """Publish a list of models by name, each after the models it reads."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.incremental.model import run_incremental
+from tillbook.operators.skew import sampling_once
+from tillbook.quality.checks import key_failures
 from tillbook.sources import Location, Sources
-from tillbook.storage import Table, target_or_scratch
+from tillbook.storage import materialize, target_or_scratch
+from tillbook.storage.table import Table
+
+
+@dataclass(frozen=True)
+class KeyTest:
+    """A test of a model's own rows. If it fails with ``error``, its dependants are not built."""
+
+    column: str
+    name: Literal["not_null", "unique"]
+    severity: Literal["warn", "error"] = "error"
 
 
 @dataclass(frozen=True)
@@ -17,18 +29,58 @@ class Model:
     """A named DataFrame function. ``build`` is given its ``sources``, then its ``inputs``.
 
     view         a session view that stores nothing and is computed by every read
-    table        a stored table, replaced by every run
+    table        a stored table, replaced by every run, and partitioned ``by_month`` of a column
     incremental  a stored table upserted on ``unique_key``; ``build`` also gets the stored rows,
                  or None on a first run and a rebuild
-    inline       a shared step that is not published
+    inline       a shared step that is not published, and is computed by each of its readers
+    scratch      a shared step that is not published, and is computed once per run
     """
 
     name: str
     build: Callable[..., DataFrame]
     sources: Sequence[str] = ()
     inputs: Sequence[str] = ()
-    materialization: Literal["view", "table", "incremental", "inline"] = "view"
+    materialization: Literal["view", "table", "incremental", "inline", "scratch"] = "view"
     unique_key: Sequence[str] = ()
+    by_month: str | None = None
+    tests: Sequence[KeyTest] = field(default=(), compare=False)
+    shortcut: "Shortcut | None" = None
+
+    @property
+    def is_published(self) -> bool:
+        return self.materialization not in ("inline", "scratch")
+
+
+@dataclass(frozen=True)
+class Shortcut:
+    """A cheaper way to a model's rows, which is taken only while ``around`` is unchanged."""
+
+    around: Model
+    build: Callable[..., DataFrame]
+    inputs: Sequence[str]
+
+
+@dataclass
+class RunReport:
+    """The ``failures`` of each test that ran, by model and test, and the ``skipped`` models."""
+
+    failures: dict[tuple[str, KeyTest], int] = field(default_factory=dict)
+    skipped: list[str] = field(default_factory=list)
+
+    @property
+    def failed(self) -> list[tuple[str, KeyTest]]:
+        return [tested for tested, failures in self.failures.items() if failures]
+
+    @property
+    def blocking(self) -> set[str]:
+        return {model for model, test in self.failed if test.severity == "error"}
+
+
+def changed(models: Sequence[Model], name: str, **changes) -> list[Model]:
+    """The models, with other fields for the one of this ``name``."""
+    if name not in {model.name for model in models}:
+        raise ValueError(f"There is no model named {name}")
+    return [replace(model, **changes) if model.name == name else model for model in models]
 
 
 class Project:
@@ -55,6 +107,7 @@ class Project:
                 raise ValueError(f"{model.name} must be listed after its inputs {sorted(unknown)}")
             self.models[model.name] = model
             self._needs[model.name] = {model.name}.union(*map(self._needs.get, model.inputs))
+        self._built: dict[str, DataFrame] = {}
 
     @cached_property
     def target(self) -> str:
@@ -62,33 +115,61 @@ class Project:
 
     @property
     def published(self) -> list[Model]:
-        return [model for model in self.models.values() if model.materialization != "inline"]
+        return [model for model in self.models.values() if model.is_published]
 
     def sources_of(self, name: str) -> set[str]:
         """The sources that feed a model, directly or through other models."""
         return {source for needed in self._needs[name] for source in self.models[needed].sources}
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.target}/{name}", self.models[name].unique_key)
+        model = self.models[name]
+        return Table(self.spark, f"{self.target}/{name}", model.unique_key, by_month=model.by_month)
 
-    def run(self, *names: str, rebuild: bool = False) -> None:
-        """Publish the named models and those they read; without names, all of them.
+    @sampling_once()
+    def run(self, *names: str, rebuild: bool = False) -> RunReport:
+        """Publish and test the named models and those they read; without names, all of them.
 
-        A run that follows a stopped one writes only the tables that are still missing from it.
-        ``rebuild`` writes every table, and starts incremental models afresh.
+        A run that repeats a stopped one writes only the tables that are still missing from it.
+        ``rebuild`` writes every table, and starts incremental models afresh. What was published
+        under the name of a skipped model stays as it is.
         """
         needed = set().union(*(self._needs[name] for name in names or self.models))
         models = [model for model in self.models.values() if model.name in needed]
-        run_number = self._run_number(models, rebuild)
-        raw = self.sources.read_all(source for model in models for source in model.sources)
-        readable: dict[str, DataFrame] = {}
+        run, raw, report = self._run_record(models, rebuild), self._raw(models), RunReport()
         for model in models:
-            arguments = [*map(raw.get, model.sources), *map(readable.get, model.inputs)]
-            rows = self._build(model, partial(model.build, *arguments), run_number, rebuild)
-            if model.materialization != "inline":
-                rows.createOrReplaceTempView(model.name)
-                rows = self.spark.table(model.name)
-            readable[model.name] = rows
+            if self._needs[model.name] & report.blocking:
+                report.skipped.append(model.name)
+                continue
+            shortcut = model.shortcut
+            way = shortcut if shortcut and shortcut.around in models else model
+            arguments = [*map(raw.get, model.sources), *map(self._built.get, way.inputs)]
+            rows = self._build(model, partial(way.build, *arguments), run, rebuild)
+            self._built[model.name] = self._named(rows, model.name) if model.is_published else rows
+            counts = {
+                column: key_failures(rows, [column]).first()
+                for column in {test.column for test in model.tests}
+            }
+            report.failures |= {(model.name, t): counts[t.column][t.name] for t in model.tests}
+        return report
+
+    @sampling_once()
+    def trial(self, name: str, build: Callable[..., DataFrame]) -> dict[str, DataFrame]:
+        """The rows of a model and its dependants if it had another ``build``.
+
+        They are named ``trial_<model>``, and read all other models as this project last ran them.
+        Nothing that is published or stored changes.
+        """
+        dependants = [
+            model
+            for model in changed(list(self.models.values()), name, build=build)
+            if name in self._needs[model.name] and model.name in self._built
+        ]
+        raw, tried = self._raw(dependants), {}
+        for model in dependants:
+            inputs = [*map(raw.get, model.sources), *map((self._built | tried).get, model.inputs)]
+            rows = model.build(*inputs, *[None] * (model.materialization == "incremental"))
+            tried[model.name] = self._named(rows, f"trial_{model.name}")
+        return tried
 
     def refresh(self) -> None:
         """Let the published views see files that were added to their sources. Runs no model."""
@@ -96,21 +177,36 @@ class Project:
             if self.spark.catalog.tableExists(model.name):
                 self.spark.catalog.refreshTable(model.name)
 
+    def _raw(self, models: Iterable[Model]) -> dict[str, DataFrame]:
+        return self.sources.read_all(source for model in models for source in model.sources)
+
+    def _named(self, rows: DataFrame, name: str) -> DataFrame:
+        rows.createOrReplaceTempView(name)
+        return self.spark.table(name)
+
     def _build(
-        self, model: Model, build: Callable[..., DataFrame], run_number: int, rebuild: bool
+        self, model: Model, build: Callable[..., DataFrame], run: dict, rebuild: bool
     ) -> DataFrame:
         if model.materialization in ("view", "inline"):
             return build()
+        if model.materialization == "scratch":
+            return materialize(build())
         table = self.table(model.name)
         if model.materialization == "incremental":
             run_incremental(table, build, rebuild)
-        elif not table.has_batch(run_number):
-            table.replace(build(), batch=run_number)
+        elif table.progress != run:
+            table.replace(build(), run)
         return table.read()
 
-    def _run_number(self, models: Sequence[Model], rebuild: bool) -> int:
-        """Tables record the run that wrote them. If they disagree, the newest run was stopped."""
-        tables = [self.table(model.name) for model in models if model.materialization == "table"]
-        runs = {table.last_batch or 0 for table in tables}
-        newest = max(runs, default=0)
-        return newest if len(runs) > 1 and not rebuild else newest + 1
+    def _run_record(self, models: Sequence[Model], rebuild: bool) -> dict:
+        """What each table records: the run that wrote it, and all tables that the run was to write.
+
+        The newest run is taken up again only if it was to write the same tables and missed some.
+        """
+        names = [model.name for model in models if model.materialization == "table"]
+        records = [self.table(name).progress or {"run": 0, "tables": []} for name in names]
+        newest = max(records, key=lambda record: record["run"], default={"run": 0})
+        was_stopped = any(record != newest for record in records) and newest["tables"] == names
+        if was_stopped and not rebuild:
+            return newest
+        return {"run": newest["run"] + 1, "tables": names}

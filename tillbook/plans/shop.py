@@ -1,7 +1,6 @@
 """The shop's models and how they depend on each other."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -9,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.models import items, marts, staging
-from tillbook.plans.project import Model
+from tillbook.plans.project import KeyTest, Model, Shortcut, changed
 
-MARTS = ("int_order_items", "fct_orders", "dim_customers")
+# The marts in order, each with its key.
+MARTS = {
+    "int_order_items": "order_item_id",
+    "fct_orders": "order_id",
+    "dim_customers": "customer_id",
+}
 
 # The ids and texts that the small incremental model writes on its first run and on later runs.
 _FIRST_RUN_ROWS = {1: "something"}
@@ -30,7 +34,9 @@ def shop_models(
     supply_key: staging.SupplyKey = "id",
     spend_grain: marts.SpendGrain = "item",
 ) -> list[Model]:
-    """Nine views, one incremental table, and the two unpublished steps that they share."""
+    """Nine views, one incremental table, and the totals per order that both marts start from."""
+    staged = ["stg_items", "stg_orders", "stg_products", "stg_supplies"]
+    order_items = Model("int_order_items", items.int_order_items, inputs=staged)
     return [
         Model("stg_customers", staging.stage_customers, sources=["customers"]),
         Model("stg_orders", partial(staging.stage_orders, as_of=as_of), sources=["orders"]),
@@ -42,18 +48,13 @@ def shop_models(
             partial(staging.stage_supplies, product_key=supply_key),
             sources=["supplies"],
         ),
-        Model(
-            "enriched_items",
-            items.enrich_items,
-            inputs=["stg_items", "stg_products", "stg_supplies"],
-            materialization="inline",
-        ),
-        Model("int_order_items", items.with_order, inputs=["enriched_items", "stg_orders"]),
+        order_items,
         Model(
             "order_totals",
-            items.order_totals,
-            inputs=["enriched_items", "stg_orders"],
+            items.item_totals,
+            inputs=["int_order_items"],
             materialization="inline",
+            shortcut=Shortcut(order_items, _totals_without_the_order_join, staged),
         ),
         Model("fct_orders", marts.fct_orders, inputs=["stg_orders", "order_totals"]),
         Model(
@@ -67,8 +68,23 @@ def shop_models(
     ]
 
 
+def _totals_without_the_order_join(
+    sold: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame
+) -> DataFrame:
+    return items.order_totals(items.enrich_items(sold, products, supplies), orders)
+
+
 def with_stored_marts(models: Sequence[Model]) -> list[Model]:
-    """Make tables of the marts. The order totals then come from the stored enriched items."""
-    changes = {name: {"materialization": "table"} for name in MARTS}
-    changes["order_totals"] = {"build": items.item_totals, "inputs": ["int_order_items"]}
-    return [replace(model, **changes.get(model.name, {})) for model in models]
+    """Make tables of the marts. The stored enriched items are added up once, for both others."""
+    for name in MARTS:
+        by_month = None if name == "dim_customers" else "ordered_at"
+        models = changed(models, name, materialization="table", by_month=by_month)
+    return changed(models, "order_totals", materialization="scratch")
+
+
+def with_key_tests(models: Sequence[Model], severity: str = "error") -> list[Model]:
+    """Test that each mart's key is filled and unique."""
+    for name, key in MARTS.items():
+        tests = [KeyTest(key, test, severity) for test in ("not_null", "unique")]
+        models = changed(models, name, tests=tests)
+    return list(models)

@@ -18,7 +18,8 @@ from tillbook.quality.profile import column_profile
 from tillbook.quality.validation import validate_key
 from tillbook.session import together
 from tillbook.sources import DELIVERY_LOGS, REPLICA, SOURCES, Location, Sources
-from tillbook.storage import Table, materialize, scratch_scope, target_or_scratch
+from tillbook.storage import materialize, scratch_scope, target_or_scratch
+from tillbook.storage.table import Table
 
 log = logging.getLogger(__name__)
 

@@ -1,6 +1,7 @@
 """The source tables: what they must look like, and where they are found."""
 
-from tillbook.sources.bindings import CatalogTable, Files, Location, in_catalog, in_folder
+from tillbook.sources.bindings import CatalogTable, Files, Location, Place, in_catalog, in_folder
+from tillbook.sources.declared import Declared, shop_types
 from tillbook.sources.reader import SourceError, Sources
 from tillbook.sources.schemas import DELIVERY_LOGS, REPLICA, SOURCES
 
@@ -9,10 +10,13 @@ __all__ = [
     "REPLICA",
     "SOURCES",
     "CatalogTable",
+    "Declared",
     "Files",
     "Location",
+    "Place",
     "SourceError",
     "Sources",
     "in_catalog",
     "in_folder",
+    "shop_types",
 ]

@@ -1,7 +1,7 @@
 """Physical homes for a logical source: files of some format, or a catalog table."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,10 @@ from tillbook.settings import MICRO_BATCH_BYTES
 from tillbook.sources.schemas import SOURCES, Source
 from tillbook.storage.files import Folder
 
-# A malformed record stops the job; it is never read as a row of nulls.
+# A malformed record stops the job; it is never read as a row of nulls. CSV values may hold line
+# breaks, so a file is read by one task; ``multiLine="false"`` lets Spark split large files.
 _TEXT_OPTIONS = {
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false"},
+    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true"},
     "json": {"mode": "FAILFAST"},
 }
 
@@ -36,7 +37,7 @@ class Files:
     def stream(self, spark: SparkSession, source: Source) -> DataFrame:
         reader = spark.readStream.schema(self._as_stored(spark, source).schema)
         # By default a stream ignores a file that was written a week before the newest it has seen.
-        reader = reader.option("maxFileAge", "3650d")
+        reader = reader.option("maxFileAge", f"{2**63 - 1}ms")
         if "maxFilesPerTrigger" not in self.options:
             reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES.get(spark))
         path = self.path
@@ -46,6 +47,11 @@ class Files:
             path = f"{parent}{slash}{{{name}}}"
         return self._typed(reader.load(path, self.format, **self._all_options()), source)
 
+    def as_sql(self) -> str:
+        if self.format not in ("parquet", "orc") or self.options:
+            raise ValueError(f"Make a catalog table of {self.path} to let views read it")
+        return f"{self.format}.`{self.path}`"
+
     def _all_options(self) -> dict[str, str]:
         return {**_TEXT_OPTIONS.get(self.format, {}), **self.options}
 
@@ -78,6 +84,9 @@ class CatalogTable:
     def stream(self, spark: SparkSession, source: Source) -> DataFrame:
         return spark.readStream.table(self.name)
 
+    def as_sql(self) -> str:
+        return self.name
+
 
 Bindings = Mapping[str, Files | CatalogTable]
 
@@ -85,15 +94,20 @@ Bindings = Mapping[str, Files | CatalogTable]
 Location = str | os.PathLike | Bindings
 
 
-def in_folder(folder: str | os.PathLike, format: str = "parquet", **options: str) -> dict:
+class Place(dict):
+    """Bindings for all sources to their usual tables. ``table`` finds any table there by name."""
+
+    def __init__(self, table: Callable[[str], Files | CatalogTable]):
+        super().__init__({name: table(source.table) for name, source in SOURCES.items()})
+        self.table = table
+
+
+def in_folder(folder: str | os.PathLike, format: str = "parquet", **options: str) -> Place:
     """Bind every source to ``<folder>/<table>.<format>``."""
     root = os.fspath(folder).rstrip("/")
-    return {
-        name: Files(f"{root}/{source.table}.{format}", format, options)
-        for name, source in SOURCES.items()
-    }
+    return Place(lambda table: Files(f"{root}/{table}.{format}", format, options))
 
 
-def in_catalog(namespace: str) -> dict:
+def in_catalog(namespace: str) -> Place:
     """Bind every source to the catalog table ``<namespace>.<table>``."""
-    return {name: CatalogTable(f"{namespace}.{source.table}") for name, source in SOURCES.items()}
+    return Place(lambda table: CatalogTable(f"{namespace}.{table}"))

@@ -1,23 +1,24 @@
 """Read sources by logical name, checked against their declared columns."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.functions.tags import tag_columns
 from tillbook.session import together
 from tillbook.sources.bindings import CatalogTable, Files, Location, in_folder
+from tillbook.sources.declared import Declared
 from tillbook.sources.schemas import SOURCES, Source
 
 # Stored types that are read as the declared type. A timestamp with a zone becomes the local time
-# of the session's zone.
+# of the session's zone. A decimal is rounded half away from zero, and null if it doesn't fit.
 _ALSO_ACCEPTED = {
     "int": {"tinyint", "smallint"},
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"float"},
+    "decimal": {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal"},
     "timestamp_ntz": {"timestamp"},
 }
 
@@ -37,7 +38,7 @@ class Sources:
         return self._binding(name).table_name
 
     def read(self, name: str) -> DataFrame:
-        return self._open(name, self._binding(name).read)
+        return self._open(name, streaming=False)
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Open several sources side by side, since listing a large table's files takes a while."""
@@ -45,32 +46,66 @@ class Sources:
         return dict(zip(readers, together(self.spark, *readers.values())))
 
     def stream(self, name: str) -> DataFrame:
-        return self._open(name, self._binding(name).stream)
-
-    def _binding(self, name: str) -> Files | CatalogTable:
+        return self._open(name, streaming=True)
+
+    def as_sql(self, name: str) -> str:
+        """A query for what ``read`` returns, to define a catalog view by."""
+        _, selections = self._stored(name, streaming=False)
+        table = self._table(name)
+        query = f"SELECT * FROM {table.as_sql() if table else 'range(0)'}"
+        for columns in selections:
+            query = f"SELECT {', '.join(columns)} FROM ({query})"
+        return query
+
+    def _binding(self, name: str) -> Files | CatalogTable | Declared:
         if name not in SOURCES or name not in self.bindings:
             raise SourceError(f"Source '{name}' is not declared and bound")
         return self.bindings[name]
 
-    def _open(self, name: str, load: Callable[[SparkSession, Source], DataFrame]) -> DataFrame:
-        source = SOURCES[name]
+    def _table(self, name: str) -> Files | CatalogTable | None:
+        binding = self._binding(name)
+        return binding.table if isinstance(binding, Declared) else binding
+
+    def _open(self, name: str, streaming: bool) -> DataFrame:
+        rows, selections = self._stored(name, streaming)
+        for columns in selections:
+            rows = rows.selectExpr(*columns)
+        return tag_columns(rows, SOURCES[name].tags)
+
+    def _stored(self, name: str, streaming: bool) -> tuple[DataFrame, list[list[str]]]:
+        """The checked table as it is stored, and the selections that make the source of it."""
+        binding, table, source = self._binding(name), self._table(name), SOURCES[name]
+        renaming = []
+        if isinstance(binding, Declared):
+            if unknown := sorted(set(binding.columns) - set(source.columns)):
+                raise SourceError(f"Source '{name}' has no columns {unknown}")
+            renaming, source = binding.expressions(source), binding.as_stored(source)
+        if table is None:
+            return self.spark.range(0).limit(0), [renaming]
         try:
-            rows = load(self.spark, source)
+            rows = (table.stream if streaming else table.read)(self.spark, source)
         except AnalysisException as error:
             raise SourceError(f"Source '{name}' cannot be read: {error.getMessage()}") from error
-        return tag_columns(_conformed(rows, name, source), source.tags)
+        return rows, [columns for columns in (_conforming(rows, name, source), renaming) if columns]
 
 
-def _conformed(rows: DataFrame, name: str, source: Source) -> DataFrame:
+def _conforming(rows: DataFrame, name: str, source: Source) -> list[str]:
+    """SQL for all columns with the declared types, or nothing if they have those already."""
     stored = dict(rows.dtypes)
     problems, casts = [], {}
     for column, declared in source.columns.items():
         if column not in stored:
             problems.append(f"column '{column}' is missing")
-        elif stored[column] in _ALSO_ACCEPTED.get(declared, ()):
-            casts[column] = F.col(column).cast(declared)
-        elif stored[column] != declared:
+        elif stored[column] == declared:
+            continue
+        elif _family(stored[column]) in _ALSO_ACCEPTED.get(_family(declared), ()):
+            casts[column] = f"try_cast(`{column}` AS {declared}) AS `{column}`"
+        else:
             problems.append(f"column '{column}' is {stored[column]}, not {declared}")
     if problems:
         raise SourceError(f"Source '{name}': {'; '.join(problems)}")
-    return rows.withColumns(casts) if casts else rows
+    return [casts.get(column, f"`{column}`") for column in stored] if casts else []
+
+
+def _family(type_name: str) -> str:
+    return type_name.partition("(")[0]

@@ -1,7 +1,7 @@
 """The logical sources and the columns each must have.
 
 Money is in cents and times are local, without a zone. The six replica tables promise nothing:
-any column may be null, any key may repeat and any foreign key may lead nowhere. In the three
+any column may be null, any key may repeat and any foreign key may lead nowhere. In the
 delivery logs the load columns are never null, and rows with equal ``load_seq`` are copies.
 """
 
@@ -21,6 +21,7 @@ class Source:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
 
+_CUSTOMER = {"id": "string", "name": "string"}
 _ORDER = {
     "id": "string",
     "customer": "string",
@@ -54,7 +55,7 @@ LOAD_COLUMNS = tuple(_LOAD)
 LOG_ORDER = ("batch_no", "load_seq")
 
 REPLICA = {
-    "customers": Source("raw_customers", {"id": "string", "name": "string"}, {"name": [PII]}),
+    "customers": Source("raw_customers", _CUSTOMER, {"name": [PII]}),
     "orders": Source("raw_orders", _ORDER),
     "items": Source("raw_items", _ITEM),
     "products": Source("raw_products", _PRODUCT),
@@ -68,4 +69,14 @@ DELIVERY_LOGS = {
     "text_loads": Source("text_loads", _LOAD | {"id": "bigint", "text": "string"}),
 }
 
-SOURCES = REPLICA | DELIVERY_LOGS
+# Logs that bring rows only when something changes, so that silence says nothing of their health.
+CHANGE_LOGS = {
+    "customer_loads": Source("customer_loads", _LOAD | _CUSTOMER, {"name": [PII]}),
+    "product_loads": Source("product_loads", _LOAD | _PRODUCT),
+    "supply_loads": Source("supply_loads", _LOAD | _SUPPLY),
+    "delete_loads": Source("delete_loads", _LOAD | {"source_name": "string", "id": "string"}),
+}
+
+_SLIP = {"slip_no": "bigint", "order_id": "string", "receipt_id": "string", "reason": "string"}
+
+SOURCES = REPLICA | DELIVERY_LOGS | CHANGE_LOGS | {"refund_slips": Source("refund_slips", _SLIP)}

@@ -1,14 +1,5 @@
-"""Where results are written: stored Parquet tables and scratch space on shared storage."""
+"""Where results are written: scratch space on shared storage, and stored tables (``table``)."""
 
 from tillbook.storage.scratch import materialize, scratch_folder, scratch_scope, target_or_scratch
-from tillbook.storage.table import ColumnMismatch, Table, finished_batch
 
-__all__ = [
-    "ColumnMismatch",
-    "Table",
-    "finished_batch",
-    "materialize",
-    "scratch_folder",
-    "scratch_scope",
-    "target_or_scratch",
-]
+__all__ = ["materialize", "scratch_folder", "scratch_scope", "target_or_scratch"]

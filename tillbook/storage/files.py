@@ -23,6 +23,17 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self.file_system.exists(self._child(name))
 
+    def folders(self, within: str = ".") -> list[str]:
+        """The names of the visible folders in this one, or in one below it."""
+        if not self.contains(within):
+            return []
+        entries = self.file_system.listStatus(self._child(within))
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def remove(self, name: str) -> None:
+        self.file_system.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._child(name))
         try:

@@ -1,8 +1,7 @@
 """Intermediate results on shared storage, so that a lost executor takes nothing with it.
 
-Scratch folders are made under ``spark.checkpoint.dir``, each with a fresh name. They are the only
-paths this library ever removes: at the end of the enclosing ``scratch_scope``, or else when the
-application ends.
+Scratch folders are made under ``spark.checkpoint.dir``, each with a fresh name. They are removed
+at the end of the enclosing ``scratch_scope``, or else when the application ends.
 """
 
 import tempfile

@@ -1,35 +1,40 @@
 """A Parquet table that can be replaced, appended to and upserted while others read it.
 
-Parquet has no ``MERGE``, and overwriting a folder destroys it for its readers. So every write
-goes to a new folder, and only then a small JSON file names the folders that make up the table::
+Parquet has no ``MERGE``, and overwriting a folder destroys it for its readers. So Spark writes to
+a new folder, and only then a small pointer file names the folders that make up the table::
 
     _versions/00000001.json, 00000002.json, ...
-    data/00000001-<random>/, 00000002-<random>/, ...
+    data/write=00000001-<random>/[month=2024-01-01/], ...
 
-A failed write is never named and so never seen. An upsert writes its batch alone; reading drops
-the replaced rows with one anti join. Each version records the last batch applied, which makes a
-repeated batch a no-op and tells a restarted job where to resume. A table has one writer at a time.
+A failed write is never named and so never seen, and reading is a plain scan. The pointer also
+holds the writer's ``progress``, which tells a restarted job where to resume. A table has one
+writer at a time.
 """
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
+from datetime import date
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.dates import month_start
+from tillbook.operators.joins import matching
+from tillbook.operators.keyed import upsert
+from tillbook.operators.skew import is_small
 from tillbook.session import empty_frame
 from tillbook.storage.files import Folder
+from tillbook.storage.scratch import materialize, scratch_scope
 
-# Stored beside the table's own columns: the version that wrote a row, and whether the row only
-# says that its key has been cleared.
-_WRITTEN_BY = "_written_by"
-_CLEARED = "_cleared"
+MONTH = "month"
+
+# The name that Spark gives the partition of nulls.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Audit = Callable[[DataFrame], None]
-RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class ColumnMismatch(ValueError):
@@ -37,27 +42,20 @@ class ColumnMismatch(ValueError):
 
 
 @dataclass(frozen=True)
-class _Version:
-    """The folders of a table after one write, which ``brought`` one of them unless it compacted."""
-
+class _Pointer:
     number: int = 0
-    batch: int | None = None
     schema: dict | None = None
-    keys: list[str] = field(default_factory=list)
-    base: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    brought: str | None = None
-
-    def but(self, **changes) -> "_Version":
-        return replace(self, **changes)
+    folders: list[str] = field(default_factory=list)
+    by_month: str | None = None
+    progress: Any = None
 
 
 class Table:
-    """A stored table at ``path``.
+    """A stored table at ``path``. Readers need nothing but the path.
 
-    ``keys`` are the columns that upserts match on; null matches null. Readers can leave them out.
-    With a ``schema`` (DDL), a table that was never written reads as empty. After
-    ``compact_after`` upserts the table is rewritten, so that reading stays cheap.
+    ``keys`` are the columns that upserts match on; null matches null. With a ``schema`` (DDL), a
+    table that was never written reads as empty. ``by_month`` names a time column by whose month
+    the files are partitioned.
     """
 
     def __init__(
@@ -66,15 +64,18 @@ class Table:
         path: str,
         keys: Sequence[str] = (),
         schema: str | None = None,
-        compact_after: int = 24,
+        by_month: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.compact_after = compact_after
-        self._versions = Folder(spark, f"{self.path}/_versions")
-        self._unwritten = _Version(schema=schema and StructType.fromDDL(schema).jsonValue())
-        self._seen = self._unwritten
+        self._by_month = by_month
+        self._pointers = Folder(spark, f"{self.path}/_versions")
+        self._data = Folder(spark, f"{self.path}/data")
+        declared = schema and StructType.fromDDL(schema).jsonValue()
+        self._seen = _Pointer(schema=declared, by_month=by_month)
+        # The folders that this object wrote, each with the last version that named it.
+        self._made: dict[str, int] = {}
 
     @property
     def version(self) -> int:
@@ -82,66 +83,53 @@ class Table:
         return self._latest().number
 
     @property
-    def last_batch(self) -> int | None:
-        return self._latest().batch
+    def progress(self) -> Any:
+        """What the last write recorded: any value that JSON can hold."""
+        return self._latest().progress
 
     def exists(self) -> bool:
         return self.version > 0
 
-    def has_batch(self, batch: int | None) -> bool:
-        applied = self.last_batch
-        return batch is not None and applied is not None and batch <= applied
-
-    def version_at(self, batch: int | None) -> int:
-        """The last version before any batch later than ``batch``; None is before all batches."""
-        state = self._latest()
-        while state.batch is not None and (batch is None or state.batch > batch):
-            state = self._load(state.number - 1)
-        return state.number
+    def read(self) -> DataFrame:
+        """The table as of now. Later writes don't change the frame."""
+        pointer = self._latest()
+        return self._rows(pointer, pointer.folders)
 
-    def read(self, version: int | None = None, keep: RowFilter | None = None) -> DataFrame:
-        """The table as of now or of an earlier version. Later writes don't change the frame.
-
-        ``keep`` selects rows ahead of the anti join, where Spark would not move a semi join.
-        """
-        state = self._latest() if version is None else self._load(version)
-        rows = self._rows(state, state.base + state.upserts)
-        if keep:
-            rows = keep(rows)
-        if state.upserts:
-            newest = (
-                self._scan(state, state.upserts)
-                .groupBy([F.col(key).alias(f"_new_{key}") for key in state.keys])
-                .agg(F.max(_WRITTEN_BY).alias("_newest"))
-            )
-            # A null-safe join shuffles both sides afresh, so adaptive execution splits hot keys.
-            same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in state.keys]
-            rows = rows.join(newest, [*same_key, F.col(_WRITTEN_BY) < F.col("_newest")], "anti")
-        return rows.drop(_WRITTEN_BY)
-
-    def written_after(self, version: int, batch_column: str | None = None) -> DataFrame:
-        """All rows that later versions brought, with their batch in ``batch_column`` if given."""
-        later = [self._load(number) for number in range(version + 1, self.version + 1)]
-        rows = self._rows(self._latest(), [state.brought for state in later if state.brought])
-        if batch_column:
-            batches = F.lit([state.batch for state in later]).cast("array<bigint>")
-            rows = rows.withColumn(batch_column, batches[F.col(_WRITTEN_BY) - (version + 1)])
-        return rows.drop(_WRITTEN_BY)
+    def scan(self) -> DataFrame:
+        """Like ``read``, but a partitioned table shows its ``month``, to skip files by."""
+        pointer = self._latest()
+        return self._scan(pointer, pointer.folders)
 
     def live_folders(self) -> list[str]:
-        """The data folders of the current version. The others only serve older readers."""
-        state = self._latest()
-        return [f"{self.path}/{folder}" for folder in state.base + state.upserts]
+        return [f"{self.path}/data/{folder}" for folder in self._latest().folders]
+
+    def stale_folders(self) -> list[str]:
+        """The data folders that only serve older readers, or that a failed write left behind."""
+        stored = {name for write in self._data.folders() for name in self._leaves(write) or [write]}
+        return [f"{self.path}/data/{name}" for name in sorted(stored - set(self._latest().folders))]
+
+    def discard_superseded(self, keep_versions: int = 1) -> None:
+        """Remove the folders that this object wrote and that none of the last versions names."""
+        oldest_kept = self.version - keep_versions + 1
+        unnamed = {name for name, last_named in self._made.items() if last_named < oldest_kept}
+        for folder in unnamed - set(self._latest().folders):
+            self._data.remove(folder)
+            del self._made[folder]
+            write = folder.partition("/")[0]
+            if not any(name.startswith(write) for name in self._made):
+                self._data.remove(write)
 
     def register(self, name: str) -> None:
-        """Point the catalog view ``name`` at the current rows, for readers without this library.
+        """Point the catalog view ``name`` at ``scan()``, for readers without this library.
 
-        A table in several folders is compacted first. Later writes don't show in the view.
+        A table that spans several writes is rewritten first. Later writes don't show in the view.
         """
-        if len(self.live_folders()) != 1:
-            self.compact()
-        (folder,) = self.live_folders()
-        rows = f"SELECT * EXCEPT ({_WRITTEN_BY}, {_CLEARED}) FROM parquet.`{folder}`"
+        if self._whole_write() is None and self._latest().folders:
+            self._write(self.read(), self._latest().by_month, [], self.progress)
+        if write := self._whole_write():
+            rows = f"SELECT * FROM parquet.`{self.path}/data/{write}`"
+        else:
+            rows = f"SELECT inline(CAST(NULL AS array<{self.scan().schema.simpleString()}>))"
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
 
     def check_columns(self, rows: DataFrame) -> None:
@@ -153,121 +141,125 @@ class Table:
         if dict(rows.dtypes) != expected:
             raise ColumnMismatch(f"{self.path} has {expected}; the batch has {dict(rows.dtypes)}")
 
-    def replace(
-        self, rows: DataFrame, batch: int | None = None, audit: Audit | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, progress: Any = None, audit: Audit | None = None) -> None:
         """Make ``rows`` the whole table; its columns may change.
 
         ``audit`` is given the written rows before anyone can read them, and raises to refuse them.
         """
-        if not self.has_batch(batch):
-            state = self._next(rows, batch).but(batch=batch, schema=rows.schema.jsonValue())
-            folder = self._write(state, rows, audit=audit)
-            self._commit(state.but(base=[folder], upserts=[], brought=folder))
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        if not self.has_batch(batch):
-            self.check_columns(rows)
-            state = self._next(rows, batch)
-            folder = self._write(state, rows)
-            self._commit(state.but(base=[*state.base, folder], brought=folder))
+        self._write(rows, self._by_month, [], progress, audit)
+
+    def append(self, rows: DataFrame, progress: Any = None) -> None:
+        self.check_columns(rows)
+        pointer = self._latest()
+        self._write(self._in_order(rows), pointer.by_month, pointer.folders, progress)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        batch: int | None = None,
-        cleared: DataFrame | None = None,
-        audit: Audit | None = None,
+        self, rows: DataFrame, progress: Any = None, cleared: DataFrame | None = None
     ) -> None:
         """Let ``rows`` replace all stored rows with the same key, and add the rest.
 
-        The keys in ``cleared`` lose their stored rows even if ``rows`` bring none for them.
+        The keys in ``cleared`` lose their stored rows even if ``rows`` bring none for them. Both
+        frames are read more than once. Of a large partitioned table, only the months that gain or
+        lose a row are rewritten.
         """
-        if self.has_batch(batch):
-            return
-        stored = self._latest()
-        if not self.keys or (stored.upserts and stored.keys != self.keys):
-            raise ValueError(f"{self.path} is keyed on {stored.keys}; cannot upsert on {self.keys}")
+        if not self.keys:
+            raise ValueError(f"{self.path} needs keys to be upserted")
+        pointer = self._latest()
+        if not pointer.folders:
+            return self.append(rows, progress)
         self.check_columns(rows)
-        if len(stored.upserts) >= self.compact_after:
-            self.compact()
-        state = self._next(rows, batch).but(keys=self.keys)
-        folder = self._write(state, rows, cleared, audit)
-        if state.base:
-            self._commit(state.but(upserts=[*state.upserts, folder], brought=folder))
-        else:
-            self._commit(state.but(base=[folder], brought=folder))
+        replaced = rows.select(self.keys)
+        if cleared is not None:
+            replaced = replaced.union(cleared.select(self.keys))
+        stored = self.read()
+        if not pointer.by_month or is_small(stored):
+            merged = upsert(stored, rows, self.keys, replaced)
+            return self._write(merged, pointer.by_month, [], progress)
+        with scratch_scope():
+            replaced = materialize(replaced.distinct())
+            losing = matching(self.scan().select(*self.keys, MONTH), replaced, nulls_match=True)
+            touched = losing.select(MONTH).union(rows.select(month_start(pointer.by_month)))
+            months = [month for (month,) in touched.distinct().collect()]
+            stored = self._rows(pointer, self._folders_of(months))
+            self.replace_months(months, upsert(stored, rows, self.keys, replaced), progress)
+
+    def replace_months(self, months: Sequence[date | None], rows: DataFrame, progress: Any) -> None:
+        """Let ``rows``, which must lie in these months, take the place of what they held."""
+        self.check_columns(rows)
+        pointer = self._latest()
+        kept = sorted(set(pointer.folders) - set(self._folders_of(months)))
+        self._write(self._in_order(rows), pointer.by_month, kept, progress)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder of evenly sized files, without its replaced rows."""
-        rows = self.read().hint("rebalance")
-        state = self._next(rows, None)
-        self._commit(state.but(base=[self._write(state, rows)], upserts=[], brought=None))
+    def _folders_of(self, months: Sequence[date | None]) -> list[str]:
+        endings = tuple(f"/{MONTH}={month or _NULL_PARTITION}" for month in months)
+        return [folder for folder in self._latest().folders if folder.endswith(endings)]
 
-    def _latest(self) -> _Version:
-        # Versions are numbered without gaps, so a doubling search finds the last without a listing.
+    def _latest(self) -> _Pointer:
+        # Pointers are numbered without gaps, so a doubling search finds the last without a listing.
         number, step = self._seen.number, 1
         while step:
-            if self._versions.contains(_file_name(number + step)):
+            if self._pointers.contains(_file_name(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
         if number != self._seen.number:
-            self._seen = self._load(number)
+            self._seen = _Pointer(**json.loads(self._pointers.read_text(_file_name(number))))
         return self._seen
 
-    def _load(self, number: int) -> _Version:
-        if number == 0:
-            return self._unwritten
-        return _Version(**json.loads(self._versions.read_text(_file_name(number))))
-
-    def _next(self, rows: DataFrame, batch: int | None) -> _Version:
-        state = self._latest()
-        return state.but(
-            number=state.number + 1,
-            batch=state.batch if batch is None else batch,
-            schema=state.schema or rows.schema.jsonValue(),
-        )
-
-    def _commit(self, state: _Version) -> None:
-        self._versions.publish_text(_file_name(state.number), json.dumps(asdict(state)))
-        self._seen = state
-
-    def _scan(self, state: _Version, folders: list[str]) -> DataFrame:
-        if state.schema is None:
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        schema = self._latest().schema
+        return rows.select(StructType.fromJson(schema).names) if schema else rows
+
+    def _scan(self, pointer: _Pointer, folders: list[str]) -> DataFrame:
+        if pointer.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        schema = StructType.fromJson(state.schema).add(_WRITTEN_BY, "long").add(_CLEARED, "boolean")
+        schema = StructType.fromJson(pointer.schema)
+        if pointer.by_month:
+            schema.add(MONTH, "date")
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
+        return rows.select(schema.names)
+
+    def _rows(self, pointer: _Pointer, folders: list[str]) -> DataFrame:
+        rows = self._scan(pointer, folders)
+        return rows.drop(MONTH) if pointer.by_month else rows
 
-    def _rows(self, state: _Version, folders: list[str]) -> DataFrame:
-        return self._scan(state, folders).where(~F.col(_CLEARED)).drop(_CLEARED)
+    def _leaves(self, write: str) -> list[str]:
+        return [f"{write}/{month}" for month in self._data.folders(write)]
+
+    def _whole_write(self) -> str | None:
+        """The write whose files are exactly the table's, if there is one."""
+        folders = self._latest().folders
+        write = folders and folders[0].partition("/")[0]
+        return write if write and sorted(folders) in ([write], self._leaves(write)) else None
 
     def _write(
         self,
-        state: _Version,
         rows: DataFrame,
-        cleared: DataFrame | None = None,
+        by_month: str | None,
+        kept: list[str],
+        progress: Any,
         audit: Audit | None = None,
-    ) -> str:
-        folder = f"data/{state.number:08d}-{uuid4().hex[:12]}"
-        stored = rows.withColumn(_CLEARED, F.lit(False))
-        if cleared is not None:
-            markers = cleared.select(*self.keys, F.lit(True).alias(_CLEARED))
-            stored = stored.unionByName(markers, allowMissingColumns=True)
-        stored = stored.withColumn(_WRITTEN_BY, F.lit(state.number).cast("long"))
-        stored.write.parquet(f"{self.path}/{folder}")
+    ) -> None:
+        number = self.version + 1
+        write = f"write={number:08d}-{uuid4().hex[:12]}"
+        if by_month:
+            # Adaptive execution cuts each month into files of even size.
+            dated = rows.withColumn(MONTH, month_start(by_month)).hint("rebalance", MONTH)
+            dated.write.parquet(f"{self.path}/data/{write}", partitionBy=MONTH)
+            written = self._leaves(write)
+        else:
+            rows.write.parquet(f"{self.path}/data/{write}")
+            written = [write]
+        pointer = _Pointer(number, rows.schema.jsonValue(), kept + written, by_month, progress)
         if audit:
-            audit(self._rows(state, [folder]).drop(_WRITTEN_BY))
-        return folder
+            audit(self._rows(pointer, written))
+        self._pointers.publish_text(_file_name(number), json.dumps(asdict(pointer)))
+        self._seen = pointer
+        self._made |= dict.fromkeys((self._made.keys() & kept) | {*written}, number)
 
 
 def _file_name(number: int) -> str:
     return f"{number:08d}.json"
-
-
-def finished_batch(*tables: Table) -> int | None:
-    """The last batch that has reached all of the tables."""
-    batches = [table.last_batch for table in tables]
-    return None if None in batches else min(batches)

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import midnight
 from tillbook.functions.measures import filled, sum_or_zero, sum_where
 from tillbook.incremental.loads import first_arrivals
-from tillbook.incremental.timeline import rows_with
 from tillbook.models.staging import stage_order_loads
-from tillbook.operators.joins import lookup
-from tillbook.operators.keyed import stacked
-from tillbook.operators.skew import reusable
+from tillbook.operators.joins import lookup, matching
+from tillbook.operators.keyed import stacked, upsert
 from tillbook.session import together
+from tillbook.storage import materialize
 from tillbook.streaming.runner import StreamJob
 
 CLOSE_AFTER = timedelta(days=7)
@@ -62,7 +61,7 @@ class DailyClose(StreamJob):
     ):
         super().__init__(spark, target)
         self.close_after = close_after
-        self.arrivals = self.table("first_arrivals", self._ARRIVAL, ["order_id"])
+        self.arrivals = self.table("first_arrivals", self._ARRIVAL, ["order_id"], "order_date")
         self.totals = self.table("batch_totals", self._TOTALS)
         self.late_orders = self.table("late_orders", self._ARRIVAL, ["order_id"])
         self.output = self.table("days", self._DAY)
@@ -74,24 +73,24 @@ class DailyClose(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        before = self.arrivals.version_at(epoch - 1)
-        known = reusable(rows_with(self.arrivals, rows.select("order_id"), before))
+        known = materialize(matching(self.arrivals.read(), rows.select("order_id")))
         candidates = rows.drop("loaded_at").unionByName(known)
-        self.arrivals.upsert(first_arrivals(candidates, "order_id"), epoch)
-        firsts = self.arrivals.written_after(before)
-        self.totals.replace(self._new_totals(rows, firsts, known), epoch)
+        firsts = materialize(first_arrivals(candidates, "order_id"))
+        self.totals.replace_once(self._new_totals(rows, firsts, known), epoch)
 
         # The clocks of all batches after the least one in these rows may have moved.
         (least_batch,) = rows.agg(F.min("batch_no")).first()
-        is_later = F.col("batch_no") > least_batch
-        undecided = firsts.where(~is_later).unionByName(self.arrivals.read().where(is_later))
+        later = self.arrivals.read().where(F.col("batch_no") > least_batch)
+        undecided = upsert(later, firsts, ["order_id"])
         totals = self.totals.read()
         late = with_lateness(undecided, totals, self.close_after).where("is_late").drop("is_late")
         together(
             self.spark,
-            partial(self.late_orders.upsert, late, epoch, cleared=known),
-            partial(self.output.replace, daily_figures(totals, self.close_after), epoch),
+            partial(self.late_orders.upsert_once, late, epoch, cleared=known),
+            partial(self.output.replace_once, daily_figures(totals, self.close_after), epoch),
         )
+        # Last, so that a repeat of this micro-batch starts from the same known arrivals.
+        self.arrivals.upsert_once(firsts, epoch)
 
     def _new_totals(self, rows: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
         def counted(arrivals: DataFrame, sign: int) -> DataFrame:

@@ -34,7 +34,7 @@ class StoreHourlySales(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        self.output.upsert(rows, epoch)
+        self.output.upsert_once(rows, epoch)
 
 
 class KeyChecks(StreamJob):
@@ -57,4 +57,4 @@ class KeyChecks(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        self.output.upsert(rows, epoch)
+        self.output.upsert_once(rows, epoch)

@@ -9,15 +9,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import time_slot
+from tillbook.functions.dates import clock, month_start, time_slot
 from tillbook.functions.measures import filled
-from tillbook.incremental.timeline import rows_with
 from tillbook.models.marts import customer_type
 from tillbook.models.staging import stage_orders
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, matching
 from tillbook.operators.keyed import stacked
 from tillbook.operators.skew import reusable
 from tillbook.storage import materialize
+from tillbook.storage.table import MONTH
 from tillbook.streaming.runner import StreamJob
 
 VISIT_GAP = timedelta(minutes=30)
@@ -106,9 +106,9 @@ class CustomerStatus(StreamJob):
     def absorb(self, rows: DataFrame, epoch: int) -> None:
         orders = materialize(rows)
         if self.output.exists():
-            stored = reusable(rows_with(self.output, orders.select("customer_id")))
+            stored = reusable(matching(self.output.read(), orders.select("customer_id")))
             orders = reusable(_with_stored(orders, stored))
-        self.output.upsert(customer_status(orders), epoch)
+        self.output.upsert_once(customer_status(orders), epoch)
 
     def result(self) -> DataFrame:
         return self.output.read().drop("first_two_orders")
@@ -149,7 +149,8 @@ class CustomerVisits(StreamJob):
     def __init__(self, spark: SparkSession, target: str | None = None, gap: timedelta = VISIT_GAP):
         super().__init__(spark, target)
         self.gap = gap
-        self.output = self.table("visits", self._SCHEMA, [*_PAIR, "visit_start"])
+        keys = [*_PAIR, "visit_start"]
+        self.output = self.table("visits", self._SCHEMA, keys, by_month="visit_end")
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
         return (
@@ -166,20 +167,25 @@ class CustomerVisits(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        reach = rows.groupBy(_PAIR).agg(
-            (F.min("visit_start") - self.gap).alias("reach_start"),
-            (F.max("visit_end") + self.gap).alias("reach_end"),
-        )
-
-        def within_reach(visits: DataFrame) -> DataFrame:
-            return (
-                lookup(visits, reusable(reach), _PAIR, "inner")
-                .where("visit_end >= reach_start AND visit_start <= reach_end")
-                .select(visits.columns)
-            )
-
         spans, reopened = rows, None
         if self.output.exists():
-            reopened = reusable(self.output.read(keep=within_reach))
+            reopened = materialize(self.within_reach(rows))
             spans = rows.unionByName(reopened)
-        self.output.upsert(merge_visits(spans, self.gap), epoch, cleared=reopened)
+        self.output.upsert_once(merge_visits(spans, self.gap), epoch, cleared=reopened)
+
+    def within_reach(self, spans: DataFrame) -> DataFrame:
+        """The stored visits that ``spans`` may join. Those that ended earlier are not read."""
+        (earliest,) = spans.agg(F.min("visit_start")).first()
+        if earliest is None:
+            return self.output.read().limit(0)
+        since = clock(earliest) - self.gap
+        is_recent = (F.col(MONTH) >= month_start(since)) & (F.col("visit_end") >= since)
+        reach = spans.groupBy(_PAIR).agg(
+            (F.min("visit_start") - self.gap).alias("reach_start"),
+            (F.max("visit_end") + self.gap).alias("reach_end"),
+        )
+        return (
+            lookup(self.output.scan().where(is_recent), reusable(reach), _PAIR, "inner")
+            .where("visit_end >= reach_start AND visit_start <= reach_end")
+            .select(spans.columns)
+        )

@@ -41,10 +41,11 @@ class StageOrders(StreamJob):
         stored = stacked(each.read().select("load_seq") for each in (self.output, self.quarantine))
         nearby = stored.where(F.col("load_seq").between(first, last))
         fresh = materialize(rows.distinct().join(nearby, "load_seq", "anti"))
+        keyed = fresh.where(filled("order_id")).drop("batch_no")
         together(
             self.spark,
-            lambda: self.output.append(fresh.where(filled("order_id")).drop("batch_no"), epoch),
-            lambda: self.quarantine.append(keyless(fresh, "order_id"), epoch),
+            lambda: self.output.append_once(keyed, epoch),
+            lambda: self.quarantine.append_once(keyless(fresh, "order_id"), epoch),
         )
 
 
@@ -56,7 +57,8 @@ class UpsertOrders(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
-        self.output = self.table("orders", f"{_ORDER}, batch_no int, load_seq bigint", ["order_id"])
+        schema = f"{_ORDER}, batch_no int, load_seq bigint"
+        self.output = self.table("orders", schema, ["order_id"], by_month="ordered_at")
         self.quarantine = self.table("quarantine", _QUARANTINE, ["load_seq"])
 
     def transform(self, order_loads: DataFrame) -> DataFrame:
@@ -70,8 +72,8 @@ class UpsertOrders(StreamJob):
         keyed = newest.where(filled("order_id")).select(*self._COLUMNS)
         together(
             self.spark,
-            lambda: self.output.upsert(keyed, epoch),
-            lambda: self.quarantine.upsert(keyless(newest, "order_id"), epoch),
+            lambda: self.output.upsert_once(keyed, epoch),
+            lambda: self.quarantine.upsert_once(keyless(newest, "order_id"), epoch),
         )
 
 
@@ -94,4 +96,4 @@ class EnrichItems(StreamJob):
         # The micro-batch picks out its orders first, which saves shuffling all of them each time.
         orders = matching(self.standing.orders, rows.select("order_id"), exact=False)
         products, supplies = self.standing.products, self.standing.supplies
-        self.output.append(items.int_order_items(rows, orders, products, supplies), epoch)
+        self.output.append_once(items.int_order_items(rows, orders, products, supplies), epoch)

@@ -12,7 +12,8 @@ from tillbook.models.staging import stage_item_loads, stage_order_loads
 from tillbook.operators.joins import matching, pair_join
 from tillbook.operators.skew import reusable
 from tillbook.session import together
-from tillbook.storage import Table, materialize
+from tillbook.storage import materialize
+from tillbook.storage.table import Table
 from tillbook.streaming.runner import StreamJob
 
 MATCH_WITHIN = timedelta(hours=24)
@@ -35,7 +36,7 @@ def match_arrivals(items: DataFrame, orders: DataFrame, within: timedelta) -> Da
     )
     pairs = reusable(pairs)
     unmatched = items.join(pairs.select("item_load_seq").distinct(), "item_load_seq", "anti")
-    return pairs.unionByName(unmatched, allowMissingColumns=True).drop("item_loaded_at")
+    return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 
 class MatchItemsToOrders(StreamJob):
@@ -76,7 +77,9 @@ class MatchItemsToOrders(StreamJob):
             f"order_load_seq long, order_loaded_at timestamp_ntz, order_id string, {order}",
         )
         match = f"item_load_seq long, order_load_seq long, {item}, {order}"
-        self.output = self.table("matches", match, ["item_load_seq"])
+        self.output = self.table(
+            "matches", f"{match}, item_loaded_at timestamp_ntz", ["item_load_seq"], "item_loaded_at"
+        )
 
     def transform(self, item_loads: DataFrame, order_loads: DataFrame) -> DataFrame:
         def side(log: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -92,15 +95,18 @@ class MatchItemsToOrders(StreamJob):
         orders = arrived.where(filled("order_load_seq")).select(*self._ORDERS)
         together(
             self.spark,
-            partial(self.items.append, items, epoch),
-            partial(self.orders.append, orders, epoch),
+            partial(self.items.append_once, items, epoch),
+            partial(self.orders.append_once, orders, epoch),
         )
         if self.output.exists():
             waiting = self._near(self.items, "item_loaded_at", orders, "order_loaded_at")
             items = materialize(items.unionByName(waiting).distinct())
             orders = self._near(self.orders, "order_loaded_at", items, "item_loaded_at")
             orders = reusable(orders.distinct())
-        self.output.upsert(match_arrivals(items, orders, self.within), epoch)
+        self.output.upsert_once(match_arrivals(items, orders, self.within), epoch)
+
+    def result(self) -> DataFrame:
+        return self.output.read().drop("item_loaded_at")
 
     def _near(self, table: Table, time: str, others: DataFrame, other_time: str) -> DataFrame:
         """The stored rows that could match ``others``. Files from other times are skipped."""

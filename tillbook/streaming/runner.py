@@ -11,7 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.storage import Table, scratch_scope, target_or_scratch
+from tillbook.storage import materialize, scratch_scope, target_or_scratch
+from tillbook.storage.table import Table
 
 # State that never expires has to live on disk, not on the heap.
 _STATE_STORE = {
@@ -21,6 +22,28 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A reader of a stream's table has this many micro-batches to finish before its files may go.
+_VERSIONS_KEPT = 12
+
+
+class Sink(Table):
+    """A stream's table. It records the last micro-batch it took in, and skips a repeat of it."""
+
+    def has_epoch(self, epoch: int) -> bool:
+        return self.progress is not None and epoch <= self.progress
+
+    def replace_once(self, rows: DataFrame, epoch: int) -> None:
+        if not self.has_epoch(epoch):
+            self.replace(rows, epoch)
+
+    def append_once(self, rows: DataFrame, epoch: int) -> None:
+        if not self.has_epoch(epoch):
+            self.append(rows, epoch)
+
+    def upsert_once(self, rows: DataFrame, epoch: int, cleared: DataFrame | None = None) -> None:
+        if not self.has_epoch(epoch):
+            self.upsert(materialize(rows) if self.exists() else rows, epoch, cleared)
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together under ``<target>/<name>``.
@@ -30,12 +53,12 @@ class StreamJob(ABC):
     """
 
     name: str
-    output: Table
+    output: Sink
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
         self.folder = f"{target_or_scratch(spark, target)}/{self.name}"
-        self._tables: list[Table] = []
+        self._tables: list[Sink] = []
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -45,8 +68,10 @@ class StreamJob(ABC):
     def absorb(self, rows: DataFrame, epoch: int) -> None:
         """Write one micro-batch of ``transform``'s rows to every table of the job."""
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> Table:
-        table = Table(self.spark, f"{self.folder}/{name}", keys, schema)
+    def table(
+        self, name: str, schema: str, keys: Sequence[str] = (), by_month: str | None = None
+    ) -> Sink:
+        table = Sink(self.spark, f"{self.folder}/{name}", keys, schema, by_month)
         self._tables.append(table)
         return table
 
@@ -72,7 +97,7 @@ class StreamJob(ABC):
         return self.output.read()
 
     def _take(self, rows: DataFrame, epoch: int) -> None:
-        written = [table.has_batch(epoch) for table in self._tables]
+        written = [table.has_epoch(epoch) for table in self._tables]
         if any(written):
             # Spark saves a micro-batch's state only as its rows are read, which a skipped write
             # doesn't do.
@@ -80,6 +105,8 @@ class StreamJob(ABC):
         if not all(written):
             with scratch_scope():
                 self.absorb(rows, epoch)
+        for table in self._tables:
+            table.discard_superseded(_VERSIONS_KEPT)
 
 
 @contextmanager
