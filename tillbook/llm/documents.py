@@ -54,9 +54,10 @@ def beside(docs: DataFrame, results: DataFrame) -> DataFrame:
     """The packed rows beside their document's row in ``results``, if it has one.
 
     Pass stored results: with nothing but a shuffle on both sides, adaptive execution splits a
-    much repeated document over several tasks.
+    much repeated document over several tasks. They grow with the corpus and take many times their
+    stored size in memory, so they are never broadcast.
     """
-    return packed(docs, *_identity()).join(results, IDENTITY, "left")
+    return packed(docs, *_identity()).join(results.hint("merge"), IDENTITY, "left")
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
