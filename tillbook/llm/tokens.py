@@ -60,8 +60,8 @@ def _frequent_table(docs: DataFrame, tokenizer: Broadcast, sample_bytes: int) ->
     """The counts of the sample's pre-tokens. Where two want one slot, the more frequent has it."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, hashes, counts, room = _encoder(tokenizer), [], [], sample_bytes
-        table = np.zeros(_TABLE_SLOTS, np.uint64)
+        encoder, table, room = _encoder(tokenizer), np.zeros(_TABLE_SLOTS, np.uint64), sample_bytes
+        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for batch in sliced(batches):
             if room > 0:
                 texts = Texts.of(batch["text"])
@@ -69,17 +69,15 @@ def _frequent_table(docs: DataFrame, tokenizer: Broadcast, sample_bytes: int) ->
                 hashes.append(texts.hashes(starts, ends))
                 counts.append(encoder.cached_counts(texts, starts, ends, hashes[-1]))
                 room -= len(texts.data)
-        if hashes:
-            distinct, firsts, uses = np.unique(
-                np.concatenate(hashes), return_index=True, return_counts=True
-            )
-            rarest_first = np.argsort(uses)
-            _put(table, distinct[rarest_first], np.concatenate(counts)[firsts[rarest_first]])
+        distinct, firsts, uses = np.unique(np.hstack(hashes), return_index=True, return_counts=True)
+        rarest_first = np.argsort(uses)
+        _put(table, distinct[rarest_first], np.hstack(counts)[firsts[rarest_first]])
         yield pa.record_batch({"table": [table.tobytes()]})
 
     fraction = min(1.0, sample_bytes / max(input_bytes(docs), 1))
     sample = docs.select("text").sample(fraction, seed=0).repartition(1)
-    return np.frombuffer(sample.mapInArrow(fill, "table binary").collect()[0][0], np.uint64)
+    filled = sample.mapInArrow(fill, "table binary").collect()
+    return np.frombuffer(filled[0].table if filled else bytes(8 * _TABLE_SLOTS), np.uint64)
 
 
 def _slots(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
