@@ -67,7 +67,9 @@ def fit_quality_model(
         labelled = stored(
             measured.select("doc_id", "measured.*").join(verdicts.hint("merge"), "doc_id")
         ).where(~F.col("base_failed"))
-        by_hash = labelled.where("is_good").orderBy(F.xxhash64("doc_id", *STATISTICS, F.lit(seed)))
+        good, draw = labelled.where("is_good"), F.xxhash64("doc_id", *STATISTICS, F.lit(seed))
+        # Thinned out first, or else every task would forward a whole sample of its own.
+        by_hash = good.where(draw % max(good.count() // max_training_rows, 1) == 0).orderBy(draw)
         sample = by_hash.select(*STATISTICS).limit(max_training_rows).toArrow()
         forest = IsolationForest.fit(_features(sample), trees, rows_per_tree, _SPLIT_MARGIN, seed)
 
