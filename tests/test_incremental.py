@@ -117,7 +117,7 @@ def test_a_backlog_knows_new_and_rewritten_files(spark, tmp_path):
     assert_rows(open_batches(backlog.progress).take([1]), TEXTS[:1])
 
     without_files = Backlog(frame(spark, TEXTS, DELIVERY_LOGS["text_loads"].ddl), None)
-    assert without_files.take([1, 2, 3]).count() == 6 and without_files.progress == {}
+    assert without_files.take([1, 2, 3]).count() == 6 and without_files.progress["open"] == {}
 
 
 def test_only_affected_orders_are_recomputed(spark, tmp_path, target):

@@ -61,7 +61,7 @@ def test_both_ways_to_the_order_totals_agree(spark, messy_shop):
     staged = Staged(spark, messy_shop)
     enriched = items.enrich_items(staged.items, staged.products, staged.supplies)
     from_rows = items.item_totals(items.with_order(enriched, staged.orders))
-    assert_rows(items.order_totals(enriched, staged.orders), from_rows.dropna(subset="order_id"))
+    assert_rows(items.order_totals(enriched, staged.orders), from_rows)
 
 
 def test_an_order_that_is_hot_on_both_sides_is_never_paired_out(spark):

@@ -44,7 +44,7 @@ def test_a_reader_needs_only_the_path_and_sees_later_writes(spark, table, texts)
 
 
 def test_cleared_keys_lose_their_rows_and_can_return(table, texts):
-    table.upsert(texts((2, "new")), cleared=texts((1, ""), (2, ""), (None, "")))
+    table.upsert(texts((2, "new")), replaced=texts((1, ""), (2, ""), (None, "")))
     assert_rows(table.read(), [(2, "new")])
     table.upsert(texts((1, "back")))
     assert_rows(table.read(), [(1, "back"), (2, "new")])
@@ -119,7 +119,7 @@ def test_a_batch_with_other_columns_is_refused(table, texts, columns):
 def test_a_writer_discards_only_superseded_folders_of_its_own(spark, table, texts):
     from_an_earlier_run, writer = table.live_folders(), Table(spark, table.path, ["id"])
     for text in ("first", "second"):
-        writer.upsert(texts((1, text)), cleared=texts((2, "")))
+        writer.upsert(texts((1, text)), replaced=texts((1, ""), (2, "")))
     assert len(writer.stale_folders()) == 2
     writer.discard_superseded()
     assert writer.stale_folders() == from_an_earlier_run
@@ -127,7 +127,7 @@ def test_a_writer_discards_only_superseded_folders_of_its_own(spark, table, text
 
 
 def test_a_registered_view_shows_no_replaced_rows(spark, table, texts):
-    table.upsert(texts((2, "new")), cleared=texts((None, "")))
+    table.upsert(texts((2, "new")), replaced=texts((2, ""), (None, "")))
     table.register("default.registered_texts")
     assert_rows(spark.table("default.registered_texts"), [(1, "one"), (2, "new")])
 

@@ -154,13 +154,13 @@ class Table:
         self._write(self._in_order(rows), pointer.by_month, pointer.folders, progress)
 
     def upsert(
-        self, rows: DataFrame, progress: Any = None, cleared: DataFrame | None = None
+        self, rows: DataFrame, progress: Any = None, replaced: DataFrame | None = None
     ) -> None:
         """Let ``rows`` replace all stored rows with the same key, and add the rest.
 
-        The keys in ``cleared`` lose their stored rows even if ``rows`` bring none for them. Both
-        frames are read more than once. Of a large partitioned table, only the months that gain or
-        lose a row are rewritten.
+        ``replaced`` may list the keys instead: all those of ``rows``, and any others that are to
+        lose their stored rows. Of a large partitioned table, only the months that gain or lose a
+        row are rewritten.
         """
         if not self.keys:
             raise ValueError(f"{self.path} needs keys to be upserted")
@@ -168,9 +168,7 @@ class Table:
         if not pointer.folders:
             return self.append(rows, progress)
         self.check_columns(rows)
-        replaced = rows.select(self.keys)
-        if cleared is not None:
-            replaced = replaced.union(cleared.select(self.keys))
+        replaced = (rows if replaced is None else replaced).select(self.keys)
         stored = self.read()
         if not pointer.by_month or is_small(stored):
             merged = upsert(stored, rows, self.keys, replaced)

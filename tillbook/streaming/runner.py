@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.keyed import stacked
 from tillbook.storage import materialize, scratch_scope, target_or_scratch
 from tillbook.storage.table import Table
 
@@ -41,8 +42,11 @@ class Sink(Table):
             self.append(rows, epoch)
 
     def upsert_once(self, rows: DataFrame, epoch: int, cleared: DataFrame | None = None) -> None:
+        """The keys in ``cleared`` lose their stored rows even if ``rows`` bring none for them."""
         if not self.has_epoch(epoch):
-            self.upsert(materialize(rows) if self.exists() else rows, epoch, cleared)
+            rows = materialize(rows) if self.exists() else rows
+            named = [frame.select(self.keys) for frame in (rows, cleared) if frame is not None]
+            self.upsert(rows, epoch, stacked(named))
 
 
 class StreamJob(ABC):
