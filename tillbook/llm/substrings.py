@@ -10,8 +10,10 @@ through one machine, so they are built in the tasks to which their readers are s
 """
 
 import pickle
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -51,6 +53,7 @@ _AUTOMATON_WORDS = 150_000
 _READERS_PER_COPY = 200
 
 _MAX_BROADCAST_SOURCES = 10_000
+_NOMINATING_TASKS = 100
 
 # Stands between the documents of a shard, so that no match runs from one into the next.
 _SEPARATOR = 0
@@ -78,12 +81,13 @@ def remove_repeated_passages(
         texts = _with_origin(docs)
         routes = stored(_routes(texts, min_words))
         involved = routes.select(F.explode(F.array("reader", "source")).alias("origin"))
-        texts = texts.join(stored(involved.distinct()), "origin", "semi").dropDuplicates(IDENTITY)
+        involved = stored(involved.distinct()).hint("merge")
+        texts = texts.join(involved, "origin", "semi").dropDuplicates(IDENTITY)
         texts = stored(texts.withColumn("bytes", F.octet_length("text")))
         routes = stored(_with_shard(routes, texts, broadcast_bytes))
-        found = _stream(texts.drop("bytes"), routes, min_words)
-        edges = F.flatten(F.collect_set(F.array("start", "end")))
-        return found.groupBy(*IDENTITY).agg(edges.alias("edges"))
+        edges = F.flatten(F.collect_set(F.array("start", "end"))).alias("edges")
+        with _broadcast_references(texts, routes, min_words) as shared:
+            return stored(_stream(texts, routes, shared, min_words).groupBy(*IDENTITY).agg(edges))
 
     result = "text string, n_words long, n_removed long, spans array<struct<start:long,end:long>>"
     rows = beside(docs, stored_result(docs.sparkSession, spans))
@@ -166,9 +170,12 @@ def _with_shard(routes: DataFrame, texts: DataFrame, broadcast_bytes: int) -> Da
     sizes = texts.groupBy(F.col("origin").alias("source")).agg(F.sum("bytes").alias("bytes"))
     demand = routes.groupBy("source").agg(F.count("*").alias("readers")).join(sizes, "source")
     demand = stored(demand.withColumn("copies", F.ceil(F.col("readers") / _READERS_PER_COPY)))
-    shards = 1 + demand.agg(sum_or_zero(F.col("bytes") * F.col("copies"))).first()[0] // _SHARD_BYTES
+    (total_bytes,) = demand.agg(sum_or_zero(F.col("bytes") * F.col("copies"))).first()
+    shards = 1 + total_bytes // _SHARD_BYTES
 
-    wanted = demand.orderBy(F.desc("readers"), "source").take(_MAX_BROADCAST_SOURCES)
+    # Each task nominates its own best sources, so their number is limited too.
+    by_demand = demand.coalesce(_NOMINATING_TASKS).orderBy(F.desc("readers"), "source")
+    wanted = by_demand.take(_MAX_BROADCAST_SOURCES)
     ends = [end for end in accumulate(row.bytes for row in wanted) if end <= broadcast_bytes]
     chosen = {
         "source": pa.array([row.source for row in wanted[: len(ends)]], pa.int64()),
@@ -180,7 +187,9 @@ def _with_shard(routes: DataFrame, texts: DataFrame, broadcast_bytes: int) -> Da
     return routes.select("reader", "source", F.coalesce("shard", hashed).alias("shard"))
 
 
-def _stream(texts: DataFrame, routes: DataFrame, min_words: int) -> DataFrame:
+def _stream(
+    texts: DataFrame, routes: DataFrame, shared: dict[int, Broadcast], min_words: int
+) -> DataFrame:
     """The spans of each reader that the automata of its shards know from an earlier place."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,34 +199,44 @@ def _stream(texts: DataFrame, routes: DataFrame, min_words: int) -> DataFrame:
                 reference = _reference(pa.Table.from_batches(rows), min_words)
                 continue
             if shard < 0:
-                reference = shared.value[shard]
+                reference = pickle.loads(zlib.decompress(shared[shard].value))
             for batch in sliced(rows):
                 yield _earlier_spans(reference, batch, min_words)
 
-    def role(column: str) -> DataFrame:
-        is_reader = F.lit(column == "reader").alias("is_reader")
-        return routes.select(F.col(column).alias("origin"), "shard", is_reader).distinct()
-
-    sources, readers, is_broadcast = role("source"), role("reader"), F.col("shard") < 0
-    shared = _broadcast_references(texts.join(sources.where(is_broadcast), "origin"), min_words)
+    is_broadcast = F.col("shard") < 0
+    members = _in_role(routes, "source").where(~is_broadcast).union(_in_role(routes, "reader"))
     return (
-        texts.join(sources.where(~is_broadcast).union(readers), "origin")
+        texts.join(members.hint("merge"), "origin")
         .repartition("shard", F.when(is_broadcast, F.col("origin")))
         .sortWithinPartitions("shard", "is_reader")
         .mapInArrow(match, "id long, digest long, start long, end long")
     )
 
 
-def _broadcast_references(sources: DataFrame, min_words: int) -> Broadcast:
-    """Build the shards' automata on the executors, and send all of them to each."""
+def _in_role(routes: DataFrame, role: str) -> DataFrame:
+    is_reader = F.lit(role == "reader").alias("is_reader")
+    return routes.select(F.col(role).alias("origin"), "shard", is_reader).distinct()
+
+
+@contextmanager
+def _broadcast_references(
+    texts: DataFrame, routes: DataFrame, min_words: int
+) -> Iterator[dict[int, Broadcast]]:
+    """Build the automata of the chosen shards on the executors, and broadcast them still packed."""
 
     def build(shard: pa.Table) -> pa.Table:
-        content = pickle.dumps(_reference(shard, min_words))
+        content = zlib.compress(pickle.dumps(_reference(shard, min_words)), level=1)
         return pa.table({"shard": shard["shard"][:1], "content": [content]})
 
-    built = sources.groupBy("shard").applyInArrow(build, "shard long, content binary").collect()
-    references = {shard: pickle.loads(content) for shard, content in built}
-    return sources.sparkSession.sparkContext.broadcast(references)
+    sources = texts.join(_in_role(routes, "source").where(F.col("shard") < 0), "origin")
+    built = stored(sources.groupBy("shard").applyInArrow(build, "shard long, content binary"))
+    context = texts.sparkSession.sparkContext
+    shared = {shard: context.broadcast(content) for shard, content in built.toLocalIterator()}
+    try:
+        yield shared
+    finally:
+        for reference in shared.values():
+            reference.destroy()
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
@@ -239,13 +258,14 @@ def _reference(sources: pa.Table, min_words: int) -> dict:
     sources = sources.sort_by([(name, "ascending") for name in _ORDER])
     words = words_of(sources["text"].combine_chunks())
     sequence = np.insert(words.hashes, words.bounds[1:], _SEPARATOR)
+    overlapping = {
+        start: sequence[start : start + _AUTOMATON_WORDS + min_words - 1]
+        for start in range(0, len(sequence), _AUTOMATON_WORDS)
+    }
     return {
         "documents": _order_keys(sources),
         "starts": words.bounds + np.arange(len(words.bounds)),
-        "automata": {
-            start: tuple(build_automaton(sequence[start : start + _AUTOMATON_WORDS + min_words - 1]))
-            for start in range(0, len(sequence), _AUTOMATON_WORDS)
-        },
+        "automata": {start: tuple(build_automaton(part)) for start, part in overlapping.items()},
     }
 
 
