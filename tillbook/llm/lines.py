@@ -1,6 +1,6 @@
 """Remove boilerplate: the lines that many documents have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import (
@@ -34,10 +34,16 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, min_length: in
         F.split(text_or_empty("row.text"), "\n").alias("lines"),
         F.coalesce("positions", F.array()).alias("positions"),
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
+
+    def reassembled(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "positions")
+        return F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
+
+    # As a lambda's argument the lines are split once. As a column, a later filter on the text
+    # would have Spark split them again for every position.
     return unpacked(
         rows,
-        text=F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n"),
+        text=F.transform(F.array("lines"), reassembled)[0],
         n_lines=F.size("lines").cast("long"),
         n_dropped=F.size("positions").cast("long"),
     )
