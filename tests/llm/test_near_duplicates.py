@@ -1,8 +1,12 @@
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, Writer, ascii_lower, by_id, frame, ngrams, words
+from tillbook.llm.arrays import binary_array
+from tillbook.llm.metric_join import _final_regions
 from tillbook.llm.near_duplicates import group_near_duplicates
 
 
@@ -32,13 +36,27 @@ def near_copies():
     return texts
 
 
-@pytest.mark.parametrize("n, percent, capacity", [(3, 90, 10**6), (3, 90, 6000), (5, 80, 20_000)])
+@pytest.mark.parametrize("n, percent, capacity", [(3, 90, 10**6), (3, 90, 12_000), (5, 80, 40_000)])
 def test_matches_brute_force_however_deep_the_regions_are_split(spark, n, percent, capacity):
     texts = near_copies()
     result = group_near_duplicates(frame(spark, texts), n, percent / 100, capacity)
     assert by_id(result, "n_shingles", "component_id", "n_links") == brute_force(texts, n, percent)
 
 
+def test_pivots_cut_a_chain_so_that_each_link_is_compared_exactly_once():
+    nodes = np.arange(600)
+    elements = binary_array((nodes[:, None] + np.arange(100)).ravel(), 100 * np.arange(601))
+    columns = {"region": 0 * nodes, "sides": 0 * nodes, "node": nodes, "weight": nodes**0}
+    compared = [
+        (first["node"], second["node"])
+        for region in _final_regions(pa.table(columns | {"elements": elements}), radius=0.1)
+        for first, second in combinations(region.sort_by("node").to_pylist(), 2)
+        if first["sides"] & second["sides"] == 0
+    ]
+    links = {(low, high) for low, high in combinations(range(600), 2) if high - low <= 5}
+    assert links <= set(compared) and len(compared) == len(set(compared)) < 600 * 599 / 4
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
     base = Writer().prose(24).split()
     texts = [" ".join(part) for part in (base[:12], base[:11], base[12:23], base[12:22])]

@@ -1,16 +1,19 @@
 """An exact self-join of sets under the Jaccard distance, by recursive Voronoi partitioning.
 
-A region that is too large for one task gets pivots, and each set goes to the cell of a pivot near
-it. By the triangle inequality, two sets in different cells can only link if both lie in a window
-along the border of those cells. So every cell becomes a region, every pair of facing windows
-becomes another, and these are split in turn until they are small enough to be joined outright
-(after Jacox and Samet, 2008). Each pair of sets is compared in at most one region.
+A region gets pivots, and each of its sets goes to the cell of the nearest. By the triangle
+inequality, two sets in different cells can only link if both lie in a window along the border of
+those cells. So every cell becomes a region, every pair of facing windows becomes another, and these
+are split in turn (after Jacox and Samet, 2008). No pair of sets is compared twice.
+
+Spark shuffles the levels whose regions are too large for one task. Below those the recursion goes
+on within the task, until a region is tiny or so tight that pivots no longer separate its sets.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
 from itertools import count
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +26,18 @@ from tillbook.llm.steps import stored
 from tillbook.operators.joins import lookup
 
 # A task joins a region of at most this many elements. A set counts as at least _LEAST_LOAD of
-# them, which also limits the number of sets and so the matrix of their intersections.
-REGION_CAPACITY = 1_500_000
-_LEAST_LOAD = 512
+# them, which also limits the number of sets.
+REGION_CAPACITY = 1_000_000
+_LEAST_LOAD = 1024
+
+# However long its sets are, a region of so few is not split.
+_TINY_REGION = 8
 
 _MAX_PIVOTS = 16
 
-# Near copies are all closest to the same, most central pivot. So a set picks by hash among the
-# pivots within this distance of its nearest, and the windows widen by as much. The slack doubles
-# with each level until cells are even, which ends the recursion whatever the data.
+# Near copies are all closest to the same, most central pivot. So where a region has to shrink to
+# fit a task, a set picks by hash among the pivots within this distance of its nearest, and the
+# windows widen by as much. The slack doubles with each level until the cells are even.
 _FIRST_SLACK = 0.15
 
 # Elements with more holders than this are counted by matrix products, the others pair by pair.
@@ -41,6 +47,7 @@ _MATRIX_COLUMNS = 1024
 # Two members of a region are compared unless their ``sides`` share a bit. A bit stands for one
 # side of one pair of windows; members on the same side meet in their own cell instead.
 _MEMBERS = "region long, sides long, node long, weight long, elements binary"
+_MAX_LEVELS = 31
 
 
 def join_within_regions(
@@ -54,16 +61,17 @@ def join_within_regions(
     """
 
     def join(members: pa.Table) -> pa.Table:
-        return _join_outright(members, threshold)
+        regions = _final_regions(members, radius)
+        return pa.concat_tables(_join_outright(region, threshold) for region in regions)
 
-    members = sets.withColumn("sides", F.lit(0).cast("long"))
-    small = reduce(DataFrame.unionByName, _small_regions(members, float(1 - threshold), capacity))
+    radius, members = float(1 - threshold), sets.withColumn("sides", F.lit(0).cast("long"))
+    small = reduce(DataFrame.unionByName, _small_regions(members, radius, capacity))
     return small.groupBy("region").applyInArrow(join, "node long, root long, linked_weight long")
 
 
 def _small_regions(members: DataFrame, radius: float, capacity: int) -> Iterator[DataFrame]:
-    # However long its sets are, a region of eight is small: splitting wouldn't shrink it.
-    load = F.least(F.greatest(F.length("elements") / 8, F.lit(_LEAST_LOAD)), F.lit(capacity / 8))
+    load = F.greatest(F.length("elements") / 8, F.lit(_LEAST_LOAD))
+    load = F.least(load, F.lit(capacity / _TINY_REGION))
     for level in count():
         loads = members.groupBy("region").agg((F.sum(load) / capacity).alias("overload"))
         large = stored(loads.where(F.col("overload") > 1))
@@ -76,12 +84,13 @@ def _small_regions(members: DataFrame, radius: float, capacity: int) -> Iterator
 
 def _split(members: DataFrame, radius: float, level: int) -> DataFrame:
     """Replace regions by their cells and windows. Each slice of a region gets its pivots."""
+    slack = _FIRST_SLACK * 2**level
 
     def dealt(ways: Column, purpose: str) -> Column:
         return F.pmod(F.xxhash64("node", F.lit(level), F.lit(purpose)), ways).alias(purpose)
 
     def assign(sets: pa.Table, pivots: pa.Table) -> pa.Table:
-        return _assign(sets, pivots.sort_by("cell"), radius, level)
+        return _assign(sets, pivots.sort_by("cell")["pivot"], radius, slack, level)
 
     # A pair of windows can be as large as two cells, and a slice is copied once per cell at most.
     cells = F.least(F.ceil(3 * F.col("overload")), F.lit(_MAX_PIVOTS))
@@ -97,10 +106,28 @@ def _split(members: DataFrame, radius: float, level: int) -> DataFrame:
     return with_pivots.applyInArrow(assign, _MEMBERS)
 
 
-def _assign(members: pa.Table, pivots: pa.Table, radius: float, level: int) -> pa.Table:
+def _final_regions(members: pa.Table, radius: float) -> Iterator[pa.Table]:
+    """Split a region within its task, for as long as that saves a quarter of the comparisons."""
+    level = (int(members["sides"].to_numpy().max()).bit_length() + 1) // 2
+    if len(members) > _TINY_REGION and level < _MAX_LEVELS:
+        by_hash = np.argsort(mix(members["node"].to_numpy().view(np.uint64) ^ len(members)))
+        pivots = members["elements"].take(by_hash[: min(isqrt(len(members)), _MAX_PIVOTS)])
+        # Pivots close to each other would have all their sets in their windows.
+        is_close = np.tril(_distances(pivots, pivots) <= 3 * radius, -1)
+        placed = _assign(members, pivots.filter(~is_close.any(axis=1)), radius, 0, level)
+        names, sizes = np.unique(placed["region"].to_numpy(), return_counts=True)
+        if sizes @ sizes <= 0.75 * len(members) ** 2:
+            for name in names:
+                yield from _final_regions(placed.filter(pc.equal(placed["region"], name)), radius)
+            return
+    yield members
+
+
+def _assign(
+    members: pa.Table, pivots: pa.ChunkedArray, radius: float, slack: float, level: int
+) -> pa.Table:
     """A row for each member's cell, and one for each window of that cell in which it lies."""
-    distances = _distances(members["elements"], pivots["pivot"])
-    slack = _FIRST_SLACK * 2**level
+    distances = _distances(members["elements"], pivots)
     region, sides, node = (members[name].to_numpy() for name in ("region", "sides", "node"))
 
     seeds = mix(node.view(np.uint64) + mix(region.view(np.uint64)))
