@@ -1,5 +1,6 @@
 """Every job that has a SQL statement returns exactly the statement's columns and rows."""
 
+import inspect
 import re
 from functools import partial
 
@@ -13,13 +14,16 @@ from tillbook.statements import statement_of
 
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if statement_of(job)])
 def test_on_sample_messy_and_empty_tables(job, spark, sample_data, messy_shop, empty_shop):
+    # Loads take their batches together here, and one by one in the tests of stops and late rows.
+    options = {"at_once": True} if "at_once" in inspect.signature(job).parameters else {}
+
     def check(folder, settings: dict) -> None:
         # The cases run side by side, so each needs a session for its own views and settings.
         session = spark.newSession()
         for key, value in settings.items():
             session.conf.set(key, value)
         try:
-            result = job(session, str(folder))
+            result = job(session, str(folder), **options)
             assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
             assert_matches_sql(result, statement_of(job), folder)
         except Exception as error:

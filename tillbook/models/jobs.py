@@ -12,6 +12,7 @@ from tillbook.functions.tags import PII, drop_tagged
 from tillbook.models import dimensions, items, marts
 from tillbook.models.staging import Staged
 from tillbook.operators.joins import pair_join
+from tillbook.operators.skew import reusable
 from tillbook.periods import YEAR_END_CLOSE
 from tillbook.plans.project import Project
 from tillbook.plans.shop import shop_models
@@ -155,7 +156,7 @@ def join_orders_items(spark: SparkSession, location: Location) -> DataFrame:
     placed = staged.orders.select("order_id", "customer_id", "ordered_at", "order_total")
     enriched = items.int_order_items(staged.items, staged.orders, staged.products, staged.supplies)
     sold = enriched.select("order_item_id", "order_id", "product_id", "product_price")
-    return pair_join(placed, sold, "order_id")
+    return pair_join(placed, reusable(sold), "order_id")
 
 
 def marts_from_declared_sources(spark: SparkSession, location: Location) -> DataFrame:

@@ -9,6 +9,8 @@ WITH lifetime AS (
         sum(try_cast(o_totalprice::VARCHAR AS DECIMAL(18, 2))) AS totals
     FROM orders
     LEFT JOIN lineitem ON l_orderkey = o_orderkey
+    -- As in the enriched items, a repeated order key repeats its lines.
+    LEFT JOIN (SELECT o_orderkey AS repeated_key FROM orders) ON repeated_key = l_orderkey
     LEFT JOIN part ON p_partkey = l_partkey
     GROUP BY o_custkey
 )

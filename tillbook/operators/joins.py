@@ -163,16 +163,12 @@ def _salted_join(
     def with_left_dealt(rows: DataFrame, partners: DataFrame) -> DataFrame:
         if not left_hot:
             return _join(rows, partners, keys, how)
-        # Spark pushes no filter through the salt, so only the rows that need it get one.
-        has_key, is_hot = filled(*keys), left_hot.is_hot
-        parts = [_join(rows.where(has_key & ~is_hot), partners, keys, how)]
-        if how == "left":
-            parts.append(_join(rows.where(~has_key), partners.limit(0), keys, how))
-        if not left_hot.only_null:
-            hot_rows = dealt(rows.where(has_key & is_hot), left_hot)
-            hot_partners = copied(partners.where(is_hot), left_hot)
-            parts.append(_join(hot_rows, hot_partners, salted_keys, how).drop("_salt"))
-        return reduce(DataFrame.union, parts)
+        if left_hot.only_null:
+            # Spark pushes no filter through a salt, and rows without a key can do without one.
+            keyless = _join(rows.where(~filled(*keys)), partners.limit(0), keys, how)
+            return _join(rows.where(filled(*keys)), partners, keys, how).union(keyless)
+        salted = _join(dealt(rows, left_hot), copied(partners, left_hot), salted_keys, how)
+        return salted.drop("_salt")
 
     if not right_hot:
         return with_left_dealt(left, right)

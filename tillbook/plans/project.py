@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.incremental.model import run_incremental
-from tillbook.operators.skew import sampling_once
+from tillbook.operators.skew import reusable, sampling_once
 from tillbook.quality.checks import key_failures
 from tillbook.sources import Location, Sources
 from tillbook.storage import materialize, target_or_scratch
@@ -168,7 +168,7 @@ class Project:
         for model in dependants:
             inputs = [*map(raw.get, model.sources), *map((self._built | tried).get, model.inputs)]
             rows = model.build(*inputs, *[None] * (model.materialization == "incremental"))
-            tried[model.name] = self._named(rows, f"trial_{model.name}")
+            tried[model.name] = self._named(reusable(rows), f"trial_{model.name}")
         return tried
 
     def refresh(self) -> None:

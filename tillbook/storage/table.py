@@ -172,7 +172,7 @@ class Table:
         stored = self.read()
         if not pointer.by_month or is_small(stored):
             merged = upsert(stored, rows, self.keys, replaced)
-            return self._write(merged, pointer.by_month, [], progress)
+            return self._write(merged, self._by_month or pointer.by_month, [], progress)
         with scratch_scope():
             replaced = materialize(replaced.distinct())
             losing = matching(self.scan().select(*self.keys, MONTH), replaced, nulls_match=True)
