@@ -16,9 +16,9 @@ from tillbook.operators.joins import lookup
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# The logarithms of the keys are cut into bands this narrow. No band is expected to hold more than
-# a 10,000th of a source's documents.
-_BANDS_PER_UNIT = 4096
+# The logarithms of the keys are cut into coarse bands, and one of those into fine bands. A fine
+# band is not expected to hold more than a 10,000th of a source's documents.
+_BANDS_PER_UNIT = (16, 4096)
 
 _LEAST_QUALITY, _GREATEST_QUALITY = 1e-300, 1e300
 
@@ -133,8 +133,8 @@ def _targets(keys: DataFrame, weights: Weights, budget: float, max_epochs: float
 def _cutoffs(keys: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source, the key below which its documents fill the remainder.
 
-    The prefix sum runs over the totals of narrow bands of keys, and then over the documents of
-    the one band in which the remainder ends. So no task sorts a whole source.
+    The prefix sum runs over the totals of ever narrower bands of keys, and then over the documents
+    of the one band in which the remainder ends. So no task sorts a whole source.
     """
 
     def with_size_before(rows: DataFrame, order: str, *carried: str) -> DataFrame:
@@ -143,16 +143,19 @@ def _cutoffs(keys: DataFrame, targets: DataFrame) -> DataFrame:
             F.sum("size").alias("own"), (through - F.sum("size")).alias("before")
         )
 
-    keys = keys.withColumn("band", F.floor(F.col("key") * _BANDS_PER_UNIT))
-    left = F.col("remainder") - F.col("before")
-    last_bands = stored(
-        lookup(with_size_before(keys, "band"), targets, "source", "inner", nulls_match=True)
-        .where((left >= 0) & (left < F.col("own")))
-        .select("source", "band", left.alias("remainder"))
-    )
-    undecided = lookup(keys, last_bands, ["source", "band"], "inner", nulls_match=True)
+    left, undecided = F.col("remainder") - F.col("before"), keys
+    remainders = targets.select("source", "remainder")
+    for bands_per_unit in _BANDS_PER_UNIT:
+        banded = undecided.drop("remainder").withColumn("band", F.floor(keys.key * bands_per_unit))
+        last_bands = stored(
+            lookup(with_size_before(banded, "band"), remainders, "source", nulls_match=True)
+            .where((left >= 0) & (left < F.col("own")))
+            .select("source", "band", left.alias("remainder"))
+        )
+        undecided = lookup(banded, last_bands, ["source", "band"], "inner", nulls_match=True)
+        remainders = last_bands.drop("band")
     first_left_out = F.min(F.when(left < F.col("own") / 2, F.col("key")))
-    end_of_band = (F.max("band") + 1) / _BANDS_PER_UNIT
+    end_of_band = (F.max("band") + 1) / bands_per_unit
     return (
         with_size_before(undecided, "key", "band", "remainder")
         .groupBy("source")
