@@ -43,12 +43,12 @@ def in_two_batches(shop: dict) -> dict:
 @pytest.mark.parametrize(
     "job, commits_before_the_stop",
     [
-        (jobs.incremental_keyed_load, 3),
-        (jobs.incremental_upsert_orders, 4),
-        (jobs.incremental_fct_orders, 10),
-        (jobs.incremental_dim_customers, 13),
-        (jobs.incremental_price_changes, 14),
-        (jobs.incremental_deletes, 26),
+        (jobs.incremental_keyed_load, 2),
+        (jobs.incremental_upsert_orders, 3),
+        (jobs.incremental_fct_orders, 7),
+        (jobs.incremental_dim_customers, 11),
+        (jobs.incremental_price_changes, 12),
+        (jobs.incremental_deletes, 21),
         (jobs.order_version_history, 3),
         (jobs.restate_monthly_sales, 2),
     ],
