@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import mix
+from tillbook.llm.arrays import run_starts
 from tillbook.llm.documents import IDENTITY, beside, unpacked
 from tillbook.llm.ngrams import chunked, count_ngrams, with_counts
 from tillbook.llm.steps import stored_result
@@ -64,13 +64,15 @@ def _log_scores(
     owners = words.owners
 
     def counts_of(n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each n-gram, and for every word the count of the n-gram it starts."""
         firsts, hashes = words.ngrams(n)
-        counts = counts_by_order[n - 1][np.unique(hashes, return_inverse=True)[1]]
-        if leave_out:
-            known = np.flatnonzero(counts)
-            in_document = hashes[known] ^ mix(owners[firsts[known]].view(np.uint64))
-            _, inverse, own = np.unique(in_document, return_inverse=True, return_counts=True)
-            counts[known] -= own[inverse]
+        order = np.argsort(hashes)
+        # In the order of n-gram and then place, a document's uses of an n-gram form one run.
+        uses = np.sort((np.cumsum(run_starts(hashes[order])) - 1) << 32 | firsts[order])
+        numbers, places = uses >> 32, uses & 0xFFFFFFFF
+        own = np.diff(np.flatnonzero(run_starts(numbers, owners[places])), append=len(uses))
+        counts = np.zeros(len(owners), np.int64)
+        counts[places] = counts_by_order[n - 1][numbers] - leave_out * np.repeat(own, own)
         return firsts, counts
 
     _, contexts = counts_of(1)
@@ -78,9 +80,9 @@ def _log_scores(
     scores = np.maximum(contexts, backoff) / (other_words + 1)[owners]
     for n in range(2, len(counts_by_order) + 1):
         firsts, counts = counts_of(n)
-        lasts = firsts + n - 1
-        relative = counts / np.maximum(contexts[firsts], 1)
-        scores[lasts] = np.where(counts > 0, relative, backoff * scores[lasts])
-        contexts[firsts] = counts
+        known = np.flatnonzero(counts > 0)
+        scores[firsts + n - 1] *= backoff
+        scores[known + n - 1] = counts[known] / np.maximum(contexts[known], 1)
+        contexts = counts
     log_scores = np.bincount(owners, np.log10(scores), len(words.sizes)).astype(np.float64)
     return {"n_words": words.sizes, "log_score": log_scores}
