@@ -34,13 +34,13 @@ def brute_force(text, items, criteria=Criteria()):
     leaks = []
     for item_id, item in enumerate(map(terms, items)):
         matches, own = [], Counter(ngrams(item, 3))
-        for start, window in enumerate(ngrams(terms(text), len(item))):
+        for start, window in enumerate(ngrams(terms(text), len(item)) or [terms(text)]):
             other = Counter(ngrams(window, 3))
             if len(item) >= criteria.min_terms and own & other:
                 similarity = weighed(own & other) / weighed(own | other)
                 distance = sum((sum(map(votes, item)) > 0) != (sum(map(votes, window)) > 0))
                 if similarity >= criteria.similarity and distance <= criteria.radius:
-                    matches.append((item_id, start, start + len(item), similarity))
+                    matches.append((item_id, start, start + len(window), similarity))
         leaks += sorted(matches, key=lambda match: -match[3])[:1]
     return leaks
 
@@ -61,6 +61,7 @@ def test_matches_brute_force_with_one_shard_or_several(spark, broadcast_bytes):
     ]
     halves = long_items[4].split()
     texts += [" ".join(halves[:20]), " ".join(halves[20:]), " ".join(long_items * 2), *ODD_TEXTS]
+    texts += [" ".join(item.split()[cut:]) for item in long_items for cut in (1, 2, 6, 12)]
     docs, benchmark = frame(spark, texts), benchmark_of(spark, items)
     result = find_leaks(docs, benchmark, broadcast_bytes=broadcast_bytes)
     assert by_id(result, "leaks") == [brute_force(text, items) for text in texts]
@@ -77,6 +78,15 @@ def test_restyled_and_edited_items_are_caught_and_clean_documents_are_not(spark)
     assert all(flags[:40]) and sum(flags[40:80]) >= 39 and not any(flags[80:])
 
 
+def test_a_document_that_is_an_item_with_a_word_left_out_is_caught(spark):
+    writer = Writer()
+    items = [writer.prose(size) for size in range(30, 60)]
+    texts = [" ".join(item.split()[:10] + item.split()[11:]) for item in items]
+    result = find_leaks(frame(spark, texts), benchmark_of(spark, items))
+    spans = [[leak[:3] for leak in leaks] for leaks in by_id(result, "leaks")]
+    assert spans == [[(number, 0, len(text.split()))] for number, text in enumerate(texts)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     result = find_leaks(frame(spark, ODD_TEXTS), benchmark_of(spark, []))
     assert not any(by_id(result, "contaminated"))

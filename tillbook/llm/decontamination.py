@@ -60,7 +60,8 @@ def find_leaks(
 
     Texts are compared as lower-cased terms, so case, punctuation and spacing don't matter. A leak
     names the item, and the ``start``, exclusive ``end`` and ``similarity`` of its best window, the
-    first in a tie. Null and empty texts match nothing. Items with equal texts go by their least id.
+    first in a tie. A text that is shorter than an item is a single window for it. Null and empty
+    texts match nothing. Items with equal texts go by their least id.
 
     A benchmark of up to ``broadcast_bytes`` is broadcast, and the documents aren't shuffled. A
     larger one is taken in shards of about that size, with one pass over the documents for each.
@@ -110,14 +111,22 @@ class _Shingled:
         self.shingles[self.firsts] = hashes
         self.weights[self.firsts] = running[self.firsts + SHINGLE_TERMS] - running[self.firsts]
 
+    def owners_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.terms.bounds, places, "right") - 1
+
+    def fitted(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The sizes of windows that stop where their text does."""
+        return np.minimum(sizes, self.terms.bounds[self.owners_of(starts) + 1] - starts)
+
     def fingerprints(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        sizes = self.fitted(starts, sizes)
         windows, steps = spread(sizes)
         places = starts[windows] + steps
         return fingerprints(self.terms.hashes[places], self.term_weights[places], bounds_of(sizes))
 
     def shingles_in(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each shingle of each window: the window, a hash of both, and the weight."""
-        windows, steps = spread(sizes - SHINGLE_TERMS + 1)
+        windows, steps = spread(self.fitted(starts, sizes) - SHINGLE_TERMS + 1)
         places = starts[windows] + steps
         return windows, self.shingles[places] ^ mix(windows.view(np.uint64)), self.weights[places]
 
@@ -159,14 +168,14 @@ class _ItemIndex:
             ]
 
         starts, items, similarities = map(np.concatenate, zip(*found))
-        owners = np.searchsorted(text.terms.bounds, starts, "right") - 1
+        owners, sizes = text.owners_of(starts), text.fitted(starts, self._sizes[items])
         order = np.lexsort((starts, -similarities, items, owners))
         best = order[run_starts(owners[order], items[order])]
         starts, items = starts[best] - text.terms.bounds[owners[best]], items[best]
         leaks = struct_array(
             item_id=self._ids.take(items),
             start=starts,
-            end=starts + self._sizes[items],
+            end=starts + sizes[best],
             similarity=similarities[best],
         )
         return list_array(leaks, bounds_of(np.bincount(owners[best], minlength=len(texts))))
@@ -190,22 +199,23 @@ class _ItemIndex:
         firsts, steps = spread(room_before * may_be_first)
         starts, sizes = places[firsts] - steps, sizes[firsts]
 
-        following = np.searchsorted(text.terms.bounds, places[firsts], "right")
-        text_starts, text_ends = text.terms.bounds[following - 1], text.terms.bounds[following]
-        fits = (starts >= text_starts) & (starts + sizes <= text_ends)
+        owners = text.owners_of(places[firsts])
+        text_starts, text_ends = text.terms.bounds[owners], text.terms.bounds[owners + 1]
+        fits = (starts >= text_starts) & (starts <= np.maximum(text_ends - sizes, text_starts))
         return starts[fits], sizes[fits]
 
     def _verified(self, text: _Shingled, starts: np.ndarray, items: np.ndarray) -> tuple:
         """The candidate pairs that are similar enough, as starts, items and similarities."""
         sizes = self._sizes[items]
         pairs, keys, weights = text.shingles_in(starts, sizes)
-        _, item_keys, item_weights = self._text.shingles_in(self._starts[items], sizes)
+        item_pairs, item_keys, item_weights = self._text.shingles_in(self._starts[items], sizes)
         _, firsts, inverse = np.unique(
             np.concatenate([keys, item_keys]), return_index=True, return_inverse=True
         )
-        surplus = np.bincount(inverse, np.concatenate([weights, -item_weights]))
-        differing = np.bincount(np.tile(pairs, 2)[firsts], np.abs(surplus))
-        total = np.bincount(pairs, weights + item_weights)
+        pairs = np.concatenate([pairs, item_pairs])
+        signed = np.concatenate([weights, -item_weights])
+        differing = np.bincount(pairs[firsts], np.abs(np.bincount(inverse, signed)))
+        total = np.bincount(pairs, np.abs(signed))
         similarities = (total - differing) / (total + differing)
         passes = similarities >= self._criteria.similarity
         return starts[passes], items[passes], similarities[passes]
