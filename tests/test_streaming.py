@@ -90,6 +90,21 @@ def test_a_running_stream_reports_violations_as_they_arrive(spark, tmp_path, tar
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_clean_micro_batch_rewrites_no_violation_and_is_remembered(spark, tmp_path, target):
+    deliver(tmp_path, "orders", [order("o1"), order("o1")])
+    jobs.stream_key_checks(spark, tmp_path, target)
+    table = KeyChecks(spark, target).output
+    folders = table.live_folders()
+
+    deliver(tmp_path, "orders", [order("o2")])
+    jobs.stream_key_checks(spark, tmp_path, target)
+    assert (table.live_folders(), table.progress) == (folders, 1)
+
+    deliver(tmp_path, "orders", [order("o2")])
+    violations = jobs.stream_key_checks(spark, tmp_path, target)
+    assert_rows(violations, [("unique", "o1", 2), ("unique", "o2", 2)])
+
+
 def test_a_file_that_was_written_long_ago_is_still_taken_in(spark, tmp_path, target):
     deliver(tmp_path, "orders", [order("o1")])
     jobs.stream_key_checks(spark, tmp_path, target)

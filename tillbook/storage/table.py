@@ -13,7 +13,7 @@ writer at a time.
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -188,6 +188,11 @@ class Table:
         kept = sorted(set(pointer.folders) - set(self._folders_of(months)))
         self._write(self._in_order(rows), pointer.by_month, kept, progress)
 
+    def record(self, progress: Any) -> None:
+        """Note the progress of a batch that changed no row. No data is rewritten."""
+        pointer = self._latest()
+        self._publish(replace(pointer, number=pointer.number + 1, progress=progress))
+
     def _folders_of(self, months: Sequence[date | None]) -> list[str]:
         endings = tuple(f"/{MONTH}={month or _NULL_PARTITION}" for month in months)
         return [folder for folder in self._latest().folders if folder.endswith(endings)]
@@ -254,9 +259,13 @@ class Table:
         pointer = _Pointer(number, rows.schema.jsonValue(), kept + written, by_month, progress)
         if audit:
             audit(self._rows(pointer, written))
-        self._pointers.publish_text(_file_name(number), json.dumps(asdict(pointer)))
+        self._publish(pointer, written)
+
+    def _publish(self, pointer: _Pointer, written: Sequence[str] = ()) -> None:
+        self._pointers.publish_text(_file_name(pointer.number), json.dumps(asdict(pointer)))
         self._seen = pointer
-        self._made |= dict.fromkeys((self._made.keys() & kept) | {*written}, number)
+        own = (self._made.keys() & pointer.folders) | {*written}
+        self._made |= dict.fromkeys(own, pointer.number)
 
 
 def _file_name(number: int) -> str:

@@ -42,11 +42,18 @@ class Sink(Table):
             self.append(rows, epoch)
 
     def upsert_once(self, rows: DataFrame, epoch: int, cleared: DataFrame | None = None) -> None:
-        """The keys in ``cleared`` lose their stored rows even if ``rows`` bring none for them."""
-        if not self.has_epoch(epoch):
-            rows = materialize(rows) if self.exists() else rows
-            named = [frame.select(self.keys) for frame in (rows, cleared) if frame is not None]
-            self.upsert(rows, epoch, stacked(named))
+        """The keys in ``cleared`` lose their stored rows even if ``rows`` bring none for them.
+
+        Most micro-batches bring nothing for a table of exceptions, and then it is not even read.
+        """
+        if self.has_epoch(epoch):
+            return
+        rows = materialize(rows) if self.exists() else rows
+        named = stacked(frame.select(self.keys) for frame in (rows, cleared) if frame is not None)
+        if self.exists() and named.isEmpty():
+            self.record(epoch)
+        else:
+            self.upsert(rows, epoch, named)
 
 
 class StreamJob(ABC):
