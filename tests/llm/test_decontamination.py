@@ -1,6 +1,5 @@
 import re
 from collections import Counter
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,19 +8,12 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, frame, ngrams
 from tillbook.llm.decontamination import MAX_TERM_WEIGHT, Criteria, find_leaks
 from tillbook.llm.simhash import HammingIndex
-from tillbook.llm.words import words_of
 
 
 def weight(*terms):
     return sum(min(len(term.encode()), MAX_TERM_WEIGHT) for term in terms)
 
 
-@cache
-def votes(term):
-    hashed = int(words_of(pa.array([term])).hashes[0])
-    return weight(term) * np.array([2 * (hashed >> bit & 1) - 1 for bit in range(64)])
-
-
 def brute_force(text, items, criteria=Criteria()):
     """Compare every window with every item."""
 
@@ -38,8 +30,7 @@ def brute_force(text, items, criteria=Criteria()):
             other = Counter(ngrams(window, 3))
             if len(item) >= criteria.min_terms and own & other:
                 similarity = weighed(own & other) / weighed(own | other)
-                distance = sum((sum(map(votes, item)) > 0) != (sum(map(votes, window)) > 0))
-                if similarity >= criteria.similarity and distance <= criteria.radius:
+                if similarity >= criteria.similarity:
                     matches.append((item_id, start, start + len(window), similarity))
         leaks += sorted(matches, key=lambda match: -match[3])[:1]
     return leaks
@@ -87,6 +78,18 @@ def test_a_document_that_is_an_item_with_a_word_left_out_is_caught(spark):
     assert spans == [[(number, 0, len(text.split()))] for number, text in enumerate(texts)]
 
 
+@pytest.mark.parametrize("criteria", [Criteria(), Criteria(radius=0)])
+def test_partial_copies_are_caught_however_far_their_fingerprints_are(spark, criteria):
+    writer = Writer()
+    items = [writer.prose(40) for _ in range(50)]
+    items += [writer.edited(item, 3) for item in items[:10]]
+    passages = [" ".join(item.split()[:30]) for item in items] + items[:10]
+    texts = [f"{writer.prose(15)} {passage} {writer.prose(15)}" for passage in passages]
+    texts += [f"{passage} {writer.prose(15)}" for passage in passages]
+    result = find_leaks(frame(spark, texts), benchmark_of(spark, items), criteria)
+    assert by_id(result, "leaks") == [brute_force(text, items) for text in texts]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     result = find_leaks(frame(spark, ODD_TEXTS), benchmark_of(spark, []))
     assert not any(by_id(result, "contaminated"))

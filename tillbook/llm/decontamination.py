@@ -1,11 +1,12 @@
 """Find the documents that contain a benchmark item, word for word or slightly changed.
 
-Every window of a document that has the length of an item is a candidate for it if their SimHash
-fingerprints are within a Hamming radius. Candidates are then verified by the exact weighted
-Jaccard similarity of their shingles. Windows that provably fail that test, because too few of
-their shingles occur in any item of their length, are spared the fingerprint.
+Every window of a document that has the length of an item is a candidate for it, and is verified by
+the exact weighted Jaccard similarity of their shingles. Pairs whose SimHash fingerprints are within
+a Hamming radius go first. A partial copy can lie at any distance, so all others follow, unless too
+few of their shingles occur in the item for them to pass, or to match a window already verified.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,7 +44,10 @@ _LEAKS = "array<struct<item_id: long, start: long, end: long, similarity: double
 
 @dataclass(frozen=True)
 class Criteria:
-    """When a window counts as a copy of an item. Items of fewer terms are no evidence of a leak."""
+    """When a window counts as a copy of an item. Items of fewer terms are no evidence of a leak.
+
+    The ``radius`` only says which windows are verified first. No result depends on it.
+    """
 
     similarity: float = 0.5
     radius: int = 14
@@ -124,10 +128,14 @@ class _Shingled:
         places = starts[windows] + steps
         return fingerprints(self.terms.hashes[places], self.term_weights[places], bounds_of(sizes))
 
+    def places_in(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each shingle of each window: the window, and the place of its first term."""
+        windows, steps = spread(self.fitted(starts, sizes) - SHINGLE_TERMS + 1)
+        return windows, starts[windows] + steps
+
     def shingles_in(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each shingle of each window: the window, a hash of both, and the weight."""
-        windows, steps = spread(self.fitted(starts, sizes) - SHINGLE_TERMS + 1)
-        places = starts[windows] + steps
+        windows, places = self.places_in(starts, sizes)
         return windows, self.shingles[places] ^ mix(windows.view(np.uint64)), self.weights[places]
 
 
@@ -140,6 +148,8 @@ class _ItemIndex:
         is_usable = terms.sizes >= max(criteria.min_terms, SHINGLE_TERMS)
         self._ids = items["item_id"].combine_chunks().filter(is_usable)
         self._starts, self._sizes = terms.bounds[:-1][is_usable], terms.sizes[is_usable]
+        weights = sums(self._text.weights, terms.bounds)
+        self._weights = weights[is_usable]
         prints = np.zeros(len(self._sizes), np.uint64)
         for some in slices(self._sizes, _TERMS_AT_ONCE):
             prints[some] = self._text.fingerprints(self._starts[some], self._sizes[some])
@@ -153,19 +163,21 @@ class _ItemIndex:
         self._shingles, self._shingle_sizes = shingles[order], sizes[order]
         self._filter = hash_filter(self._shingles)
         self._least_weights = np.full(terms.sizes.max(initial=0) + 1, np.inf)
-        np.minimum.at(self._least_weights, terms.sizes, sums(self._text.weights, terms.bounds))
+        np.minimum.at(self._least_weights, terms.sizes, weights)
+
+        # The items that hold each shingle, under a key of the shingle and their size.
+        holders, places = self._text.places_in(self._starts, self._sizes)
+        keys = self._text.shingles[places] ^ mix(self._sizes[holders].view(np.uint64))
+        order = np.lexsort((holders, keys))
+        order = order[run_starts(keys[order], holders[order])]
+        self._keys, self._holders = keys[order], holders[order]
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         text = _Shingled(texts)
         starts, sizes = self._possible_windows(text)
         found = [(starts[:0], starts[:0], np.zeros(0))]
         for some in slices(sizes, _TERMS_AT_ONCE):
-            prints = text.fingerprints(starts[some], sizes[some])
-            windows, items = self._index.search(prints, sizes[some])
-            found += [
-                self._verified(text, starts[some][windows[pairs]], items[pairs])
-                for pairs in slices(self._sizes[items], _TERMS_AT_ONCE)
-            ]
+            found += self._copies(text, starts[some], sizes[some])
 
         starts, items, similarities = map(np.concatenate, zip(*found))
         owners, sizes = text.owners_of(starts), text.fitted(starts, self._sizes[items])
@@ -204,8 +216,52 @@ class _ItemIndex:
         fits = (starts >= text_starts) & (starts <= np.maximum(text_ends - sizes, text_starts))
         return starts[fits], sizes[fits]
 
+    def _copies(self, text: _Shingled, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+        """Verified pairs of these windows, among them the best for each text and item."""
+
+        def keys_of(starts: np.ndarray, items: np.ndarray) -> np.ndarray:
+            return text.owners_of(starts) * len(self._sizes) + items
+
+        windows, items = self._index.search(text.fingerprints(starts, sizes), sizes)
+        near_starts, items, similarities = self._verified(text, starts[windows], items)
+        yield near_starts, items, similarities
+        keys = keys_of(near_starts, items)
+        order = np.lexsort((-similarities, keys))
+        best = order[run_starts(keys[order])]
+
+        for windows, items, ceilings in self._overlaps(text, starts, sizes):
+            rivals, known = equal_pairs(keys_of(starts[windows], items), keys[best])
+            may_win = np.ones(len(items), bool)
+            may_win[rivals] = ceilings[rivals] >= similarities[best[known]]
+            yield self._verified(text, starts[windows[may_win]], items[may_win])
+
+    def _overlaps(self, text: _Shingled, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+        """All pairs of a window and an item that might pass, with a ceiling on their similarity.
+
+        The ceiling is the weight of the window's shingles that the item has, over the item's.
+        """
+        windows, places = text.places_in(starts, sizes)
+        keys = text.shingles[places] ^ mix(sizes[windows].view(np.uint64))
+        n_holders = self._keys.searchsorted(keys, "right") - self._keys.searchsorted(keys)
+        bounds = bounds_of(np.bincount(windows))
+        for some in slices(sums(n_holders, bounds), _TERMS_AT_ONCE):
+            found, postings = equal_pairs(keys[bounds[some.start] : bounds[some.stop]], self._keys)
+            found += bounds[some.start]
+            pairs = windows[found] * len(self._sizes) + self._holders[postings]
+            pairs, inverse = np.unique(pairs, return_inverse=True)
+            paired, items = np.divmod(pairs, len(self._sizes))
+            ceilings = np.bincount(inverse, text.weights[places[found]]) / self._weights[items]
+            may_pass = ceilings >= self._criteria.similarity
+            yield paired[may_pass], items[may_pass], ceilings[may_pass]
+
     def _verified(self, text: _Shingled, starts: np.ndarray, items: np.ndarray) -> tuple:
         """The candidate pairs that are similar enough, as starts, items and similarities."""
+        found = [(starts[:0], items[:0], np.zeros(0))]
+        for some in slices(self._sizes[items], _TERMS_AT_ONCE):
+            found.append(self._verified_slice(text, starts[some], items[some]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _verified_slice(self, text: _Shingled, starts: np.ndarray, items: np.ndarray) -> tuple:
         sizes = self._sizes[items]
         pairs, keys, weights = text.shingles_in(starts, sizes)
         item_pairs, item_keys, item_weights = self._text.shingles_in(self._starts[items], sizes)
