@@ -44,3 +44,53 @@ def test_edits_several_notices_and_clean_texts(spark):
     assert found[0] == [("MIT", pytest.approx(dice(edited, TEMPLATES[0][1])))]
     assert found[1] == [("Apache-2.0", 1.0), ("CC-BY-NC-4.0", 1.0)]
     assert not any(found[2:])
+
+
+def with_holder(name, holder):
+    return re.sub("(?i)the copyright holders?", holder, dict(TEMPLATES[:3])[name])
+
+
+def test_a_long_holder_name_does_not_split_an_embedded_notice(spark):
+    # The holders are made up for the test.
+    writer = Writer()
+    holders = ["Acme Data Systems Inc.", "the University of Nowhere, Elsewhere", writer.prose(12)]
+    cases = [(name, text, holder) for name, text in TEMPLATES[1:3] for holder in holders]
+    texts = [
+        f"{writer.prose(300)} {with_holder(name, holder)} {writer.prose(300)}"
+        for name, _, holder in cases
+    ]
+    assert by_id(scan_licenses(frame(spark, texts)), "licenses") == [
+        [(name, pytest.approx(dice(with_holder(name, holder), text)))]
+        for name, text, holder in cases
+    ]
+
+
+def test_adjacent_repeated_and_nested_notices_are_told_apart(spark):
+    writer = Writer()
+    cases = [({a, b}, f"{one} {other}") for a, one in TEMPLATES[:12] for b, other in TEMPLATES[:12]]
+    # The holder is made up for the test.
+    cases.append(({"BSD-3-Clause"}, with_holder("BSD-3-Clause", "Acme Data Systems Inc.") * 3))
+    nested = TEMPLATES[0][1].replace("The above", "SPDX-License-Identifier: GPL-3.0 The above")
+    cases.append(({"MIT", "GPL-3.0"}, nested))
+    texts = [f"{writer.prose(300)} {notices} {writer.prose(300)}" for _, notices in cases]
+    found = by_id(scan_licenses(frame(spark, texts)), "licenses")
+    assert [{name for name, _ in matches} for matches in found] == [names for names, _ in cases]
+
+
+def test_a_text_matches_exactly_if_one_of_its_passages_does(spark):
+    writer = Writer(vocabulary=6)
+    template = writer.prose(14)
+    texts = [
+        f"{writer.prose(6)} {writer.edited(template, number % 5)} {writer.prose(6)}"
+        for number in range(150)
+    ]
+    expected = [
+        any(
+            dice(" ".join(passage), template) >= 0.85
+            for size in range(2, 27)
+            for passage in ngrams(text.split(), size)
+        )
+        for text in texts
+    ]
+    found = by_id(scan_licenses(frame(spark, texts), [("made-up", template)]), "licenses")
+    assert list(map(bool, found)) == expected and len(set(expected)) == 2

@@ -1,24 +1,21 @@
 """Recognise licences by the Dice coefficient between the word bigrams of a text and a template."""
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bounds_of, distinct, hash_filter, may_hold, run_starts
+from tillbook.llm.arrays import bounds_of, distinct, hash_filter, may_hold, sums
 from tillbook.llm.documents import packed, unpacked
 from tillbook.llm.license_templates import TEMPLATES
-from tillbook.llm.words import Texts, of_text, terms_of
+from tillbook.llm.words import of_text, terms_of
 
 # The templates travel with every task. The whole SPDX list is well within this.
 MAX_TEMPLATE_BYTES = 16 * 1024**2
 
-# A stretch of licence wording may be interrupted by so many other bigrams, such as a holder's name.
-_MAX_GAP = 4
-
 _MATCH = pa.struct({"license": pa.string(), "similarity": pa.float64()})
 
 
@@ -28,9 +25,10 @@ def scan_licenses(
     """``docs`` with their best ``license`` and its ``similarity``, and all matching ``licenses``.
 
     ``templates`` are pairs of licence and text. Texts are normalised to lower-cased runs of
-    letters and digits. A notice is usually a small part of its document, so beside the whole text
-    each line, each sentence and each stretch of licence wording is compared on its own. A passage
-    matches its most similar template if the Dice coefficient is at least ``similarity``.
+    letters and digits. A notice is usually a small part of its document, so every run of words is a
+    passage, wherever it starts and ends. A passage matches its most similar template if the Dice
+    coefficient is at least ``similarity``. Licences resemble each other, so wording counts for one
+    match only: of overlapping passages, those are taken that together fit their templates best.
 
     Ties go to the first licence by name. Without a match, as for a null or empty text, ``license``
     and ``similarity`` are null and the list is empty. Nothing is shuffled.
@@ -63,10 +61,17 @@ class _Matcher:
         self._least_ratio = similarity / (2 - similarity) * (1 - 1e-12)
 
     def licenses(self, column: pa.Array) -> pa.ListArray:
+        terms, _ = terms_of(column)
+        firsts, bigrams = terms.ngrams(2)
+        bounds = np.searchsorted(firsts, terms.bounds)
+        is_known = may_hold(self._filter, bigrams)
+        is_known[is_known] = np.isin(bigrams[is_known], self._known)
+
         found = [{} for _ in range(len(column))]
-        for owner, bigrams in self._passages(Texts.of(pc.utf8_lower(column))):
-            if match := self._best_match(bigrams):
-                name, similarity = match
+        for owner in np.flatnonzero(sums(is_known, bounds) >= self._least_shared(self._sizes[0])):
+            text = slice(bounds[owner], bounds[owner + 1])
+            for passage in self._passages(bigrams[text], is_known[text]):
+                name, similarity = self._best_match(passage)
                 found[owner][name] = max(similarity, found[owner].get(name, 0))
         return pa.array([sorted(best.items(), key=_best_first) for best in found], pa.list_(_MATCH))
 
@@ -80,40 +85,90 @@ class _Matcher:
         matches = (match for match in scored if match[1] >= self._similarity)
         return min(matches, key=_best_first, default=None)
 
-    def _passages(self, texts: Texts) -> Iterator[tuple[int, set[int]]]:
-        """The text and the bigrams of each passage in which enough bigrams belong to a template."""
-        starts, ends = texts.term_spans()
-        terms = texts.words((starts, ends))
-        firsts, bigrams = terms.ngrams(2)
-        is_known = may_hold(self._filter, bigrams)
-        is_known[is_known] = np.isin(bigrams[is_known], self._known)
-        owners = terms.owners[firsts]
-
-        def between(breaks: np.ndarray) -> np.ndarray:
-            """The ranges of bigrams that lie between byte places, for those that have any."""
-            bounds = np.searchsorted(starts, np.append(0, breaks))
-            return np.searchsorted(firsts, [bounds[:-1], bounds[1:] - 1])
-
-        data, known = texts.data, np.flatnonzero(is_known)
-        ends_line = data == ord("\n")
-        ends_sentence = ends_line | (data == ord(" ")) & (np.roll(data, 1) == ord("."))
-        opens = run_starts(owners[known]) | (np.diff(known, prepend=0) > _MAX_GAP + 1)
-        lows, highs = np.hstack(
-            [
-                between(texts.bounds[1:]),
-                between(np.flatnonzero(ends_line)),
-                between(np.flatnonzero(ends_sentence)),
-                [known[opens], known[np.roll(opens, -1)] + 1],
-            ]
-        )
-
-        running = bounds_of(is_known)
-        n_known = running[highs] - running[lows]
-        promising = n_known >= max(self._sizes[0] * self._least_ratio, 1)
-        for low, high, hits in set(zip(lows[promising], highs[promising], n_known[promising])):
-            passage = distinct(bigrams[low:high])
-            if hits >= len(passage) * self._least_ratio:
-                yield owners[low], set(passage.tolist())
+    def _least_shared(self, size: int) -> int:
+        """How many of its bigrams a template of this size must share with a passage to match."""
+        return max(ceil(size * self._least_ratio), 1)
+
+    def _passages(self, bigrams: np.ndarray, is_known: np.ndarray) -> Iterator[set[int]]:
+        """The bigrams of each matching passage of one text.
+
+        A passage uses up only its template's wording, so a notice inside another is found next.
+        """
+        is_free = is_known.copy()
+        while chosen := self._best_cover(bigrams, self._hits(bigrams, is_free)):
+            for hits in chosen:
+                is_free[hits] = False
+                yield set(bigrams[hits[0] : hits[-1] + 1].tolist())
+
+    def _hits(self, bigrams: np.ndarray, is_free: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """For each template of which enough is left in a text: its size, and where that lies."""
+        places = np.flatnonzero(is_free)
+        free = bigrams[places].tolist()
+        held = set(free)
+        high = self._sizes.searchsorted(len(held) / self._least_ratio)
+        return [
+            (len(template), places[[bigram in template for bigram in free]])
+            for _, template in self._templates[:high]
+            if len(held & template) >= self._least_shared(len(template))
+        ]
+
+    def _best_cover(
+        self, bigrams: np.ndarray, templates: list[tuple[int, np.ndarray]]
+    ) -> list[np.ndarray]:
+        """The hits of those disjoint matching passages that have the greatest total margin.
+
+        A passage's margin is its Dice coefficient less the required one, times the sizes of both
+        sets. Two notices in a row thus outweigh the passage from the middle of one to the next's.
+        """
+        if not templates:
+            return []
+        previous, following = _repeats(bigrams)
+        openings = sorted(self._openings(templates, previous, following), key=lambda o: -o[1][0])
+
+        # From the end backwards, the greatest total of the passages that start at a place or later.
+        totals, done, steps = np.zeros(len(bigrams) + 1), len(bigrams), []
+        for size, hits in openings:
+            low = hits[0]
+            totals[low:done], done = totals[done], low
+            shared = np.cumsum(previous[hits] < low)
+            both = size + np.cumsum(previous[low : hits[-1] + 1] < low)[hits - low]
+            margins = (2 * shared / both - self._similarity) * both
+            with_rest = np.where(margins >= 0, margins + totals[hits + 1], -1)
+            last = with_rest.argmax()
+            if with_rest[last] >= totals[low]:
+                totals[low] = with_rest[last]
+                steps.append(hits[: last + 1])
+
+        chosen = []
+        for hits in reversed(steps):
+            if not chosen or hits[0] > chosen[-1][-1]:
+                chosen.append(hits)
+        return chosen
+
+    def _openings(
+        self, templates: list[tuple[int, np.ndarray]], previous: np.ndarray, following: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each hit that may open a match: the template's size, and the hits within reach.
+
+        A passage that holds its first bigram twice does no better than a shorter one. Nor can it
+        match once the bigrams that are new to the text alone exceed the size bound.
+        """
+        novel = bounds_of(previous < 0)
+        for size, hits in templates:
+            limits = novel.searchsorted(novel[hits] + int(size / self._least_ratio), "right") - 1
+            stops = hits.searchsorted(np.minimum(limits, following[hits]))
+            for first in np.flatnonzero(stops - np.arange(len(hits)) >= self._least_shared(size)):
+                yield size, hits[first : stops[first]]
+
+
+def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value's previous occurrence or -1, and of its next one or the end."""
+    order = np.argsort(values, kind="stable")
+    is_repeat = values[order[1:]] == values[order[:-1]]
+    earlier, later = order[:-1][is_repeat], order[1:][is_repeat]
+    previous, following = np.full(len(values), -1), np.full(len(values), len(values))
+    previous[later], following[earlier] = earlier, later
+    return previous, following
 
 
 def _best_first(match: tuple[str, float]) -> tuple[float, str]:
