@@ -30,7 +30,7 @@ def brute_force(text, items, criteria=Criteria()):
             other = Counter(ngrams(window, 3))
             if len(item) >= criteria.min_terms and own & other:
                 similarity = weighed(own & other) / weighed(own | other)
-                if similarity >= criteria.similarity:
+                if weighed(own & other) / weighed(own) >= criteria.share:
                     matches.append((item_id, start, start + len(window), similarity))
         leaks += sorted(matches, key=lambda match: -match[3])[:1]
     return leaks
@@ -90,6 +90,15 @@ def test_partial_copies_are_caught_however_far_their_fingerprints_are(spark, cri
     assert by_id(result, "leaks") == [brute_force(text, items) for text in texts]
 
 
+def test_half_of_an_item_is_a_leak_alone_and_inside_a_longer_text(spark):
+    # The item has 40 shingles of equal weight, and its first 22 words hold 20 of them.
+    writer, item = Writer(), [f"word{number:02d}" for number in range(42)]
+    texts = [" ".join(item[:size]) for size in (21, 22, 26)]
+    texts += [f"{writer.prose(100)} {passage} {writer.prose(100)}" for passage in texts]
+    result = find_leaks(frame(spark, texts), benchmark_of(spark, [" ".join(item)]))
+    assert by_id(result, "contaminated") == [False, True, True] * 2
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     result = find_leaks(frame(spark, ODD_TEXTS), benchmark_of(spark, []))
     assert not any(by_id(result, "contaminated"))

@@ -1,9 +1,10 @@
 """Find the documents that contain a benchmark item, word for word or slightly changed.
 
-Every window of a document that has the length of an item is a candidate for it, and is verified by
-the exact weighted Jaccard similarity of their shingles. Pairs whose SimHash fingerprints are within
-a Hamming radius go first. A partial copy can lie at any distance, so all others follow, unless too
-few of their shingles occur in the item for them to pass, or to match a window already verified.
+Every window of a document that has the length of an item is a candidate for it. It is a copy if it
+holds enough of the item's shingle weight, and copies are ranked by the exact weighted Jaccard
+similarity of their shingles. Pairs whose SimHash fingerprints are within a Hamming radius are
+verified first. A partial copy can lie at any distance, so all others follow, unless too few of
+their shingles occur in the item for them to pass, or to match a window already verified.
 """
 
 from collections.abc import Iterator
@@ -46,10 +47,11 @@ _LEAKS = "array<struct<item_id: long, start: long, end: long, similarity: double
 class Criteria:
     """When a window counts as a copy of an item. Items of fewer terms are no evidence of a leak.
 
+    The window must hold this ``share`` of the item's shingle weight, whatever else it holds.
     The ``radius`` only says which windows are verified first. No result depends on it.
     """
 
-    similarity: float = 0.5
+    share: float = 0.5
     radius: int = 14
     min_terms: int = 5
 
@@ -63,8 +65,9 @@ def find_leaks(
     """``docs`` with ``contaminated`` and their ``leaks`` of ``benchmark`` (``item_id``, ``text``).
 
     Texts are compared as lower-cased terms, so case, punctuation and spacing don't matter. A leak
-    names the item, and the ``start``, exclusive ``end`` and ``similarity`` of its best window, the
-    first in a tie. A text that is shorter than an item is a single window for it. Null and empty
+    names the item, and the ``start``, exclusive ``end`` and Jaccard ``similarity`` of its best
+    copy, the first in a tie. The text around a partial copy lowers that similarity, even below the
+    required share. A text that is shorter than an item is a single window for it. Null and empty
     texts match nothing. Items with equal texts go by their least id.
 
     A benchmark of up to ``broadcast_bytes`` is broadcast, and the documents aren't shuffled. A
@@ -193,7 +196,7 @@ class _ItemIndex:
         return list_array(leaks, bounds_of(np.bincount(owners[best], minlength=len(texts))))
 
     def _possible_windows(self, text: _Shingled) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of every window that might be similar enough to an item of its size.
+        """The start and size of every window that might hold enough of an item of its size.
 
         A hit is a shingle that some item of the size has. A window's hits must weigh at least the
         required share of the lightest such item. Windows are listed under their first hit.
@@ -206,7 +209,7 @@ class _ItemIndex:
 
         running = bounds_of(text.weights[places])
         ahead = running[np.searchsorted(hits, hits + reach)] - running[:-1]
-        may_be_first = ahead / self._least_weights[sizes] >= self._criteria.similarity
+        may_be_first = ahead / self._least_weights[sizes] >= self._criteria.share
         room_before = np.minimum(np.diff(hits, prepend=-1), reach)
         firsts, steps = spread(room_before * may_be_first)
         starts, sizes = places[firsts] - steps, sizes[firsts]
@@ -236,9 +239,10 @@ class _ItemIndex:
             yield self._verified(text, starts[windows[may_win]], items[may_win])
 
     def _overlaps(self, text: _Shingled, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
-        """All pairs of a window and an item that might pass, with a ceiling on their similarity.
+        """All pairs of a window and an item that might pass, with a ceiling on their scores.
 
         The ceiling is the weight of the window's shingles that the item has, over the item's.
+        Neither the share nor the similarity exceeds it.
         """
         windows, places = text.places_in(starts, sizes)
         keys = text.shingles[places] ^ mix(sizes[windows].view(np.uint64))
@@ -251,11 +255,11 @@ class _ItemIndex:
             pairs, inverse = np.unique(pairs, return_inverse=True)
             paired, items = np.divmod(pairs, len(self._sizes))
             ceilings = np.bincount(inverse, text.weights[places[found]]) / self._weights[items]
-            may_pass = ceilings >= self._criteria.similarity
+            may_pass = ceilings >= self._criteria.share
             yield paired[may_pass], items[may_pass], ceilings[may_pass]
 
     def _verified(self, text: _Shingled, starts: np.ndarray, items: np.ndarray) -> tuple:
-        """The candidate pairs that are similar enough, as starts, items and similarities."""
+        """The candidate pairs that are copies, as starts, items and similarities."""
         found = [(starts[:0], items[:0], np.zeros(0))]
         for some in slices(self._sizes[items], _TERMS_AT_ONCE):
             found.append(self._verified_slice(text, starts[some], items[some]))
@@ -273,5 +277,5 @@ class _ItemIndex:
         differing = np.bincount(pairs[firsts], np.abs(np.bincount(inverse, signed)))
         total = np.bincount(pairs, np.abs(signed))
         similarities = (total - differing) / (total + differing)
-        passes = similarities >= self._criteria.similarity
+        passes = (total - differing) / (2 * self._weights[items]) >= self._criteria.share
         return starts[passes], items[passes], similarities[passes]
