@@ -61,6 +61,25 @@ def test_the_further_rules(spark):
     assert kinds == [["private_key"], ["web_token"], ["service_token"], ["url_login"], []]
 
 
+def test_logins_and_web_tokens_of_any_length_are_found_whole(spark):
+    def token(header, payload):
+        return f"eyJ{'x' * header}.eyJ{'y' * payload}.{'z' * 20}"
+
+    cases = [
+        ("url_login", "https", f"://__token__:{'p' * 200}@"),
+        ("url_login", "https", f"://{'u' * 200}:{'p' * 100_000}@"),
+        ("url_login", "://u:" * 200_000, "://someone:not-real@"),
+        ("web_token", "", token(2000, 12)),
+        ("web_token", "Bearer ", token(12, 100_000)),
+        ("web_token", "Bearer%20", token(2000, 12)),
+        ("web_token", "eyJ" * 300_000 + " ", token(12, 12)),
+    ]
+    result = scan_secrets(frame(spark, [f"{before}{secret} end" for _, before, secret in cases]))
+    assert findings(result) == [
+        [(kind, len(before), len(before + secret))] for kind, before, secret in cases
+    ]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     ledger, leak = str(tmp_path / "ledger"), f"key {ACCESS_KEY}"
     history = frame(spark, [leak, leak, "clean"], path=["a", "b", "a"], commit=[1, 1, 2])

@@ -61,9 +61,10 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{20,})*+"),
-    Rule("web_token", r"eyJ[\w-]{8,1024}\.eyJ[\w-]{8,8192}\.[\w-]{16,}"),
+    # A header on its own is matched and dropped, so that no "eyJ" inside it starts another scan.
+    Rule("web_token", r"eyJ[\w-]{8,}+(\.eyJ[\w-]{8,}+\.[\w-]{16,}+)?", group=1),
     Rule("service_token", r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}"),
-    Rule("url_login", r"://[^\s:/@]{1,128}:[^\s/@]{3,128}@"),
+    Rule("url_login", r"://[^\s:/@]++:[^\s/@]{3,}+@"),
 )
 
 
