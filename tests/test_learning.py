@@ -174,6 +174,17 @@ def test_scoring_in_several_blocks_gives_the_same_lists(spark, sample_data):
     assert_rows(in_blocks, recommendations.recommend(*tables))
 
 
+def test_recommendations_need_no_broadcast_and_no_bound_on_the_catalogue(
+    spark, sample_data, monkeypatch
+):
+    staged = Staged(spark, sample_data / "sf0.001")
+    tables = staged.orders, staged.items, staged.products, LAST_QUARTER_START
+    at_once = recommendations.recommend(*tables)
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    monkeypatch.setattr(recommendations, "_PURCHASES_PER_SLICE", 500, raising=False)
+    assert_rows(recommendations.recommend(*tables, max_matrix_cells=10), at_once)
+
+
 @pytest.mark.parametrize(
     "model, cutoff, horizon, estimate",
     [

@@ -6,16 +6,17 @@ customer has bought. Popularity decides between candidates that score alike.
 """
 
 from datetime import date
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.measures import sum_or_zero
 from tillbook.operators import itemsets
 from tillbook.operators.joins import lookup, weighted_join
-from tillbook.operators.keyed import stacked
 from tillbook.operators.ranks import with_share
 from tillbook.storage import materialize
 
@@ -23,11 +24,13 @@ from tillbook.storage import materialize
 # which everybody buys don't fill every list.
 POPULARITY_DAMPING = 0.3
 
-# Affinities are broadcast for one block of candidates at a time, as a matrix of at most 32 MB.
+# A task holds the affinities of one block of candidates at a time, as a matrix of about 32 MB.
 MAX_MATRIX_CELLS = 4_000_000
 
 _POPULARITY_WEIGHT = 1e-9
 _SCORES_PER_CHUNK = 1_000_000
+_PURCHASES_PER_SLICE = 500_000
+_SCORED = pa.schema({"customer_id": pa.string(), "product_id": pa.string(), "score": pa.float64()})
 
 
 def recommend(
@@ -54,18 +57,15 @@ def recommend(
         .withColumns({"prior": _POPULARITY_WEIGHT * buyer_share, "rarity": -F.log(buyer_share)})
     )
     affinities = materialize(_affinities(baskets, popularity))
-    catalogue = popularity.limit(max_matrix_cells + 1).toArrow().sort_by("product_id")
-    if len(catalogue) > max_matrix_cells:
-        raise ValueError(f"Over {max_matrix_cells} products were sold; raise max_matrix_cells")
-
-    width = max_matrix_cells // max(len(catalogue), 1)
-    lists = [
-        _top_of_block(histories, catalogue, slice(start, start + width), affinities, top)
-        for start in range(0, max(len(catalogue), 1), width)
-    ]
+    n_products, n_purchases = popularity.agg(F.count("*"), sum_or_zero(F.col("buyers"))).first()
+    blocks = max(1, min(n_products, ceil(n_products**2 / max_matrix_cells)))
+    slices = max(1, ceil(n_purchases / _PURCHASES_PER_SLICE))
+
+    priors = popularity.select(F.lit(None).alias("bought"), "product_id", "prior")
+    lists = _top_of_blocks(histories, affinities.union(priors), blocks, slices, top)
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     position = F.row_number().over(by_score).alias("list_position")
-    merged = stacked(lists).select("customer_id", position, "product_id", "score")
+    merged = lists.select("customer_id", position, "product_id", "score")
     return merged.where(F.col("list_position") <= top)
 
 
@@ -80,24 +80,46 @@ def _affinities(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
     return described.select("bought", "product_id", affinity.alias("affinity"))
 
 
-def _top_of_block(
-    histories: DataFrame, catalogue: pa.Table, block: slice, affinities: DataFrame, top: int
+def _top_of_blocks(
+    histories: DataFrame, cells: DataFrame, blocks: int, slices: int, top: int
 ) -> DataFrame:
-    """Each customer's best candidates in one block of the catalogue, scored where they lie."""
-    skus, priors = catalogue["product_id"].combine_chunks(), catalogue["prior"].to_numpy()[block]
-    candidates = skus[block]
-    in_block = F.col("product_id").between(*pc.min_max(candidates).as_py().values())
-    cells = affinities.where(in_block).toArrow()
-    dense = np.zeros((len(skus), len(candidates)))
-    places = pc.index_in(cells["bought"], skus), pc.index_in(cells["product_id"], candidates)
-    dense[places[0].to_numpy(), places[1].to_numpy()] = cells["affinity"]
+    """Each customer's best candidates in each block. Every slice of customers meets every block."""
+
+    def one_of(count: int, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def score(customers: pa.Table, block: pa.Table) -> pa.Table:
+        return _top_of_block(customers, block, top)
+
+    histories = histories.withColumn("slice", one_of(slices, "customer_id"))
+    cells = cells.withColumn("block", one_of(blocks, "product_id"))
+    return (
+        histories.withColumn("block", each_of(blocks))
+        .groupBy("block", "slice")
+        .cogroup(cells.withColumn("slice", each_of(slices)).groupBy("block", "slice"))
+        .applyInArrow(score, "customer_id string, product_id string, score double")
+    )
+
+
+def _top_of_block(histories: pa.Table, cells: pa.Table, top: int) -> pa.Table:
+    """Each customer's best candidates in one block. A cell without ``bought`` holds a prior."""
+    if not len(histories) or not len(cells):
+        return _SCORED.empty_table()
+    own = cells.filter(cells["bought"].is_null()).sort_by("product_id")
+    candidates, priors = own["product_id"].combine_chunks(), own["affinity"].to_numpy()
+    known = pc.unique(pc.list_flatten(histories["items"]))
+    cells = cells.filter(pc.is_in(cells["bought"], known))
+    matrix = np.zeros((len(known), len(candidates)))
+    places = pc.index_in(cells["bought"], known), pc.index_in(cells["product_id"], candidates)
+    matrix[places[0].to_numpy(), places[1].to_numpy()] = cells["affinity"]
     # Having bought a product rules it out.
-    np.fill_diagonal(dense[block], -np.inf)
-    shared = histories.sparkSession.sparkContext.broadcast((skus, dense))
-    customers_at_once = max(1, _SCORES_PER_CHUNK // max(1, len(candidates)))
+    tried = pc.index_in(candidates, known)
+    matrix[tried.drop_null().to_numpy(), np.flatnonzero(tried.is_valid())] = -np.inf
 
     def best_for(customers: pa.RecordBatch) -> pa.RecordBatch:
-        known, matrix = shared.value
         bought = pc.index_in(customers["items"].flatten(), known).to_numpy()
         sizes = customers["items"].value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
@@ -115,9 +137,5 @@ def _top_of_block(
             }
         )
 
-    def score(batches):
-        for batch in batches:
-            for start in range(0, len(batch), customers_at_once):
-                yield best_for(batch[start : start + customers_at_once])
-
-    return histories.mapInArrow(score, "customer_id string, product_id string, score double")
+    chunks = histories.to_batches(max(1, _SCORES_PER_CHUNK // len(candidates)))
+    return pa.Table.from_batches([best_for(chunk) for chunk in chunks if len(chunk)])
