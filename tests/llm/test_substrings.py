@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, frame, ngrams, words
+from tillbook.llm import substrings
 from tillbook.llm.substrings import remove_repeated_passages
 from tillbook.llm.suffix_automaton import build_automaton, matching_statistics
 
@@ -66,3 +67,33 @@ def test_spacing_stays_spans_are_maximal_and_a_null_id_comes_last(spark):
         ("a b c d", []),
         ("a b c d", []),
     ]
+
+
+def test_only_the_shared_passages_of_long_texts_reach_the_automata(spark, monkeypatch):
+    handled = spark.sparkContext.accumulator(0)
+    find_spans = substrings._earlier_spans
+
+    def counting(reference, readers, min_words):
+        streamed = sum(len(text.split()) for text in readers["text"].to_pylist())
+        handled.add(int(reference["starts"][-1]) + streamed)
+        return find_spans(reference, readers, min_words)
+
+    monkeypatch.setattr(substrings, "_earlier_spans", counting)
+    writer = Writer()
+    texts = [writer.prose(5000) for _ in range(60)]
+    quotes = [" ".join(text.split()[1010:1050]) for text in texts]
+    texts.append(" ".join(f"{writer.prose(1100)} {quote}" for quote in quotes))
+    result = remove_repeated_passages(frame(spark, texts), 20, broadcast_bytes=0)
+    assert outcome(result) == brute_force(texts, 20)
+    assert 2 * 60 * 40 <= handled.value < 4 * 60 * 40
+
+
+@pytest.mark.parametrize("ids", [[5] * 8, [-(2**40), -3, -3, -3, 255, 256, 2**40, 2**40]])
+def test_texts_with_one_id_keep_a_shared_passage_once(spark, ids):
+    writer = Writer()
+    passage = writer.prose(30)
+    texts = [f"{writer.prose(size)} {passage}" for size in (3000, 9, 1500, 70, 2100, 1, 400, 1020)]
+    docs = frame(spark, texts, ids=ids).selectExpr("*", "text AS given", "xxhash64(text) AS tie")
+    rows = remove_repeated_passages(docs, 20).orderBy("doc_id", "tie").collect()
+    found = [(words(row.text), row.n_words, row.n_removed) for row in rows]
+    assert found == brute_force([row.given for row in rows], 20)

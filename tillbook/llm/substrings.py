@@ -1,9 +1,12 @@
 """Remove the passages that repeat earlier text, found with suffix automata of reference shards.
 
 Streaming every document through an automaton of every other would take quadratic time. So a pass
-over hashed windows first works out routes: which documents are sources of repeats, and who reads
-from them. It keeps no positions. The sources make up the reference shards, each reader is streamed
-through the automata of its shards, and the matching statistics give the spans to remove.
+over hashed windows first works out routes: which passages are sources of repeats, and which
+passages read from them. The sources make up the reference shards, each reader is streamed through
+the automata of its shards, and the matching statistics give the spans to remove.
+
+Only passages travel. The larger a corpus, the more documents share some line with more others, so
+building and streaming whole documents would grow faster than the corpus does.
 
 The shards in most demand are broadcast, up to a size bound. Those beyond it would have to pass
 through one machine, so they are built in the tasks to which their readers are shuffled.
@@ -18,8 +21,9 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import sum_or_zero
@@ -49,6 +53,9 @@ _TYPICAL_WORD_BYTES = 6
 # Building takes some 500 bytes a word, so a shard with a very long text gets several automata.
 _AUTOMATON_WORDS = 150_000
 
+# The windows of a passage start within one stretch of this many words, which bounds its length.
+_STRETCH_WORDS = 1024
+
 # A source that isn't broadcast goes into one more shard for every so many readers.
 _READERS_PER_COPY = 200
 
@@ -60,6 +67,15 @@ _SEPARATOR = 0
 
 _ORDER = ["origin", "digest"]
 
+# More words than any text has.
+_MAX_WORDS = 2**32
+
+# Either end of a route is a document, a stretch of it, and its first and last window there.
+_ROLES = ("reader", "source")
+_SOURCE = ["source", "source_stretch"]
+_ROUTE_KEYS = ["reader", "reader_stretch", *_SOURCE]
+_ROUTE = [*_ROUTE_KEYS, "reader_at_min", "reader_at_max", "source_at_min", "source_at_max"]
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 50, broadcast_bytes: int = 6 * 1024**2
@@ -72,7 +88,8 @@ def remove_repeated_passages(
     word positions with an exclusive end.
 
     A null text comes back empty. A repeated row doesn't count as earlier than itself. At most
-    ``broadcast_bytes`` of text are broadcast, as automata of typically seven times that size.
+    ``broadcast_bytes`` of text, at six bytes a word, are broadcast, as automata of typically seven
+    times that size.
     """
     if min_words < 2:
         raise ValueError("A passage has at least two words")
@@ -84,7 +101,7 @@ def remove_repeated_passages(
         involved = stored(involved.distinct()).hint("merge")
         texts = texts.join(involved, "origin", "semi").dropDuplicates(IDENTITY)
         texts = stored(texts.withColumn("bytes", F.octet_length("text")))
-        routes = stored(_with_shard(routes, texts, broadcast_bytes))
+        routes = stored(_with_shard(routes, texts, min_words, broadcast_bytes))
         edges = F.flatten(F.collect_set(F.array("start", "end"))).alias("edges")
         with _broadcast_references(texts, routes, min_words) as shared:
             return stored(_stream(texts, routes, shared, min_words).groupBy(*IDENTITY).agg(edges))
@@ -105,7 +122,7 @@ def _with_origin(docs: DataFrame) -> DataFrame:
 
 
 def _routes(texts: DataFrame, min_words: int) -> DataFrame:
-    """Pairs of ``reader`` and ``source`` that cover an earlier start of every repeated window.
+    """Pairs of passages, ``reader`` and ``source``, that cover an earlier start of every repeat.
 
     Each chunk settles its own repeats and sends a window once, so a common one makes no hot part.
     """
@@ -116,75 +133,121 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
             firsts, hashes = words.ngrams(min_words)
             if len(hashes) == 0:
                 continue
-            origins = batch["origin"].to_numpy()[words.owners[firsts]]
-            hashes, origins, settled = _earliest(hashes, origins)
+            owners = words.owners[firsts]
+            origins, positions = batch["origin"].to_numpy()[owners], firsts - words.bounds[owners]
+            sent, settled = _earliest(hashes, origins, positions)
+            hashes = hashes[sent]
             numbers, bounds = into_parts(hashes, parts)
-            shares = 2 * np.linspace(0, len(settled), len(bounds)).astype(np.int64)
+            shares = len(_ROUTE) * np.linspace(0, len(settled), len(bounds)).astype(np.int64)
             yield pa.record_batch(
                 {
                     "part": numbers,
-                    "keys": binary_array(hashes, bounds, KEY_BYTES),
-                    "origins": binary_array(origins, bounds),
+                    "keys": binary_array(hashes, bounds, widths["keys"]),
+                    "origins": binary_array(origins[sent], bounds, widths["origins"]),
+                    "positions": binary_array(positions[sent], bounds, widths["positions"]),
                     "settled": binary_array(settled.ravel(), shares),
                 }
             )
 
     def pair_up(part: pa.Table) -> pa.Table:
-        keys, origins = from_binary(part["keys"], KEY_BYTES)[0], from_binary(part["origins"])[0]
-        settled = from_binary(part["settled"])[0].reshape(-1, 2)
-        readers, sources = np.concatenate([_earliest(keys, origins)[2], settled]).T
-        return pa.table({"reader": readers, "source": sources})
-
-    total_bytes = texts.agg(sum_or_zero(F.octet_length("text"))).first()[0]
+        _, found = _earliest(*(from_binary(part[name], widths[name])[0] for name in widths))
+        settled = from_binary(part["settled"])[0].reshape(-1, len(_ROUTE))
+        return pa.table(dict(zip(_ROUTE, np.concatenate([found, settled]).T)))
+
+    size = F.octet_length("text")
+    measures = texts.agg(F.sum(size), F.max(size), F.bit_or("origin")).first()
+    total_bytes, longest, origin_bits = (value or 0 for value in measures)
+    widths = {"keys": KEY_BYTES, "origins": _width(origin_bits), "positions": _width(longest // 2)}
     parts = part_count(texts.sparkSession, total_bytes // _TYPICAL_WORD_BYTES)
+    block = "part long, keys binary, origins binary, positions binary, settled binary"
     return (
         texts.select("origin", "text")
-        .mapInArrow(blocks, "part long, keys binary, origins binary, settled binary")
+        .mapInArrow(blocks, block)
         .groupBy("part")
-        .applyInArrow(pair_up, "reader long, source long")
-        .distinct()
+        .applyInArrow(pair_up, ", ".join(f"{name} long" for name in _ROUTE))
+        .groupBy(_ROUTE_KEYS)
+        .agg(*_extent("reader"), *_extent("source"))
     )
 
 
-def _earliest(keys: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, the least origin of each, and the routes from its other uses."""
+def _width(number: int) -> int:
+    """The bytes that a 64-bit integer needs; all eight if it is negative."""
+    return max(1, -(-(number % 2**64).bit_length() // 8))
+
+
+def _extent(role: str) -> list[Column]:
+    first, last = f"{role}_at_min", f"{role}_at_max"
+    return [F.min(first).alias(first), F.max(last).alias(last)]
+
+
+def _earliest(
+    keys: np.ndarray, origins: np.ndarray, positions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each key's earliest use, in key order, and the routes from its other uses."""
     order = np.argsort(keys)
-    keys, origins = keys[order], origins[order]
-    is_start = run_starts(keys)
-    starts = np.flatnonzero(is_start)
-    least = np.minimum.reduceat(origins, starts)
-    # Every use but the first in the run is a repeat. Where the least origin is among them, it
-    # trades places with that first use, once.
-    repeats = np.flatnonzero(~is_start)
-    runs = np.searchsorted(starts, repeats) - 1
-    readers, sources = origins[repeats], least[runs]
-    own = np.flatnonzero(readers == sources)
-    traded = own[run_starts(runs[own])]
-    readers[traded] = origins[starts[runs[traded]]]
-    routes = np.column_stack([readers, sources])[np.lexsort((sources, readers))]
-    return keys[starts], least, routes[run_starts(*routes.T)]
-
-
-def _with_shard(routes: DataFrame, texts: DataFrame, broadcast_bytes: int) -> DataFrame:
+    is_start = run_starts(keys[order])
+    shared = np.flatnonzero(~(is_start & np.append(is_start[1:], True)))
+    uses, starts = order[shared], np.flatnonzero(is_start[shared])
+    runs = np.cumsum(is_start[shared]) - 1
+
+    is_earliest = np.ones(len(uses), bool)
+    for values in (origins[uses], positions[uses], uses):
+        contenders = np.where(is_earliest, values, np.iinfo(np.int64).max)
+        is_earliest &= values == np.minimum.reduceat(contenders, starts)[runs]
+    order[shared[starts]] = earliest = uses[is_earliest]
+
+    windows = {}
+    for role, ends in zip(_ROLES, (uses[~is_earliest], earliest[runs[~is_earliest]])):
+        at = positions[ends]
+        windows |= {role: origins[ends], f"{role}_stretch": at // _STRETCH_WORDS, f"{role}_at": at}
+    extents = [(f"{role}_at", end) for role in _ROLES for end in ("min", "max")]
+    routes = pa.table(windows).group_by(_ROUTE_KEYS, use_threads=False).aggregate(extents)
+    return order[is_start], np.column_stack([routes[name].to_numpy() for name in _ROUTE])
+
+
+def _with_shard(
+    routes: DataFrame, texts: DataFrame, min_words: int, broadcast_bytes: int
+) -> DataFrame:
     """The ``shard`` in which each route finds its source. Shards to broadcast are negative."""
-    sizes = texts.groupBy(F.col("origin").alias("source")).agg(F.sum("bytes").alias("bytes"))
-    demand = routes.groupBy("source").agg(F.count("*").alias("readers")).join(sizes, "source")
-    demand = stored(demand.withColumn("copies", F.ceil(F.col("readers") / _READERS_PER_COPY)))
+    by_origin = texts.groupBy(F.col("origin").alias("source"))
+    sizes = by_origin.agg(F.count("*").alias("texts"), F.max("bytes").alias("longest"))
+    routes = routes.unionByName(_between_namesakes(routes, sizes))
+    words = F.col("source_at_max") - F.col("source_at_min") + min_words
+    demand = stored(
+        routes.groupBy(_SOURCE)
+        .agg(F.count("*").alias("readers"), *_extent("source"))
+        .join(sizes, "source")
+        .select(
+            *_SOURCE,
+            "readers",
+            (words * F.col("texts") * _TYPICAL_WORD_BYTES).alias("bytes"),
+            F.ceil(F.col("readers") / _READERS_PER_COPY).alias("copies"),
+        )
+    )
     (total_bytes,) = demand.agg(sum_or_zero(F.col("bytes") * F.col("copies"))).first()
     shards = 1 + total_bytes // _SHARD_BYTES
 
     # Each task nominates its own best sources, so their number is limited too.
-    by_demand = demand.coalesce(_NOMINATING_TASKS).orderBy(F.desc("readers"), "source")
+    by_demand = demand.coalesce(_NOMINATING_TASKS).orderBy(F.desc("readers"), *_SOURCE)
     wanted = by_demand.take(_MAX_BROADCAST_SOURCES)
     ends = [end for end in accumulate(row.bytes for row in wanted) if end <= broadcast_bytes]
-    chosen = {
-        "source": pa.array([row.source for row in wanted[: len(ends)]], pa.int64()),
-        "shard": pa.array([-1 - end // _SHARD_BYTES for end in ends], pa.int64()),
-    }
-    chosen = routes.sparkSession.createDataFrame(pa.table(chosen))
-    routes = lookup(routes, demand, "source").join(F.broadcast(chosen), "source", "left")
-    hashed = F.pmod(F.xxhash64("source", F.pmod(F.xxhash64("reader"), "copies")), shards)
-    return routes.select("reader", "source", F.coalesce("shard", hashed).alias("shard"))
+    chosen = {name: [row[name] for row in wanted[: len(ends)]] for name in _SOURCE}
+    chosen["shard"] = [-1 - end // _SHARD_BYTES for end in ends]
+    chosen = pa.table({name: pa.array(values, pa.int64()) for name, values in chosen.items()})
+    chosen = routes.sparkSession.createDataFrame(chosen)
+    copied = demand.where(F.col("copies") > 1).select(*_SOURCE, "copies")
+    routes = lookup(routes, copied, _SOURCE).join(F.broadcast(chosen), _SOURCE, "left")
+    hashed = F.pmod(F.xxhash64(*_SOURCE, F.pmod(F.xxhash64("reader"), "copies")), shards)
+    return routes.select(*_ROUTE, F.coalesce("shard", hashed).alias("shard"))
+
+
+def _between_namesakes(routes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Routes can't tell which of several texts with one id is earlier, so those meet whole."""
+    reading_itself = routes.where(F.col("reader") == F.col("source"))
+    namesakes = sizes.where(F.col("texts") > 1).join(reading_itself.hint("merge"), "source", "semi")
+    whole = {"stretch": F.lit(-1), "at_min": F.lit(0), "at_max": F.floor(F.col("longest") / 2)}
+    ends = [value.alias(f"{role}_{name}") for role in _ROLES for name, value in whole.items()]
+    return namesakes.select(F.col("source").alias("reader"), "source", *ends)
 
 
 def _stream(
@@ -206,7 +269,7 @@ def _stream(
     is_broadcast = F.col("shard") < 0
     members = _in_role(routes, "source").where(~is_broadcast).union(_in_role(routes, "reader"))
     return (
-        texts.join(members.hint("merge"), "origin")
+        _passages(texts, members, min_words, join_hint="merge")
         .repartition("shard", F.when(is_broadcast, F.col("origin")))
         .sortWithinPartitions("shard", "is_reader")
         .mapInArrow(match, "id long, digest long, start long, end long")
@@ -214,8 +277,38 @@ def _stream(
 
 
 def _in_role(routes: DataFrame, role: str) -> DataFrame:
-    is_reader = F.lit(role == "reader").alias("is_reader")
-    return routes.select(F.col(role).alias("origin"), "shard", is_reader).distinct()
+    """The passages that each shard takes in this role, by their ``first`` and ``last`` window."""
+    passages = routes.groupBy(role, f"{role}_stretch", "shard").agg(*_extent(role))
+    named = passages.drop(f"{role}_stretch").toDF("origin", "shard", "first", "last")
+    return named.withColumn("is_reader", F.lit(role == "reader"))
+
+
+def _passages(texts: DataFrame, members: DataFrame, min_words: int, join_hint: str) -> DataFrame:
+    """The members with their ``text``. A document is split once, however many passages it has."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            documents, wanted = Texts.of(batch["text"]), batch["wanted"].flatten()
+            starts, ends = documents.word_spans()
+            bounds = np.searchsorted(starts, documents.bounds)
+            owners, _ = spread(pc.list_value_length(batch["wanted"]).to_numpy())
+            firsts = bounds[owners] + wanted.field("first").to_numpy()
+            stops = bounds[owners] + wanted.field("last").to_numpy() + min_words
+            # Of several texts with one id, some may end before the passage does.
+            stops = np.minimum(stops, bounds[owners + 1])
+            kept = np.flatnonzero(stops - firsts >= min_words)
+            ranges = zip(starts[firsts[kept]].tolist(), ends[stops[kept] - 1].tolist())
+            content = documents.data.tobytes()
+            yield pa.record_batch(
+                {name: batch[name].take(owners[kept]) for name in ("origin", *IDENTITY)}
+                | {name: wanted.field(name).take(kept) for name in ("shard", "is_reader", "first")}
+                | {"text": pa.array([content[start:end] for start, end in ranges], pa.binary())}
+            )
+
+    listed = F.collect_list(F.struct("shard", "is_reader", "first", "last")).alias("wanted")
+    per_origin = members.groupBy("origin").agg(listed).hint(join_hint)
+    columns = "origin long, id long, digest long, shard long, is_reader boolean, first long"
+    return texts.join(per_origin, "origin").mapInArrow(cut, f"{columns}, text binary")
 
 
 @contextmanager
@@ -228,7 +321,8 @@ def _broadcast_references(
         content = zlib.compress(pickle.dumps(_reference(shard, min_words)), level=1)
         return pa.table({"shard": shard["shard"][:1], "content": [content]})
 
-    sources = texts.join(_in_role(routes, "source").where(F.col("shard") < 0), "origin")
+    members = _in_role(routes, "source").where(F.col("shard") < 0)
+    sources = _passages(texts, members, min_words, join_hint="broadcast")
     built = stored(sources.groupBy("shard").applyInArrow(build, "shard long, content binary"))
     context = texts.sparkSession.sparkContext
     shared = {shard: context.broadcast(content) for shard, content in built.toLocalIterator()}
@@ -254,8 +348,13 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[p
 
 
 def _reference(sources: pa.Table, min_words: int) -> dict:
-    """A shard's documents in order, the place at which each starts, and its automata by place."""
-    sources = sources.sort_by([(name, "ascending") for name in _ORDER])
+    """A shard's passages in order, where each starts in its sequence, and its automata by start.
+
+    ``places`` puts their first words in the order of the corpus: by document, then by position.
+    """
+    sources = sources.sort_by([(name, "ascending") for name in (*_ORDER, "first")])
+    documents = _order_keys(sources)
+    ranks = np.array([bisect_left(documents, key) for key in documents])
     words = words_of(sources["text"].combine_chunks())
     sequence = np.insert(words.hashes, words.bounds[1:], _SEPARATOR)
     overlapping = {
@@ -263,7 +362,8 @@ def _reference(sources: pa.Table, min_words: int) -> dict:
         for start in range(0, len(sequence), _AUTOMATON_WORDS)
     }
     return {
-        "documents": _order_keys(sources),
+        "documents": documents,
+        "places": ranks * _MAX_WORDS + sources["first"].to_numpy(),
         "starts": words.bounds + np.arange(len(words.bounds)),
         "automata": {start: tuple(build_automaton(part)) for start, part in overlapping.items()},
     }
@@ -275,19 +375,22 @@ def _order_keys(rows: pa.Table | pa.RecordBatch) -> list[tuple]:
 
 def _earlier_spans(reference: dict, readers: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     words, documents = words_of(readers["text"]), reference["documents"]
-    owners, positions = spread(words.sizes)
+    owners, offsets = spread(words.sizes)
+    positions = readers["first"].to_numpy()[owners] + offsets
 
     # A match is earlier if it ends before the place that the reader's word has, or would have.
     keys = _order_keys(readers)
     ranks = [bisect_left(documents, key) for key in keys]
     is_inside = np.array([documents[rank : rank + 1] == [key] for rank, key in zip(ranks, keys)])
-    places = reference["starts"][ranks][owners] + positions * is_inside[owners]
+    places = np.array(ranks)[owners] * _MAX_WORDS + positions * is_inside[owners]
+    passages, steps = spread(np.diff(reference["starts"]))
+    known_places = reference["places"][passages] + steps
 
     ends_repeat = np.zeros(len(owners), bool)
     for start, arrays in reference["automata"].items():
         lengths, first_ends = matching_statistics(Automaton(*arrays), words.hashes, min_words)
-        ends_repeat |= (lengths == min_words) & (first_ends < places - start)
-    firsts, stops = ranges_of(ends_repeat & (positions >= min_words - 1))
+        ends_repeat |= (lengths == min_words) & (known_places[start + first_ends] < places)
+    firsts, stops = ranges_of(ends_repeat & (offsets >= min_words - 1))
     spans = {"start": positions[firsts] - min_words + 1, "end": positions[stops - 1] + 1}
     return pa.record_batch({name: readers[name].take(owners[firsts]) for name in IDENTITY} | spans)
 
