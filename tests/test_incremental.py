@@ -210,3 +210,24 @@ def test_a_backfill_rewrites_touched_months_and_drops_emptied_groups(spark, tmp_
     table = Table(spark, f"{target}/monthly_sales")
     assert_rows(table.read(), [("s1", jan.date(), 1, 100), ("s1", mar.date(), 1, 70)])
     assert ["write=00000001" in folder for folder in table.live_folders()] == [True, False]
+
+
+def test_a_catalogue_change_revises_only_the_rows_that_it_bears_on(spark, tmp_path, target):
+    shop = write_tables(
+        tmp_path,
+        customers=[("c1", "Ada")],
+        orders=[order(f"o{n}") for n in (1, 2, 3)],
+        items=[(f"i{n}", f"o{n}", f"p{n}") for n in (1, 2, 3)],
+        products=[(f"p{n}", "tea", None, 10, None) for n in (1, 2, 3, 3)],
+        supplies=[(f"p{n}", "leaves", 4, False, f"p{n}") for n in (1, 2, 3)],
+    )
+    jobs.incremental_price_changes(spark, shop, target)
+    fact = Table(spark, f"{target}/repriced/fct_orders")
+    created = fact.read()
+    renamed = [(n, 1, LOADED, f"p{n}", "chai", None, 10, None) for n in (1, 3)]
+    deliver(shop, "product_loads", renamed)
+    deliver(shop, "supply_loads", [(1, 2, LOADED, "p2", "leaves", 5, False, "p2")])
+    jobs.incremental_price_changes(spark, shop, target)
+    assert_rows(fact.read().exceptAll(created)["order_id", "order_cost"], [("o2", 5), ("o3", 4)])
+    dimension = Table(spark, f"{target}/repriced/dim_customers")
+    assert dimension.version == 2 and dimension.read().first().lifetime_spend_pretax == 30
