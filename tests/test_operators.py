@@ -210,3 +210,12 @@ def test_components_of_a_long_path_a_star_and_a_pair(spark, either_plan):
     edges = frame(spark, [*path, *star, (201, 200), (200, 201), (7, 7)], "source int, target int")
     groups = [range(61), range(100, 151), range(200, 202)]
     assert_rows(connected_components(edges), [(n, group[0]) for group in groups for n in group])
+
+
+def test_a_large_key_set_is_not_broadcast_as_it_is(spark, as_if_large):
+    spark.conf.set(BROADCAST_KEY_BYTES.key, BROADCAST_KEY_BYTES.default)
+    rows, wanted = spark.range(200_000), spark.range(0, 200_000, 10)
+    found = matching(rows, wanted)
+    assert "Broadcast" not in plan_of(found)
+    assert_rows(found, wanted)
+    assert 20_000 < matching(rows, wanted, exact=False).count() < 22_000
