@@ -12,7 +12,9 @@ from tests.tables import TINY_SHOP, deliver, frame, january, order, write_tables
 from tillbook.incremental import jobs
 from tillbook.incremental.backlog import Backlog
 from tillbook.incremental.model import run_incremental
+from tillbook.operators.skew import fits_broadcast
 from tillbook.quality.checks import ChecksFailed
+from tillbook.settings import SMALL_INPUT_BYTES
 from tillbook.sources import Files, Sources
 from tillbook.sources.schemas import CHANGE_LOGS, DELIVERY_LOGS
 from tillbook.statements import statement_of
@@ -231,3 +233,19 @@ def test_a_catalogue_change_revises_only_the_rows_that_it_bears_on(spark, tmp_pa
     assert_rows(fact.read().exceptAll(created)["order_id", "order_cost"], [("o2", 5), ("o3", 4)])
     dimension = Table(spark, f"{target}/repriced/dim_customers")
     assert dimension.version == 2 and dimension.read().first().lifetime_spend_pretax == 30
+
+
+def test_a_large_mart_broadcasts_no_sizeable_frame(spark, tmp_path, target, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES.key, 0)
+    megabyte, would_broadcast = session.range(125_000), []
+
+    def note_and_stop(*_):
+        would_broadcast.append(fits_broadcast(megabyte))
+        raise Stopped()
+
+    monkeypatch.setattr(jobs.MaintainedMarts, "_apply", note_and_stop)
+    shop = write_tables(tmp_path, **TINY_SHOP, order_loads=[(1, 1, LOADED, *order("o8"))])
+    with pytest.raises(Stopped):
+        jobs.incremental_dim_customers(session, shop, target)
+    assert would_broadcast == [False] and fits_broadcast(megabyte)
