@@ -219,3 +219,13 @@ def test_a_large_key_set_is_not_broadcast_as_it_is(spark, as_if_large):
     assert "Broadcast" not in plan_of(found)
     assert_rows(found, wanted)
     assert 20_000 < matching(rows, wanted, exact=False).count() < 22_000
+
+
+def test_an_upsert_of_many_keys_leaves_the_other_rows_in_their_partitions(spark, as_if_large):
+    spark.conf.set(BROADCAST_KEY_BYTES.key, 24_000)
+    rows = spark.range(100_000, numPartitions=4).selectExpr("nullif(id, 1) AS id", "'old' AS age")
+    batch = spark.range(0, 100_000, 50).selectExpr("nullif(id, 0) AS id", "'new' AS age")
+    merged = upsert(rows, batch, ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    kept = [row for row in merged if row.age == "old"]
+    assert sorted(row.id for row in kept) == [0, *(n for n in range(2, 100_000) if n % 50)]
+    assert len(merged) == 100_000 and sum(row.task != row.id // 25_000 for row in kept) < 1500

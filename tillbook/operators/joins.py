@@ -46,7 +46,15 @@ def lookup_in_parts(
 ) -> list[DataFrame]:
     """A ``lookup`` as parts that share no key. Grouping each by the key reuses its shuffle."""
     keys = _checked_keys(rows, per_key, on)
-    if fits_broadcast(per_key) or not (hot := hot_keys(rows, keys)):
+    hot = HotKeys(keys, {}) if fits_broadcast(per_key) else hot_keys(rows, keys)
+    return _apart_from_hot(rows, per_key, hot, how, nulls_match)
+
+
+def _apart_from_hot(
+    rows: DataFrame, per_key: DataFrame, hot: HotKeys, how: str, nulls_match: bool
+) -> list[DataFrame]:
+    keys = list(hot.keys)
+    if not hot:
         return [_join(rows, per_key, keys, how, nulls_match)]
     # Often null is the only hot key, and then there are no partners to search for.
     partners = per_key.limit(0) if hot.only_null and not nulls_match else per_key.where(hot.is_hot)
@@ -110,6 +118,25 @@ def matching(
     return lookup(rows, wanted.distinct(), keys, "semi", nulls_match) if exact else rows
 
 
+def unmatched_in_parts(
+    rows: DataFrame, unwanted: DataFrame, nulls_match: bool = False
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows that ``matching`` leaves: those that stay in their partitions, and those shuffled.
+
+    Either part may be absent. With a Bloom filter, only the rows that it can't clear are shuffled.
+    """
+    keys = _checked_keys(rows, unwanted, unwanted.columns)
+    if fits_broadcast(unwanted):
+        return _join(rows, unwanted, keys, "anti", nulls_match), None
+    are_few, blocks = _measured(rows, unwanted)
+    if are_few:
+        return _join(rows, F.broadcast(unwanted), keys, "anti", nulls_match), None
+    suspects, cleared = bloom.split(rows, unwanted, blocks) if blocks else (rows, None)
+    hot = hot_keys(rows, keys)
+    parts = _apart_from_hot(suspects, unwanted.distinct(), hot, "anti", nulls_match)
+    return cleared, reduce(DataFrame.union, parts)
+
+
 def _measured(rows: DataFrame, wanted: DataFrame) -> tuple[bool, int]:
     """Whether to broadcast the keys as they are, and else the blocks of their filter, if any.
 

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
-from tillbook.operators.skew import fits_broadcast, shuffle_partitions
+from tillbook.operators.joins import unmatched_in_parts
+from tillbook.operators.skew import shuffle_partitions
 
 # No task writes out more copies of one row than this at a time.
 _COPIES_PER_CHUNK = 100_000
@@ -45,10 +45,9 @@ def upsert(
 
     By default the batch's own keys are replaced. Null matches null.
     """
-    replaced = batch.select(*keys) if replaced is None else replaced
-    if not fits_broadcast(replaced):
-        replaced = replaced.distinct()
-    return lookup(target, replaced, keys, "anti", nulls_match=True).unionByName(batch)
+    replaced = (batch if replaced is None else replaced).select(*keys)
+    kept = unmatched_in_parts(target, replaced, nulls_match=True)
+    return stacked(part for part in (*kept, batch) if part is not None)
 
 
 def repeated(rows: DataFrame, copies: str) -> DataFrame:

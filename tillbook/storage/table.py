@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tillbook.functions.dates import month_start
 from tillbook.operators.joins import matching
 from tillbook.operators.keyed import upsert
-from tillbook.operators.skew import is_small
+from tillbook.operators.skew import is_small, small_broadcasts
 from tillbook.session import empty_frame
 from tillbook.storage.files import Folder
 from tillbook.storage.scratch import COMPRESSION, materialize, scratch_scope
@@ -173,7 +173,7 @@ class Table:
         if not pointer.by_month or is_small(stored):
             merged = upsert(stored, rows, self.keys, replaced)
             return self._write(merged, self._by_month or pointer.by_month, [], progress)
-        with scratch_scope():
+        with scratch_scope(), small_broadcasts(stored):
             replaced = materialize(replaced.distinct())
             losing = matching(self.scan().select(*self.keys, MONTH), replaced, nulls_match=True)
             touched = losing.select(MONTH).union(rows.select(month_start(pointer.by_month)))
