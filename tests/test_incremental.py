@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import tables
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.stops import Stopped, run_with_stops, stop_after
 from tests.tables import TINY_SHOP, deliver, frame, january, order, write_tables
 from tillbook.incremental import jobs
@@ -249,3 +249,12 @@ def test_a_large_mart_broadcasts_no_sizeable_frame(spark, tmp_path, target, monk
     with pytest.raises(Stopped):
         jobs.incremental_dim_customers(session, shop, target)
     assert would_broadcast == [False] and fits_broadcast(megabyte)
+
+
+def test_many_items_meet_a_short_price_history_without_a_copy_or_a_shuffle(spark, messy_shop):
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES.key, 0)
+    valued = jobs.item_prices_at_sale(session, messy_shop)
+    assert any("raw_items" in file for file in valued.inputFiles())
+    assert "hashpartitioning(product_id" not in plan_of(valued)
+    assert_matches_sql(valued, statement_of(jobs.item_prices_at_sale), messy_shop)

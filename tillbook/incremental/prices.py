@@ -7,7 +7,8 @@ from tillbook.functions.measures import filled
 from tillbook.operators.joins import lookup, pair_join
 from tillbook.operators.keyed import latest_per_key
 from tillbook.operators.sequences import in_sequence
-from tillbook.operators.skew import reusable
+from tillbook.operators.skew import fits_broadcast, reusable
+from tillbook.storage import materialize
 
 
 def price_history(products: DataFrame, log: DataFrame) -> DataFrame:
@@ -46,10 +47,13 @@ def prices_at_sale(items: DataFrame, orders: DataFrame, history: DataFrame) -> D
     current = history.where(F.col("valid_to").isNull()).select("product_id", "product_price")
     months = F.sequence(slot("valid_from", first - 1), slot("valid_to", last + 1))
     periods = lookup(history, current.toDF("product_id", "current_price"), "product_id")
-    periods = reusable(periods.withColumn("_slot", F.explode(months)))
+    # Once they are stored Spark knows their size, and shuffles no item to meet a short history.
+    periods = materialize(periods.withColumn("_slot", F.explode(months)))
 
     times = orders.groupBy("order_id").agg(F.min("ordered_at").alias("ordered_at"))
-    sold = reusable(lookup(items, times, "order_id"))
+    sold = lookup(items, times, "order_id")
+    if not fits_broadcast(periods):
+        sold = reusable(sold)
     slotted = sold.withColumn("_slot", slot("ordered_at", last + 1))
     sold_at = F.col("ordered_at")
     is_outside = (sold_at < F.col("valid_from")) | (sold_at >= F.col("valid_to"))
