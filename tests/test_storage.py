@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, plan_of
 from tests.stops import Stopped, stop_after
 from tests.tables import frame, january
+from tillbook.settings import BROADCAST_KEY_BYTES
 from tillbook.storage import scratch_folder, scratch_scope
 from tillbook.storage.files import Folder
 from tillbook.storage.table import ColumnMismatch, Table
@@ -164,3 +165,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_an_upsert_copies_kept_rows_file_by_file_until_a_month_is_in_crumbs(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    def in_january(start, stop):
+        return spark.range(start, stop).selectExpr("id", "timestamp_ntz'2024-01-09' AS at")
+
+    def ids_by_file():
+        files = table.read().groupBy(F.input_file_name()).agg(F.collect_list("id"))
+        return sorted(sorted(ids) for _, ids in files.collect())
+
+    spark.conf.set(BROADCAST_KEY_BYTES.key, 10_000)
+    table = Table(spark, str(tmp_path), ["id"], by_month="at")
+    table.replace(in_january(0, 9001))
+    table.upsert(in_january(9000, 9002))
+    assert ids_by_file() == [list(range(9000)), [9000, 9001]]
+    monkeypatch.setattr("tillbook.storage.table._SMALL_FILES_PER_MONTH", 1)
+    table.upsert(in_january(9002, 9003))
+    assert ids_by_file() == [list(range(9003))]

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import month_start
-from tillbook.operators.joins import matching
-from tillbook.operators.keyed import upsert
-from tillbook.operators.skew import is_small, small_broadcasts
+from tillbook.operators.joins import matching, unmatched_in_parts
+from tillbook.operators.keyed import stacked, upsert
+from tillbook.operators.skew import input_bytes, is_small, small_broadcasts
 from tillbook.session import empty_frame
 from tillbook.storage.files import Folder
 from tillbook.storage.scratch import COMPRESSION, materialize, scratch_scope
@@ -34,6 +34,10 @@ MONTH = "month"
 # The name that Spark gives the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Every upsert adds small files. A month may gather so many before its rows are laid out anew.
+_SMALL_FILES_PER_MONTH = 12
+_FULL_FILE_BYTES = 8 * 1024**2
+
 Audit = Callable[[DataFrame], None]
 
 
@@ -178,8 +182,16 @@ class Table:
             losing = matching(self.scan().select(*self.keys, MONTH), replaced, nulls_match=True)
             touched = losing.select(MONTH).union(rows.select(month_start(pointer.by_month)))
             months = [month for (month,) in touched.distinct().collect()]
-            stored = self._rows(pointer, self._folders_of(months))
-            self.replace_months(months, upsert(stored, rows, self.keys, replaced), progress)
+            folders = self._folders_of(months)
+            stored = self._rows(pointer, folders)
+            in_place, moved = unmatched_in_parts(stored, replaced, nulls_match=True)
+            loose = [moved, self._in_order(rows)]
+            small_files = len(stored.inputFiles()) - input_bytes(stored) // _FULL_FILE_BYTES
+            if small_files > _SMALL_FILES_PER_MONTH * len(months):
+                loose, in_place = [in_place, *loose], None
+            merged = stacked(part for part in loose if part is not None)
+            kept = sorted(set(pointer.folders) - set(folders))
+            self._write(merged, pointer.by_month, kept, progress, in_place=in_place)
 
     def replace_months(self, months: Sequence[date | None], rows: DataFrame, progress: Any) -> None:
         """Let ``rows``, which must lie in these months, take the place of what they held."""
@@ -245,13 +257,18 @@ class Table:
         kept: list[str],
         progress: Any,
         audit: Audit | None = None,
+        in_place: DataFrame | None = None,
     ) -> None:
+        """``in_place`` are further rows straight from month folders, which need no shuffle."""
         number = self.version + 1
         write = f"write={number:08d}-{uuid4().hex[:12]}"
         folder = f"{self.path}/data/{write}"
         if by_month:
             # Adaptive execution cuts each month into files of even size.
             dated = rows.withColumn(MONTH, month_start(by_month)).hint("rebalance", MONTH)
+            if in_place is not None:
+                dated = in_place.withColumn(MONTH, month_start(by_month)).unionByName(dated)
+                rows = dated.drop(MONTH)
             dated.write.parquet(folder, partitionBy=MONTH, compression=COMPRESSION)
             written = self._leaves(write)
         else:
