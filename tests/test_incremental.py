@@ -1,9 +1,11 @@
 """Loads that arrive over several runs, and runs that stop, end like one uninterrupted run."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import tables
 from tests.compare import assert_matches_sql, assert_rows, plan_of
@@ -12,6 +14,7 @@ from tests.tables import TINY_SHOP, deliver, frame, january, order, write_tables
 from tillbook.incremental import jobs
 from tillbook.incremental.backlog import Backlog
 from tillbook.incremental.model import run_incremental
+from tillbook.models.staging import Staged
 from tillbook.operators.skew import fits_broadcast
 from tillbook.quality.checks import ChecksFailed
 from tillbook.settings import SMALL_INPUT_BYTES
@@ -36,6 +39,19 @@ def target(tmp_path):
     return str(tmp_path / "target")
 
 
+@pytest.fixture
+def passes(monkeypatch) -> Counter:
+    """For each source table, the number of writes so far whose plan scans it."""
+    counts, write = Counter(), DataFrameWriter.parquet
+
+    def count_and_write(writer, *args, **options):
+        counts.update({Path(file).parent.stem for file in writer._df.inputFiles()})
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return counts
+
+
 def in_two_batches(shop: dict) -> dict:
     """The logs of the shop, with their batches merged into two."""
     logs = DELIVERY_LOGS | CHANGE_LOGS
@@ -235,6 +251,49 @@ def test_a_catalogue_change_revises_only_the_rows_that_it_bears_on(spark, tmp_pa
     assert dimension.version == 2 and dimension.read().first().lifetime_spend_pretax == 30
 
 
+def test_both_marts_are_repriced_from_the_same_passes(spark, tmp_path, target, passes):
+    sold = [("o1", "p1"), ("o2", "p2"), ("o3", "p1"), ("o3", "p2"), ("o3", None), (None, "p1")]
+    shop = write_tables(
+        tmp_path,
+        customers=[("c1", "Ada"), ("c1", None), (None, "Bo")],
+        orders=[order("o1"), order("o2"), order("o3"), order("o3", None), order(None)],
+        items=[(None, *item) for item in sold],
+        products=[(sku, "tea", None, 10, None) for sku in ("p1", "p2", None)],
+        supplies=[(sku, "leaves", 4, False, sku) for sku in ("p1", "p2", None)],
+    )
+    jobs.incremental_price_changes(spark, shop, target)
+    assert passes["raw_items"] == 1
+
+    fact = Table(spark, f"{target}/repriced/fct_orders")
+    created = fact.read()
+    deliver(shop, "product_loads", [(1, 1, LOADED, "p1", "tea", None, None, None)])
+    deliver(shop, "supply_loads", [(1, 1, LOADED, "p2", "leaves", 5, False, "p2")])
+    passes.clear()
+    result = jobs.incremental_price_changes(spark, shop, target)
+    assert (passes["raw_items"], passes["raw_orders"]) == (2, 1)
+    assert_matches_sql(result, statement_of(jobs.incremental_price_changes), shop)
+    assert_rows(fact.read().exceptAll(created).select("order_id"), [("o2",), ("o3",), ("o3",)])
+
+
+def test_one_batch_may_change_orders_and_prices_and_delete(spark, tmp_path, target):
+    shop = write_tables(
+        tmp_path,
+        customers=[("c1", "Ada"), ("c2", "Bo"), ("c3", "Cy"), ("c4", "Di")],
+        orders=[order("o1"), order("o2", "c2"), order(None, "c4")],
+        items=[("i1", "o1", "p1"), ("i2", "o2", "p2")],
+        products=[(sku, "tea", None, 10, None) for sku in ("p1", "p2")],
+        order_loads=[(1, 1, LOADED, *order("o2", "c3"))],
+        product_loads=[(1, 1, LOADED, "p1", "tea", None, 12, None)],
+        delete_loads=[(1, 1, LOADED, "customers", "c4")],
+    )
+    followed = ["customers", "orders", "items", "products"]
+    marts = jobs.MaintainedMarts(Staged(spark, shop), target, followed, deletions=True).catch_up()
+    owners = marts.fact.read()["order_id", "customer_id"]
+    assert_rows(owners, [("o1", "c1"), ("o2", "c3"), (None, None)])
+    spend = marts.dimension.read()["customer_id", "lifetime_spend_pretax"]
+    assert_rows(spend, [("c1", 12), ("c2", None), ("c3", 10)])
+
+
 def test_a_large_mart_broadcasts_no_sizeable_frame(spark, tmp_path, target, monkeypatch):
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_BYTES.key, 0)

incremental_price_changes: reprice both marts from the same passes

Symptom: Every batch read all items four times and all orders three times, and the first build joined and summed the items twice.
Evidence: On the small input, 8,423,384 rows read in 323 scans and 373 stages, 286 MB shuffled, 104 MB at most in a task. On the large input, 134.6 million rows and 2,462 MB when a timeout ended the run before its last batch.
Fix: Find the affected orders once, marked for cost, spend or both, and join them to their totals once for both tables. Take the affected customers from those orders, and keep no copy of filtered rows that have one reader.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4571 -> 3833 s, shuffle 29.85 -> 20.78 GB, spill 0.00 -> 0.00 GB, read 45.74 -> 30.66 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 20766 -> 14604 s, shuffle 185.63 -> 129.88 GB, spill 0.00 -> 0.00 GB, read 277.11 -> 186.37 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 663 -> 639 MB; with hot keys, at 1 GB of input CPU 4721 -> 3700 s, shuffle 22.40 -> 15.99 GB, spill 0.00 -> 0.00 GB, read 43.31 -> 27.31 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -5,6 +5,7 @@ stored table of enriched items, by ``items.item_totals``. Null never becomes zer
 without costed items has a null cost, and a customer without orders has null measures.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -15,20 +16,28 @@ from tillbook.operators.keyed import stacked
 
 SpendGrain = Literal["item", "order"]
 
+# The totals that an order's spend is made of.
+SPEND_TOTALS = ("item_rows", "list_amount")
 
-def fct_orders(orders: DataFrame, totals: DataFrame) -> DataFrame:
-    """Every order row with all its columns, and ``order_cost``: what its items cost to supply."""
-    return lookup(orders, totals.select("order_id", "order_cost"), "order_id")
+
+def fct_orders(orders: DataFrame, totals: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Every order row with all its columns, and ``order_cost``: what its items cost to supply.
+
+    ``also`` names further totals to take along.
+    """
+    return lookup(orders, totals.select("order_id", "order_cost", *also), "order_id")
 
 
 def order_spend(
-    orders: DataFrame, totals: DataFrame, spend_grain: SpendGrain = "item"
+    orders: DataFrame, totals: DataFrame | None = None, spend_grain: SpendGrain = "item"
 ) -> DataFrame:
     """What each order row adds to its customer's lifetime spend.
 
     With ``spend_grain="item"`` an order's total counts once per item, and once if it has none.
     That is the established definition of ``lifetime_spend``, although it overstates the money
     received. With ``"order"`` it counts once.
+
+    Orders that carry their ``SPEND_TOTALS`` already need no ``totals``.
     """
     return stacked(_spend_in_parts(orders, totals, spend_grain))
 
@@ -40,13 +49,17 @@ def customer_summary(
     return summarize_spend(*_spend_in_parts(orders, totals, spend_grain))
 
 
-def _spend_in_parts(orders: DataFrame, totals: DataFrame, grain: SpendGrain) -> list[DataFrame]:
+def _spend_in_parts(
+    orders: DataFrame, totals: DataFrame | None, grain: SpendGrain
+) -> list[DataFrame]:
     if grain not in ("item", "order"):
         raise ValueError(f"spend_grain must be 'item' or 'order', not {grain!r}")
     times = F.coalesce("item_rows", F.lit(1)) if grain == "item" else F.lit(1)
     described = ["order_id", "customer_id", "ordered_at"]
     pretax = F.col("list_amount").alias("spend_pretax")
     spend = (F.col("order_total") * times).alias("spend")
+    if totals is None:
+        return [orders.select(*described, pretax, spend)]
     parts = lookup_in_parts(orders.select(*described, "order_total"), totals, "order_id")
     return [part.select(*described, pretax, spend) for part in parts]
 

@@ -99,13 +99,18 @@ def weighted_join(
 
 
 def matching(
-    rows: DataFrame, wanted: DataFrame, exact: bool = True, nulls_match: bool = False
+    rows: DataFrame,
+    wanted: DataFrame,
+    exact: bool = True,
+    nulls_match: bool = False,
+    copy: bool = True,
 ) -> DataFrame:
     """The rows whose key appears in ``wanted``, a frame of key columns that is cheap to read.
 
     A large table shouldn't be shuffled to find a small part of it, so the keys are measured. Few
     are broadcast, and many as a Bloom filter ahead of the shuffle; beyond that, all rows are
-    shuffled. Unless ``exact``, the shuffle is left out and other rows may remain.
+    shuffled. Unless ``exact``, the shuffle is left out and other rows may remain. What passes
+    the filter is written out; a caller that reads it once can do without that ``copy``.
     """
     keys = _checked_keys(rows, wanted, wanted.columns)
     if fits_broadcast(wanted):
@@ -114,7 +119,8 @@ def matching(
     if are_few:
         return _join(rows, F.broadcast(wanted), keys, "semi", nulls_match)
     if blocks:
-        rows = materialize(bloom.split(rows, wanted, blocks)[0])
+        passed, _ = bloom.split(rows, wanted, blocks)
+        rows = materialize(passed) if copy else passed
     return lookup(rows, wanted.distinct(), keys, "semi", nulls_match) if exact else rows
 
 
