@@ -294,6 +294,27 @@ def test_one_batch_may_change_orders_and_prices_and_delete(spark, tmp_path, targ
     assert_rows(spend, [("c1", 12), ("c2", None), ("c3", 10)])
 
 
+def test_all_batches_share_one_search_of_the_replica(spark, tmp_path, target, passes):
+    odd_orders = [order("o2", "c3"), order("o3", None), order(None)]
+    odd_items = [("i3", "o4", "p2"), (None, "o5", "p1")]
+    odd = {"orders": TINY_SHOP["orders"] + odd_orders, "items": TINY_SHOP["items"] + odd_items}
+    moves = [(1, "i3", "o5"), (2, "i3", "o3"), (3, "i3", None), (3, "i12", "o1"), (2, None, "o6")]
+    shop = write_tables(
+        tmp_path,
+        **TINY_SHOP | odd,
+        item_loads=[(n, no, LOADED, *move, "p1") for n, (no, *move) in enumerate(moves)],
+        order_loads=[(1, 2, LOADED, *order("o7", "c2")), (2, 3, LOADED, *order(None))],
+    )
+    dimension = jobs.incremental_dim_customers(spark, shop, target)
+    assert (passes["raw_items"], passes["raw_orders"]) == (3, 2)
+    assert_matches_sql(dimension, statement_of(jobs.incremental_dim_customers), shop)
+
+    # Only the stored load knows the order that this item leaves.
+    deliver(shop, "item_loads", [(no, no, LOADED, "i12", f"o{no}", "p1") for no in (6, 7)])
+    dimension = jobs.incremental_dim_customers(spark, shop, target)
+    assert_matches_sql(dimension, statement_of(jobs.incremental_dim_customers), shop)
+
+
 def test_a_large_mart_broadcasts_no_sizeable_frame(spark, tmp_path, target, monkeypatch):
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_BYTES.key, 0)
