@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, plan_of
 from tests.stops import Stopped, stop_after
 from tests.tables import frame, january
+from tillbook.operators.joins import matching
 from tillbook.settings import BROADCAST_KEY_BYTES
 from tillbook.storage import scratch_folder, scratch_scope
 from tillbook.storage.files import Folder
@@ -74,6 +75,27 @@ def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, tmp_path, as_
     assert re.search(r"PartitionFilters: .*month#\d+ = 2024-03-01", plan_of(in_march))
 
 
+def test_an_upsert_searches_no_month_that_gains_a_row(spark, tmp_path, as_if_large, monkeypatch):
+    def dated(*rows):
+        rows = [(key, month and january(9).replace(month=month)) for key, month in rows]
+        return frame(spark, rows, "id int, at timestamp_ntz")
+
+    def note_and_match(rows, *args, **options):
+        searched.append({Path(file).parent.name for file in rows.inputFiles()})
+        return matching(rows, *args, **options)
+
+    searched = []
+    monkeypatch.setattr("tillbook.storage.table.matching", note_and_match)
+    table = Table(spark, str(tmp_path), ["id"], by_month="at")
+    table.replace(dated((1, 1), (1, 2), (2, 2), (3, None), (None, 3), (None, 3)))
+    table.upsert(dated((1, 1), (None, None)))
+    assert_rows(table.read(), dated((1, 1), (2, 2), (3, None), (None, None)))
+    table.upsert(dated((1, 2), (2, None), (3, 1)))
+    assert searched == [{"month=2024-02-01", "month=2024-03-01"}, set()]
+    table.upsert(dated(), replaced=dated((1, None), (None, None)))
+    assert_rows(table.read(), dated((2, None), (3, 1)))
+
+
 def test_hot_null_keys_go_round_the_shuffle_of_an_upsert(spark, tmp_path, as_if_large):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS id").repartition(6)
     table = Table(spark, str(tmp_path), ["id"])

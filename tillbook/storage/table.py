incremental_fct_orders: don't look up again what an upsert already knows

Symptom: Each upsert searched the whole fact for the months that lose a row, even those it rewrites anyway, and each batch rebuilt key lists that it had already stored.
Evidence: On the large input, before the replica was searched once for all batches, 63,191,662 rows read, 20.7 million of them from the fact, in 325 scans and 516 stages; 687 MB shuffled. On the small input, 4,781,401 rows, 204 scans, 204 stages, 25 MB.
Fix: Search only the months that gain no row, and take a batch's item ids and replaced order ids from what the step has stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2297 -> 1822 s, shuffle 7.54 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 20.70 -> 12.52 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6964 -> 6049 s, shuffle 45.31 -> 46.50 GB, spill 0.00 -> 0.00 GB, read 126.03 -> 77.49 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 2623 -> 2490 s, shuffle 7.77 -> 8.12 GB, spill 0.00 -> 0.00 GB, read 23.96 -> 16.72 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 588 MB.

@@ -99,10 +99,13 @@ class Table:
         pointer = self._latest()
         return self._rows(pointer, pointer.folders)
 
-    def scan(self) -> DataFrame:
-        """Like ``read``, but a partitioned table shows its ``month``, to skip files by."""
-        pointer = self._latest()
-        return self._scan(pointer, pointer.folders)
+    def scan(self, without: Sequence[date | None] = ()) -> DataFrame:
+        """Like ``read``, but a partitioned table shows its ``month``, to skip files by.
+
+        The months in ``without`` are left out, and their files are not even listed.
+        """
+        pointer, skipped = self._latest(), set(self._folders_of(without))
+        return self._scan(pointer, [name for name in pointer.folders if name not in skipped])
 
     def live_folders(self) -> list[str]:
         return [f"{self.path}/data/{folder}" for folder in self._latest().folders]
@@ -179,9 +182,10 @@ class Table:
             return self._write(merged, self._by_month or pointer.by_month, [], progress)
         with scratch_scope(), small_broadcasts(stored):
             replaced = materialize(replaced.distinct())
-            losing = matching(self.scan().select(*self.keys, MONTH), replaced, nulls_match=True)
-            touched = losing.select(MONTH).union(rows.select(month_start(pointer.by_month)))
-            months = [month for (month,) in touched.distinct().collect()]
+            months = _distinct_values(rows.select(month_start(pointer.by_month)))
+            # A month that gains a row is rewritten anyway, so only the others are searched.
+            others = self.scan(without=months).select(*self.keys, MONTH)
+            months += _distinct_values(matching(others, replaced, nulls_match=True).select(MONTH))
             folders = self._folders_of(months)
             stored = self._rows(pointer, folders)
             in_place, moved = unmatched_in_parts(stored, replaced, nulls_match=True)
@@ -286,5 +290,9 @@ class Table:
         self._made |= dict.fromkeys(own, pointer.number)
 
 
+def _distinct_values(column: DataFrame) -> list:
+    return [value for (value,) in column.distinct().collect()]
+
+
 def _file_name(number: int) -> str:
     return f"{number:08d}.json"
